@@ -47,7 +47,7 @@ TEXTS = [
 HEADERS = [
     HEADER,
     HEADER,
-    "﻿" + HEADER,
+    "\ufeff" + HEADER,
     '"' + HEADER.replace(",", '","') + '"',
     "OrderDate,OrderID,Region,Region,Product,Qty,UnitPrice,Channel",
     HEADER.replace(",", ";"),

@@ -1,7 +1,7 @@
 SELECT order_id, coalesce(order_id IN (SELECT order_id FROM valid_feed), false) AS in_silver,
     coalesce(quantity BETWEEN 1 AND 1000 AND unit_price > 0 AND isfinite(unit_price)
         AND order_date IS NOT NULL
-        AND lower(region) ~ '[\t-\r\x{85}\pZ]*(north|south|east|west)[\t-\r\x{85}\pZ]*',
+        AND lower(region) ~ '^[\t-\r\x{85}\pZ]*(north|south|east|west)[\t-\r\x{85}\pZ]*$',
         false) AS quality_valid,
     row_count
 FROM (

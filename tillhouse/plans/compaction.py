@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import ddl
-from tillhouse.sources.folder import Folder
+from tillhouse.session import empty_frame
 from tillhouse.sources.table import Partition, Table, partition_label
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -27,9 +27,11 @@ def file_statistics(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Data
 
     Only the listing is read, not the files.
     """
-    listing = ddl({**_FILE_LISTING, **dict.fromkeys(table.partition_by, "string")})
-    Folder(table.spark, table.path).create()
-    files = table.spark.read.format("binaryFile").schema(listing).load(table.path)
+    listing = {**_FILE_LISTING, **dict.fromkeys(table.partition_by, "string")}
+    if table.partition_values():
+        files = table.spark.read.format("binaryFile").schema(ddl(listing)).load(table.path)
+    else:
+        files = empty_frame(table.spark, listing)
     return files.groupBy(*table.partition_by).agg(
         F.count("*").alias("files"),
         F.sum("length").alias("bytes"),

@@ -69,6 +69,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A DataFrame that the optimizer knows to have no rows."""
+    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Schema) -> DataFrame:
     """A few local rows as a DataFrame that, unlike one made from a list, needs no Python worker."""
     columns = {name: [row[at] for row in rows] for at, name in enumerate(schema)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import Schema, ddl
+from tillhouse.session import empty_frame
 from tillhouse.sources.folder import Folder, WorkFolder
 
 # The values of a table's partition columns for one partition, such as ("2025", "01").
@@ -47,8 +48,7 @@ class Table:
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. A month keeps its leading zero."""
         if not Folder(self.spark, self.path).exists():
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items())
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_frame(self.spark, self.schema)
         rows = self._scan(self.path)
         for _, partitions, staged in self._unfinished_rewrites():
             rows = rows.where(~self.within(partitions)).unionByName(staged)
