@@ -17,7 +17,7 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     """Revenue, orders, units and stores by month, region and product, with every subtotal."""
     return (
         orders.withColumn("order_month", month_start("order_date"))
-        .withColumn("cents", money.to_cents(F.col("revenue")))
+        .withColumn("cents", money.to_cents("revenue"))
         .cube("order_month", "region", "product")
         .agg(
             money.from_cents(F.sum("cents")).alias("total_revenue"),

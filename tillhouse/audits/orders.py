@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
@@ -41,9 +41,8 @@ def quarantine_recovery(feed: DataFrame) -> DataFrame:
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     """For each order with several valid rows, where they differ and the revenue at stake."""
 
-    def differs(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return (F.min(name) != F.max(name)) | partly_null
+    def differs(name: str) -> str:
+        return f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))"
 
     variants = (
         feed.where(is_valid())

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark functions and run in the JVM."""
+"""Column expressions. All are built from Spark functions and run in the JVM.
+
+Those that every job uses are written as SQL text, which Python hands to Spark in one call
+instead of one call per operator.
+"""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
-def utc_date(instant: Column | str) -> Column:
-    """The UTC day on which a timestamp falls."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+def utc_date(instant: str) -> Column:
+    """The UTC day on which a column's timestamp falls."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))")
 
 
 def utc_midnight(day: Column | str) -> Column:

@@ -11,8 +11,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS_TYPE = "decimal(28,0)"
-
 # A double holds every whole number below this exactly, with digits to spare for rounding.
 _EXACT_BELOW = 1e15
 
@@ -23,21 +21,22 @@ def revenue() -> Column:
     Prices of up to four decimals are multiplied as whole ten-thousandths, which is exact and
     several times cheaper than the decimal cast that the others need.
     """
-    quantity, price = F.col("quantity"), F.col("unit_price")
-    ticks = F.rint(price * 10_000)
-    is_short = (ticks / 10_000 == price) & (ticks * quantity < _EXACT_BELOW)
-    by_decimal = F.round(quantity * price.try_cast("decimal(27,16)"), 2).cast("double")
-    return F.when(is_short, F.floor((ticks * quantity + 50) / 100) / 100).otherwise(
-        F.coalesce(by_decimal, F.round(quantity * price, 2))
-    )
+    ticks = "rint(unit_price * 10000)"
+    return F.expr(f"""
+        CASE WHEN {ticks} / 10000 = unit_price AND {ticks} * quantity < {_EXACT_BELOW:e}
+             THEN floor(({ticks} * quantity + 50) / 100) / 100
+             ELSE coalesce(double(round(quantity * try_cast(unit_price AS DECIMAL(27, 16)), 2)),
+                           round(quantity * unit_price, 2))
+        END""")
 
 
-def to_cents(amount: Column) -> Column:
-    """An amount that is already rounded to cents, as an exact number of cents."""
-    scaled = F.rint(amount * 100)
-    return F.when(F.abs(scaled) < _EXACT_BELOW, scaled.cast("bigint").cast(CENTS_TYPE)).otherwise(
-        (amount.cast("decimal(28,2)") * 100).cast(CENTS_TYPE)
-    )
+def to_cents(amount: str) -> Column:
+    """A column of amounts that are already rounded to cents, as exact numbers of cents."""
+    return F.expr(f"""
+        CASE WHEN abs({amount}) * 100 < {_EXACT_BELOW:e}
+             THEN CAST(bigint(rint({amount} * 100)) AS DECIMAL(28, 0))
+             ELSE CAST(CAST({amount} AS DECIMAL(28, 2)) * 100 AS DECIMAL(28, 0))
+        END""")
 
 
 def from_cents(cents: Column) -> Column:
@@ -47,8 +46,8 @@ def from_cents(cents: Column) -> Column:
 
 def revenue_cents(where: Column | None = None) -> Column:
     """Aggregate: the ``revenue`` column summed in cents, optionally over some rows; 0 if none."""
-    cents = to_cents(F.col("revenue"))
-    return F.coalesce(F.sum(cents if where is None else F.when(where, cents)), F.lit(0))
+    cents = to_cents("revenue")
+    return F.zeroifnull(F.sum(cents if where is None else F.when(where, cents)))
 
 
 def total_revenue(where: Column | None = None) -> Column:
@@ -69,17 +68,16 @@ def mean_unit_price() -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` of two whole numbers, to two decimals; null if ``whole`` is 0."""
-    return _rounded_quotient(part, whole, Decimal(100))
+    return _rounded_quotient(part, F.when(whole != 0, whole), Decimal(100))
 
 
 def _rounded_quotient(dividend: Column, divisor: Column, factor: Decimal) -> Column:
     """``factor * dividend / divisor`` to two decimals, halves away from zero.
 
-    Decimal division rounds its own result, and rounding that again can carry a value just
-    below a half over it. Integer division cuts the quotient after the third decimal instead.
+    The result of a decimal division is already rounded, and rounding it again can carry a value
+    just below a half over it. Integer division cuts the quotient after the third decimal instead.
     """
-    divisor = F.when(divisor != 0, divisor)
-    estimate = dividend.cast("double") * float(factor) / divisor
-    thousandths = F.call_function("div", dividend, divisor * F.lit(Decimal("0.001") / factor))
-    fits = F.abs(estimate) * 1000 < _EXACT_BELOW
+    estimate = dividend * float(factor) / divisor
+    thousandths = F.call_function("div", dividend, divisor * (Decimal("0.001") / factor))
+    fits = F.abs(estimate) < _EXACT_BELOW / 1000
     return F.round(F.when(fits, thousandths / 1000).otherwise(estimate), 2)

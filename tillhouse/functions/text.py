@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import REGIONS
 
+# Most rows pass this test, and so skip the case mapping or the pattern that follows it.
+_IS_STANDARD = "region IN ({})".format(", ".join(f"'{name}'" for name in REGIONS))
 _KNOWN_REGION = rf"\A\p{{IsWhite_Space}}*(?i:{'|'.join(REGIONS)})\p{{IsWhite_Space}}*\z"
 
 
 def standard_region() -> Column:
-    """``region`` without outer spaces and in title case; most rows skip the case mapping."""
-    region = F.col("region")
-    return F.when(region.isin(*REGIONS), region).otherwise(F.initcap(F.trim(region)))
+    """``region`` without outer spaces and in title case."""
+    return F.expr(f"if({_IS_STANDARD}, region, initcap(trim(region)))")
 
 
 def is_known_region() -> Column:
     """Whether ``region`` names a sales region, in any case and with any white space around it."""
-    region = F.col("region")
-    return region.isNotNull() & (region.isin(*REGIONS) | region.rlike(_KNOWN_REGION))
+    return F.expr(f"region IS NOT NULL AND ({_IS_STANDARD} OR region RLIKE r'{_KNOWN_REGION}')")
 
 
 def folded(name: Column | str) -> Column:

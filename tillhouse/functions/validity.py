@@ -2,41 +2,41 @@
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def has_usable_price() -> Column:
-    """Whether ``unit_price`` is finite and positive. Spark sorts NaN above infinity."""
-    price = F.col("unit_price")
-    return price.isNotNull() & (price > 0) & (price < math.inf)
+# What each column must satisfy, as SQL that is never null. A sale without a store is still a sale.
+# NaN is named although Spark sorts it above infinity: Parquet statistics may leave it out, and a
+# search for bad prices by range alone would skip the row groups in which it is the only fault.
+_REQUIREMENTS = {
+    "order_id": "order_id IS NOT NULL",
+    "order_date": "order_date IS NOT NULL",
+    "region": "region IS NOT NULL",
+    "product": "product IS NOT NULL",
+    "quantity": "quantity IS NOT NULL AND quantity > 0",
+    "unit_price": """unit_price IS NOT NULL AND NOT isnan(unit_price)
+        AND unit_price > 0 AND unit_price < double('Infinity')""",
+}
 
 
 def is_valid() -> Column:
     """Whether a row may enter bronze. Never null, and simple enough to reach a Parquet scan."""
-    return reduce(operator.and_, _requirements().values())
+    return F.expr(" AND ".join(_REQUIREMENTS.values()))
 
 
-def failed_columns() -> Column:
-    """The columns that keep a row out of bronze, in table order."""
-    return names_where({name: ~met for name, met in _requirements().items()})
+def has_usable_price() -> Column:
+    """Whether ``unit_price`` is finite and positive."""
+    return F.expr(_REQUIREMENTS["unit_price"])
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition holds, in the given order."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+def failed_columns() -> Column:
+    """The columns that keep a row out of bronze, in table order."""
+    return names_where({name: f"NOT ({met})" for name, met in _REQUIREMENTS.items()})
 
 
-def _requirements() -> dict[str, Column]:
-    """What each column must satisfy. A sale without a store is still a sale."""
-    present = ("order_id", "order_date", "region", "product")
-    return {
-        **{name: F.col(name).isNotNull() for name in present},
-        "quantity": F.col("quantity").isNotNull() & (F.col("quantity") > 0),
-        "unit_price": has_usable_price(),
-    }
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """An array of the names whose SQL condition holds, in the given order."""
+    names = ", ".join(f"if({holds}, '{name}', NULL)" for name, holds in conditions.items())
+    return F.expr(f"array_compact(array({names}))")

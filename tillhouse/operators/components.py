@@ -3,42 +3,76 @@
 from __future__ import annotations
 
 import itertools
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import checkpoint
 
+# The in-task functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's ``node`` id, shared by all that edges connect.
 
-    Every pass merges each node into the member of its neighbourhood that comes first in a new
-    pseudo-random order, until no edge is left. That takes a logarithmic number of passes even
-    on long chains (Bögeholz et al., "In-database connected component analysis", ICDE 2020).
+    Every pass puts the nodes in a new pseudo-random order and merges each into the first node
+    that it is seen to be connected with, until no edge is left. Seeing only its neighbours, that
+    takes a logarithmic number of passes even on long chains (Bögeholz et al., "In-database
+    connected component analysis", ICDE 2020). Tasks also follow the paths inside each batch of
+    edges, which saves most of those passes.
     """
-    labelled = nodes.withColumn("component", F.col("node"))
+    labelled = nodes.withColumn("component", F.col("node").cast("bigint"))
+    edges = checkpoint(edges.selectExpr("bigint(source) AS source", "bigint(target) AS target"))
     for seed in itertools.count():
-        edges = checkpoint(edges.where(F.col("source") != F.col("target")))
+        leaders = Lookup(checkpoint(_leaders(edges, seed)), "member")
+        labelled = _follow(labelled, "component", leaders)
+        edges = checkpoint(
+            _follow(_follow(edges, "source", leaders), "target", leaders)
+            .where("source != target")
+            .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+            .distinct()
+        )
         if edges.isEmpty():
             return labelled
-        leaders = Lookup(checkpoint(_leaders(edges, seed)), "member")
-        labelled = checkpoint(_follow(labelled, "component", leaders))
-        merged = _follow(_follow(edges, "source", leaders), "target", leaders)
-        edges = merged.select(
-            F.least("source", "target").alias("source"),
-            F.greatest("source", "target").alias("target"),
-        ).distinct()
+        labelled = checkpoint(labelled)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
-        return F.xxhash64(F.lit(seed), node)
+    drawn = edges.selectExpr(
+        "*", f"xxhash64({seed}, source) AS source_draw", f"xxhash64({seed}, target) AS target_draw"
+    )
+    offers = drawn.mapInArrow(_offers, "member bigint, leader bigint, draw bigint")
+    return offers.groupBy("member").agg(F.min_by("leader", "draw").alias("leader"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of edges, the node with the least draw that the batch links it to."""
+    for batch in batches:
+        draws, first, ends = np.unique(
+            np.concatenate([batch["source_draw"], batch["target_draw"]]),
+            return_index=True,
+            return_inverse=True,
+        )
+        members = np.concatenate([batch["source"], batch["target"]])[first]
+        least = _least_connected(len(members), *np.split(ends, 2))
+        yield pa.record_batch({"member": members, "leader": members[least], "draw": draws[least]})
+
 
-    first = F.when(draw("source") < draw("target"), F.col("source")).otherwise(F.col("target"))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("member"), first.alias("to"))
-    return offers.groupBy("member").agg(F.min_by("to", draw("to")).alias("leader"))
+def _least_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    least = np.arange(count)
+    while (least[sources] != least[targets]).any():
+        ends = least[sources], least[targets]
+        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
 
 
 def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:

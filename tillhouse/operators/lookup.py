@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import operator
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.session import checkpoint
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# A key is hot if it has more rows than this and is among the most frequent.
+HOT_KEY_ROWS = 100_000
 HOT_KEYS = 10_000
 
 _ROW_OVERHEAD_BYTES = 32
@@ -17,10 +22,9 @@ _FIELD_BYTES = 8
 class Lookup:
     """A table with one row, or a few, for each value of ``keys``, to join to a larger one.
 
-    The table is measured once and broadcast if it is small. Otherwise only its entries for the
-    ``HOT_KEYS`` most frequent keys are broadcast, and the other rows are shuffled: none of their
-    keys can hold more than one row in ``HOT_KEYS``. The table is read more than once, so
-    checkpoint it first if it is costly.
+    The table is measured once and broadcast if it is small. Otherwise both sides are shuffled,
+    except for the rows of hot keys, which stay where they are and have their entries broadcast.
+    The table is read more than once, so checkpoint it first if it is costly.
     """
 
     def __init__(self, table: DataFrame, *keys: str) -> None:
@@ -30,22 +34,71 @@ class Lookup:
     @cached_property
     def size_bytes(self) -> int:
         """The table's size in memory, measured on its rows; 0 if it has none."""
-        row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(self.table.columns))
-        for name, data_type in self.table.dtypes:
-            if data_type.startswith(("string", "array", "struct", "map")):
-                row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-        return self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        return self.table.agg(self._total_bytes()).collect()[0][0] or 0
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table: inner, left, semi or anti."""
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._join_hot_keys_apart(rows, how)
+        is_hot = None if self.is_small or rows.isStreaming else self._hot_keys_of(rows)
+        if is_hot is None:
+            return self._join_at_once(rows, how)
+        hot = Lookup(self.table.where(is_hot), *self.keys)._join_at_once(rows.where(is_hot), how)
+        return hot.unionByName(self._join_at_once(rows.where(~is_hot), how))
 
-    def _join_hot_keys_apart(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join_at_once(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
+
+    def _hot_keys_of(self, rows: DataFrame) -> Column | None:
         # Hashes stand for the keys: they have a fixed size and make null a key like any other.
-        key_hash = F.xxhash64(*self.keys)
-        frequent = rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
-        is_hot = key_hash.isin([row[0] for row in frequent])
-        hot = rows.where(is_hot).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
-        return hot.unionByName(rows.where(~is_hot).join(self.table, self.keys, how))
+        key_hash = f"xxhash64({', '.join(self.keys)})"
+        crowded = rows.groupBy(F.expr(key_hash)).count().where(F.col("count") > HOT_KEY_ROWS)
+        hashes = [f"{row[0]}L" for row in crowded.orderBy(F.desc("count")).take(HOT_KEYS)]
+        return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
+
+    def _total_bytes(self) -> Column:
+        columns = self.table.dtypes
+        sizes = [str(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(columns))]
+        for name, data_type in columns:
+            if data_type.startswith(("string", "binary", "array", "struct", "map")):
+                sizes.append(f"zeroifnull(octet_length(string({name})))")
+        return F.expr(f"sum({' + '.join(sizes)})")
+
+
+class KeySet(Lookup):
+    """The values of ``key`` in a batch, with which to find their rows in a large stored table.
+
+    Order ids rise with time, so those of a batch span a short range, which a Parquet scan uses
+    to skip the files of other times. Values are ranged by their number of digits, so that a
+    placeholder such as 0 doesn't stretch the range over the whole table.
+    """
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        super().__init__(batch.select(key), key)
+
+    @cached_property
+    def size_bytes(self) -> int:
+        return sum(span.size for span in self._spans)
+
+    def may_hold(self) -> Column:
+        """A filter on the key's ranges, which every value of the batch passes."""
+        key = F.col(self.keys[0])
+        ranges = (key.between(span.low, span.high) for span in self._spans)
+        return reduce(operator.or_, ranges, F.lit(False))
+
+    def pick(self, stored: DataFrame) -> DataFrame:
+        """The rows of ``stored`` whose key is in the batch."""
+        nearby = stored.where(self.may_hold())
+        if self.is_small:
+            return self.join(nearby, "semi")
+        return Lookup(checkpoint(self.table.distinct()), *self.keys).join(nearby, "semi")
+
+    @cached_property
+    def _spans(self) -> list[Row]:
+        key = self.keys[0]
+        measures = F.min(key).alias("low"), F.max(key).alias("high")
+        size = self._total_bytes().alias("size")
+        return self.table.groupBy(F.length(key)).agg(*measures, size).collect()

@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 
 def sort_key(columns: Sequence[str], nullable: Collection[str] = ()) -> Column:
     """A struct of ``columns`` that compares as they would sort, nulls of ``nullable`` last."""
-    parts = []
-    for name in columns:
-        if name in nullable:
-            parts.append(F.isnull(name).alias(f"{name}_is_null"))
-        parts.append(F.col(name))
-    return F.struct(*parts)
+    parts = (f"{n} IS NULL AS {n}_is_null, {n}" if n in nullable else n for n in columns)
+    return F.expr(f"struct({', '.join(parts)})")
 
 
 def least_per_key(
@@ -31,7 +27,7 @@ def least_per_key(
     """
     least = F.min(sort_key(order, nullable)).alias("least")
     grouped = rows.groupBy(*keys).agg(least, *(m.alias(name) for name, m in measures.items()))
-    return grouped.select(*keys, *(f"least.{name}" for name in order), *measures)
+    return grouped.selectExpr(*keys, *(f"least.{name}" for name in order), *measures)
 
 
 def top_per_key(

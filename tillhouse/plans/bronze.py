@@ -31,13 +31,13 @@ class RowCounts(NamedTuple):
 
 def accepted(feed: DataFrame) -> DataFrame:
     """The valid rows of a feed as bronze rows, repeats included."""
-    stamps = {
-        "ingestion_timestamp": F.col("ingested_at"),
-        "ingestion_source": F.col("source_file"),
-        "record_status": F.lit("VALID"),
-        **order_month_partitions(),
-    }
-    return feed.where(is_valid()).withColumns(stamps).select(*BRONZE)
+    stamps = {"ingested_at": "ingestion_timestamp", "source_file": "ingestion_source"}
+    return placed(feed.where(is_valid()).withColumnsRenamed(stamps)).selectExpr(*BRONZE)
+
+
+def placed(rows: DataFrame) -> DataFrame:
+    """Valid rows with their status, and the ``year`` and ``month`` under which they are stored."""
+    return rows.withColumns({**order_month_partitions(), "record_status": F.lit("VALID")})
 
 
 def rejected(feed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import order_month_partitions
 from tillhouse.functions.validity import is_valid
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans import bronze, silver
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER, ORDER_FIELDS, VALUE_FIELDS
@@ -43,25 +43,30 @@ def insert_new_orders(sales: Table, batch: DataFrame) -> MergeCounts:
     A stored order never changes, so nothing is rewritten, and repeating a merge, even one that
     was stopped halfway, inserts only what is still missing.
     """
-    candidates = silver.first_rows(bronze.accepted(batch), copies=F.count("*"))
-    stored_ids = sales.read().select("order_id", F.lit(True).alias("stored"))
-    matched = checkpoint(candidates.join(stored_ids, "order_id", "left"))
-    is_new = F.col("stored").isNull()
-
-    def insert() -> int:
-        sales.append(silver.enriched(matched.where(is_new)))
-        return sales.read().count()
-
-    tally = matched.agg(F.sum("copies"), F.sum(F.when(is_new, F.col("copies"))), F.count_if(is_new))
-    silver_rows, rows_in, counts = together(sales.spark, insert, batch.count, tally.first)
-    valid, of_new_orders, inserted = (count or 0 for count in counts)
+    valid_rows, stored = bronze.accepted(batch), sales.read()
+    nearby = stored.where(KeySet(valid_rows, "order_id").may_hold())
+    candidates = silver.first_rows(valid_rows, copies=F.count("*"))
+    matched = checkpoint(
+        candidates.join(nearby.selectExpr("order_id", "true AS is_stored"), "order_id", "left")
+    )
+    tally = matched.selectExpr(
+        "sum(copies)", "sum(copies) FILTER (WHERE is_stored)", "count_if(is_stored IS NULL)"
+    )
+    _, rows_in, rows_before, counts = together(
+        sales.spark,
+        lambda: sales.append(silver.enriched(matched.where("is_stored IS NULL"))),
+        batch.count,
+        stored.count,
+        tally.first,
+    )
+    valid, already_present, inserted = (count or 0 for count in counts)
     return MergeCounts(
         rows_in=rows_in,
         rejected=rows_in - valid,
-        already_present=valid - of_new_orders,
-        repeats_in_batch=of_new_orders - inserted,
+        already_present=already_present,
+        repeats_in_batch=valid - already_present - inserted,
         inserted=inserted,
-        silver_rows=silver_rows,
+        silver_rows=rows_before + inserted,
     )
 
 
@@ -90,8 +95,7 @@ class CorrectedOrders:
         leaves its old month.
         """
         arriving = _versions(batch)
-        ids = Lookup(arriving.select("order_id").distinct(), "order_id")
-        old = checkpoint(ids.join(self.table.read(), "semi"))
+        old = checkpoint(KeySet(arriving, "order_id").pick(self.table.read()))
         standing = old.withColumn("region", F.col("delivered_region")).select(*arriving.columns)
         pairs = silver.side_by_side(_latest(arriving.union(standing)), old, "left")
         silver.apply_changes(self.table, checkpoint(pairs.where(~F.equal_null("new", "old"))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.plans.daily_load import Lakehouse
-from tillhouse.plans.silver import first_rows
+from tillhouse.plans.silver import enriched, first_rows
 from tillhouse.session import checkpoint
 
 _ROLLUPS = ("product_summary", "region_summary", "region_kpi", "store_performance")
@@ -60,13 +60,10 @@ def _measure(feed: DataFrame, lake: Lakehouse) -> DataFrame:
 
 def _duplicates(bronze: DataFrame) -> DataFrame:
     """What silver ought to have dropped, found from bronze alone so that it is a real check."""
-    orders = first_rows(bronze, copies=F.count("*"), all_cents=money.revenue_cents())
+    orders = enriched(first_rows(bronze, copies=F.count("*"), all_cents=money.revenue_cents()))
     dropped_rows = F.sum(F.col("copies") - 1)
-    dropped_cents = F.sum(F.col("all_cents") - money.to_cents(money.revenue()))
-    zero = F.lit(0)
-    return _totals(
-        "duplicates", orders, F.coalesce(dropped_rows, zero), F.coalesce(dropped_cents, zero)
-    )
+    dropped_cents = F.sum(F.col("all_cents") - money.to_cents("revenue"))
+    return _totals("duplicates", orders, F.zeroifnull(dropped_rows), F.zeroifnull(dropped_cents))
 
 
 def _with_revenue(layer: str, rows: DataFrame) -> DataFrame:

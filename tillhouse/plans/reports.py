@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.running import ranked
 from tillhouse.plans.gold import Gold, StoreTable
 from tillhouse.schemas import ddl
-from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Table
 
 _REGION_SHARE = """
@@ -103,7 +102,7 @@ def quoted(text: str) -> str:
 def declare_external_table(table: Table, name: str) -> DataFrame:
     """Drop and recreate catalog table ``name`` over stored files, which both steps leave alone."""
     spark = table.spark
-    location = quoted(Folder(spark, table.path).qualified)
+    location = quoted(table.folder.qualified)
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(

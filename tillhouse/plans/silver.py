@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.functions.dates import order_month_partitions
 from tillhouse.functions.text import standard_region
 from tillhouse.functions.validity import is_valid
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
-from tillhouse.plans.bronze import Bronze
+from tillhouse.plans.bronze import Bronze, placed
 from tillhouse.schemas import MONTH_PARTITIONS, SILVER, VALUE_FIELDS
 from tillhouse.session import checkpoint, together
 from tillhouse.sources.exports import read_export
@@ -33,8 +32,7 @@ REGION_SUMMARY = {"region": "string", **_TOTALS, "avg_order_value": "double"}
 
 def first_rows(bronze_rows: DataFrame, **measures: Column) -> DataFrame:
     """The winning bronze row of each order, with any further aggregates over all its rows."""
-    first = least_per_key(bronze_rows, ["order_id"], PRECEDENCE, OPTIONAL_FIELDS, **measures)
-    return first.withColumns({**order_month_partitions(), "record_status": F.lit("VALID")})
+    return placed(least_per_key(bronze_rows, ["order_id"], PRECEDENCE, OPTIONAL_FIELDS, **measures))
 
 
 def enriched(rows: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def enriched(rows: DataFrame) -> DataFrame:
 
 def from_bronze(bronze_rows: DataFrame) -> DataFrame:
     """The silver rows that a set of bronze rows gives."""
-    return enriched(first_rows(bronze_rows)).select(*SILVER)
+    return enriched(first_rows(bronze_rows)).selectExpr(*SILVER)
 
 
 def orders(feed: DataFrame, through: str = "unit_price") -> DataFrame:
@@ -108,13 +106,15 @@ class Silver:
         those whose outcome changed are written. It works from stored rows alone, so it can be
         repeated after a stop.
         """
+        if not self.sales.partition_values():
+            self.rebuild(bronze)
+            return
         delivered, stored = bronze.sales.read(), self.sales.read()
         origins = [rows.select("order_id", "ingestion_source") for rows in (delivered, stored)]
         in_scope = origins[0].union(origins[1]).where(scope.covers("ingestion_source"))
-        affected = Lookup(checkpoint(in_scope.select("order_id").distinct()), "order_id")
+        affected = KeySet(checkpoint(in_scope.select("order_id").distinct()), "order_id")
 
-        new = from_bronze(affected.join(delivered, "semi"))
-        old = affected.join(stored, "semi")
+        new, old = from_bronze(affected.pick(delivered)), affected.pick(stored)
         changed = side_by_side(new, old, "full").where(~F.equal_null("new", "old"))
         apply_changes(self.sales, checkpoint(changed))
         self.summarise()

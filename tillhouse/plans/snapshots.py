@@ -18,6 +18,14 @@ _SNAPSHOT = {
     "min_order_value": "double",
     "batch_month": "string",
 }
+# How each figure combines. A single order is a snapshot of its own: one order, of its revenue.
+_MERGES = {
+    "cents": "sum",
+    "orders": "sum",
+    "units": "sum",
+    "max_order_value": "max",
+    "min_order_value": "min",
+}
 
 
 class RegionSnapshots:
@@ -36,24 +44,11 @@ class RegionSnapshots:
 
         previous = self.table.read().where(F.col("batch_month").isin(applied[-1:]))
         added = new_orders.select(
-            "region",
-            money.to_cents(F.col("revenue")).alias("cents"),
-            F.lit(1).alias("orders"),
-            F.col("quantity").alias("units"),
-            F.col("revenue").alias("max_order_value"),
-            F.col("revenue").alias("min_order_value"),
-        )
-        snapshot = (
-            added.unionByName(previous.drop("batch_month"))
-            .groupBy("region")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("cents", "orders", "units")),
-                F.max("max_order_value").alias("max_order_value"),
-                F.min("min_order_value").alias("min_order_value"),
-                F.lit(batch_month).alias("batch_month"),
-            )
+            "region", money.to_cents("revenue"), F.lit(1), "quantity", "revenue", "revenue"
         )
-        self.table.overwrite_partitions(snapshot)
+        merged = (F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGES.items())
+        snapshot = previous.drop("batch_month").union(added).groupBy("region").agg(*merged)
+        self.table.overwrite_partitions(snapshot.withColumn("batch_month", F.lit(batch_month)))
 
     def read(self) -> DataFrame:
         """The gold region figures as they stood after each batch."""

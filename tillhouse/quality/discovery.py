@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -58,23 +59,6 @@ class Candidate(NamedTuple):
     column_name: str
     given_column: str = ""
 
-    def observation(self) -> Column:
-        """What the rule looks at in a record: a ``value``, null if there is nothing to see."""
-        text, given = F.col(self.column_name), F.lit("")
-        if self.kind == "REQUIRED":
-            value = F.when(text.isNull(), "missing").otherwise("present")
-        elif self.kind == "FORMAT":
-            value = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "A"), "[0-9]+", "9")
-        elif self.kind == "RANGE" and self.given_column:
-            value = F.date_diff(utc_date(self.given_column), _day(self.column_name))
-        elif self.kind == "RANGE":
-            value = _number(self.column_name)
-        else:
-            value = folded(text)
-            given = folded(self.given_column) if self.given_column else given
-        labels = (F.lit(label).alias(name) for name, label in self._asdict().items())
-        return F.struct(*labels, given.alias("given"), value.cast("string").alias("value"))
-
 
 class RuleBook:
     """Stored ``rules``, and the formats, values and pairs of values that they have ``accepted``."""
@@ -166,11 +150,43 @@ def _candidates(records: DataFrame) -> list[Candidate]:
 
 
 def _observe(records: DataFrame, rules: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:
-    """How many ``records`` show each value to each rule."""
-    rules = rules or [Candidate("REQUIRED", ORDER_FIELDS[0])]
-    seen = records.select(*by, F.inline(F.array(*(rule.observation() for rule in rules))))
-    visible = seen.where(F.isnotnull("given") & F.isnotnull("value"))
-    return visible.groupBy(*seen.columns).agg(F.count("*").alias("records"))
+    """How many ``records`` show each ``value`` to each rule, under each ``given`` value.
+
+    Equal texts are counted first, so that patterns and parsers see each of them only once.
+    """
+    kinds = defaultdict(list)
+    for rule in rules or [Candidate("REQUIRED", ORDER_FIELDS[0])]:
+        kinds[rule.column_name, rule.given_column].append(rule.kind)
+    subjects = ", ".join(
+        f"'{' '.join(names)}', '{column}', '{given}', {column}, {given or 'NULL'}"
+        for (column, given), names in kinds.items()
+    )
+    columns = ["kinds", "column_name", "given_column", "text", "given_text"]
+    given = F.when(F.col("kind") == "DEPENDENCY", folded("given_text")).otherwise("")
+    return (
+        records.withColumn("ingested_at", utc_date("ingested_at").cast("string"))
+        .selectExpr(*by, f"stack({len(kinds)}, {subjects}) AS ({', '.join(columns)})")
+        .groupBy(*by, *columns)
+        .count()
+        .withColumn("kind", F.explode(F.split("kinds", " ")))
+        .groupBy(*by, *_RULE, given.alias("given"), _observed_value().alias("value"))
+        .agg(F.sum("count").alias("records"))
+        .dropna(subset=["given", "value"])
+    )
+
+
+def _observed_value() -> Column:
+    """What a rule of each ``kind`` looks at in a field's ``text``; null if there is nothing."""
+    kind = F.col("kind")
+    form = F.regexp_replace(F.regexp_replace("text", r"\p{L}+", "A"), "[0-9]+", "9")
+    days_before = F.date_diff(_day("given_text"), _day("text"))
+    return (
+        F.when(kind == "REQUIRED", F.when(F.isnull("text"), "missing").otherwise("present"))
+        .when(kind == "FORMAT", form)
+        .when(kind != "RANGE", folded("text"))
+        .when(F.col("given_column") == "", _number("text").cast("string"))
+        .otherwise(days_before.cast("string"))
+    )
 
 
 def _is_accepted() -> Column:

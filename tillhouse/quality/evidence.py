@@ -1,4 +1,7 @@
-"""What to show someone who has to fix an issue: sample order ids and the values found."""
+"""What to show someone who has to fix an issue: sample order ids and the values found.
+
+Both are taken from records that carry the flags of :mod:`tillhouse.quality.rules`.
+"""
 
 from __future__ import annotations
 
@@ -14,24 +17,22 @@ from tillhouse.quality import rules
 SAMPLE_SIZE = 3
 
 
-def sample_ids(records: DataFrame, by: Sequence[str] = (), order: str = "row_no") -> DataFrame:
+def sample_ids(flagged: DataFrame, by: Sequence[str] = (), order: str = "row_no") -> DataFrame:
     """The first offending order ids of the quantity, price and duplicate checks, per group."""
-    offenders = _offences(
-        rules.flag_values(records), [rules.INVALID_QUANTITY, rules.INVALID_UNIT_PRICE]
-    ).select(*by, "order_id", order, "check_name")
+    offenders = _offences(flagged, [rules.INVALID_QUANTITY, rules.INVALID_UNIT_PRICE])
     repeated = (
-        records.groupBy(*by, "order_id")
+        flagged.groupBy("order_id", *by)
         .agg(F.min(order).alias(order), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*by, "order_id", order, F.lit(rules.DUPLICATE_ORDER_ID.name))
+        .select(*by, "order_id", order, F.lit(rules.DUPLICATE_ORDER_ID.name).alias("check_name"))
     )
-    first = top_per_key(offenders.union(repeated), [*by, "check_name"], [order], SAMPLE_SIZE)
+    candidates = offenders.select(*repeated.columns).union(repeated)
+    first = top_per_key(candidates, [*by, "check_name"], [order], SAMPLE_SIZE)
     return first.select(*by, "check_name", "position", "order_id")
 
 
-def offending_values(records: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def offending_values(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every distinct region and product that fails its check, and how many records have it."""
-    flagged = rules.flag_products(rules.flag_values(records), products)
     is_region = F.col("check_name") == rules.INVALID_REGION.name
     value = F.when(is_region, F.col("region")).otherwise(F.col("product"))
     return (
@@ -43,6 +44,6 @@ def offending_values(records: DataFrame, products: DataFrame, by: Sequence[str]
 
 def _offences(flagged: DataFrame, checks: Sequence[rules.Check]) -> DataFrame:
     """A record once for each of ``checks`` that it fails."""
-    failed = names_where({check.name: F.col(check.flag) for check in checks})
+    failed = names_where({check.name: check.flag for check in checks})
     offenders = flagged.where(F.greatest(*(check.flag for check in checks)))
     return offenders.withColumn("check_name", F.explode(failed))

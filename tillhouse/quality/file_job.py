@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.selection import top_per_key
 from tillhouse.quality import evidence, rules, structure, summary
-from tillhouse.session import cached, checkpoint
+from tillhouse.session import cached, checkpoint, together
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.table import Table
 
@@ -44,20 +44,19 @@ def check_files(
     """
     landing = Landing(spark, raw_folder, listing)
     headers = checkpoint(landing.headers())
-    with cached(structure.records_by_header(headers, landing.data_lines())) as records:
-        found = evidence.offending_values(records, products, _FILE)
+    records = structure.records_by_header(headers, landing.data_lines())
+    with cached(rules.flag_fields(records, products)) as flagged:
+        found = evidence.offending_values(flagged, _FILE)
         values = Table(spark, f"{output_folder}/offending_values", dict(found.dtypes))
-        values.overwrite(found)
-
-        flagged = rules.flag_products(rules.flag_values(records), products)
-        tallies = summary.tally(flagged, _FILE, "line_no")
-        scores = structure.absent_columns(headers).join(tallies, _FILE, "left").fillna(0)
-        summaries = _with_issues(
-            summary.with_verdicts(scores),
-            evidence.sample_ids(records, _FILE, "line_no"),
-            values.read(),
+        _, tallies, samples = together(
+            spark,
+            lambda: values.overwrite(found),
+            lambda: checkpoint(summary.tally(flagged, _FILE, "line_no")),
+            lambda: checkpoint(evidence.sample_ids(flagged, _FILE, "line_no")),
         )
-        return summary.write_json(summaries, f"{output_folder}/summaries", run_time)
+    scores = structure.absent_columns(headers).join(tallies, _FILE, "left").fillna(0)
+    summaries = _with_issues(summary.with_verdicts(scores), samples, values.read())
+    return summary.write_json(summaries, f"{output_folder}/summaries", run_time)
 
 
 def _with_issues(scores: DataFrame, samples: DataFrame, values: DataFrame) -> DataFrame:

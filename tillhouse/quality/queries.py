@@ -44,12 +44,12 @@ def dq_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_issue_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three offending order ids of the quantity, price and duplicate checks."""
-    return evidence.sample_ids(read_export(spark, data_dir, "order_text"))
+    return evidence.sample_ids(rules.flag_values(read_export(spark, data_dir, "order_text")))
 
 
 def dq_issue_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region and product value that fails its check, and how often."""
-    return evidence.offending_values(*_records_and_products(spark, data_dir))
+    return evidence.offending_values(rules.flag_fields(*_records_and_products(spark, data_dir)))
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:

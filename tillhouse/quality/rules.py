@@ -2,6 +2,8 @@
 
 A record that is valid here is not the same as a row that bronze accepts: this rule knows the
 regions and an upper limit for quantities, but lets a missing product or order id pass.
+
+``products`` is always the table of accepted names, with one row for each.
 """
 
 from __future__ import annotations
@@ -86,10 +88,10 @@ def flag_values(records: DataFrame) -> DataFrame:
     return flagged.drop(*parsed)
 
 
-def flag_products(records: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the flag for a product that isn't, exactly as spelt, in the ``products`` table."""
-    listed = Lookup(products.select("product", F.lit(True).alias("_listed")).distinct(), "product")
-    joined = listed.join(records, "left")
+def flag_fields(records: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the value flags, and that for a product that isn't in ``products`` exactly as spelt."""
+    listed = Lookup(products.selectExpr("product", "true AS _listed"), "product")
+    joined = listed.join(flag_values(records), "left")
     return joined.withColumn(UNKNOWN_PRODUCT.flag, F.isnull("_listed")).drop("_listed")
 
 
@@ -100,7 +102,7 @@ def flag_records(records: DataFrame, products: DataFrame) -> DataFrame:
     large share of them is spread over many tasks. Only repeated ids take part in the join.
     """
     salt = F.pmod(F.hash("row_no"), F.lit(_SALTS))
-    salted = flag_products(flag_values(records), products).withColumn("_salt", salt)
+    salted = flag_fields(records, products).withColumn("_salt", salt)
     same_id = Window.partitionBy("_id")
     repeated = (
         records.groupBy(F.col("order_id").alias("_id"), salt.alias("_id_salt"))

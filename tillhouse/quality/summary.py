@@ -40,20 +40,19 @@ def tally(flagged: DataFrame, by: Sequence[str] = (), order: str = "row_no") ->
     """
     flags = [check.flag for check in rules.RECORD_CHECKS if check.flag in flagged.columns]
     counts = {
-        "total_records": F.count("*"),
-        **{f"null_{name}": F.count_if(F.isnull(name)) for name in ORDER_FIELDS},
-        **{flag: F.count_if(flag) for flag in flags},
+        "total_records": "count(*)",
+        **{f"null_{name}": f"count_if({name} IS NULL)" for name in ORDER_FIELDS},
+        **{flag: f"count_if({flag})" for flag in flags},
     }
-    per_id = flagged.groupBy(*by, "order_id").agg(
+    per_id = flagged.groupBy("order_id", *by).agg(
         F.min_by("is_sound", order).alias("first_is_sound"),
-        *(count.alias(name) for name, count in counts.items()),
+        *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
     )
-    copies = F.col("total_records")
-    sums = {name: F.col(name) for name in counts}
-    sums[rules.DUPLICATE_ORDER_ID.flag] = F.when(copies > 1, copies)
+    sums = {name: name for name in counts}
+    sums[rules.DUPLICATE_ORDER_ID.flag] = "if(total_records > 1, total_records, 0)"
     return per_id.groupBy(*by).agg(
         F.count_if("first_is_sound").alias("valid_records"),
-        *(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()),
+        *(F.expr(f"zeroifnull(sum({value})) AS {name}") for name, value in sums.items()),
     )
 
 
@@ -64,11 +63,11 @@ def quality_score() -> Column:
 
 def with_verdicts(tallies: DataFrame) -> DataFrame:
     """Add the score and the failed checks to tallies that have an array ``absent_columns``."""
-    failing = {check.name: F.col(check.flag) > 0 for check in sorted(rules.CHECKS)}
+    failing = {check.name: f"{check.flag} > 0" for check in sorted(rules.CHECKS)}
     totals = {
         "invalid_records": F.col("total_records") - F.col("valid_records"),
         "quality_score": quality_score(),
-        rules.NULL_VALUES.flag: sum(F.col(f"null_{name}") for name in ORDER_FIELDS),
+        rules.NULL_VALUES.flag: F.expr(" + ".join(f"null_{name}" for name in ORDER_FIELDS)),
         rules.MISSING_COLUMNS.flag: F.size("absent_columns"),
     }
     return (
@@ -82,29 +81,25 @@ def with_verdicts(tallies: DataFrame) -> DataFrame:
 def assess(records: DataFrame, products: DataFrame) -> DataFrame:
     """Run all nine checks on one delivery, giving one row. An absent column doesn't stop them."""
     complete, absent = rules.with_all_fields(records)
-    counted = tally(rules.flag_products(rules.flag_values(complete), products))
+    counted = tally(rules.flag_fields(complete, products))
     return with_verdicts(counted.withColumn("absent_columns", F.lit(absent).cast("array<string>")))
 
 
 def issue_list() -> Column:
     """An assessment's failures, as an array of check, column, count and severity."""
 
-    def issue(check: rules.Check, column: Column, counter: str) -> Column:
-        entry = F.struct(
-            F.lit(check.name).alias("check_name"),
-            column.alias("column_name"),
-            F.col(counter).cast("bigint").alias("issue_count"),
-            F.lit(check.severity).alias("severity"),
-        )
-        return F.when(F.col(counter) > 0, entry)
+    def issue(check: rules.Check, column: str, count: str) -> str:
+        return f"""if({count} > 0, struct(
+            '{check.name}' AS check_name, {column} AS column_name,
+            bigint({count}) AS issue_count, '{check.severity}' AS severity), NULL)"""
 
-    absent = F.array_join("absent_columns", ",")
-    issues = F.array(
-        issue(rules.MISSING_COLUMNS, absent, rules.MISSING_COLUMNS.flag),
-        *(issue(rules.NULL_VALUES, F.lit(name), f"null_{name}") for name in ORDER_FIELDS),
-        *(issue(check, F.lit(check.column), check.flag) for check in rules.RECORD_CHECKS),
+    missing = rules.MISSING_COLUMNS
+    issues = (
+        issue(missing, "array_join(absent_columns, ',')", missing.flag),
+        *(issue(rules.NULL_VALUES, f"'{name}'", f"null_{name}") for name in ORDER_FIELDS),
+        *(issue(check, f"'{check.column}'", check.flag) for check in rules.RECORD_CHECKS),
     )
-    return F.array_compact(issues)
+    return F.expr(f"array_compact(array({', '.join(issues)}))")
 
 
 def flat_summary(assessment: DataFrame) -> DataFrame:
@@ -139,24 +134,19 @@ def write_json(summaries: DataFrame, folder: str, run_time: datetime) -> DataFra
 
 def result_table(assessment: DataFrame) -> DataFrame:
     """An assessment as eleven labelled lines, each marked as passed or as a warning."""
-    passes = F.lit(True)
     lines = [
-        ("Total Records", "total_records", passes),
-        ("Valid Records", "valid_records", F.col("invalid_records") == 0),
-        ("Invalid Records", "invalid_records", F.col("invalid_records") == 0),
-        ("Quality Score", "data_quality_score", passes),
-        *((label, key, F.col(key) == 0) for key, label, _ in _PUBLISHED_COUNTS),
+        ("Total Records", "total_records", "true"),
+        ("Valid Records", "valid_records", "invalid_records = 0"),
+        ("Invalid Records", "invalid_records", "invalid_records = 0"),
+        ("Quality Score", "data_quality_score", "true"),
+        *((label, key, f"{key} = 0") for key, label, _ in _PUBLISHED_COUNTS),
     ]
-    rows = (
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(label).alias("check_name"),
-            F.col(key).cast("string").alias("result"),
-            F.when(is_fine, PASSED).otherwise(WARNING).alias("status"),
-        )
-        for position, (label, key, is_fine) in enumerate(lines, start=1)
+    rows = ", ".join(
+        f"{position}, '{label}', string({key}), if({passes}, '{PASSED}', '{WARNING}')"
+        for position, (label, key, passes) in enumerate(lines, start=1)
     )
-    return flat_summary(assessment).select(F.inline(F.array(*rows)))
+    columns = "position, check_name, result, status"
+    return flat_summary(assessment).selectExpr(f"stack({len(lines)}, {rows}) AS ({columns})")
 
 
 def store_scorecard(records: DataFrame, products: DataFrame) -> DataFrame:

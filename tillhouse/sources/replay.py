@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, utc_date
 from tillhouse.session import scratch_folder
-from tillhouse.sources.table import Table
+from tillhouse.sources.folder import Folder
 
 
 def monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -18,11 +18,13 @@ def monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
     The rows are set down by month once, so a batch doesn't scan or recompute the others.
     """
-    spark, schema = rows.sparkSession, dict(rows.dtypes)
-    staged = Table(spark, scratch_folder(spark), {**schema, "batch": "string"}, ["batch"])
-    staged.overwrite(rows.withColumn("batch", month_label(utc_date("ingested_at"))))
-    for month in staged.partition_values():
-        yield month, Table(spark, f"{staged.path}/batch={month}", schema).read()
+    staged = Folder(rows.sparkSession, scratch_folder(rows.sparkSession)) / "batches"
+    labelled = rows.withColumn("batch", month_label(utc_date("ingested_at")))
+    labelled.write.partitionBy("batch").parquet(staged.path)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    for name in staged.names():
+        if name.startswith("batch="):
+            yield name.removeprefix("batch="), reader.parquet(f"{staged.path}/{name}")
 
 
 def time_slices(rows: DataFrame, count: int) -> list[DataFrame]:

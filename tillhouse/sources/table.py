@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import KeySet, Lookup
 from tillhouse.schemas import Schema, ddl
 from tillhouse.session import empty_frame
 from tillhouse.sources.folder import Folder, WorkFolder
@@ -44,10 +45,15 @@ class Table:
         self.path = str(path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._schema_is_confirmed = False
+
+    @cached_property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. A month keeps its leading zero."""
-        if not Folder(self.spark, self.path).exists():
+        if not self.folder.exists():
             return empty_frame(self.spark, self.schema)
         rows = self._scan(self.path)
         for _, partitions, staged in self._unfinished_rewrites():
@@ -61,7 +67,7 @@ class Table:
 
     def stored_schema(self) -> Schema | None:
         """The columns that the files really have, or None if there are no files."""
-        if not Folder(self.spark, self.path).exists():
+        if not self.folder.exists():
             return None
         try:
             found = self.spark.read.parquet(self.path).dtypes
@@ -88,13 +94,13 @@ class Table:
     def partition_values(self) -> list[str]:
         """The sorted values of the first partition column, from the folder names alone."""
         prefix = f"{self.partition_by[0]}="
-        names = Folder(self.spark, self.path).names()
+        names = self.folder.names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partition_labels(self) -> Column:
         """Each row's :func:`partition_label`."""
-        values = (F.coalesce(name, F.lit(_NULL_PARTITION)) for name in self.partition_by)
-        return F.concat_ws("/", *values)
+        values = (f"coalesce({name}, '{_NULL_PARTITION}')" for name in self.partition_by)
+        return F.expr(" || '/' || ".join(values))
 
     def within(self, partitions: Iterable[Partition]) -> Column:
         """A filter on the partition columns that prunes a scan to ``partitions``."""
@@ -107,6 +113,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace whatever is stored, schema included."""
         self._writer(self._balanced(rows), "static").mode("overwrite").save(self.path)
+        self._schema_is_confirmed = True
         return self
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -131,8 +138,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of all stored rows that share a ``key`` with one of them."""
-        arriving = Lookup(rows.select(key).distinct(), key)
-        self.replace_rows(arriving.join(self.read(), "semi"), rows, key)
+        self.replace_rows(KeySet(rows, key).pick(self.read()), rows, key)
 
     def rewrite(
         self, partitions: Sequence[Partition], rows: DataFrame, layout: Transform | None = None
@@ -146,7 +152,7 @@ class Table:
         """
         self._prepare_partial_write()
         stage = WorkFolder(self.spark, f"{self.path}/_staged")
-        rows.select(*self.schema).write.parquet(f"{stage.path}/rows")
+        self._conformed(rows).write.parquet(f"{stage.path}/rows")
         stage.write_note("ready", partitions=list(partitions))
         self._publish(partitions, self._scan(f"{stage.path}/rows"), layout or self._balanced)
         stage.discard()
@@ -164,7 +170,7 @@ class Table:
             return
         partitions = list(affected | self.partitions_of(rows))
         kept = without_stale(self.read().where(self.within(partitions)))
-        self.rewrite(partitions, kept.unionByName(rows.select(*self.schema)))
+        self.rewrite(partitions, kept.unionByName(self._conformed(rows)))
 
     def _publish(self, partitions: Sequence[Partition], rows: DataFrame, layout: Transform) -> None:
         self._writer(layout(rows), "dynamic").mode("overwrite").save(self.path)
@@ -175,27 +181,31 @@ class Table:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _prepare_partial_write(self) -> None:
-        stored = self.stored_schema()
+        stored = self.schema if self._schema_is_confirmed else self.stored_schema()
         if stored not in (None, self.schema):
             raise SchemaMismatch(
                 f"{self.path} holds ({ddl(stored)}), not ({ddl(self.schema)}); "
                 "only a full overwrite can change the schema"
             )
+        self._schema_is_confirmed = True
         self.recover()
 
     def _unfinished_rewrites(self) -> Iterator[tuple[Folder, list[Partition], DataFrame]]:
-        stages = Folder(self.spark, f"{self.path}/_staged")
+        stages = self.folder / "_staged"
         for stage in (stages / name for name in stages.names()):
             if stage.has_note("ready") and not stage.has_note("published"):
                 partitions = [tuple(each) for each in stage.read_note("ready")["partitions"]]
                 yield stage, partitions, self._scan(f"{stage.path}/rows")
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(path).selectExpr(*self.schema)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.schema.items()))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, while a large partition is still written by many tasks."""
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
+        rows = self._conformed(rows)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:

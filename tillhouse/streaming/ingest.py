@@ -23,9 +23,6 @@ class FileIngest(StreamJob):
         self.catch_up(self.landing.stream())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Only a batch that was begun before can have left rows, so only that looks for them."""
-        begun = f"begun-{batch_id}"
-        store = self.bronze.replace_files if self.progress.has_note(begun) else self.bronze.append
-        self.progress.write_note(begun)
+        store = self.bronze.append if self.begin(batch_id) else self.bronze.replace_files
         with cached(self.landing.with_arrival_times(batch)) as feed:
             store(feed)

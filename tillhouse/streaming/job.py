@@ -32,6 +32,16 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
+    def begin(self, batch_id: int) -> bool:
+        """Note that a batch is under way, and tell whether this is the first attempt at it.
+
+        Only a later attempt can find rows of its own batch, so a first one may simply append.
+        """
+        note = f"begun-{batch_id}"
+        is_first_attempt = not self.progress.has_note(note)
+        self.progress.write_note(note)
+        return is_first_attempt
+
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start from the checkpoint with any trigger, such as ``processingTime="1 minute"``."""
         writer = self.transform(source).writeStream.outputMode(self.output_mode)

@@ -44,7 +44,7 @@ class QualityMonitor(StreamJob):
         self.daily_quality = Table(spark, f"{folder}/daily_quality", _DAILY_QUALITY)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        flagged = rules.flag_products(rules.flag_values(source), self.products)
+        flagged = rules.flag_fields(source, self.products)
         faulty = F.count_if(F.greatest(*_FLAGS))
         return flagged.groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
             F.count("*").alias("total_records"),

@@ -1,178 +1,87 @@
-"""Keeping silver, and totals over its orders, current from the order stream.
+"""Finding each order's first valid row in a stream, however late its repeats come.
 
-The stored table itself remembers which orders were seen, so a repeat is recognised however late
-it comes. Batches may even come out of order: a row that precedes the stored one displaces it, and
-the totals take the displaced order out again.
+The orders seen so far are kept in a Parquet table, not in Spark's state store: no watermark
+could ever expire them. A batch is held against only those stored rows that share its ids. Batches
+may even come out of order, and a row that precedes the stored one then displaces it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.validity import is_valid
+from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import sort_key
 from tillhouse.plans import bronze, silver
-from tillhouse.plans.gold import Gold, sales_figures
-from tillhouse.schemas import MONTH_PARTITIONS, SILVER, Schema, ddl
-from tillhouse.session import together
+from tillhouse.schemas import MONTH_PARTITIONS, ORDER, SILVER, VALUE_FIELDS
+from tillhouse.session import checkpoint
 from tillhouse.sources.table import Table
 from tillhouse.streaming.job import StreamJob
 
-ALLOWED_LATENESS_DAYS = 7
-
-# Ties are broken on the region as it was delivered, so the stream's tables keep that as well.
-_STORED = {**SILVER, "delivered_region": "string"}
-_CHANGES = dict.fromkeys(("new", "old"), f"struct<{ddl(_STORED)}>")
-_DAILY_TOTALS = {
-    "order_date": "date",
-    "region": "string",
-    "total_orders": "bigint",
-    "total_revenue": "double",
-    "aside_orders": "bigint",
-    "aside_revenue": "double",
-}
-
 
 class SilverStream(StreamJob):
-    """Keeps ``silver/sales`` in its folder at the first valid row of every order."""
+    """Keeps ``silver/sales`` in its folder at the first valid row of every order.
+
+    The files also keep the region as it was delivered, on which ties are broken.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.sales = Table(spark, f"{folder}/silver/sales", _STORED, MONTH_PARTITIONS)
-        self._changes = Table(spark, f"{folder}/last_changes", _CHANGES)
+        schema = {**SILVER, "delivered_region": "string"}
+        self.sales = Table(spark, f"{folder}/silver/sales", schema, MONTH_PARTITIONS)
 
     def read_orders(self) -> DataFrame:
-        return self.sales.read().select(*SILVER)
+        return self.sales.read().drop("delivered_region")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write down what the batch changes, then apply it. A repeat applies the same changes."""
-        decided = f"decided-{batch_id}"
-        is_repeat = self.progress.has_note(decided)
-        if not is_repeat:
-            self._changes.overwrite(self._changes_by(batch))
-            self.progress.write_note(decided)
-        changes = self._changes.read()
-        together(
-            self.spark,
-            lambda: apply_to(self.sales, changes, is_repeat),
-            lambda: self.follow(changes, batch_id, is_repeat),
-        )
-
-    def follow(self, changes: DataFrame, batch_id: int, is_repeat: bool) -> None:
-        """Update further tables from a batch's ``new`` orders and the ``old`` ones they displace."""
-
-    def _changes_by(self, batch: DataFrame) -> DataFrame:
-        first = silver.first_rows(bronze.accepted(batch))
-        arriving = silver.enriched(first.withColumn("delivered_region", F.col("region")))
-        pairs = silver.side_by_side(_keyed(arriving), _keyed(self.sales.read()), "left")
-        wins = F.isnull("old") | (F.col("new.precedence") < F.col("old.precedence"))
-        return pairs.where(wins).select(
-            *(F.col(side).dropFields("precedence").alias(side) for side in _CHANGES)
-        )
-
-
-def _keyed(rows: DataFrame) -> DataFrame:
-    order = ["delivered_region" if name == "region" else name for name in silver.PRECEDENCE]
-    return rows.withColumn("precedence", sort_key(order, silver.OPTIONAL_FIELDS))
-
+        """A repeated batch finds its rows stored, and changes only what is still missing."""
+        stored = self.sales.read().withColumn("region", F.col("delivered_region"))
+        changes = checkpoint(_changes(bronze.accepted(batch), stored, silver.PRECEDENCE))
+        old, new = (bronze.placed(_versions(changes, side)) for side in ("old", "new"))
+        new = silver.enriched(new.withColumn("delivered_region", F.col("region")))
+        self.sales.replace_rows(old, new, "order_id")
 
-def apply_to(table: Table, changes: DataFrame, is_repeat: bool, holds: Column | None = None) -> None:
-    """Apply changes to a table of all orders, or of those for which ``holds`` is true."""
-    holds = F.lit(True) if holds is None else holds
-    new = silver.side(changes, "new")
-    if is_repeat:
-        stale = table.read().join(new, "order_id", "semi")
-    else:
-        stale = silver.side(changes, "old").where(holds)
-    table.replace_rows(stale, new.where(holds), "order_id")
 
+class OrderLedger:
+    """What each batch changed: orders that it brought, with ``sign`` 1, or displaced, with -1.
 
-class RunningTotals:
-    """Orders, units and cents per key, advanced by each batch's changes alone.
-
-    Batches alternate between two tables, reading one and overwriting the other, so a repeated
-    batch starts from the same totals as before.
+    Entries are never rewritten, and any total over the orders is a sum over the entries.
     """
 
-    _SUMS = {"orders": "bigint", "units": "bigint", "cents": "decimal(38,0)"}
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Schema) -> None:
-        self._keys = list(keys)
-        self._tables = [
-            Table(spark, f"{folder}/{turn}", {**keys, **self._SUMS}) for turn in ("even", "odd")
-        ]
-
-    def advance(self, added: DataFrame, removed: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the totals after a batch."""
-        before, after = self._tables[(batch_id + 1) % 2], self._tables[batch_id % 2]
-        steps = before.read().union(self._steps(added, 1)).union(self._steps(removed, -1))
-        totals = steps.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._SUMS))
-        return after.overwrite(totals.where(F.col("orders") > 0)).read()
-
-    def _steps(self, orders: DataFrame, sign: int) -> DataFrame:
-        cents = money.to_cents(sign * F.col("revenue"))
-        return orders.select(*self._keys, F.lit(sign), sign * F.col("quantity"), cents)
-
-
-class StorePerformanceStream(SilverStream):
-    """Also keeps the gold store table current, from totals per store, region and product."""
+    _PRECEDENCE = ("ingested_at", *VALUE_FIELDS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.store_performance = Gold(spark, f"{folder}/gold").store_performance
-        keys = {name: SILVER[name] for name in ("store_id", "region", "product")}
-        self._totals = RunningTotals(spark, f"{folder}/product_totals", keys)
-
-    def follow(self, changes: DataFrame, batch_id: int, is_repeat: bool) -> None:
-        added, removed = (silver.side(changes, side) for side in ("new", "old"))
-        products = self._totals.advance(added, removed, batch_id)
-        self.store_performance.overwrite(
-            products.groupBy("store_id", "region").agg(
-                *sales_figures(F.sum("cents"), F.sum("orders"), F.sum("units")),
-                F.count("*").alias("unique_products"),
-            )
+        schema = {**ORDER, "ingested_at": "timestamp", "sign": "int", "batch": "string"}
+        self._entries = Table(spark, folder, schema, ["batch"])
+
+    def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's entries, and return them with standard region and revenue."""
+        of_batch = F.col("batch") == str(batch_id)
+        earlier = self._entries.read().where(~of_batch)
+        changes = _changes(batch.where(is_valid()), earlier, self._PRECEDENCE)
+        self._entries.overwrite_partitions(
+            changes.selectExpr("order_id", "stack(2, 1, new, -1, old) AS (sign, version)")
+            .where("version IS NOT NULL")
+            .selectExpr("order_id", "version.*", "sign", f"{batch_id} AS batch")
         )
+        return silver.enriched(self._entries.read().where(of_batch))
 
 
-class DailyRevenueStream(SilverStream):
-    """Also totals each day's regional revenue, and sets orders aside that come too late or early.
-
-    Lateness is read from an order's own two dates. A watermark would make it depend on what else
-    had arrived, and one order dated 2099 would have it discard everything after.
-    """
+def _changes(arriving: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """The orders whose least row is an arriving one: that row as ``new``, beside any ``old``."""
+    version = sort_key(precedence, silver.OPTIONAL_FIELDS).alias("version")
+    rivals = KeySet(arriving, "order_id").pick(stored)
+    return (
+        arriving.select("order_id", version, F.lit(False).alias("is_stored"))
+        .union(rivals.select("order_id", version, F.lit(True)))
+        .groupBy("order_id")
+        .agg(F.expr("min(version) AS new"), F.expr("min(if(is_stored, version, NULL)) AS old"))
+        .where("new IS DISTINCT FROM old")
+    )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, allowed_days: int = ALLOWED_LATENESS_DAYS
-    ) -> None:
-        super().__init__(spark, folder)
-        self.allowed_days = allowed_days
-        self.daily_totals = Table(spark, f"{folder}/daily_totals", _DAILY_TOTALS)
-        self.set_aside = Table(spark, f"{folder}/set_aside", SILVER, MONTH_PARTITIONS)
-        keys = {"order_date": "date", "region": "string", "on_time": "boolean"}
-        self._totals = RunningTotals(spark, f"{folder}/running_totals", keys)
-
-    def follow(self, changes: DataFrame, batch_id: int, is_repeat: bool) -> None:
-        lag = F.date_diff(utc_date("ingestion_timestamp"), "order_date")
-        on_time = lag.between(0, self.allowed_days)
-        together(
-            self.spark,
-            lambda: apply_to(self.set_aside, changes, is_repeat, ~on_time),
-            lambda: self._update_totals(changes, batch_id, on_time),
-        )
 
-    def _update_totals(self, changes: DataFrame, batch_id: int, on_time: Column) -> None:
-        def total(name: str, punctual: bool) -> Column:
-            return F.sum(F.when(F.col("on_time") == punctual, F.col(name)).otherwise(0))
-
-        sides = (silver.side(changes, side).withColumn("on_time", on_time) for side in _CHANGES)
-        totals = self._totals.advance(*sides, batch_id)
-        self.daily_totals.overwrite(
-            totals.groupBy("order_date", "region").agg(
-                total("orders", True).alias("total_orders"),
-                money.from_cents(total("cents", True)).alias("total_revenue"),
-                total("orders", False).alias("aside_orders"),
-                money.from_cents(total("cents", False)).alias("aside_revenue"),
-            )
-        )
+def _versions(changes: DataFrame, side: str) -> DataFrame:
+    return changes.where(F.isnotnull(side)).select("order_id", f"{side}.*")

@@ -23,8 +23,9 @@ from tillhouse.sources.table import Table
 from tillhouse.streaming.ingest import FileIngest
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.monitor import QualityMonitor
-from tillhouse.streaming.orders import DailyRevenueStream, SilverStream, StorePerformanceStream
+from tillhouse.streaming.orders import SilverStream
 from tillhouse.streaming.rejects import RejectWatch
+from tillhouse.streaming.totals import DailyRevenueStream, StorePerformanceStream
 
 DELIVERIES = 3
 FIRST_RUN_AT = datetime(2025, 3, 1, tzinfo=UTC)

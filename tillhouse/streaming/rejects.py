@@ -60,9 +60,9 @@ class RejectWatch(StreamJob):
         if known:
             since, clock = min(known) - self._period, max(known)
             alerts = self._overdue(arrivals.where(micros >= since), clock)
-            reopened = F.timestamp_micros(F.lit(since))
+            reopened = f"timestamp_micros({since})"
             in_reach = F.col("rejected_month") >= month_label(utc_date(reopened))
-            self._alerts.replace_where(in_reach & (F.col("rejected_at") >= reopened), alerts)
+            self._alerts.replace_where(in_reach & F.expr(f"rejected_at >= {reopened}"), alerts)
         self.progress.write_note(f"clock-{batch_id}", micros=clock)
 
     def _overdue(self, arrivals: DataFrame, clock: int) -> DataFrame:
