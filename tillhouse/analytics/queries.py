@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import attribution, breakdowns, prices, sketches, trends
+from tillhouse.analytics import attribution, breakdowns, prices, regions, sketches, trends
 from tillhouse.plans.silver import read_orders
 from tillhouse.session import scratch_folder
 from tillhouse.sources.exports import read_export
@@ -30,6 +30,11 @@ def store_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     return breakdowns.store_concentration(read_orders(spark, data_dir))
 
 
+def conformed_region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold region figures, with misspelt and unknown regions assigned to real ones."""
+    return regions.conformed_region_kpi(read_orders(spark, data_dir))
+
+
 def region_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's monthly revenue against the month and the year before."""
     return trends.region_growth(read_orders(spark, data_dir))

@@ -11,9 +11,11 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.text import is_known_region, standard_region
 from tillhouse.functions.validity import has_usable_price, is_valid, names_where
+from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.selection import least_per_key
 from tillhouse.quality.rules import MAX_QUANTITY
 from tillhouse.schemas import ORDER_FIELDS, VALUE_FIELDS
+from tillhouse.session import checkpoint
 
 # Ids are grouped by ever fewer leading bits. A group never has more than 2**23 members.
 _GAP_SEARCH_SHIFTS = (18, 41)
@@ -39,13 +41,19 @@ def quarantine_recovery(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
-    """For each order with several valid rows, where they differ and the revenue at stake."""
+    """For each order with several valid rows, where they differ and the revenue at stake.
+
+    Few orders repeat, so they are found from the ids alone before any values are compared.
+    """
 
     def differs(name: str) -> str:
         return f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))"
 
+    valid = feed.where(is_valid())
+    repeated = valid.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
     variants = (
-        feed.where(is_valid())
+        Lookup(checkpoint(repeated), "order_id")
+        .join(valid, "semi")
         .withColumn("region", standard_region())
         .groupBy(*ORDER_FIELDS)
         .agg(F.count("*").alias("copies"))
@@ -60,7 +68,6 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
             F.min("revenue").alias("min_revenue"),
             F.max("revenue").alias("max_revenue"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import files, history, orders, spellings, stores
+from tillhouse.audits import deliveries, files, history, orders, spellings, stores
 from tillhouse.plans.silver import read_orders
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.exports import read_export
@@ -25,6 +25,11 @@ def unloaded_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load_coverage(Archive.read(spark, data_dir), requests)
 
 
+def delivery_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load day's files and rows, marked if they are missing or far from the usual."""
+    return deliveries.daily_volumes(read_export(spark, data_dir, "order_feed"))
+
+
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rejected orders were delivered properly later, and which are still lost."""
     return orders.quarantine_recovery(read_export(spark, data_dir, "order_feed"))

@@ -14,6 +14,7 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import month_label, month_start, utc_date, utc_midnight
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.selection import top_per_key
+from tillhouse.operators.weekly import with_weekday_median
 from tillhouse.session import checkpoint
 
 USUAL_LAG_DAYS = 1
@@ -108,14 +109,10 @@ def order_surges(orders: DataFrame, weeks: int = 8, factor: int = 4, margin: int
         .groupBy("store_id", "order_date")
         .agg(F.count("*").alias("total_orders"))
     )
-    same_weekday = Window.partitionBy("store_id", F.weekday("order_date"))
-    recent = same_weekday.orderBy(F.unix_date("order_date")).rangeBetween(-7 * weeks, -7)
-    busiest_first = F.sort_array(F.collect_list("total_orders").over(recent), asc=False)
-    middle = [F.coalesce(F.get("recent", at), F.lit(0)) for at in ((weeks - 1) // 2, weeks // 2)]
     total, usual = F.col("total_orders"), F.col("usual_orders")
     return (
-        daily.withColumn("recent", busiest_first)
-        .select(*daily.columns, (sum(middle) / 2).alias("usual_orders"))
+        with_weekday_median(daily, ["store_id"], "order_date", "total_orders", weeks)
+        .withColumnRenamed("usual", "usual_orders")
         .where((usual > 0) & (total >= factor * usual) & (total >= usual + margin))
     )
 

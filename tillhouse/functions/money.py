@@ -60,10 +60,14 @@ def mean_amount(cents: Column, count: Column) -> Column:
     return _rounded_quotient(cents, count, Decimal("0.01"))
 
 
-def mean_unit_price() -> Column:
-    """Aggregate: the exact unweighted mean of ``unit_price``, rounded half-up to cents."""
-    total = F.sum(F.col("unit_price").cast("decimal(38,14)"))
-    return _rounded_quotient(total, F.count("*"), Decimal(1))
+def price_sum() -> Column:
+    """Aggregate: the exact sum of ``unit_price``, which may have fractions of a cent."""
+    return F.expr("sum(CAST(unit_price AS DECIMAL(38, 14)))")
+
+
+def mean_price(total: Column, count: Column) -> Column:
+    """The mean of ``count`` prices that add up to ``total``, rounded half-up to cents."""
+    return _rounded_quotient(total, count, Decimal(1))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -6,6 +6,8 @@ such values is faulty, so each field's form is checked first and a misfit become
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ _DECIMAL = r"\A(?:[+-]?[0-9]+(?:\.[0-9]+)?|NaN)\z"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _FORMS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL, "date": _DAY}
 
-# A comma, then either a whole quoted field or everything up to the next comma.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A separator, then either a whole quoted field or everything up to the next separator.
+_FIELD = r'{0}("[^"]*+(?:""[^"]*+)*+"(?={0}|\z)|[^{0}]*+)'
 
 
 def parse(text: Column, data_type: str) -> Column:
@@ -25,15 +27,17 @@ def parse(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_FORMS[data_type]), text.try_cast(data_type))
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a comma-separated line, however many, with their quoting removed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+def csv_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of a line, however many, with their quoting removed."""
+    pattern = re.escape(separator)
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(_FIELD.format(pattern)))
+    unquoted = F.transform(quoted, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, pattern))
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: Column, separator: str = ",") -> Column:
     """The column names in a header line, which may start with a byte order mark."""
-    return csv_fields(F.regexp_replace(header, r"\A\uFEFF", ""))
+    return csv_fields(F.regexp_replace(header, r"\A\uFEFF", ""), separator)
 
 
 def is_blank(line: Column) -> Column:

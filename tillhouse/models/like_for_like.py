@@ -81,9 +81,9 @@ def _solve(implied_totals: Callable[[np.ndarray], np.ndarray], totals: np.ndarra
         return totals
     logs = np.log(totals / implied_totals(np.ones_like(totals)))
     mismatch = implied_totals(np.exp(logs)) - totals
-    inverse_hessian = np.diag(1 / totals)
+    history: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(MAX_STEPS):
-        step = -inverse_hessian @ mismatch
+        step = _next_step(mismatch, totals, history)
         error, distance = np.abs(mismatch / totals).max(), np.abs(step).max()
         if max(error, distance) < TOLERANCE or error < TOLERANCE / 100:
             return np.exp(logs)
@@ -97,8 +97,25 @@ def _solve(implied_totals: Callable[[np.ndarray], np.ndarray], totals: np.ndarra
             step /= 2
 
         change = after - mismatch
-        if (curvature := step @ change) > 0:
-            shear = np.eye(totals.size) - np.outer(step, change) / curvature
-            inverse_hessian = shear @ inverse_hessian @ shear.T + np.outer(step, step) / curvature
+        if step @ change > 0:
+            history.append((step, change))
         logs, mismatch = logs + step, after
     raise ArithmeticError(f"The revenue index did not converge in {MAX_STEPS} steps")
+
+
+def _next_step(
+    mismatch: np.ndarray, totals: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """The BFGS step from earlier steps and their effects, with no matrix of months by months.
+
+    This is the two-loop recursion of Nocedal, "Updating quasi-Newton matrices with limited
+    storage", 1980.
+    """
+    direction, weights = -mismatch, []
+    for step, change in reversed(history):
+        weights.append(step @ direction / (step @ change))
+        direction -= weights[-1] * change
+    direction /= totals
+    for (step, change), weight in zip(history, reversed(weights), strict=True):
+        direction += (weight - change @ direction / (step @ change)) * step
+    return direction

@@ -14,6 +14,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A key is hot if it has more rows than this and is among the most frequent.
 HOT_KEY_ROWS = 100_000
 HOT_KEYS = 10_000
+# Keys are counted on a share of the rows that shows a hot one this often. The count only decides
+# which way a key's rows take through the join, never whether they are joined.
+_SIGHTINGS = 100
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -55,7 +58,8 @@ class Lookup:
     def _hot_keys_of(self, rows: DataFrame) -> Column | None:
         # Hashes stand for the keys: they have a fixed size and make null a key like any other.
         key_hash = f"xxhash64({', '.join(self.keys)})"
-        crowded = rows.groupBy(F.expr(key_hash)).count().where(F.col("count") > HOT_KEY_ROWS)
+        sighted = rows.select(*self.keys).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
+        crowded = sighted.groupBy(F.expr(key_hash)).count().where(F.col("count") > _SIGHTINGS)
         hashes = [f"{row[0]}L" for row in crowded.orderBy(F.desc("count")).take(HOT_KEYS)]
         return F.expr(f"{key_hash} IN ({', '.join(hashes)})") if hashes else None
 

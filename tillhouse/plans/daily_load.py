@@ -48,7 +48,7 @@ class Lakehouse:
         from there when it is started again. Returns the folder with the run's notes.
         """
         run_time = (run_time or datetime.now(UTC)).astimezone(UTC)
-        scope = Scope.of(year or run_time.year, month or run_time.month, file_name)
+        scope = Scope.at(run_time, year, month, file_name)
         work = {
             "copy": lambda: self.raw_copy.copy(landing, scope),
             "bronze": lambda: self.bronze.load(self.raw_copy.read(scope), scope),

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.plans.silver import Silver, product_summary
-from tillhouse.session import together
+from tillhouse.plans.totals import merged, sales_figures, totals_by
+from tillhouse.session import checkpoint, together
 from tillhouse.sources.table import Table
 
 TOP_PRODUCT_COUNT = 5
+# Totals by these keys are fine enough for all three tables.
+GRAIN = ("store_id", "region", "product")
 
 _SALES = {
     "total_revenue": "double",
@@ -46,40 +49,26 @@ STORE_PERFORMANCE = {
 _LONGEST_FOLDER_REGION_BYTES = 80
 
 
-def sales_figures(cents: Column, order_count: Column, units: Column) -> list[Column]:
-    """The four figures that regions and stores share, from aggregates that add up exactly."""
-    return [
-        money.from_cents(cents).alias("total_revenue"),
-        order_count.alias("total_orders"),
-        units.alias("total_units_sold"),
-        money.mean_amount(cents, order_count).alias("avg_order_value"),
-    ]
-
-
-def region_kpi(orders: DataFrame) -> DataFrame:
+def region_kpi(totals: DataFrame, **further: Column) -> DataFrame:
     """Each region's revenue, orders and units, and its mean, largest and smallest order."""
-    return orders.groupBy("region").agg(
-        *sales_figures(money.revenue_cents(), F.count("*"), F.sum("quantity")),
-        F.max("revenue").alias("max_order_value"),
-        F.min("revenue").alias("min_order_value"),
+    return merged(totals, "region", **further).select(
+        "region", *sales_figures(), "max_order_value", "min_order_value", *further
     )
 
 
-def top_products(orders: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame:
+def top_products(totals: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame:
     """The products with the most revenue, ranked; equal revenues rank by name."""
     best_first = [F.desc("total_revenue"), F.asc("product")]
-    leaders = product_summary(orders).orderBy(*best_first).limit(count)
+    leaders = product_summary(totals).orderBy(*best_first).limit(count)
     rank = F.row_number().over(Window.orderBy(*best_first)).cast("bigint")
     ranked = leaders.withColumns({"total_units_sold": F.col("total_quantity"), "rank": rank})
     return ranked.select(*TOP_PRODUCTS)
 
 
-def store_performance(orders: DataFrame) -> DataFrame:
-    """Sales figures and product range of each store in each region it sells in."""
-    return orders.groupBy("store_id", "region").agg(
-        *sales_figures(money.revenue_cents(), F.count("*"), F.sum("quantity")),
-        F.count_distinct("product").alias("unique_products"),
-    )
+def store_performance(totals: DataFrame) -> DataFrame:
+    """Sales figures and product range per store and region, from totals by :data:`GRAIN`."""
+    stores = merged(totals, "store_id", "region", unique_products=F.count("*"))
+    return stores.select("store_id", "region", *sales_figures(), "unique_products")
 
 
 class StoreTable:
@@ -117,12 +106,13 @@ class Gold:
         self.store_performance = StoreTable(spark, f"{folder}/store_performance")
 
     def publish(self, orders: DataFrame) -> None:
-        """Replace all three tables. Each scans only the columns it needs of stored ``orders``."""
+        """Replace all three tables, from one scan of ``orders``."""
+        totals = checkpoint(totals_by(orders, *GRAIN))
         together(
             self.spark,
-            lambda: self.region_kpi.overwrite(region_kpi(orders)),
-            lambda: self.top_products.overwrite(top_products(orders)),
-            lambda: self.store_performance.overwrite(store_performance(orders)),
+            lambda: self.region_kpi.overwrite(region_kpi(totals)),
+            lambda: self.top_products.overwrite(top_products(totals)),
+            lambda: self.store_performance.overwrite(store_performance(totals)),
         )
 
     def control_totals(self) -> DataFrame:

@@ -23,6 +23,7 @@ from tillhouse.plans.raw_copy import RawCopy
 from tillhouse.plans.reconciliation import reconcile
 from tillhouse.plans.silver import Silver, read_orders
 from tillhouse.plans.snapshots import RegionSnapshots
+from tillhouse.plans.totals import totals_by
 from tillhouse.schemas import MONTH_PARTITIONS
 from tillhouse.session import checkpoint, scratch_folder, small_frame
 from tillhouse.sources.archive import Archive, restore_landing
@@ -158,13 +159,13 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return revenue, units, orders and mean price per product."""
-    summary = silver.product_summary(read_orders(spark, data_dir))
+    summary = silver.product_summary(totals_by(read_orders(spark, data_dir), "product"))
     return Silver(spark, scratch_folder(spark)).product_summary.overwrite(summary).read()
 
 
 def silver_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return revenue, units, orders and mean order value per region."""
-    summary = silver.region_summary(read_orders(spark, data_dir))
+    summary = silver.region_summary(totals_by(read_orders(spark, data_dir), "region"))
     return Silver(spark, scratch_folder(spark)).region_summary.overwrite(summary).read()
 
 
@@ -225,26 +226,26 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return each region's sales figures."""
-    figures = gold.region_kpi(read_orders(spark, data_dir))
+    figures = gold.region_kpi(totals_by(read_orders(spark, data_dir), "region"))
     return Gold(spark, scratch_folder(spark)).region_kpi.overwrite(figures).read()
 
 
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the five products with the most revenue."""
-    ranking = gold.top_products(read_orders(spark, data_dir))
+    ranking = gold.top_products(totals_by(read_orders(spark, data_dir), "product"))
     return Gold(spark, scratch_folder(spark)).top_products.overwrite(ranking).read()
 
 
 def gold_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the sales figures of each store and region."""
-    figures = gold.store_performance(read_orders(spark, data_dir))
+    figures = gold.store_performance(totals_by(read_orders(spark, data_dir), *gold.GRAIN))
     return Gold(spark, scratch_folder(spark)).store_performance.overwrite(figures).read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the region figures from each month's new orders; return every snapshot."""
     snapshots = RegionSnapshots(spark, scratch_folder(spark))
-    orders = read_orders(spark, data_dir).select("region", "quantity", "revenue", "ingested_at")
+    orders = read_orders(spark, data_dir).drop("order_id", "order_date", "store_id", "product")
     for month, new_orders in monthly_batches(orders):
         snapshots.refresh(month, new_orders)
     return snapshots.read()
@@ -277,7 +278,7 @@ def report_top_store_per_region(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_direct_file_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading regions, read by path from a folder that was published to twice."""
-    figures = checkpoint(gold.region_kpi(read_orders(spark, data_dir)))
+    figures = checkpoint(gold.region_kpi(totals_by(read_orders(spark, data_dir), "region")))
     table = Gold(spark, scratch_folder(spark)).region_kpi.overwrite(figures).overwrite(figures)
     return reports.leading_regions(spark, table.path)
 
@@ -286,7 +287,7 @@ def external_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, declare it in a database of its own, and list the lines of all six reports."""
     root, database = scratch_folder(spark), f"gold_{uuid.uuid4().hex}"
     layer = Gold(spark, f"{root}/gold")
-    layer.publish(checkpoint(read_orders(spark, data_dir)))
+    layer.publish(read_orders(spark, data_dir))
     spark.sql(f"CREATE DATABASE {database} LOCATION {reports.quoted(f'{root}/database')}")
     try:
         return checkpoint(reports.digest(reports.run_reports(layer, database)))

@@ -15,6 +15,7 @@ from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans.bronze import Bronze, placed
+from tillhouse.plans.totals import merged, sales_figures, totals_by
 from tillhouse.schemas import MONTH_PARTITIONS, SILVER, VALUE_FIELDS
 from tillhouse.session import checkpoint, together
 from tillhouse.sources.exports import read_export
@@ -64,25 +65,17 @@ def read_orders(spark: SparkSession, data_dir: str, through: str = "unit_price")
     return orders(read_export(spark, data_dir, "order_feed"), through)
 
 
-def product_summary(order_rows: DataFrame) -> DataFrame:
-    """Revenue, units, orders and mean unit price of each product, spelt as delivered."""
-    return order_rows.groupBy("product").agg(
-        *_totals(), money.mean_unit_price().alias("avg_unit_price")
-    )
+def product_summary(totals: DataFrame) -> DataFrame:
+    """Revenue, units, orders and unweighted mean unit price of each product, spelt as delivered."""
+    mean = money.mean_price(F.col("price_sum"), F.col("orders")).alias("avg_unit_price")
+    figures = merged(totals, "product").select("product", *sales_figures("total_quantity"), mean)
+    return figures.select(*PRODUCT_SUMMARY)
 
 
-def region_summary(order_rows: DataFrame) -> DataFrame:
+def region_summary(totals: DataFrame) -> DataFrame:
     """Revenue, units, orders and mean order value of each region."""
-    mean = money.mean_amount(money.revenue_cents(), F.count("*"))
-    return order_rows.groupBy("region").agg(*_totals(), mean.alias("avg_order_value"))
-
-
-def _totals() -> list[Column]:
-    return [
-        money.total_revenue().alias("total_revenue"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count("*").alias("total_orders"),
-    ]
+    figures = merged(totals, "region").select("region", *sales_figures("total_quantity"))
+    return figures.select(*REGION_SUMMARY)
 
 
 class Silver:
@@ -120,12 +113,12 @@ class Silver:
         self.summarise()
 
     def summarise(self) -> None:
-        """Rewrite both summaries from the stored table."""
-        stored = self.sales.read()
+        """Rewrite both summaries from one scan of the stored table."""
+        totals = checkpoint(totals_by(self.sales.read(), "region", "product"))
         together(
             self.spark,
-            lambda: self.product_summary.overwrite(product_summary(stored)),
-            lambda: self.region_summary.overwrite(region_summary(stored)),
+            lambda: self.product_summary.overwrite(product_summary(totals)),
+            lambda: self.region_summary.overwrite(region_summary(totals)),
         )
 
 

@@ -5,26 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
-from tillhouse.plans.gold import sales_figures
+from tillhouse.plans.totals import merged, sales_figures, totals_by
 from tillhouse.sources.table import Table
 
-_SNAPSHOT = {
+_REGION_TOTALS = {
     "region": "string",
     "cents": "decimal(38,0)",
     "orders": "bigint",
     "units": "bigint",
     "max_order_value": "double",
     "min_order_value": "double",
-    "batch_month": "string",
-}
-# How each figure combines. A single order is a snapshot of its own: one order, of its revenue.
-_MERGES = {
-    "cents": "sum",
-    "orders": "sum",
-    "units": "sum",
-    "max_order_value": "max",
-    "min_order_value": "min",
 }
 
 
@@ -32,7 +22,8 @@ class RegionSnapshots:
     """One snapshot of every region's running figures per batch, labelled so as to sort by age."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, folder, _SNAPSHOT, ["batch_month"])
+        schema = {**_REGION_TOTALS, "batch_month": "string"}
+        self.table = Table(spark, folder, schema, ["batch_month"])
 
     def refresh(self, batch_month: str, new_orders: DataFrame) -> None:
         """Store the previous snapshot plus ``new_orders``. A batch already applied is skipped."""
@@ -43,19 +34,12 @@ class RegionSnapshots:
             raise ValueError(f"Batch {batch_month} is older than snapshot {applied[-1]}")
 
         previous = self.table.read().where(F.col("batch_month").isin(applied[-1:]))
-        added = new_orders.select(
-            "region", money.to_cents("revenue"), F.lit(1), "quantity", "revenue", "revenue"
-        )
-        merged = (F.expr(f"{merge}({name}) AS {name}") for name, merge in _MERGES.items())
-        snapshot = previous.drop("batch_month").union(added).groupBy("region").agg(*merged)
-        self.table.overwrite_partitions(snapshot.withColumn("batch_month", F.lit(batch_month)))
+        added = totals_by(new_orders, "region")
+        both = previous.select(*_REGION_TOTALS).union(added.select(*_REGION_TOTALS))
+        self.table.overwrite_partition((batch_month,), merged(both, "region"))
 
     def read(self) -> DataFrame:
         """The gold region figures as they stood after each batch."""
         return self.table.read().select(
-            "batch_month",
-            "region",
-            *sales_figures(F.col("cents"), F.col("orders"), F.col("units")),
-            "max_order_value",
-            "min_order_value",
+            "batch_month", "region", *sales_figures(), "max_order_value", "min_order_value"
         )

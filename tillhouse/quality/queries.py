@@ -7,10 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.quality import evidence, file_job, profile, rules, structure, summary
+from tillhouse.quality import dialects, evidence, file_job, profile, rules, structure, summary
 from tillhouse.quality.discovery import RuleBook
 from tillhouse.quality.gate import Gate
-from tillhouse.session import scratch_folder
+from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.archive import Archive, restore_landing
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.replay import time_slices
@@ -114,6 +114,19 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.inferred_types(archive.headers(), archive.data_lines())
 
 
+def csv_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw file's separator, column positions and order of day and month."""
+    archive = Archive.read(spark, data_dir)
+    return dialects.detect(archive.headers(), archive.data_lines())
+
+
+def rejected_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected CSV lines that are valid orders when read in their file's own dialect."""
+    archive = Archive.read(spark, data_dir)
+    detected = checkpoint(dialects.detect(archive.headers(), archive.data_lines()))
+    return dialects.recover(detected, archive.data_lines())
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, lengths and the top value of each raw field."""
     return profile.column_profile(read_export(spark, data_dir, "order_text"))

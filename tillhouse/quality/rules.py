@@ -10,15 +10,29 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
 from tillhouse.functions.text import is_known_region
 from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import ORDER_FIELDS
+from tillhouse.session import small_frame
 
 MAX_QUANTITY = 1000
+# The standard range: the products that are accepted where no product table is given.
+STANDARD_PRODUCTS = (
+    "Laptop",
+    "Smartphone",
+    "Tablet",
+    "Camera",
+    "Headphones",
+    "Smartwatch",
+    "Printer",
+    "Drone",
+    "Monitor",
+    "Gaming Console",
+)
 
 _SALTS = 4096
 
@@ -58,6 +72,11 @@ RECORD_CHECKS = (
 CHECKS = (NULL_VALUES, MISSING_COLUMNS, *RECORD_CHECKS)
 
 
+def standard_products(spark: SparkSession) -> DataFrame:
+    """The standard range as a product table."""
+    return small_frame(spark, [(name,) for name in STANDARD_PRODUCTS], {"product": "string"})
+
+
 def with_all_fields(records: DataFrame) -> tuple[DataFrame, list[str]]:
     """The records with any absent order field added as nulls, and the names of those fields."""
     absent = [name for name in ORDER_FIELDS if name not in records.columns]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import csv_fields, header_names, parse
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.projection import with_costly_columns
 from tillhouse.quality.rules import MISSING_COLUMNS
 from tillhouse.schemas import HEADER_NAMES, ORDER
 from tillhouse.sources.landing import Landing
@@ -102,8 +103,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > len(ORDER), "TOO_MANY_FIELDS")
         .when(F.greatest(*misfits), "BAD_VALUE")
     )
-    # Exploding a one-element array keeps the filter below from splitting the line once per use.
-    split = lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
+    split = with_costly_columns(lines, fields=csv_fields(F.col("line_text")))
     return split.select(
         F.col("file_path").alias("source_file"),
         F.col("line_text").alias("corrupt_record"),

@@ -27,6 +27,12 @@ class Folder:
         """The absolute path, with its file system's scheme."""
         return self._files.makeQualified(self._location).toString()
 
+    @property
+    def uri_stem(self) -> str:
+        """What the URI of every file in the folder has after its scheme, percent-encoded."""
+        uri = self._files.makeQualified(self._location).toUri()
+        return f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

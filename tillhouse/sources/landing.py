@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +45,20 @@ class Scope:
             raise ValueError("Give both year and month, and a file name only together with them")
 
     @classmethod
-    def of(cls, year: int | str, month: int | str, file_name: str | None = None) -> Scope:
-        """The scope of a month. Numbers are padded with zeros; texts are taken as written."""
+    def at(
+        cls,
+        run_time: datetime,
+        year: int | str | None = None,
+        month: int | str | None = None,
+        file_name: str | None = None,
+    ) -> Scope:
+        """The scope of a run, whose UTC year and month are the defaults.
+
+        Numbers are padded with zeros; texts are taken as written.
+        """
+        today = run_time.astimezone(UTC)
+        year = today.year if year is None else year
+        month = today.month if month is None else month
         year = f"{year:04d}" if isinstance(year, int) else year
         month = f"{month:02d}" if isinstance(month, int) else month
         return cls(year, month, file_name)
@@ -121,13 +134,14 @@ class Landing:
 
     def headers(self, scope: Scope = EVERYTHING) -> DataFrame:
         """``file_path`` and ``header`` line of each file; an empty file has a null header."""
-        place = F.struct("file_name", "line_no")
         found = (
             self.spark.read.text(self._paths(scope), recursiveFileLookup=True)
             .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]"))
-            .select("_metadata.*", "value", F.monotonically_increasing_id().alias("line_no"))
-            .groupBy(self._relative(F.col("file_path")).alias("file_path"))
-            .agg(F.min_by("value", place).alias("header"))
+            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+            .groupBy(F.col("file_path").alias("uri"))
+            .agg(F.min_by("value", "place").alias("header"))
+            .groupBy(self._relative(F.col("uri")).alias("file_path"))
+            .agg(F.min_by("header", "uri").alias("header"))
         )
         return self.files(scope).join(found, "file_path", "full")
 
@@ -172,9 +186,10 @@ class Landing:
 
     def _relative(self, uri: Column) -> Column:
         """An export's path within the landing folder, from the URI of its file or part."""
-        levels = len([level for level in self.root.qualified.split("/") if level])
-        export = rf"\A(?:[^/]++/++){{{levels}}}(.*(?i:\.csv)(?=/part-[^/]*+\z)|.*)"
-        path = F.regexp_extract(uri, export, 1)
+        stem = self.root.uri_stem
+        file = F.substr(uri, F.instr(uri, stem) + len(stem))
+        export = F.regexp_replace(file, r"(?<=(?i:\.csv))/part-[^/]*+\z", "")
+        path = F.when(uri.contains("/part-"), export).otherwise(file)
         decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
         return F.when(uri.contains("%"), decoded).otherwise(path)
 

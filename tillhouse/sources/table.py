@@ -121,6 +121,13 @@ class Table:
         self._prepare_partial_write()
         self._writer(self._balanced(rows), "dynamic").mode("overwrite").save(self.path)
 
+    def overwrite_partition(self, partition: Partition, rows: DataFrame) -> None:
+        """Replace one partition. With nothing to sort the rows into, they aren't shuffled."""
+        self._prepare_partial_write()
+        values = dict(zip(self.partition_by, map(F.lit, partition), strict=True))
+        placed = self._conformed(rows.withColumns(values))
+        self._writer(placed, "dynamic").mode("overwrite").save(self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, in new files."""
         self._prepare_partial_write()

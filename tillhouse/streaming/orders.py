@@ -62,11 +62,12 @@ class OrderLedger:
         of_batch = F.col("batch") == str(batch_id)
         earlier = self._entries.read().where(~of_batch)
         changes = _changes(batch.where(is_valid()), earlier, self._PRECEDENCE)
-        self._entries.overwrite_partitions(
+        entries = (
             changes.selectExpr("order_id", "stack(2, 1, new, -1, old) AS (sign, version)")
             .where("version IS NOT NULL")
-            .selectExpr("order_id", "version.*", "sign", f"{batch_id} AS batch")
+            .select("order_id", "version.*", "sign")
         )
+        self._entries.overwrite_partition((str(batch_id),), entries)
         return silver.enriched(self._entries.read().where(of_batch))
 
 

@@ -51,7 +51,7 @@ class RejectWatch(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         micros, label = F.col("micros"), str(batch_id)
         marks = {"micros": F.unix_micros("ingested_at"), "is_valid": is_valid()}
-        self._arrivals.overwrite_partitions(batch.withColumns({**marks, "batch": F.lit(label)}))
+        self._arrivals.overwrite_partition((label,), batch.withColumns(marks))
         arrivals = self._arrivals.read()
         span = arrivals.where(F.col("batch") == label).agg(F.min(micros), F.max(micros)).first()
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_label, utc_date
 from tillhouse.operators.lookup import KeySet
-from tillhouse.plans.gold import Gold, sales_figures
+from tillhouse.plans.gold import GRAIN, Gold, store_performance
+from tillhouse.plans.totals import merged
 from tillhouse.schemas import ORDER, Schema
 from tillhouse.session import together
 from tillhouse.sources.table import Table
@@ -50,8 +51,7 @@ class RunningTotals:
         steps = entries.select(
             *self._keys, sign, sign * F.col("quantity"), sign * money.to_cents("revenue")
         )
-        sums = (F.sum(name).alias(name) for name in self._SUMS)
-        totals = before.read().union(steps).groupBy(*self._keys).agg(*sums)
+        totals = merged(before.read().union(steps), *self._keys)
         return after.overwrite(totals.where("orders > 0")).read()
 
 
@@ -62,17 +62,12 @@ class StorePerformanceStream(StreamJob):
         super().__init__(spark, folder)
         self.store_performance = Gold(spark, f"{folder}/gold").store_performance
         self._ledger = OrderLedger(spark, f"{folder}/ledger")
-        keys = {name: ORDER[name] for name in ("store_id", "region", "product")}
+        keys = {name: ORDER[name] for name in GRAIN}
         self._totals = RunningTotals(spark, f"{folder}/product_totals", keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        products = self._totals.advance(self._ledger.post(batch, batch_id), batch_id)
-        self.store_performance.overwrite(
-            products.groupBy("store_id", "region").agg(
-                *sales_figures(F.sum("cents"), F.sum("orders"), F.sum("units")),
-                F.count("*").alias("unique_products"),
-            )
-        )
+        totals = self._totals.advance(self._ledger.post(batch, batch_id), batch_id)
+        self.store_performance.overwrite(store_performance(totals))
 
 
 class DailyRevenueStream(StreamJob):
