@@ -4,16 +4,20 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_data
-from tests.helpers import write_exports
+from tests.helpers import stated, write_exports
 from tillhouse import build_session
+from tillhouse.operators import lookup
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on its time zone shows."""
     settings = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -32,6 +36,12 @@ def sample_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_dir(data_root):
+    """Enough orders for estimates and models to be judged on."""
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("awkward"), **awkward_data.tables())
@@ -40,3 +50,21 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["larger_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def orders(data_dir):
+    """The orders in ``data_dir`` as a pandas frame, found without Spark."""
+    return stated("silver_orders", data_dir).to_pandas()
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch):
+    """Make every lookup table count as large, and a key of over a hundred rows as hot."""
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 100)

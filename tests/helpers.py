@@ -1,12 +1,16 @@
 """Building small inputs, and comparing results."""
 
+import io
 import math
+import os
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillhouse.schemas import FEED, HEADER_NAMES
 from tillhouse.session import small_frame
@@ -93,6 +97,42 @@ def write_exports(folder, **tables):
     return str(folder)
 
 
+def csv_line(order_id, day="2025-01-10", quantity=1, price="10.00"):
+    return f"{order_id},{day},North,1,Laptop,{quantity},{price}"
+
+
+def land(root, month, name, *lines, arrived="2025-03-01 02:00", header=HEADER):
+    """Put a CSV file into a month folder of 2025, and return its path there."""
+    file = root / f"sales/year=2025/month={month:02d}" / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in (header, *lines)), encoding="utf-8")
+    os.utime(file, (instant(arrived).timestamp(),) * 2)
+    return str(file.relative_to(root))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, method):
+    """Stop the job in the block as soon as it reaches a method."""
+
+    def stop(*_, **__):
+        raise Stopped("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, method, stop)
+        yield
+
+
+def plan_of(frame):
+    """A DataFrame's physical plan, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def data_files(folder):
     """The Parquet files under a folder, by relative path."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}

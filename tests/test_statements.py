@@ -1,4 +1,10 @@
-"""Every query against its statement in SQL, on realistic, awkward and empty tables."""
+"""Every query against its statement in SQL, on realistic, awkward and empty tables.
+
+The comparisons run side by side in one session. That is several times faster than one after the
+other, and shows that queries don't get in each other's way.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,11 +17,30 @@ STATED = [name for name in QUERIES if statement_of(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The running comparison of each selected query and data set."""
+
+    def compare(name, data_dir):
+        assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_as_stated(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
