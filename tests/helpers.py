@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -143,6 +144,11 @@ def rows_of(frame, *columns):
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def columns_of(frame):
+    """A DataFrame's columns as arrays, with the rows sorted."""
+    return [np.array(column) for column in zip(*rows_of(frame), strict=True)]
+
+
 def stated(name, data_dir):
     """What the SQL statement of that name gives on a data folder."""
     with duckdb.connect() as connection:

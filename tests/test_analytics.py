@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.helpers import feed_of, feed_row, rows_of
+from tests.helpers import columns_of, feed_of, feed_row, rows_of
 from tillhouse.analytics import attribution, queries, sketches
 from tillhouse.plans import silver
 
@@ -20,7 +20,7 @@ def feed_in(data_dir):
 
 def assert_mostly_close(estimates, truths, usual, worst):
     """Each bound is a share of the truth or an absolute error, whichever is greater."""
-    errors = abs(np.array(estimates) - truths)
+    errors = abs(estimates - truths)
     assert np.mean(errors <= np.maximum(usual[0] * truths, usual[1])) >= 0.95
     assert np.all(errors <= np.maximum(worst[0] * truths, worst[1]))
 
@@ -37,8 +37,9 @@ def assert_frequent(found, counts, one_in):
 def test_unique_products_are_estimated_closely(spark, data_dir, orders):
     months = orders.order_date.map(lambda day: f"{day:%Y-%m}")
     periods = pd.concat([orders.assign(period=months), orders.assign(period="ALL")])
-    exact = periods.groupby(["store_id", "period"], dropna=False)["product"].agg(["size", "nunique"])
-    _, names, sizes, estimates = zip(*rows_of(queries.approx_store_unique_products(spark, data_dir)))
+    sold = periods.groupby(["store_id", "period"], dropna=False)["product"]
+    exact = sold.agg(["size", "nunique"])
+    _, names, sizes, estimates = columns_of(queries.approx_store_unique_products(spark, data_dir))
     assert list(names) == exact.index.get_level_values("period").tolist()
     assert list(sizes) == exact["size"].tolist()
     assert_mostly_close(estimates, exact["nunique"], usual=(0.05, 2), worst=(0.15, 5))
@@ -49,7 +50,7 @@ def test_distinct_orders_are_estimated_closely_for_every_period(spark, data_dir)
     labels = (feed.ingested_at.dt.strftime(form) for form in ("%Y-%m-%d", "%Y-%m", "ALL"))
     periods = pd.concat(feed.assign(period=label) for label in labels)
     exact = periods.groupby("period").order_id.agg(["size", "nunique"])
-    names, sizes, estimates = zip(*rows_of(queries.approx_distinct_orders_rollup(spark, data_dir)))
+    names, sizes, estimates = columns_of(queries.approx_distinct_orders_rollup(spark, data_dir))
     assert dict(zip(names, sizes, strict=True)) == exact["size"].to_dict()
     assert_mostly_close(estimates, exact["nunique"], usual=(0.02, 2), worst=(0.05, 4))
 
@@ -99,7 +100,8 @@ def test_overlapping_causes_of_a_change_are_found_in_order_of_size(spark):
     rows = []
     for store, product, month in itertools.product(range(12), "ABCDEF", (1, 2)):
         region = ["North", "South", "East"][store % 3]
-        change = 30 * (region == "North") - 20 * (product == "B") + 40 * ((store, product) == (4, "E"))
+        change = 30 * (region == "North") - 20 * (product == "B")
+        change += 40 * (store == 4 and product == "E")
         cell = {"region": region, "store_id": store, "product": product}
         units = 100 + change * (month - 1)
         rows.append(feed_row(len(rows), f"2025-0{month}-10", quantity=units, **cell))

@@ -9,7 +9,7 @@ from tillhouse import cli
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
     """Run a command, in which ``@name`` is a folder of this test, and return what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     land(tmp_path / "raw", 1, "a.csv", csv_line(1, quantity=3), csv_line(2, quantity=0))
 
     def run_command(line):

@@ -67,9 +67,9 @@ def test_parse_is_stricter_than_a_cast(spark, data_type, fitting, unfitting):
 
 @pytest.mark.parametrize("separator", [",", ";", "\t", "|"])
 def test_csv_fields_reads_back_what_a_csv_writer_wrote(spark, separator):
-    draw = random.Random(2)
+    draw, letters = random.Random(2), 'a ,;|\t"é\\'
     records = [
-        ["".join(draw.choices('a ,;|\t"é\\', k=draw.randrange(5))) for _ in range(draw.randint(2, 9))]
+        ["".join(draw.choices(letters, k=draw.randrange(5))) for _ in range(draw.randint(2, 9))]
         for _ in range(500)
     ]
     records.append(['"' * 20_000, "x" * 20_000])

@@ -11,6 +11,7 @@ from tillhouse.sources.exports import EXPORTS
 from tillhouse.sources.landing import Landing, Scope
 
 JANUARY = "sales/year=2025/month=01"
+PATHS = {"source_file": "string"}
 
 
 def archive_of(spark, contents):
@@ -54,6 +55,19 @@ def test_a_scope_reads_only_its_folder_or_file(spark, tmp_path):
         landing.read(Scope("2025", "1"))
 
 
+def test_only_requested_files_are_opened(spark, tmp_path):
+    wanted = small_frame(spark, [(land(tmp_path, 1, "a é.csv", csv_line(1)),)], PATHS)
+    land(tmp_path, 1, "unreadable.csv.gz", "not compressed at all")
+    assert rows_of(Landing(spark, tmp_path).read_files(wanted), "order_id") == [(1,)]
+
+
+def test_a_long_list_of_requested_files_is_read_in_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.landing.MAX_NAMED_FILES", 1)
+    paths = [(land(tmp_path, 1, f"{n}.csv", csv_line(n)),) for n in range(4)]
+    found = Landing(spark, tmp_path).read_files(small_frame(spark, paths[1:], PATHS))
+    assert rows_of(found, "order_id") == [(1,), (2,), (3,)]
+
+
 def test_a_scope_defaults_to_the_utc_month_of_its_run():
     new_years_eve = datetime.fromisoformat("2024-12-31T20:00-08:00")
     assert Scope.at(new_years_eve) == Scope("2025", "01")

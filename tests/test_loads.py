@@ -1,6 +1,7 @@
 """Batch loads from CSV files: what they replace, what they spare, and how they resume."""
 
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,7 @@ from tillhouse.plans.bronze import Bronze, RowCounts
 from tillhouse.plans.daily_load import Lakehouse
 from tillhouse.plans.gold import Gold
 from tillhouse.plans.reconciliation import LayersOutOfBalance, reconcile
-from tillhouse.plans.silver import Silver
+from tillhouse.plans.silver import Silver, from_bronze
 from tillhouse.session import small_frame
 from tillhouse.sources.exports import EXPORTS
 from tillhouse.sources.landing import Landing, Scope
@@ -30,8 +31,8 @@ from tillhouse.sources.landing import Landing, Scope
 def raw(tmp_path):
     """Two month folders. February's has a late order, a resend, and a first copy of order 2."""
     root = tmp_path / "raw"
-    january = csv_line(1), csv_line(2, quantity=2), csv_line(3, quantity=0), csv_line(7, "2024-12-30")
-    land(root, 1, "a.csv", *january, arrived="2025-02-02")
+    january = csv_line(1), csv_line(2, quantity=2), csv_line(3, quantity=0)
+    land(root, 1, "a.csv", *january, csv_line(7, "2024-12-30"), arrived="2025-02-02")
     land(root, 2, "a.csv", csv_line(2, "2025-02-01", quantity=3), arrived="2025-02-01")
     land(root, 2, "b.csv", csv_line(1, quantity=9), csv_line(4), "broken", arrived="2025-02-03")
     return root
@@ -85,6 +86,27 @@ def test_a_corrected_file_takes_back_what_it_delivered_before(spark, raw, lake,
     assert json.loads(note.read_text()).items() >= expected.items()
 
 
+def test_refreshes_equal_a_rebuild_even_if_they_lag_behind_several_reloads(spark, lake):
+    draw = random.Random(10)
+    a, b, c = (Scope("2025", "01", name) for name in ("a.csv", "b.csv", "c.csv"))
+
+    def any_row(scope):
+        return feed_row(
+            draw.randrange(300),
+            draw.choice(["2024-12-31", "2025-01-01"]),
+            draw.choice(["2025-01-02", "2025-01-03", "2025-01-04"]),
+            region=draw.choice([" west", "East"]),
+            source_file=scope.path,
+        )
+
+    for reloaded in ([a, b], [c, a], [b, c]):
+        for scope in reloaded:
+            lake.bronze.load(feed_of(spark, *(any_row(scope) for _ in range(300))), scope)
+        for scope in reversed(reloaded):
+            lake.silver.refresh(lake.bronze, scope)
+        assert rows_of(lake.silver.sales.read()) == rows_of(from_bronze(lake.bronze.sales.read()))
+
+
 def test_a_raw_copy_is_snappy_and_a_rerun_replaces_only_its_own_rows(spark, raw, lake, tmp_path):
     for scope in (Scope("2025", "01"), Scope("2025", "02"), Scope("2025", "02", "b.csv")):
         lake.raw_copy.copy(Landing(spark, raw), scope)

@@ -4,22 +4,24 @@ import pytest
 
 from tests.helpers import data_files, feed_of, feed_row, instant, rows_of
 from tillhouse.plans import silver
-from tillhouse.plans.merges import CorrectedOrders, MergeCounts, insert_new_orders
+from tillhouse.plans.merges import CorrectedOrders, SilverMerge
 from tillhouse.plans.snapshots import RegionSnapshots
 
 
 def test_a_stored_order_stands_and_merging_again_inserts_nothing(spark, tmp_path):
-    sales = silver.Silver(spark, str(tmp_path)).sales
-    insert_new_orders(sales, feed_of(spark, feed_row(1)))
+    job = SilverMerge(spark, str(tmp_path))
+    job.merge("first", feed_of(spark, feed_row(1)))
     batch = feed_of(spark, feed_row(1, "2025-02-01"), feed_row(2), feed_row(2), feed_row(None))
+    job.merge("second", batch)
+    job.merge("second again", batch)
 
-    assert insert_new_orders(sales, batch) == MergeCounts(
-        rows_in=4, rejected=1, already_present=1, repeats_in_batch=1, inserted=1, silver_rows=2
-    )
-    assert insert_new_orders(sales, batch) == MergeCounts(
-        rows_in=4, rejected=1, already_present=3, repeats_in_batch=0, inserted=0, silver_rows=2
-    )
-    assert rows_of(sales.read(), "order_id", "month") == [(1, "01"), (2, "01")]
+    assert rows_of(job.sales.read(), "order_id", "month") == [(1, "01"), (2, "01")]
+    counts = "rows_in", "rejected", "already_present", "repeats_in_batch", "inserted", "silver_rows"
+    assert rows_of(job.log.read(), "batch_month", *counts) == [
+        ("first", 1, 0, 0, 0, 1, 1),
+        ("second", 4, 1, 1, 1, 1, 2),
+        ("second again", 4, 1, 3, 0, 0, 2),
+    ]
 
 
 def test_a_correction_moves_its_order_and_rewrites_no_other_month(spark, tmp_path):

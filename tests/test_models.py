@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.helpers import feed_of, feed_row, rows_of, stated
+from tests.helpers import columns_of, feed_of, feed_row, rows_of, stated
 from tillhouse.models import forecast, like_for_like, queries, segments
 from tillhouse.models.expected_price import PriceModel
 from tillhouse.plans import silver
@@ -45,7 +45,7 @@ def test_the_index_is_found_even_if_a_tiny_store_is_the_only_link(spark):
 def test_segments_are_tight_and_stores_lie_nearest_their_own(spark, data_dir, orders):
     families = pd.read_parquet(f"{data_dir}/product_list.parquet").set_index("product").family
     counts = pd.crosstab(orders.store_id, orders["product"].map(families).fillna("other"))
-    stores, sizes, labels = map(np.array, zip(*rows_of(queries.store_segments(spark, data_dir))))
+    stores, sizes, labels = columns_of(queries.store_segments(spark, data_dir))
     assert dict(zip(stores, sizes, strict=True)) == counts.sum(axis=1).to_dict()
     assert set(labels) == {0, 1, 2, 3}
 
@@ -92,7 +92,7 @@ def test_the_forecast_follows_a_steady_store_and_sees_nothing_held_out(spark):
 def test_expected_prices_halve_the_error_of_the_overall_median(spark, larger_dir):
     orders = stated("silver_orders", larger_dir).to_pandas()
     is_held_out = orders.order_date >= APRIL
-    ids, paid, expected = map(np.array, zip(*rows_of(queries.expected_price_model(spark, larger_dir))))
+    ids, paid, expected = columns_of(queries.expected_price_model(spark, larger_dir))
     assert ids.tolist() == sorted(orders.order_id[is_held_out])
     assert np.all(np.isfinite(expected) & (expected > 0))
     overall = orders.unit_price[~is_held_out].median()

@@ -114,8 +114,16 @@ def test_single_edit_links_connect_what_all_pairs_would(spark):
     assert brute_force.components(texts, links) == brute_force.components(texts, pairs)
 
 
+def test_very_long_texts_are_linked_by_one_edit_anywhere_but_not_by_two(spark):
+    half = "ab" * 25_000
+    texts = [half + half, half + "x" + half, half + half[:-1], "y" + half + half + "y"]
+    nodes = small_frame(spark, list(enumerate(texts)), {"node": "bigint", "text": "string"})
+    assert rows_of(single_edit_links(nodes)) == [(1, 0), (2, 0)]
+
+
 def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
-    edges = [*itertools.pairwise(range(400)), *((400, leaf) for leaf in range(401, 700)), (700, 700)]
+    star = [(400, leaf) for leaf in range(401, 700)]
+    edges = [*itertools.pairwise(range(400)), *star, (700, 700)]
     random.Random(6).shuffle(edges)
     links = small_frame(spark, edges, {"source": "bigint", "target": "bigint"}).repartition(8)
     found = connected_components(spark.range(705).selectExpr("id AS node"), links)

@@ -17,7 +17,7 @@ from tests.helpers import (
 from tillhouse.quality import dialects, file_job, rules, summary
 from tillhouse.quality.discovery import RuleBook
 from tillhouse.quality.gate import Gate
-from tillhouse.quality.queries import quality_rule_discovery
+from tillhouse.quality.queries import dq_summary, quality_rule_discovery
 from tillhouse.sources.landing import Landing
 
 RUN_TIME = instant("2025-02-01 02:00")
@@ -55,6 +55,13 @@ def test_an_absent_column_is_an_issue_and_does_not_stop_the_other_checks(spark):
     ]
 
 
+def test_the_summary_notices_a_column_that_the_stored_table_lacks(spark, tmp_path):
+    records_of(spark, text_row(1)).drop("store_id").write.parquet(f"{tmp_path}/order_text.parquet")
+    products_of(spark, "Laptop").write.parquet(f"{tmp_path}/product_list.parquet")
+    status = dq_summary(spark, str(tmp_path)).first().status
+    assert status == "ISSUES FOUND - MISSING_COLUMNS, NULL_VALUES"
+
+
 def test_a_file_summary_lists_its_issues_with_evidence(spark, tmp_path):
     raw, output = tmp_path / "raw", tmp_path / "quality"
     unsold = [csv_line(order_id, quantity=1001) for order_id in (9, 3, 8, 2)]

@@ -64,5 +64,5 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, name):
     "name",
     ["bronze_ingest", "dq_gated_load", "dq_issues", "duplicate_conflicts", "price_outlier_orders"],
 )
-def test_results_hold_when_lookups_are_too_large_to_broadcast(spark, sample_dir, no_broadcasts, name):
+def test_results_hold_when_lookups_count_as_large(spark, sample_dir, no_broadcasts, name):
     assert_as_stated(QUERIES[name](spark, sample_dir), name, sample_dir)

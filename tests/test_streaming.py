@@ -105,8 +105,9 @@ def test_an_order_leaves_the_side_table_when_an_earlier_copy_turns_up(spark, tmp
     late, early = feed_row(1, arrived="2025-01-18"), feed_row(2, "2099-12-31")
     job.process(feed_of(spark, late, early), 0)
     assert rows_of(job.set_aside.read(), "order_id") == [(1,), (2,)]
+    punctual = feed_row(1, arrived="2025-01-17 23:59")
     for _ in range(2):
-        job.process(feed_of(spark, feed_row(1, arrived="2025-01-17 23:59"), feed_row(3, "1970-01-01")), 1)
+        job.process(feed_of(spark, punctual, feed_row(3, "1970-01-01")), 1)
     assert rows_of(job.set_aside.read(), "order_id") == [(2,), (3,)]
 
 

@@ -48,10 +48,8 @@ def conformed_region_kpi(orders: DataFrame) -> DataFrame:
 
 def _named_region() -> Column:
     text = F.lower("region")
-    distances = (
-        F.struct(F.levenshtein(text, F.lit(name.lower())).alias("errors"), F.lit(name).alias("name"))
-        for name in REGIONS
-    )
+    errors = {name: F.levenshtein(text, F.lit(name.lower())).alias("errors") for name in REGIONS}
+    distances = (F.struct(count, F.lit(name).alias("name")) for name, count in errors.items())
     nearest_first = F.sort_array(F.array(*distances))
     nearest, runner_up = nearest_first[0], nearest_first[1]
     is_clear = (nearest["errors"] <= MAX_TYPING_ERRORS) & (nearest["errors"] < runner_up["errors"])

@@ -35,7 +35,7 @@ def version_history(feed: DataFrame, long_history_rows: int = LONG_HISTORY_ROWS)
     long_ids = Lookup(checkpoint(sizes.select("order_id")), "order_id")
 
     versions = _versions_within(long_ids.join(deliveries, "anti"), "order_id")
-    if long_ids.size_bytes:
+    if not long_ids.is_empty:
         versions = versions.unionByName(_stitched_versions(long_ids.join(deliveries, "semi")))
     spans = versions.select("order_id", "state.*", "version_no", "valid_from", "valid_to")
     return spans.withColumn("is_current", F.isnull("valid_to"))

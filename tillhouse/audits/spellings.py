@@ -40,10 +40,7 @@ def spelling_clusters(feed: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("row_count"))
         .where(F.col("text") != "")
     )
-    # Each spelling fans out by its length, so a table that looks small still needs every core.
-    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = counted.repartition(tasks, "text")
-    spellings = checkpoint(spread.withColumn("node", F.monotonically_increasing_id()))
+    spellings = checkpoint(counted.withColumn("node", F.monotonically_increasing_id()))
 
     members = connected_components(spellings, single_edit_links(spellings))
     clusters = members.groupBy("component").agg(

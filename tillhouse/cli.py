@@ -18,7 +18,7 @@ from tillhouse.plans.gold import Gold, publish_gold
 from tillhouse.plans.raw_copy import RawCopy
 from tillhouse.plans.reports import run_reports
 from tillhouse.plans.silver import clean_exports
-from tillhouse.quality import file_job, rules
+from tillhouse.quality import file_job
 from tillhouse.session import build_session
 from tillhouse.sources.landing import Landing, Scope
 from tillhouse.streaming.ingest import FileIngest
@@ -70,10 +70,9 @@ def report(spark: SparkSession, options: Options) -> None:
 
 def check(spark: SparkSession, options: Options) -> None:
     """Run the nine quality checks on every raw file and print the worst scores."""
+    products = None
     if options.products:
         products = spark.read.parquet(options.products).select("product").distinct()
-    else:
-        products = rules.standard_products(spark)
     scores = file_job.check_files(spark, options.raw, options.output, datetime.now(UTC), products)
     worst_first = [F.asc_nulls_last("quality_score"), "file_path"]
     _show(scores.select(*file_job.FILE_SCORES).orderBy(*worst_first), options)
@@ -103,6 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Its result names the one to run in ``command``."""
     parser = argparse.ArgumentParser("tillhouse", description="A retail sales lakehouse on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--rows", type=int, default=20, help="most rows to print of a result")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -136,7 +138,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options.command(build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.command(build_session(options.master, settings), options)
 
 
 def _show(rows: DataFrame, options: Options) -> None:

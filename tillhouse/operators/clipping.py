@@ -56,7 +56,7 @@ def sigma_clip(
         .select(key, clip("bars.value", "bars.repeats").alias("outcome"))
         .select(key, "outcome.*")
     )
-    if large.size_bytes:
+    if not large.is_empty:
         clipped = clipped.unionByName(_clip_across_tasks(large.join(histogram), key, limit))
     return clipped
 
@@ -98,7 +98,7 @@ def _clip_across_tasks(histogram: DataFrame, key: str, limit: float) -> DataFram
         drops = is_extreme("low") | is_extreme("high")
         settled.append(spreads.where(~drops).withColumn("passes", F.lit(passes)).drop("squares"))
         unsettled = Lookup(spreads.where(drops).drop("total"), key)
-        if not unsettled.size_bytes:
+        if unsettled.is_empty:
             return reduce(DataFrame.union, settled)
         stays = value.between(F.col("low"), F.col("high")) & ~is_extreme("value")
         remaining = unsettled.join(histogram).where(stays).select(*histogram.columns)

@@ -53,7 +53,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in a batch of edges, the node with the least draw that the batch links it to."""
+    """For each node in a batch of edges, the least drawn node that the batch links it to."""
     for batch in batches:
         draws, first, ends = np.unique(
             np.concatenate([batch["source_draw"], batch["target_draw"]]),

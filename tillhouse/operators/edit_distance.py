@@ -54,24 +54,37 @@ def single_edit_links(texts: DataFrame) -> DataFrame:
     ``texts`` has a ``node`` id and a ``text``. Two texts are one edit apart exactly if they have
     the same head and tail around a gap of at most one character. All texts around one gap are
     linked to the least of them rather than to each other, which connects the same texts; there
-    is at most one per character of the alphabet. Gaps travel as 128-bit hashes.
+    is at most one per character of the alphabet.
     """
-    length, at, width = F.length("text"), F.col("at"), F.col("width")
-    gaps = (
-        texts.withColumn("width", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(length >= width)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), length - width)))
-        .select(
-            "node",
-            F.left("text", at).alias("head"),
-            F.substr("text", at + width + 1).alias("tail"),
-        )
-        .select(
-            "node",
-            F.xxhash64("head", "tail").alias("forward"),
-            F.xxhash64(F.lit(1), "tail", "head").alias("backward"),
-        )
-    )
-    least = F.min("node").over(Window.partitionBy("forward", "backward"))
-    links = gaps.select(F.col("node").alias("source"), least.alias("target"))
+    least = F.min("node").over(Window.partitionBy("low", "high"))
+    links = _gaps(texts).select(F.col("node").alias("source"), least.alias("target"))
     return links.where(F.col("source") != F.col("target")).distinct()
+
+
+def _gaps(texts: DataFrame) -> DataFrame:
+    """A 128-bit hash, ``low`` and ``high``, of the head and tail around each gap of each text.
+
+    A character is hashed with its place from the start while it is in the head, and from the end
+    while it is in the tail. Moving the gap along then swaps one character's hash at a time, so
+    the work grows with a text's length and not with its square.
+    """
+    # Each text fans out by its length, so a table that looks small still needs every core.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_end_mark = F.split(F.concat("text", F.lit("$")), "")
+    letters = texts.repartition(tasks, "node").select(
+        "node", F.length("text").alias("end"), F.posexplode(with_end_mark).alias("at", "letter")
+    )
+    in_text = Window.partitionBy("node").orderBy("at")
+    whole = in_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    head = in_text.rowsBetween(Window.unboundedPreceding, -1)
+
+    before, instead = [], []
+    for half in ("low", "high"):
+        in_head = F.xxhash64(F.lit(half), "letter", "at")
+        in_tail = F.xxhash64(F.lit(half), "letter", F.col("at") - F.col("end") - 1)
+        swapped = F.zeroifnull(F.bit_xor(in_head.bitwiseXOR(in_tail)).over(head))
+        around = F.bit_xor(in_tail).over(whole).bitwiseXOR(swapped)
+        before.append(around.alias(half))
+        instead.append(around.bitwiseXOR(in_tail).alias(half))
+    gaps = letters.withColumn("gaps", F.array(F.struct(*before), F.struct(*instead)))
+    return gaps.select("node", F.inline("gaps"))

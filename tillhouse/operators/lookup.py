@@ -36,9 +36,14 @@ class Lookup:
 
     @cached_property
     def size_bytes(self) -> int:
-        """The table's size in memory, measured on its rows; 0 if it has none."""
+        """The table's size in memory, measured on its rows."""
         return self.table.agg(self._total_bytes()).collect()[0][0] or 0
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.size_bytes == 0
+
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""

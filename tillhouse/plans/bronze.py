@@ -89,7 +89,8 @@ class Bronze:
         """Validate ``feed`` and store it in place of whatever its files delivered before."""
         files = Lookup(checkpoint(feed.select("source_file").distinct()), "source_file")
         sales = self.sales.read().withColumn("source_file", F.col("ingestion_source"))
-        old_sales, old_rejects = files.join(sales, "semi"), files.join(self.quarantine.read(), "semi")
+        old_sales = files.join(sales, "semi")
+        old_rejects = files.join(self.quarantine.read(), "semi")
         together(
             self.spark,
             lambda: self.sales.replace_rows(old_sales, accepted(feed), "ingestion_source"),

@@ -68,7 +68,8 @@ class Lakehouse:
 
     def _open_run(self, scope: Scope) -> Folder:
         """The notes of the scope's unfinished run, or else an empty folder for a new run."""
-        runs = self._loads / f"{scope.year}-{scope.month}" / quote(scope.file_name or "all", safe="")
+        files = quote(scope.file_name or "all", safe="")
+        runs = self._loads / f"{scope.year}-{scope.month}" / files
         earlier = runs.names()
         if earlier and not (runs / earlier[-1]).has_note(COMPLETED):
             return runs / earlier[-1]

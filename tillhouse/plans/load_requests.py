@@ -51,8 +51,7 @@ def replay(requests: DataFrame, landing: Landing, bronze: Bronze, outcome_folder
     """
     resolved = resolve(requests, landing.listing).withColumnRenamed("file_path", "source_file")
     runs = checkpoint(resolved.select("run_id", "source_file", "found"))
-    wanted = Lookup(runs.where("found").select("source_file").distinct(), "source_file")
-    with cached(wanted.join(landing.read(), "semi")) as feed:
+    with cached(landing.read_files(runs.where("found").select("source_file").distinct())) as feed:
         bronze.replace_files(feed)
         counts = checkpoint(
             feed.groupBy("source_file").agg(

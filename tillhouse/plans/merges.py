@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans import bronze, silver
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER, ORDER_FIELDS, VALUE_FIELDS
-from tillhouse.session import checkpoint, together
+from tillhouse.session import checkpoint
 from tillhouse.sources.table import Table
 
 CORRECTED_ORDERS = {
@@ -24,50 +22,48 @@ CORRECTED_ORDERS = {
     "first_ingested_at": "timestamp",
     "updated_at": "timestamp",
 }
+_MERGE_COUNTS = (
+    "rows_in",
+    "rejected",
+    "already_present",
+    "repeats_in_batch",
+    "inserted",
+    "silver_rows",
+)
 
 
-class MergeCounts(NamedTuple):
-    """What became of a batch's rows, and the size of the table afterwards."""
-
-    rows_in: int
-    rejected: int
-    already_present: int
-    repeats_in_batch: int
-    inserted: int
-    silver_rows: int
-
-
-def insert_new_orders(sales: Table, batch: DataFrame) -> MergeCounts:
-    """Add a batch's unseen orders to a silver table, and count what became of its rows.
+class SilverMerge:
+    """Adds the unseen orders of each batch to a silver folder, and keeps a ``log`` of doing so.
 
     A stored order never changes, so nothing is rewritten, and repeating a merge, even one that
     was stopped halfway, inserts only what is still missing.
     """
-    valid_rows, stored = bronze.accepted(batch), sales.read()
-    nearby = stored.where(KeySet(valid_rows, "order_id").may_hold())
-    candidates = silver.first_rows(valid_rows, copies=F.count("*"))
-    matched = checkpoint(
-        candidates.join(nearby.selectExpr("order_id", "true AS is_stored"), "order_id", "left")
-    )
-    tally = matched.selectExpr(
-        "sum(copies)", "sum(copies) FILTER (WHERE is_stored)", "count_if(is_stored IS NULL)"
-    )
-    _, rows_in, rows_before, counts = together(
-        sales.spark,
-        lambda: sales.append(silver.enriched(matched.where("is_stored IS NULL"))),
-        batch.count,
-        stored.count,
-        tally.first,
-    )
-    valid, already_present, inserted = (count or 0 for count in counts)
-    return MergeCounts(
-        rows_in=rows_in,
-        rejected=rows_in - valid,
-        already_present=already_present,
-        repeats_in_batch=valid - already_present - inserted,
-        inserted=inserted,
-        silver_rows=rows_before + inserted,
-    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.sales = silver.Silver(spark, folder).sales
+        schema = {"batch_month": "string", **dict.fromkeys(_MERGE_COUNTS, "bigint")}
+        self.log = Table(spark, f"{folder}/merge_log", schema)
+
+    def merge(self, batch_month: str, batch: DataFrame) -> None:
+        """Insert a batch's new orders; log what became of its rows, and the table's new size."""
+        valid = bronze.accepted(batch)
+        nearby = self.sales.read().where(KeySet(valid, "order_id").may_hold())
+        stored_ids = nearby.selectExpr("order_id", "true AS is_stored")
+        candidates = silver.first_rows(valid, copies=F.count("*"))
+        matched = checkpoint(candidates.join(stored_ids, "order_id", "left"))
+        self.sales.append(silver.enriched(matched.where("is_stored IS NULL")))
+
+        fates = matched.selectExpr(
+            "if(is_stored, copies, 0) AS already_present",
+            "if(is_stored, 0, copies - 1) AS repeats_in_batch",
+            "if(is_stored, 0, 1) AS inserted",
+        )
+        arrived = batch.select(F.lit(1).alias("rows_in"), F.when(~is_valid(), 1).alias("rejected"))
+        stored = self.sales.read().selectExpr("1 AS silver_rows")
+        for counted in (arrived, stored):
+            fates = fates.unionByName(counted, allowMissingColumns=True)
+        sums = fates.selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in _MERGE_COUNTS))
+        self.log.append(sums.withColumn("batch_month", F.lit(batch_month)))
 
 
 class CorrectedOrders:

@@ -5,7 +5,7 @@ Each function works in a scratch folder of its own and returns what the job stor
 
 from __future__ import annotations
 
-import contextlib
+import logging
 import uuid
 from datetime import UTC, datetime
 
@@ -25,13 +25,15 @@ from tillhouse.plans.silver import Silver, read_orders
 from tillhouse.plans.snapshots import RegionSnapshots
 from tillhouse.plans.totals import totals_by
 from tillhouse.schemas import MONTH_PARTITIONS
-from tillhouse.session import checkpoint, scratch_folder, small_frame
+from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.archive import Archive, restore_landing
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.landing import Scope
 from tillhouse.sources.replay import monthly_batches
 from tillhouse.sources.table import SchemaMismatch, Table
 
+log = logging.getLogger(__name__)
+
 RELOADED_MONTH = Scope("2025", "02")
 FIRST_LOAD_AT = datetime(2025, 2, 15, tzinfo=UTC)
 CORRECTIONS_FROM = datetime(2025, 1, 1, tzinfo=UTC)
@@ -171,11 +173,10 @@ def silver_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into silver month by month; return what each merge did."""
-    sales = Silver(spark, scratch_folder(spark)).sales
-    batches = monthly_batches(read_export(spark, data_dir, "order_feed"))
-    log = [(month, *merges.insert_new_orders(sales, batch)) for month, batch in batches]
-    schema = {"batch_month": "string", **dict.fromkeys(merges.MergeCounts._fields, "bigint")}
-    return small_frame(spark, log, schema)
+    job = merges.SilverMerge(spark, scratch_folder(spark))
+    for month, batch in monthly_batches(read_export(spark, data_dir, "order_feed")):
+        job.merge(month, batch)
+    return job.log.read()
 
 
 def order_corrections_upsert(
@@ -203,8 +204,10 @@ def schema_replacing_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     orders = checkpoint(silver.from_bronze(bronze.accepted(feed)))
     newest_month = sorted(sales.partitions_of(orders))[-1:]
-    with contextlib.suppress(SchemaMismatch):
+    try:
         sales.overwrite_partitions(orders.where(sales.within(newest_month)))
+    except SchemaMismatch as refusal:
+        log.info("Replacing the whole table: %s", refusal)
     return sales.overwrite(orders).describe()
 
 

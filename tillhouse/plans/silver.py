@@ -95,21 +95,13 @@ class Silver:
     def refresh(self, bronze: Bronze, scope: Scope) -> None:
         """Catch up after bronze's rows from ``scope`` were loaded or replaced.
 
-        Only orders that the scope delivers now or delivered before are decided anew, and only
-        those whose outcome changed are written. It works from stored rows alone, so it can be
-        repeated after a stop.
+        Only orders whose outcome changed are written. It works from stored rows alone, so it can
+        be repeated after a stop.
         """
         if not self.sales.partition_values():
             self.rebuild(bronze)
             return
-        delivered, stored = bronze.sales.read(), self.sales.read()
-        origins = [rows.select("order_id", "ingestion_source") for rows in (delivered, stored)]
-        in_scope = origins[0].union(origins[1]).where(scope.covers("ingestion_source"))
-        affected = KeySet(checkpoint(in_scope.select("order_id").distinct()), "order_id")
-
-        new, old = from_bronze(affected.pick(delivered)), affected.pick(stored)
-        changed = side_by_side(new, old, "full").where(~F.equal_null("new", "old"))
-        apply_changes(self.sales, checkpoint(changed))
+        apply_changes(self.sales, _changes(bronze.sales.read(), self.sales.read(), scope))
         self.summarise()
 
     def summarise(self) -> None:
@@ -122,6 +114,36 @@ class Silver:
         )
 
 
+def _changes(delivered: DataFrame, stored: DataFrame, scope: Scope) -> DataFrame:
+    """The paired versions by which ``stored`` orders lag behind the bronze rows of a scope.
+
+    A stored order precedes all its other rows, so arrival times nearly always tell whether the
+    scope's row displaces it. Only after a tie, or if the stored row itself was taken back, is the
+    order decided again from all its rows, of which a placeholder id has very many.
+    """
+    in_scope = scope.covers("ingestion_source")
+    offered = delivered.where(in_scope)
+    rivals = KeySet(offered, "order_id").pick(stored.where(~in_scope))
+    pairs = side_by_side(from_bronze(offered), rivals.unionByName(stored.where(in_scope)), "full")
+
+    new_at, old_at = F.col("new.ingestion_timestamp"), F.col("old.ingestion_timestamp")
+    outcome = (
+        F.when(F.equal_null("new", "old"), "stands")
+        .when((old_at < new_at) & ~scope.covers("old.ingestion_source"), "stands")
+        .when((new_at < old_at) | F.isnull("old"), "displaced")
+        .otherwise("open")
+    )
+    moving = checkpoint(pairs.withColumn("outcome", outcome).where("outcome != 'stands'"))
+    changes = moving.where("outcome = 'displaced'").drop("outcome")
+
+    reopened = side(moving.where("outcome = 'open'"), "old")
+    reopened_ids = KeySet(reopened, "order_id")
+    if reopened_ids.is_empty:
+        return changes
+    decided = side_by_side(from_bronze(reopened_ids.pick(delivered)), reopened, "right")
+    return changes.union(checkpoint(decided.where(~F.equal_null("new", "old"))))
+
+
 def side_by_side(new: DataFrame, old: DataFrame, how: str) -> DataFrame:
     """Pair two versions of a table by ``order_id``, as structs ``new`` and ``old``."""
     left = new.select("order_id", F.struct(*old.columns).alias("new"))

@@ -33,15 +33,18 @@ def check_files(
     raw_folder: str,
     output_folder: str,
     run_time: datetime,
-    products: DataFrame,
+    products: DataFrame | None = None,
     listing: DataFrame | None = None,
 ) -> DataFrame:
     """Check each file by its own header, and return the summaries as read back.
 
     ``summaries`` in the output folder gets one JSON record per file, with its score and issues.
     An issue shows sample ids or the most frequent values found. ``offending_values`` next to it
-    is a Parquet table of all such values, however many there are.
+    is a Parquet table of all such values, however many there are. ``products`` defaults to the
+    standard range.
     """
+    if products is None:
+        products = rules.standard_products(spark)
     landing = Landing(spark, raw_folder, listing)
     headers = checkpoint(landing.headers())
     records = structure.records_by_header(headers, landing.data_lines())

@@ -12,7 +12,7 @@ from tillhouse.quality.discovery import RuleBook
 from tillhouse.quality.gate import Gate
 from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.archive import Archive, restore_landing
-from tillhouse.sources.exports import read_export
+from tillhouse.sources.exports import read_as_delivered, read_export
 from tillhouse.sources.replay import time_slices
 
 
@@ -54,9 +54,12 @@ def dq_issue_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all records and publish the flat summary as JSON; return its figures."""
-    records, products = _records_and_products(spark, data_dir)
     published = summary.publish_summary(
-        records, products, scratch_folder(spark), "order_text", datetime.now(UTC)
+        read_as_delivered(spark, data_dir, "order_text"),
+        read_export(spark, data_dir, "product_list"),
+        scratch_folder(spark),
+        dataset="order_text",
+        run_time=datetime.now(UTC),
     )
     return published.drop("run_timestamp", "dataset")
 

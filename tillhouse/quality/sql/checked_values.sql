@@ -1,7 +1,8 @@
 -- Records of the text export, which have no file_path, and of the raw files.
 SELECT *,
     CASE WHEN quantity ~ '^ *[+-]?\d+ *$' THEN try_cast(quantity AS INT) END AS units,
-    CASE WHEN unit_price ~ '^ *[+-]?\d+(\.\d+)? *$' THEN try_cast(unit_price AS DOUBLE) END AS price,
+    CASE WHEN unit_price ~ '^ *[+-]?\d+(\.\d+)? *$' THEN try_cast(unit_price AS DOUBLE) END
+        AS price,
     quantity IS NOT NULL AND coalesce(units, 0) NOT BETWEEN 1 AND 1000 AS invalid_quantity,
     unit_price IS NOT NULL AND coalesce(price, 0) <= 0 AS invalid_unit_price,
     try_cast(order_date AS DATE) IS NULL OR order_date !~ '^ *\d{4}-\d\d-\d\d *$' AS invalid_date,

@@ -2,6 +2,7 @@ SELECT file_path, separator, positions, count(slashed) AS slashed_dates,
     CASE sign(count(try_strptime(slashed, '%d/%m/%Y')) - count(try_strptime(slashed, '%m/%d/%Y')))
         WHEN 1 THEN 'DAY_FIRST' WHEN -1 THEN 'MONTH_FIRST' END AS date_order
 FROM (
-    SELECT *, if(NOT is_header AND written[2] ~ '^ *\d\d/\d\d/\d{4} *$', written[2], NULL) AS slashed
+    SELECT *,
+        if(NOT is_header AND written[2] ~ '^ *\d\d/\d\d/\d{4} *$', written[2], NULL) AS slashed
     FROM csv_layouts)
 GROUP BY file_path, separator, positions

@@ -87,9 +87,14 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Sche
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes consume them."""
+    """Keep ``rows`` on the executors while several writes consume them.
+
+    They are computed up front, or writes that start together would each compute them. What a lost
+    executor held is recomputed from the source.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

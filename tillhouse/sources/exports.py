@@ -30,3 +30,8 @@ EXPORTS: dict[str, Schema] = {
 def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One export table, read with its declared schema."""
     return spark.read.schema(ddl(EXPORTS[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One export table with the columns it really has; a declared schema would fill in nulls."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

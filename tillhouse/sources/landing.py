@@ -31,6 +31,8 @@ _CSV_OPTIONS = {
 # Fields are read as text and typed afterwards, more strictly than the CSV reader would.
 _FIELDS_AS_TEXT = ddl(dict.fromkeys(ORDER_FIELDS, "string"))
 
+MAX_NAMED_FILES = 10_000
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -105,6 +107,16 @@ class Landing:
         reader = self.spark.read.schema(_FIELDS_AS_TEXT).options(**_CSV_OPTIONS)
         return self.with_arrival_times(self._typed(reader.csv(self._paths(scope))))
 
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The feed rows of the exports whose paths ``files`` lists in ``source_file``.
+
+        A short list goes into the scan, which then opens no other file. A long one is joined.
+        """
+        paths = [row.source_file for row in files.take(MAX_NAMED_FILES + 1)]
+        if len(paths) > MAX_NAMED_FILES:
+            return Lookup(files, "source_file").join(self.read(), "semi")
+        return self.read().where(F.col("source_file").isin(paths))
+
     def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
         """The same rows as a stream. Pass each batch through :meth:`with_arrival_times`."""
         reader = self.spark.readStream.schema(_FIELDS_AS_TEXT).options(**_CSV_OPTIONS)
@@ -117,12 +129,17 @@ class Landing:
         if self.listing is None:
             return rows
         joined = self._arrivals.join(rows, "left")
-        return joined.withColumn("ingested_at", F.coalesce("landed_at", "ingested_at")).select(*FEED)
+        arrival = F.coalesce("landed_at", "ingested_at")
+        return joined.withColumn("ingested_at", arrival).select(*FEED)
 
     def data_lines(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """``file_path`` and ``line_text`` of each data line; ``line_no`` sorts in file order."""
-        whole_line = {**_CSV_OPTIONS, "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "all"}
-        reader = self.spark.read.schema("first string, all string").options(**whole_line)
+        """``file_path`` and ``line_text`` of each data line; ``line_no`` sorts in file order.
+
+        Unlike the text reader, the CSV reader can skip headers. It gets a separator that no
+        export uses; a line that has it after all comes back whole as a corrupt record.
+        """
+        unsplit = {**_CSV_OPTIONS, "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "all"}
+        reader = self.spark.read.schema("first string, all string").options(**unsplit)
         place = F.struct(
             "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +56,30 @@ class RejectWatch(StreamJob):
         arrivals = self._arrivals.read()
         span = arrivals.where(F.col("batch") == label).agg(F.min(micros), F.max(micros)).first()
 
-        clock = self.progress.read_note(f"clock-{batch_id - 1}")["micros"] if batch_id else None
+        clock = self._clock_after(batch_id - 1)
         known = [instant for instant in (*span, clock) if instant is not None]
         if known:
             since, clock = min(known) - self._period, max(known)
-            alerts = self._overdue(arrivals.where(micros >= since), clock)
+            recent = F.col("batch").cast("bigint") >= self._first_batch_reaching(since, batch_id)
+            alerts = self._overdue(arrivals.where(recent & (micros >= since)), clock)
             reopened = f"timestamp_micros({since})"
             in_reach = F.col("rejected_month") >= month_label(utc_date(reopened))
             self._alerts.replace_where(in_reach & F.expr(f"rejected_at >= {reopened}"), alerts)
         self.progress.write_note(f"clock-{batch_id}", micros=clock)
 
+    def _clock_after(self, batch_id: int) -> int | None:
+        """The latest arrival, in microseconds, up to the end of a batch; None before any."""
+        return self.progress.read_note(f"clock-{batch_id}")["micros"] if batch_id >= 0 else None
+
+    def _first_batch_reaching(self, instant: int, current: int) -> int:
+        """The oldest batch that can hold a row from ``instant`` on. The clock never runs back."""
+
+        def reaches(batch_id: int) -> bool:
+            clock = self._clock_after(batch_id)
+            return clock is not None and clock >= instant
+
+        return bisect_left(range(current), True, key=reaches)
+
     def _overdue(self, arrivals: DataFrame, clock: int) -> DataFrame:
         """The unrepaired rejections among ``arrivals`` whose deadline is before ``clock``.
 
