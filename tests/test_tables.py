@@ -57,6 +57,13 @@ def test_an_upsert_empties_the_partition_that_a_row_leaves_and_spares_others(tab
     assert data_files(f"{table.path}/month=01") == january
 
 
+def test_an_append_does_not_commit_what_a_killed_append_left_behind(table, rows):
+    finished_task = f"{table.path}/_temporary/0/task_202501010000_0001_m_000000"
+    rows((5, "e", "01")).drop("month").write.parquet(f"{finished_task}/month=01")
+    table.append(rows((5, "e", "01")))
+    assert rows_of(table.read()) == [*ROWS, (5, "e", "01")]
+
+
 def test_a_rewrite_stopped_while_staging_changes_nothing(table, reopen, rows):
     with stopped_at(WorkFolder, "write_note"):
         table.replace_where(F.col("id") == 1, rows((5, "e", "01")))

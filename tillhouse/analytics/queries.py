@@ -11,87 +11,140 @@ from tillhouse.sources.exports import read_export
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold measures by month, region and product, with all subtotals."""
+    """The gold measures by month, region and product, with all subtotals.
+
+    A null dimension stands for all its values. Store counts don't add up, so each subtotal has its
+    own exact one.
+    """
     return breakdowns.revenue_cube(read_orders(spark, data_dir))
 
 
 def top_products_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five leading products of every region and month, with their rank a month earlier."""
+    """The five leading products of every region and month, with their rank a month earlier.
+
+    The earlier rank is among all products, so it shows how far a newcomer has climbed.
+    """
     return breakdowns.leading_products(read_orders(spark, data_dir))
 
 
 def store_product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's products as class A, B or C."""
+    """Each store's products as class A, B or C.
+
+    Class A brings the first 80% of the store's revenue, B the next 15% and C the rest, which tells
+    what must never run out of stock.
+    """
     return breakdowns.abc_classes(read_orders(spark, data_dir))
 
 
 def store_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each region's revenue depends on a few stores."""
+    """How strongly each region's revenue depends on a few stores.
+
+    It gives the share of the top store and of the top tenth, and the Herfindahl and Gini indexes.
+    """
     return breakdowns.store_concentration(read_orders(spark, data_dir))
 
 
 def conformed_region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold region figures, with misspelt and unknown regions assigned to real ones."""
+    """The gold region figures, with misspelt and unknown regions assigned to real ones.
+
+    No order is dropped, so the total equals that of gold. What can't be placed is ``Unassigned``.
+    """
     return regions.conformed_region_kpi(read_orders(spark, data_dir))
 
 
 def region_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's monthly revenue against the month and the year before."""
+    """Each region's monthly revenue against the month and the year before.
+
+    Growth is null where the month to compare with has no revenue. The year to date comes with it.
+    """
     return trends.region_growth(read_orders(spark, data_dir))
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily revenue with trailing 7-day and 28-day figures."""
+    """Each store's daily revenue with trailing 7-day and 28-day figures.
+
+    Whole weeks of calendar days smooth out the weekly rhythm; silent days add nothing.
+    """
     return trends.rolling_revenue(read_orders(spark, data_dir))
 
 
 def product_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each store's product mix shifted from month to month."""
+    """How much each store's product mix shifted from month to month.
+
+    ``drift`` runs from 0, for the same shares of orders, to 1, for no product in common.
+    """
     return trends.mix_drift(read_orders(spark, data_dir, through="product"))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's monthly change, split into volume, price, new and dropped products."""
+    """Each region's monthly change, split into volume, price, new and dropped products.
+
+    The four effects add up to the change, and tell selling more from charging more.
+    """
     return trends.price_volume_bridge(read_orders(spark, data_dir))
 
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five slices of region, store and product that best explain each month's change."""
+    """The five slices of region, store and product that best explain each month's change.
+
+    Slices may overlap, but each is credited only with what those ranked before it left unexplained.
+    """
     return attribution.explain_changes(read_orders(spark, data_dir))
 
 
 def price_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid orders that are priced far from their product's usual price."""
+    """Valid orders that are priced far from their product's usual price.
+
+    A price over five times above or below the median is most likely a slipped decimal point.
+    """
     return prices.outliers(read_orders(spark, data_dir))
 
 
 def price_limits_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's plausible price range."""
+    """Each product's plausible price range.
+
+    Extreme prices are dropped over and over, since one gross error hides the lesser ones.
+    """
     return prices.plausible_ranges(read_orders(spark, data_dir))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each product's quantity per order responds to its price."""
+    """How each product's quantity per order responds to its price.
+
+    An ``elasticity`` of -0.5 means that a price 1% higher goes with 0.5% fewer units per order.
+    """
     return prices.elasticity(read_orders(spark, data_dir))
 
 
 def approx_store_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each store's distinct products, per month and overall."""
+    """An estimate of each store's distinct products, per month and overall.
+
+    It costs a small sketch per store and month, where an exact count shuffles every product name.
+    """
     return sketches.unique_products(read_orders(spark, data_dir, through="product"))
 
 
 def approx_distinct_orders_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of distinct orders per load day, month and overall, from stored summaries."""
+    """An estimate of distinct orders per load day, month and overall, from stored summaries.
+
+    Set against the exact row count, it gives the rate of repeats without rereading the feed.
+    """
     daily = sketches.DailyOrderSketches(spark, scratch_folder(spark))
     daily.record(read_export(spark, data_dir, "order_feed"))
     return daily.rollup()
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the quartiles and upper percentiles of order value per region."""
+    """An estimate of the quartiles and upper percentiles of order value per region.
+
+    A few bulk orders pull the mean up; these figures describe the typical order.
+    """
     return sketches.order_value_quantiles(read_orders(spark, data_dir))
 
 
 def approx_frequent_store_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of store and product that dominate the raw feed, with estimated counts."""
+    """The pairs of store and product that dominate the raw feed, with estimated counts.
+
+    A pair that suddenly dominates may be a till that repeats itself.
+    """
     return sketches.frequent_pairs(read_export(spark, data_dir, "order_feed"))

@@ -15,84 +15,135 @@ AUDITED_PERIOD = (date(2024, 1, 1), date(2025, 4, 30))
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw files repeat an earlier file's content under another path."""
+    """Which raw files repeat an earlier file's content under another path.
+
+    Silver drops the repeated orders anyway, but bronze counts and quality scores are inflated by
+    them. Headers and blank lines don't matter to the comparison.
+    """
     return files.resent_files(Archive.read(spark, data_dir))
 
 
 def unloaded_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which raw files were never loaded, loaded once, or loaded again."""
+    """Which raw files were never loaded, loaded once, or loaded again.
+
+    A file that landed after its scheduled run is missed silently, and only shows up here.
+    """
     requests = read_export(spark, data_dir, "load_runs")
     return files.load_coverage(Archive.read(spark, data_dir), requests)
 
 
 def delivery_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load day's files and rows, marked if they are missing or far from the usual."""
+    """Each load day's files and rows, marked if they are missing or far from the usual.
+
+    A load of half the usual size passes every check on its records, but not this one.
+    """
     return deliveries.daily_volumes(read_export(spark, data_dir, "order_feed"))
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which rejected orders were delivered properly later, and which are still lost."""
+    """Which rejected orders were delivered properly later, and which are still lost.
+
+    The lost ones are revenue that silver lacks, and are what to ask the stores for.
+    """
     return orders.quarantine_recovery(read_export(spark, data_dir, "order_feed"))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated order ids, the columns in which they conflict, and the revenue at stake."""
+    """Repeated order ids, the columns in which they conflict, and the revenue at stake.
+
+    Exact repeats are harmless. Where copies differ, silver's choice of the first decides revenue.
+    """
     return orders.duplicate_conflicts(read_export(spark, data_dir, "order_feed"))
 
 
 def validity_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders on which the load's validation and the quality score disagree."""
+    """Orders on which the load's validation and the quality score disagree.
+
+    They explain why silver's row count differs from the quality summary's valid records.
+    """
     return orders.validity_rule_gap(read_export(spark, data_dir, "order_feed"))
 
 
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of order numbers that never arrived."""
+    """Runs of order numbers that never arrived.
+
+    Order numbers are issued in sequence, so a long run suggests a lost file.
+    """
     return orders.id_gaps(read_export(spark, data_dir, "order_feed"))
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each order, with the span in which it was the latest known."""
+    """Every version of each order, with the span in which it was the latest known.
+
+    A resend that changes nothing starts no version. This answers what was known of an order at any
+    past moment.
+    """
     return history.version_history(read_export(spark, data_dir, "order_feed"))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each store's orders take to arrive."""
+    """How many days each store's orders take to arrive.
+
+    It tells how long to wait before a day's figures can be taken as complete.
+    """
     return stores.late_arrivals(read_orders(spark, data_dir, through="store_id"))
 
 
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far late orders changed each month's regional figures after its close."""
+    """How far late orders changed each month's regional figures after its close.
+
+    A large restatement means that the figures reported at the close should be reissued.
+    """
     return stores.month_close_restatement(read_orders(spark, data_dir))
 
 
 def store_region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue booked outside each store's usual region."""
+    """Revenue booked outside each store's usual region.
+
+    Such orders split the store over several rows of the gold store table.
+    """
     return stores.region_mismatches(read_orders(spark, data_dir))
 
 
 def store_silent_spells(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = AUDITED_PERIOD
 ) -> DataFrame:
-    """Stretches of a week or more in which a store reported no orders."""
+    """Stretches of a week or more in which a store reported no orders.
+
+    The store was closed or its export is broken. ``ongoing`` spells last to the period's end.
+    """
     return stores.silent_spells(read_orders(spark, data_dir, through="store_id"), *period)
 
 
 def store_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a store booked far more orders than usual for the weekday."""
+    """Days on which a store booked far more orders than usual for the weekday.
+
+    A surge may be a backlog that was booked on one day, or orders sent again under new numbers.
+    """
     return stores.order_surges(read_orders(spark, data_dir, through="store_id"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 25 orders per store, for checking by hand."""
+    """A repeatable random sample of 25 orders per store, for checking by hand.
+
+    ``weight`` is the number of orders that a sampled one stands for, to scale findings back up.
+    """
     return stores.audit_sample(read_orders(spark, data_dir))
 
 
 def unknown_product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest accepted name for each unknown product spelling."""
+    """The closest accepted name for each unknown product spelling.
+
+    Names more than two typing errors away are not suggested. More than one of ``candidates`` means
+    that a person has to choose.
+    """
     feed = read_export(spark, data_dir, "order_feed")
     return spellings.suggestions(feed, read_export(spark, data_dir, "product_list"))
 
 
 def product_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product spellings grouped by chains of single typing errors."""
+    """Product spellings grouped by chains of single typing errors.
+
+    It needs no list of accepted names, so it also gathers the spellings of unlisted products.
+    """
     return spellings.spelling_clusters(read_export(spark, data_dir, "order_feed"))

@@ -19,12 +19,18 @@ FORECAST_DAYS = 30
 
 
 def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly revenue index that store openings and closures don't distort."""
+    """A monthly revenue index that store openings and closures don't distort.
+
+    Each store is compared only with itself, so the index moves when existing stores sell more.
+    """
     return like_for_like.revenue_index(read_orders(spark, data_dir))
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of stores with a similar mix of product families."""
+    """Four segments of stores with a similar mix of product families.
+
+    Stores in one segment can share a range and be compared fairly. Segment numbers have no order.
+    """
     orders = read_orders(spark, data_dir, through="product")
     return segments.store_segments(orders, read_export(spark, data_dir, "product_list"))
 
@@ -32,7 +38,10 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_order_forecast(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Each store's forecast daily orders for a held-out month, beside the actual ones."""
+    """Each store's forecast daily orders for a held-out month, beside the actual ones.
+
+    The store's plain daily mean is given as a baseline, to show what the forecast gains.
+    """
     orders = read_orders(spark, data_dir, through="store_id")
     return forecast.backtest(orders, TRAINING_FROM, held_out_from - timedelta(1), FORECAST_DAYS)
 
@@ -40,7 +49,10 @@ def store_order_forecast(
 def expected_price_model(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """The expected price of each held-out order, beside the price that was paid."""
+    """The expected price of each held-out order, beside the price that was paid.
+
+    It can fill in a missing price or question a doubtful one. Unseen products get a price too.
+    """
     orders = read_orders(spark, data_dir)
     model = PriceModel(spark, scratch_folder(spark))
     model.fit(orders, before=held_out_from)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.plans.silver import Silver, product_summary
-from tillhouse.plans.totals import merged, sales_figures, totals_by
+from tillhouse.plans.totals import by_revenue, merged, sales_figures, totals_by
 from tillhouse.session import checkpoint, together
 from tillhouse.sources.table import Table
 
@@ -58,11 +58,11 @@ def region_kpi(totals: DataFrame, **further: Column) -> DataFrame:
 
 def top_products(totals: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame:
     """The products with the most revenue, ranked; equal revenues rank by name."""
-    best_first = [F.desc("total_revenue"), F.asc("product")]
-    leaders = product_summary(totals).orderBy(*best_first).limit(count)
-    rank = F.row_number().over(Window.orderBy(*best_first)).cast("bigint")
-    ranked = leaders.withColumns({"total_units_sold": F.col("total_quantity"), "rank": rank})
-    return ranked.select(*TOP_PRODUCTS)
+    products = product_summary(totals).withColumnRenamed("total_quantity", "total_units_sold")
+    leaders = by_revenue(products, "product").limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("total_revenue"), *products.columns)))
+    places = leaders.agg(in_order.alias("leaders")).select(F.posexplode("leaders"))
+    return places.selectExpr("col.*", "bigint(pos + 1) AS rank")
 
 
 def store_performance(totals: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tillhouse.plans.raw_copy import RawCopy
 from tillhouse.plans.reconciliation import reconcile
 from tillhouse.plans.silver import Silver, read_orders
 from tillhouse.plans.snapshots import RegionSnapshots
-from tillhouse.plans.totals import totals_by
+from tillhouse.plans.totals import by_revenue, totals_by
 from tillhouse.schemas import MONTH_PARTITIONS
 from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.archive import Archive, restore_landing
@@ -40,21 +40,33 @@ CORRECTIONS_FROM = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def raw_month_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the raw CSV files of every month folder into typed Parquet, unvalidated."""
+    """Copy the raw CSV files of every month folder into typed Parquet, unvalidated.
+
+    Every data line is kept, with nulls for the fields that don't fit, so later stages and reruns
+    never have to parse CSV again. ``year`` and ``month`` are those of the file's folder.
+    """
     copy = RawCopy(spark, scratch_folder(spark))
     copy.copy(restore_landing(spark, data_dir))
     return copy.read().drop("ingested_at")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the raw CSV files into bronze and quarantine; return bronze."""
+    """Validate the raw CSV files into bronze and quarantine; return bronze.
+
+    Each row is stamped with its file and the time that the file landed, so it can be traced back
+    and replaced when the file is loaded again. Repeats are kept.
+    """
     layer = Bronze(spark, scratch_folder(spark))
     layer.ingest(restore_landing(spark, data_dir))
     return layer.sales.read()
 
 
 def bronze_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw CSV files into bronze, silver and its summaries; return silver."""
+    """Clean the raw CSV files into bronze, silver and its summaries; return silver.
+
+    This is the full rebuild, for a first load or after a rule has changed. Validation comes before
+    the removal of repeats, so a faulty first copy never hides a later good one.
+    """
     landing, root = restore_landing(spark, data_dir), scratch_folder(spark)
     cleaned = silver.clean_exports(
         spark, landing.root.path, f"{root}/bronze", f"{root}/silver", landing.listing
@@ -63,7 +75,11 @@ def bronze_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load for each month folder in turn; return the gold region table."""
+    """Run the daily load for each month folder in turn; return the gold region table.
+
+    A folder also holds late orders of earlier months, so each load adds to the months it touches
+    instead of replacing them.
+    """
     landing, lake = restore_landing(spark, data_dir), Lakehouse(spark, scratch_folder(spark))
     for folder in landing.months():
         lake.load(landing, folder.year, folder.month)
@@ -71,7 +87,11 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every month folder, stopping the last after bronze and resuming it; count by month."""
+    """Load every month folder, stopping the last after bronze and resuming it; count by month.
+
+    The second start knows only what the first one stored. The counts and revenue equal those of a
+    load that was never stopped.
+    """
     landing, root = restore_landing(spark, data_dir), scratch_folder(spark)
     folders = landing.months()
     for folder in folders:
@@ -99,7 +119,11 @@ def month_reload(
     month: Scope = RELOADED_MONTH,
     first_load_at: datetime = FIRST_LOAD_AT,
 ) -> DataFrame:
-    """Load bronze while a month folder is half full, then reload it twice; count by origin."""
+    """Load bronze while a month folder is half full, then reload it twice; count by origin.
+
+    A reload replaces the rows that came from its folder, whatever month they are dated in, so every
+    line ends up counted once.
+    """
     archive, root = Archive.read(spark, data_dir), scratch_folder(spark)
     lands_later = month.covers("file_path") & (F.col("landed_at") >= F.lit(first_load_at))
     layer = Bronze(spark, f"{root}/bronze")
@@ -114,7 +138,10 @@ def month_reload(
 
 
 def load_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the logged load requests; return the outcome of each."""
+    """Carry out the logged load requests; return the outcome of each.
+
+    A request fails alone if its file is misnamed or had not landed when the request started.
+    """
     root = scratch_folder(spark)
     return load_requests.replay(
         read_export(spark, data_dir, "load_runs"),
@@ -125,21 +152,30 @@ def load_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the typed feed; return the quarantined rows with the columns at fault."""
+    """Validate the typed feed; return the quarantined rows with the columns at fault.
+
+    Rejected rows are stored unchanged, so that they can be sent back to their source.
+    """
     layer = Bronze(spark, scratch_folder(spark))
     layer.screen(read_export(spark, data_dir, "order_feed"))
     return layer.quarantine.read().drop("ingest_month")
 
 
 def bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed feed's valid rows as bronze; count each stored month."""
+    """Write the typed feed's valid rows as bronze; count each stored month.
+
+    Placeholder dates show up here as months far from all the others.
+    """
     rows = bronze.accepted(read_export(spark, data_dir, "order_feed"))
     stored = Bronze(spark, scratch_folder(spark)).sales.overwrite(rows).read()
     return stored.groupBy(*MONTH_PARTITIONS).agg(F.count("*").alias("row_count"))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bronze by monthly appends and compact it; compare each month's files."""
+    """Build bronze by monthly appends and compact it; compare each month's files.
+
+    Late orders add a small file to many months with every load, and small files slow each scan.
+    """
     sales = Bronze(spark, scratch_folder(spark)).sales
     for _, batch in monthly_batches(read_export(spark, data_dir, "order_feed")):
         sales.append(bronze.accepted(batch))
@@ -155,24 +191,40 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed feed as the silver table: one clean row per order."""
+    """Write the typed feed as the silver table: one clean row per order.
+
+    An order is its earliest valid row, with a standard region and its revenue. All gold figures and
+    analyses count orders in this way.
+    """
     return _store_silver(spark, data_dir, scratch_folder(spark)).read()
 
 
 def silver_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return revenue, units, orders and mean price per product."""
+    """Write and return revenue, units, orders and mean price per product.
+
+    Products are taken as spelt, so misspellings show up as small products of their own.
+    """
     summary = silver.product_summary(totals_by(read_orders(spark, data_dir), "product"))
-    return Silver(spark, scratch_folder(spark)).product_summary.overwrite(summary).read()
+    table = Silver(spark, scratch_folder(spark)).product_summary.overwrite(summary)
+    return by_revenue(table.read(), "product")
 
 
 def silver_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return revenue, units, orders and mean order value per region."""
+    """Write and return revenue, units, orders and mean order value per region.
+
+    Blank and unknown regions have rows too, so the total equals that of silver.
+    """
     summary = silver.region_summary(totals_by(read_orders(spark, data_dir), "region"))
-    return Silver(spark, scratch_folder(spark)).region_summary.overwrite(summary).read()
+    table = Silver(spark, scratch_folder(spark)).region_summary.overwrite(summary)
+    return by_revenue(table.read(), "region")
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into silver month by month; return what each merge did."""
+    """Merge the feed into silver month by month; return what each merge did.
+
+    Every row of a batch is accounted for as rejected, already present, repeated within the batch,
+    or inserted. The table ends up as a full rebuild would leave it.
+    """
     job = merges.SilverMerge(spark, scratch_folder(spark))
     for month, batch in monthly_batches(read_export(spark, data_dir, "order_feed")):
         job.merge(month, batch)
@@ -182,7 +234,11 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_corrections_upsert(
     spark: SparkSession, data_dir: str, corrections_from: datetime = CORRECTIONS_FROM
 ) -> DataFrame:
-    """Load the early feed, then upsert each later month; return every order's latest version."""
+    """Load the early feed, then upsert each later month; return every order's latest version.
+
+    This suits sources that resend an order to correct it, where silver would keep the first
+    version. An invalid resend changes nothing.
+    """
     feed = read_export(spark, data_dir, "order_feed")
     is_early = F.col("ingested_at") < F.lit(corrections_from)
     table = merges.CorrectedOrders(spark, scratch_folder(spark))
@@ -212,7 +268,11 @@ def schema_replacing_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every layer from the typed feed and check that rows and revenue balance."""
+    """Build every layer from the typed feed and check that rows and revenue balance.
+
+    There is one row per layer, measured on its stored table. It fails rather than return figures
+    that don't balance.
+    """
     feed, lake = read_export(spark, data_dir, "order_feed"), Lakehouse(spark, scratch_folder(spark))
     lake.bronze.load(feed)
     lake.silver.rebuild(lake.bronze)
@@ -221,32 +281,45 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three gold tables from stored silver; return their control totals."""
+    """Publish the three gold tables from stored silver; return their control totals.
+
+    The totals are read back from the written tables, so they show what a report would see.
+    """
     root = scratch_folder(spark)
     _store_silver(spark, data_dir, f"{root}/silver")
     return gold.publish_gold(spark, f"{root}/silver", f"{root}/gold")
 
 
 def gold_region_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return each region's sales figures."""
-    figures = gold.region_kpi(totals_by(read_orders(spark, data_dir), "region"))
-    return Gold(spark, scratch_folder(spark)).region_kpi.overwrite(figures).read()
+    """Publish and return each region's sales figures.
+
+    These are revenue, orders and units, and the mean, largest and smallest order value.
+    """
+    return by_revenue(_stored_regions(spark, data_dir), "region")
 
 
 def gold_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the five products with the most revenue."""
-    ranking = gold.top_products(totals_by(read_orders(spark, data_dir), "product"))
-    return Gold(spark, scratch_folder(spark)).top_products.overwrite(ranking).read()
+    """Publish and return the five products with the most revenue.
+
+    They are ranked from 1, equal revenues by name, so a rerun never reorders them.
+    """
+    return by_revenue(_stored_products(spark, data_dir), "product")
 
 
 def gold_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and return the sales figures of each store and region."""
-    figures = gold.store_performance(totals_by(read_orders(spark, data_dir), *gold.GRAIN))
-    return Gold(spark, scratch_folder(spark)).store_performance.overwrite(figures).read()
+    """Publish and return the sales figures of each store and region.
+
+    A store that sells in several regions has a row in each, and orders without a store form one row
+    per region, so the revenue adds up to that of the region table.
+    """
+    return by_revenue(_stored_stores(spark, data_dir), "store_id", "region")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the region figures from each month's new orders; return every snapshot."""
+    """Refresh the region figures from each month's new orders; return every snapshot.
+
+    A refresh costs only as much as its batch, and earlier snapshots show what was known when.
+    """
     snapshots = RegionSnapshots(spark, scratch_folder(spark))
     orders = read_orders(spark, data_dir).drop("order_id", "order_date", "store_id", "product")
     for month, new_orders in monthly_batches(orders):
@@ -256,38 +329,47 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's share of revenue, from the stored region table."""
-    return reports.region_share(gold_region_kpi(spark, data_dir))
+    return reports.region_share(_stored_regions(spark, data_dir))
 
 
 def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ranking, from the stored product table."""
-    return reports.top_products(gold_top_products(spark, data_dir))
+    return reports.top_products(_stored_products(spark, data_dir))
 
 
 def report_top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pairs of store and region, from the stored store table."""
-    return reports.top_stores(gold_store_performance(spark, data_dir))
+    return reports.top_stores(_stored_stores(spark, data_dir))
 
 
 def report_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grand totals, from the stored region table."""
-    return reports.grand_total(gold_region_kpi(spark, data_dir))
+    """Grand totals, from the stored region table.
+
+    They are there to be held against silver or the ledger. Without orders they are all null.
+    """
+    return reports.grand_total(_stored_regions(spark, data_dir))
 
 
 def report_top_store_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's best store, from the stored store table."""
-    return reports.top_store_per_region(gold_store_performance(spark, data_dir))
+    return reports.top_store_per_region(_stored_stores(spark, data_dir))
 
 
 def report_direct_file_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five leading regions, read by path from a folder that was published to twice."""
+    """The five leading regions, read by path from a folder that was published to twice.
+
+    This is how someone without a catalog looks at gold. Replaced files must never count.
+    """
     figures = checkpoint(gold.region_kpi(totals_by(read_orders(spark, data_dir), "region")))
     table = Gold(spark, scratch_folder(spark)).region_kpi.overwrite(figures).overwrite(figures)
     return reports.leading_regions(spark, table.path)
 
 
 def external_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold, declare it in a database of its own, and list the lines of all six reports."""
+    """Publish gold, declare it in a database of its own, and list the lines of all six reports.
+
+    The lines are numbered within each report by revenue. The database is dropped afterwards.
+    """
     root, database = scratch_folder(spark), f"gold_{uuid.uuid4().hex}"
     layer = Gold(spark, f"{root}/gold")
     layer.publish(read_orders(spark, data_dir))
@@ -303,6 +385,21 @@ def _store_silver(spark: SparkSession, data_dir: str, folder: str) -> Table:
     return Silver(spark, folder).sales.overwrite(rows)
 
 
+def _stored_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    figures = gold.region_kpi(totals_by(read_orders(spark, data_dir), "region"))
+    return Gold(spark, scratch_folder(spark)).region_kpi.overwrite(figures).read()
+
+
+def _stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranking = gold.top_products(totals_by(read_orders(spark, data_dir), "product"))
+    return Gold(spark, scratch_folder(spark)).top_products.overwrite(ranking).read()
+
+
+def _stored_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    figures = gold.store_performance(totals_by(read_orders(spark, data_dir), *gold.GRAIN))
+    return Gold(spark, scratch_folder(spark)).store_performance.overwrite(figures).read()
+
+
 def _row_totals(groups: GroupedData) -> DataFrame:
     return groups.agg(
         F.count("*").alias("row_count"),

@@ -51,3 +51,8 @@ def sales_figures(units_name: str = "total_units_sold") -> list[Column]:
         F.col("units").alias(units_name),
         money.mean_amount(cents, orders).alias("avg_order_value"),
     ]
+
+
+def by_revenue(figures: DataFrame, *keys: str) -> DataFrame:
+    """Figures with the highest ``total_revenue`` first, and equal ones in the order of ``keys``."""
+    return figures.orderBy(F.desc("total_revenue"), *map(F.asc_nulls_last, keys))

@@ -17,7 +17,10 @@ from tillhouse.sources.replay import time_slices
 
 
 def dq_record_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw record's flags, and whether it counts as valid."""
+    """Every raw record's flags, and whether it counts as valid.
+
+    All copies of a repeated order id are flagged, but only the later ones are invalid for it.
+    """
     return rules.flag_records(*_records_and_products(spark, data_dir)).select(
         "row_no",
         "invalid_quantity",
@@ -32,28 +35,44 @@ def dq_record_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing values in each field."""
+    """The missing values in each field.
+
+    Only an empty field is missing; texts such as ``NA`` are values, and other checks judge them.
+    """
     return profile.null_counts(read_export(spark, data_dir, "order_text"))
 
 
 def dq_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failing checks, with column, number of offending records and severity."""
+    """The failing checks, with column, number of offending records and severity.
+
+    A record counts under every check that it fails. Clean data gives no rows.
+    """
     assessment = summary.assess(*_records_and_products(spark, data_dir))
     return assessment.select(F.inline(summary.issue_list()))
 
 
 def dq_issue_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three offending order ids of the quantity, price and duplicate checks."""
+    """The first three offending order ids of the quantity, price and duplicate checks.
+
+    They are taken in delivery order, and give whoever fixes the source a place to start.
+    """
     return evidence.sample_ids(rules.flag_values(read_export(spark, data_dir, "order_text")))
 
 
 def dq_issue_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every region and product value that fails its check, and how often."""
+    """Every region and product value that fails its check, and how often.
+
+    Values are shown as delivered, so a frequent one points at a single fault or a new product.
+    """
     return evidence.offending_values(rules.flag_fields(*_records_and_products(spark, data_dir)))
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all records and publish the flat summary as JSON; return its figures."""
+    """Score all records and publish the flat summary as JSON; return its figures.
+
+    The score is the percentage of valid records. The record suits dashboards and alerts, which need
+    one number per check.
+    """
     published = summary.publish_summary(
         read_as_delivered(spark, data_dir, "order_text"),
         read_export(spark, data_dir, "product_list"),
@@ -65,29 +84,45 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_result_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality result as eleven lines, each passed or a warning."""
+    """The quality result as eleven lines, each passed or a warning.
+
+    It shows the same figures as the JSON summary, laid out for people.
+    """
     return summary.result_table(summary.assess(*_records_and_products(spark, data_dir)))
 
 
 def dq_store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's monthly score and most frequent fault."""
+    """Each store's monthly score and most frequent fault.
+
+    Faults cluster in a few stores, and this says whom to call about what.
+    """
     return summary.store_scorecard(*_records_and_products(spark, data_dir))
 
 
 def dq_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release deliveries that score at least 90 and hold the others; return the decisions."""
+    """Release deliveries that score at least 90 and hold the others; return the decisions.
+
+    A delivery is held whole: if much of a file is broken, the rest of it can't be trusted either.
+    """
     gate = Gate(spark, scratch_folder(spark))
     gate.run(read_export(spark, data_dir, "order_text"))
     return gate.report()
 
 
 def dq_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files whose header lacks expected columns."""
+    """The raw files whose header lacks expected columns.
+
+    The load reads fields by position, so such a file is misread or rejected from start to end.
+    """
     return structure.missing_column_issues(Archive.read(spark, data_dir).headers())
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the nine checks on every raw CSV file; return each file's score."""
+    """Run the nine checks on every raw CSV file; return each file's score.
+
+    Files are read by their own headers, and repeated ids are looked for within each file. The
+    stored JSON summaries also list each file's issues, with sample ids and the values found.
+    """
     landing = restore_landing(spark, data_dir)
     summaries = file_job.check_files(
         spark,
@@ -101,42 +136,64 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_malformed_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every CSV line that doesn't fit the declared schema."""
+    """Store and return every CSV line that doesn't fit the declared schema.
+
+    The load turns a misfit into a null. This keeps the line as it was written, with the reason.
+    """
     return structure.capture_malformed(restore_landing(spark, data_dir), scratch_folder(spark))
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files' records as text, with fields matched by header name."""
+    """The raw files' records as text, with fields matched by header name.
+
+    Unlike the load, this is not misled by files that reorder, add or drop columns.
+    """
     archive = Archive.read(spark, data_dir)
     return structure.records_by_header(archive.headers(), archive.data_lines())
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every raw file, from all its values."""
+    """The type of every column of every raw file, from all its values.
+
+    A column that should be numbers or dates and comes out as text marks a faulty export.
+    """
     archive = Archive.read(spark, data_dir)
     return structure.inferred_types(archive.headers(), archive.data_lines())
 
 
 def csv_dialect_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw file's separator, column positions and order of day and month."""
+    """Each raw file's separator, column positions and order of day and month.
+
+    It shows which senders depart from the agreed format, and how.
+    """
     archive = Archive.read(spark, data_dir)
     return dialects.detect(archive.headers(), archive.data_lines())
 
 
 def rejected_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected CSV lines that are valid orders when read in their file's own dialect."""
+    """The rejected CSV lines that are valid orders when read in their file's own dialect.
+
+    Each comes with the repairs that it took, to be reviewed before it is loaded.
+    """
     archive = Archive.read(spark, data_dir)
     detected = checkpoint(dialects.detect(archive.headers(), archive.data_lines()))
     return dialects.recover(detected, archive.data_lines())
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, lengths and the top value of each raw field."""
+    """Nulls, distinct values, lengths and the top value of each raw field.
+
+    A first look at a new source: a placeholder shows up as the top value of an id.
+    """
     return profile.column_profile(read_export(spark, data_dir, "order_text"))
 
 
 def quality_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn rules from the first half of the time covered, and check each later delivery."""
+    """Learn rules from the first half of the load days, and check each later delivery.
+
+    There is one row per later delivery and learned rule. ``alert`` marks a rule that the delivery
+    breaks far more often than the past did, which catches changes that no fixed check expects.
+    """
     past, new = time_slices(read_export(spark, data_dir, "order_text"), 2)
     book = RuleBook(spark, scratch_folder(spark))
     book.learn(past)

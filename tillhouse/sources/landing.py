@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.lookup import Lookup
-from tillhouse.schemas import FEED, ORDER, ORDER_FIELDS, ddl
+from tillhouse.schemas import FEED, HEADER_NAMES, ORDER, ddl
 from tillhouse.sources.folder import Folder
 
 _CSV_OPTIONS = {
@@ -29,7 +29,9 @@ _CSV_OPTIONS = {
     "recursiveFileLookup": True,
 }
 # Fields are read as text and typed afterwards, more strictly than the CSV reader would.
-_FIELDS_AS_TEXT = ddl(dict.fromkeys(ORDER_FIELDS, "string"))
+# They go by their header names until then, so that Spark only warns of headers that differ.
+_FIELDS_AS_TEXT = ddl(dict.fromkeys(HEADER_NAMES.values(), "string"))
+_HEADER_LINE = ",".join(HEADER_NAMES.values())
 
 MAX_NAMED_FILES = 10_000
 
@@ -139,14 +141,14 @@ class Landing:
         export uses; a line that has it after all comes back whole as a corrupt record.
         """
         unsplit = {**_CSV_OPTIONS, "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "all"}
-        reader = self.spark.read.schema("first string, all string").options(**unsplit)
+        reader = self.spark.read.schema(f"`{_HEADER_LINE}` string, all string").options(**unsplit)
         place = F.struct(
             "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
         )
         return reader.csv(self._paths(scope)).select(
             self._relative(F.col("_metadata.file_path")).alias("file_path"),
             place.alias("line_no"),
-            F.coalesce("all", "first").alias("line_text"),
+            F.coalesce("all", _HEADER_LINE).alias("line_text"),
         )
 
     def headers(self, scope: Scope = EVERYTHING) -> DataFrame:
@@ -196,7 +198,7 @@ class Landing:
 
     def _typed(self, fields: DataFrame) -> DataFrame:
         return fields.select(
-            *(parse(F.col(name), data_type).alias(name) for name, data_type in ORDER.items()),
+            *(parse(F.col(HEADER_NAMES[name]), kind).alias(name) for name, kind in ORDER.items()),
             self._relative(F.col("_metadata.file_path")).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("ingested_at"),
         )

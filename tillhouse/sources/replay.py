@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_label, utc_date
+from tillhouse.functions.dates import month_label, utc_date, utc_midnight
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folder import Folder
 
@@ -28,10 +28,13 @@ def monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 
 def time_slices(rows: DataFrame, count: int) -> list[DataFrame]:
-    """All rows in ``count`` equally long spans of ``ingested_at``, oldest first."""
-    micros = F.unix_micros("ingested_at")
-    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
-    cuts = (first + (last + 1 - first) * at // count for at in range(count + 1))
-    instants = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    """All rows in ``count`` slices of equally many UTC load days, oldest first.
+
+    Only days with rows count, so one stray timestamp doesn't push all others into a single slice.
+    """
+    load_days = rows.select(F.unix_date(utc_date("ingested_at"))).distinct()
+    days = sorted(day for (day,) in load_days.collect()) or [0]
+    cuts = [*(days[len(days) * at // count] for at in range(count)), days[-1] + 1]
+    midnights = [utc_midnight(F.date_from_unix_date(F.lit(cut))) for cut in cuts]
     arrival = F.col("ingested_at")
-    return [rows.where((arrival >= a) & (arrival < b)) for a, b in itertools.pairwise(instants)]
+    return [rows.where((arrival >= a) & (arrival < b)) for a, b in itertools.pairwise(midnights)]

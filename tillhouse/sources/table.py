@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from random import SystemRandom
 from typing import Self
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,7 @@ Partition = tuple[str | None, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 def partition_label(partition: Partition) -> str:
@@ -129,9 +131,14 @@ class Table:
         self._writer(placed, "dynamic").mode("overwrite").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, in new files."""
+        """Add rows, in new files.
+
+        A job commits every finished task that it finds under its attempt number, which is always
+        0 by default. A number of its own keeps it from committing those of a killed job as well.
+        """
         self._prepare_partial_write()
-        self._writer(self._balanced(rows), "static").mode("append").save(self.path)
+        writer = self._writer(self._balanced(rows), "static").mode("append")
+        writer.option(_ATTEMPT_NUMBER, SystemRandom().randrange(1, 2**31)).save(self.path)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that meet ``condition``."""

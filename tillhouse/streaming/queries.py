@@ -36,7 +36,10 @@ Job = TypeVar("Job", bound=StreamJob)
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
-    """Stream the raw CSV files into bronze in two runs; count each file's stored rows."""
+    """Stream the raw CSV files into bronze in two runs; count each file's stored rows.
+
+    The checkpoint remembers each file, so none is missed for landing late or loaded twice.
+    """
     archive, root = Archive.read(spark, data_dir), scratch_folder(spark)
     bronze = Bronze(spark, f"{root}/bronze")
     lands_early = F.col("landed_at") < F.lit(first_run_at)
@@ -57,28 +60,43 @@ def stream_file_ingest(
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver, kept current from the order stream."""
+    """Silver, kept current from the order stream.
+
+    A repeat is recognised however late it comes, so the table equals that of a batch rebuild.
+    """
     return _replay(spark, data_dir, "order_feed", SilverStream).read_orders()
 
 
 def stream_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold store table, kept current from the order stream."""
+    """The gold store table, kept current from the order stream.
+
+    It is republished after every batch, from running totals that count each order once.
+    """
     return _replay(spark, data_dir, "order_feed", StorePerformanceStream).store_performance.read()
 
 
 def stream_daily_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's regional revenue, with orders more than seven days late counted apart."""
+    """Each day's regional revenue, with orders more than seven days late counted apart.
+
+    A day's on-time figures are thus final after a week. Future-dated orders are set aside too.
+    """
     return _replay(spark, data_dir, "order_feed", DailyRevenueStream).daily_totals.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load day's faulty records, with an alert where they exceed a tenth."""
+    """Each load day's faulty records, with an alert where they exceed a tenth.
+
+    It applies the checks that need only the record itself, so a broken export shows at once.
+    """
     monitor = partial(QualityMonitor, products=read_export(spark, data_dir, "product_list"))
     return _replay(spark, data_dir, "order_text", monitor).daily_quality.read()
 
 
 def stream_unrepaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected orders for which no valid resend followed within seven days."""
+    """Rejected orders for which no valid resend followed within seven days.
+
+    Rejections younger than that are still pending, and survive a restart until they are decided.
+    """
     return _replay(spark, data_dir, "order_feed", RejectWatch).read_alerts()
 
 
