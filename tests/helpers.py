@@ -136,6 +136,7 @@ def plan_of(frame):
 
 def data_files(folder):
     """The Parquet files under a folder, by relative path."""
+    assert Path(folder).is_dir()
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}
 
 

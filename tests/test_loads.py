@@ -44,7 +44,7 @@ def lake(spark, tmp_path):
 
 
 def assert_fully_loaded(lake):
-    assert lake.bronze.report() == RowCounts(read=8, valid=6, rejected=2)
+    assert lake.bronze.report(lake.raw_copy.read()) == RowCounts(read=8, valid=6, rejected=2)
     orders = rows_of(lake.silver.sales.read(), "order_id", "quantity", "month")
     assert orders == [(1, 1, "01"), (2, 3, "02"), (4, 1, "01"), (7, 1, "12")]
     assert rows_of(lake.silver.product_summary.read()) == [("Laptop", 60.0, 6, 4, 10.0)]
@@ -145,7 +145,7 @@ def test_replayed_requests_load_each_found_file_once(spark, raw, lake, tmp_path)
         (3, "LOADED", 3, 2),
         (4, "FILE_NOT_FOUND", None, None),
     ]
-    assert lake.bronze.report() == RowCounts(read=3, valid=2, rejected=1)
+    assert (lake.bronze.sales.read().count(), lake.bronze.quarantine.read().count()) == (2, 1)
 
 
 def test_reconciliation_names_the_layers_that_are_out_of_balance(spark, lake):

@@ -27,7 +27,7 @@ def test_a_stored_order_stands_and_merging_again_inserts_nothing(spark, tmp_path
 def test_a_correction_moves_its_order_and_rewrites_no_other_month(spark, tmp_path):
     table = CorrectedOrders(spark, str(tmp_path))
     table.load(feed_of(spark, feed_row(1), feed_row(2, "2024-12-01")))
-    december = data_files(tmp_path / "year=2024")
+    december = data_files(tmp_path / "orders/year=2024")
     moved = feed_row(1, "2025-02-01", arrived="2025-02-02", store_id=None)
     batch = feed_of(spark, moved, feed_row(2, arrived="2025-02-02", quantity=0))
 
@@ -36,7 +36,7 @@ def test_a_correction_moves_its_order_and_rewrites_no_other_month(spark, tmp_pat
     columns = "order_id", "month", "store_id", "first_ingested_at", "updated_at"
     expected = [(1, "02", None, first, second), (2, "12", 1, first, first)]
     assert rows_of(table.read(), *columns) == expected
-    assert data_files(tmp_path / "year=2024") == december
+    assert data_files(tmp_path / "orders/year=2024") == december
 
     files = data_files(tmp_path)
     table.upsert(batch)

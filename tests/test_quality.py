@@ -33,7 +33,7 @@ def test_a_clean_delivery_is_published_as_one_flat_record(spark, tmp_path):
     records = records_of(spark, *(text_row(n, product=names[n % 10]) for n in range(40)))
     summary.publish_summary(records, rules.standard_products(spark), str(tmp_path), "a", RUN_TIME)
 
-    (published,) = json_records(tmp_path)
+    (published,) = json_records(tmp_path / "quality_summary")
     assert {key: value for key, value in published.items() if value != 0} == {
         "run_timestamp": "2025-02-01T02:00:00+00:00",
         "dataset": "a",

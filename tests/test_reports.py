@@ -57,3 +57,10 @@ def test_external_tables_have_declared_types_and_dropping_them_leaves_files(spar
     assert rows_of(in_east) == [(4,)]
     spark.sql("DROP TABLE sales.top5_products")
     assert data_files(gold.top_products.path) == files
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, gold, database):
+    spark.range(3).write.saveAsTable("sales.region_kpi")
+    with pytest.raises(ValueError, match="not an external table"):
+        reports.run_reports(gold, database)
+    assert spark.table("sales.region_kpi").count() == 3

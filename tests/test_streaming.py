@@ -18,6 +18,7 @@ from tests.helpers import (
     rows_of,
 )
 from tillhouse.plans.bronze import Bronze, RowCounts
+from tillhouse.plans.gold import publish_gold
 from tillhouse.sources.exports import EXPORTS, read_export
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.table import Table
@@ -93,13 +94,23 @@ def test_each_file_is_ingested_once_across_stops(spark, tmp_path):
     land(raw, 1, "long_overdue.csv", csv_line(1), csv_line(2, quantity=0), arrived="2020-01-01")
     stop_before_commit(job(), Landing(spark, raw).stream())
     job().run()
-    assert bronze.report() == RowCounts(read=4, valid=2, rejected=2)
+    assert bronze.report(Landing(spark, raw).read()) == RowCounts(read=4, valid=2, rejected=2)
 
     files = data_files(tmp_path / "bronze")
     job().run()
     assert data_files(tmp_path / "bronze") == files
 
 
+def test_csv_files_stream_straight_into_a_silver_table_that_gold_can_use(spark, tmp_path):
+    raw, folder = tmp_path / "raw", str(tmp_path / "lake")
+    for month in (1, 2):
+        lines = csv_line(7, quantity=month), csv_line(month)
+        land(raw, month, "a.csv", *lines, arrived=f"2025-0{month}-20")
+        SilverStream(spark, folder).catch_up(Landing(spark, raw).stream())
+    totals = publish_gold(spark, f"{folder}/silver", f"{folder}/gold")
+    assert set(rows_of(totals, "total_revenue", "total_orders")) == {(30.0, 3)}
+
+
 def test_an_order_leaves_the_side_table_when_an_earlier_copy_turns_up(spark, tmp_path):
     job = DailyRevenueStream(spark, str(tmp_path))
     late, early = feed_row(1, arrived="2025-01-18"), feed_row(2, "2099-12-31")

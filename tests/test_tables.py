@@ -57,6 +57,21 @@ def test_an_upsert_empties_the_partition_that_a_row_leaves_and_spares_others(tab
     assert data_files(f"{table.path}/month=01") == january
 
 
+def test_a_partition_that_only_gains_rows_keeps_its_files(table, rows):
+    january = data_files(f"{table.path}/month=01")
+    table.upsert(rows((3, "changed", "02"), (5, "new", "01")), "id")
+    assert rows_of(table.read()) == [*ROWS[:2], (3, "changed", "02"), ROWS[3], (5, "new", "01")]
+    assert data_files(f"{table.path}/month=01") > january
+
+
+def test_a_partition_value_cannot_lead_out_of_the_table(reopen, rows, tmp_path):
+    table = reopen().overwrite(rows((1, "a", "x/../../50%")))
+    assert table.partition_values() == ["x/../../50%"]
+    table.upsert(rows(ROWS[0]), "id")
+    assert rows_of(table.read()) == [ROWS[0]]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
 def test_an_append_does_not_commit_what_a_killed_append_left_behind(table, rows):
     finished_task = f"{table.path}/_temporary/0/task_202501010000_0001_m_000000"
     rows((5, "e", "01")).drop("month").write.parquet(f"{finished_task}/month=01")

@@ -26,7 +26,7 @@ class PriceModel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = {"basis": "string", "name": "string", "median": "double"}
-        self.medians = Table(spark, folder, schema)
+        self.medians = Table(spark, f"{folder}/median_prices", schema)
 
     def fit(self, orders: DataFrame, before: date) -> None:
         """Learn from the orders dated before a day."""

@@ -101,7 +101,7 @@ class Bronze:
         """Load, or reload, the CSV files of a scope. They are parsed once for both tables."""
         with cached(landing.read(scope)) as feed:
             self.load(feed, scope)
-        return self.report(scope)
+            return self.report(feed, scope)
 
     def screen(self, feed: DataFrame) -> RowCounts:
         """Replace the quarantine by a feed's rejected rows, without loading the valid ones."""
@@ -109,17 +109,15 @@ class Bronze:
         read, invalid = together(self.spark, feed.count, self.quarantine.read().count)
         return _logged(EVERYTHING, RowCounts(read, read - invalid, invalid))
 
-    def report(self, scope: Scope = EVERYTHING) -> RowCounts:
-        """Count and log the stored rows of a scope.
+    def report(self, feed: DataFrame, scope: Scope = EVERYTHING) -> RowCounts:
+        """Count and log the rows of a scope's ``feed``, and those that each table has of it.
 
         Counters kept during the write would be cheaper, but count twice when a stage is rerun.
         """
-        valid, invalid = together(
-            self.spark,
-            self.sales.read().where(scope.covers("ingestion_source")).count,
-            self.quarantine.read().where(scope.covers("source_file")).count,
-        )
-        return _logged(scope, RowCounts(valid + invalid, valid, invalid))
+        valid = self.sales.read().where(scope.covers("ingestion_source"))
+        invalid = self.quarantine.read().where(scope.covers("source_file"))
+        counts = together(self.spark, feed.count, valid.count, invalid.count)
+        return _logged(scope, RowCounts(*counts))
 
 
 def _logged(scope: Scope, counts: RowCounts) -> RowCounts:

@@ -43,8 +43,8 @@ def resolve(requests: DataFrame, listing: DataFrame) -> DataFrame:
     return Lookup(landed, "file_path").join(asked, "left").withColumn("found", found)
 
 
-def replay(requests: DataFrame, landing: Landing, bronze: Bronze, outcome_folder: str) -> DataFrame:
-    """Load the files that ``requests`` find into bronze, and store and return each outcome.
+def replay(requests: DataFrame, landing: Landing, bronze: Bronze, folder: str) -> DataFrame:
+    """Load the requested files into bronze; store ``load_outcomes`` in a folder and return them.
 
     All requests are served by one scan, and a file that several ask for is loaded once. A
     request whose file is missing fails alone. ``landing`` must have a listing.
@@ -71,4 +71,4 @@ def replay(requests: DataFrame, landing: Landing, bronze: Bronze, outcome_folder
             F.when(found, F.coalesce("rows_valid", F.lit(0))).alias("rows_valid"),
         )
     )
-    return Table(landing.spark, outcome_folder, OUTCOMES).overwrite(outcomes).read()
+    return Table(landing.spark, f"{folder}/load_outcomes", OUTCOMES).overwrite(outcomes).read()

@@ -75,7 +75,7 @@ class CorrectedOrders:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = {**CORRECTED_ORDERS, "delivered_region": "string"}
-        self.table = Table(spark, folder, schema, MONTH_PARTITIONS)
+        self.table = Table(spark, f"{folder}/orders", schema, MONTH_PARTITIONS)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*CORRECTED_ORDERS)

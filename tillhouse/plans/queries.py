@@ -147,7 +147,7 @@ def load_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         read_export(spark, data_dir, "load_runs"),
         restore_landing(spark, data_dir),
         Bronze(spark, f"{root}/bronze"),
-        f"{root}/outcomes",
+        root,
     )
 
 

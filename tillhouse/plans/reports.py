@@ -100,8 +100,13 @@ def quoted(text: str) -> str:
 
 
 def declare_external_table(table: Table, name: str) -> DataFrame:
-    """Drop and recreate catalog table ``name`` over stored files, which both steps leave alone."""
+    """Drop and recreate catalog table ``name`` over stored files, which both steps leave alone.
+
+    A managed table of that name is refused, since dropping it would delete its data.
+    """
     spark = table.spark
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} already exists and is not an external table")
     location = quoted(table.folder.qualified)
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

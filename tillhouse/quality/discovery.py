@@ -154,21 +154,18 @@ def _observe(records: DataFrame, rules: Sequence[Candidate], by: Sequence[str] =
 
     Equal texts are counted first, so that patterns and parsers see each of them only once.
     """
-    kinds = defaultdict(list)
+    subjects = defaultdict(list)
     for rule in rules or [Candidate("REQUIRED", ORDER_FIELDS[0])]:
-        kinds[rule.column_name, rule.given_column].append(rule.kind)
-    subjects = ", ".join(
-        f"'{' '.join(names)}', '{column}', '{given}', {column}, {given or 'NULL'}"
-        for (column, given), names in kinds.items()
-    )
-    columns = ["kinds", "column_name", "given_column", "text", "given_text"]
+        subjects[f"{rule.column_name}, {rule.given_column or 'NULL'}"].append(list(rule))
+    numbered = ", ".join(f"{number}, {columns}" for number, columns in enumerate(subjects))
     given = F.when(F.col("kind") == "DEPENDENCY", folded("given_text")).otherwise("")
     return (
         records.withColumn("ingested_at", utc_date("ingested_at").cast("string"))
-        .selectExpr(*by, f"stack({len(kinds)}, {subjects}) AS ({', '.join(columns)})")
-        .groupBy(*by, *columns)
+        .selectExpr(*by, f"stack({len(subjects)}, {numbered}) AS (subject, text, given_text)")
+        .groupBy(*by, "subject", "text", "given_text")
         .count()
-        .withColumn("kind", F.explode(F.split("kinds", " ")))
+        .withColumn("rule", F.explode(F.lit(list(subjects.values()))[F.col("subject")]))
+        .withColumns({name: F.col("rule")[at] for at, name in enumerate(_RULE)})
         .groupBy(*by, *_RULE, given.alias("given"), _observed_value().alias("value"))
         .agg(F.sum("count").alias("records"))
         .dropna(subset=["given", "value"])

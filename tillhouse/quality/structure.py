@@ -113,6 +113,6 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def capture_malformed(landing: Landing, folder: str) -> DataFrame:
-    """Store the malformed lines of all landed files in ``folder``, and return them."""
-    captured = malformed_lines(landing.data_lines())
-    return Table(landing.spark, folder, MALFORMED_LINES).overwrite(captured).read()
+    """Store the ``malformed_lines`` of all landed files in a folder, and return them."""
+    table = Table(landing.spark, f"{folder}/malformed_lines", MALFORMED_LINES)
+    return table.overwrite(malformed_lines(landing.data_lines())).read()

@@ -120,9 +120,9 @@ def flat_summary(assessment: DataFrame) -> DataFrame:
 def publish_summary(
     records: DataFrame, products: DataFrame, folder: str, dataset: str, run_time: datetime
 ) -> DataFrame:
-    """Write a delivery's flat summary as one JSON record, and return it as read back."""
-    summary = flat_summary(assess(records, products))
-    return write_json(summary.select(F.lit(dataset).alias("dataset"), "*"), folder, run_time)
+    """Write a delivery's ``quality_summary`` into a folder as one JSON record, and return it."""
+    summary = flat_summary(assess(records, products)).select(F.lit(dataset).alias("dataset"), "*")
+    return write_json(summary, f"{folder}/quality_summary", run_time)
 
 
 def write_json(summaries: DataFrame, folder: str, run_time: datetime) -> DataFrame:

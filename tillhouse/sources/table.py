@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from random import SystemRandom
 from typing import Self
+from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +23,8 @@ Partition = tuple[str | None, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_UNSAFE_IN_FOLDER = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 
@@ -29,6 +33,11 @@ def partition_label(partition: Partition) -> str:
     return "/".join(value or _NULL_PARTITION for value in partition)
 
 
+def _folder_name(column: str, value: str | None) -> str:
+    escaped = _UNSAFE_IN_FOLDER.sub(lambda found: quote(found[0], safe=""), value or "")
+    return f"{column}={escaped or _NULL_PARTITION}"
+
+
 class SchemaMismatch(ValueError):
     """A partial write would leave a table with files of two schemas."""
 
@@ -37,7 +46,8 @@ class Table:
     """A folder of snappy Parquet files, optionally partitioned by text columns.
 
     Any Parquet reader can read it. It takes one writer at a time. Writes that replace rows of
-    which the table holds the only copy go through :meth:`rewrite`, and survive being stopped.
+    which the table holds the only copy go through :meth:`rewrite`. If one of them is stopped, no
+    stored row is lost, and repeating it finishes it.
     """
 
     def __init__(
@@ -97,7 +107,7 @@ class Table:
         """The sorted values of the first partition column, from the folder names alone."""
         prefix = f"{self.partition_by[0]}="
         names = self.folder.names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def partition_labels(self) -> Column:
         """Each row's :func:`partition_label`."""
@@ -108,9 +118,10 @@ class Table:
         """A filter on the partition columns that prunes a scan to ``partitions``."""
         return self.partition_labels().isin([partition_label(each) for each in partitions])
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions into which ``rows`` fall; the calendar bounds their number."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+    def partitions_of(self, *row_sets: DataFrame) -> set[Partition]:
+        """The partitions into which any of the rows fall; the calendar bounds their number."""
+        places = reduce(DataFrame.union, (rows.select(*self.partition_by) for rows in row_sets))
+        return {tuple(place) for place in places.distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace whatever is stored, schema included."""
@@ -143,12 +154,20 @@ class Table:
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that meet ``condition``."""
         stays = ~F.coalesce(condition, F.lit(False))
-        self._replace(self.read().where(condition), rows, lambda stored: stored.where(stays))
+        losing = self.partitions_of(self.read().where(condition))
+        self._replace(losing, rows, lambda stored: stored.where(stays))
 
     def replace_rows(self, stale: DataFrame, rows: DataFrame, key: str) -> None:
-        """Put ``rows`` in place of the stored rows ``stale``, which ``key`` tells apart."""
+        """Put ``rows`` in place of the stored rows ``stale``, which ``key`` tells apart.
+
+        A stale row goes in the same step in which its successor comes, even in another partition.
+        """
         leaving = Lookup(stale.select(key).distinct(), key)
-        self._replace(stale, rows, lambda stored: leaving.join(stored, "anti"))
+        if leaving.is_empty:
+            self.append(rows)
+            return
+        changing = self.partitions_of(stale, leaving.join(rows, "semi"))
+        self._replace(changing, rows, lambda stored: leaving.join(stored, "anti"))
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of all stored rows that share a ``key`` with one of them."""
@@ -177,21 +196,19 @@ class Table:
             self._publish(partitions, staged, self._balanced)
             stage.write_note("published")
 
-    def _replace(self, stale: DataFrame, rows: DataFrame, without_stale: Transform) -> None:
-        affected = self.partitions_of(stale)
-        if not affected:
-            self.append(rows)
-            return
-        partitions = list(affected | self.partitions_of(rows))
-        kept = without_stale(self.read().where(self.within(partitions)))
-        self.rewrite(partitions, kept.unionByName(self._conformed(rows)))
+    def _replace(self, changing: set[Partition], rows: DataFrame, without_stale: Transform) -> None:
+        """Rewrite the ``changing`` partitions. Others only gain rows, which are appended."""
+        is_changing = self.within(changing)
+        self.append(rows.where(~is_changing))
+        if changing:
+            kept = without_stale(self.read().where(is_changing))
+            self.rewrite(list(changing), kept.unionByName(self._conformed(rows.where(is_changing))))
 
     def _publish(self, partitions: Sequence[Partition], rows: DataFrame, layout: Transform) -> None:
         self._writer(layout(rows), "dynamic").mode("overwrite").save(self.path)
         nothing = rows.drop(*self.partition_by).limit(0)
         for emptied in set(partitions) - self.partitions_of(rows):
-            levels = zip(self.partition_by, emptied, strict=True)
-            folder = "/".join(f"{name}={value or _NULL_PARTITION}" for name, value in levels)
+            folder = "/".join(map(_folder_name, self.partition_by, emptied))
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _prepare_partial_write(self) -> None:
