@@ -35,7 +35,7 @@ def assert_frequent(found, counts, one_in):
 
 
 def test_unique_products_are_estimated_closely(spark, data_dir, orders):
-    months = orders.order_date.map(lambda day: f"{day:%Y-%m}")
+    months = orders.year + "-" + orders.month
     periods = pd.concat([orders.assign(period=months), orders.assign(period="ALL")])
     sold = periods.groupby(["store_id", "period"], dropna=False)["product"]
     exact = sold.agg(["size", "nunique"])

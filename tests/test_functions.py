@@ -1,4 +1,4 @@
-"""Column expressions against Python's exact decimals and its CSV reader."""
+"""Column expressions against Python's exact decimals and CSV writer. Faulty texts are made up."""
 
 import csv
 import io
@@ -44,6 +44,13 @@ def test_total_revenue_is_exact_however_rows_are_divided(spark, tasks):
     assert total == float(sum(Decimal(repr(amount)) for amount in amounts))
 
 
+def test_prices_add_up_exactly_however_many_decimals_they_have(spark):
+    prices = [0.1, 1.005, 19.9999, 0.123456789, 1e-9, 2.5e14] * 100
+    rows = [(price,) for price in prices]
+    total = sum(Decimal(repr(price)) for price in prices)
+    assert evaluated(spark, {"unit_price": "double"}, rows, money.price_sum()) == [total]
+
+
 def test_percent_rounds_halves_away_from_zero_and_only_once(spark):
     pairs = [(1, 800), (-1, 800), (2, 3), (1_249_999_999, 10**12), (0, 5), (5, 0)]
     ratio = money.percent(F.col("part"), F.col("whole"))

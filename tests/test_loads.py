@@ -1,4 +1,7 @@
-"""Batch loads from CSV files: what they replace, what they spare, and how they resume."""
+"""Batch loads from CSV files: what they replace, what they spare, and how they resume.
+
+The files, and the broken line in one of them, are made up for the tests.
+"""
 
 import json
 import random

@@ -6,7 +6,8 @@ from tests.helpers import data_files, feed_of, feed_row, rows_of
 from tillhouse.plans import reports, silver
 from tillhouse.plans.gold import TOP_PRODUCTS, Gold
 
-REGIONS = ["  ", "007", "A/b=c", "East", "Long" + "g" * 300, "West"]
+# Made-up region texts, most of which are trouble in a folder name.
+REGIONS = ["  ", "007", "A/b=c", "East", "Long" + "g" * 300, "We\0st"]
 
 
 @pytest.fixture(scope="module")

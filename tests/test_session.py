@@ -8,19 +8,29 @@ import pytest
 from tillhouse.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder, together
 
 
-def cluster_session(**settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, **settings):
+    """A stand-in for a session in which no checkpoint folder has been set yet."""
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_a_cluster_names_its_shared_folder():
-    session = cluster_session(**{SHARED_FOLDER_SETTING: "hdfs:///scratch"})
+    session = session_on("yarn", **{SHARED_FOLDER_SETTING: "hdfs:///scratch"})
     assert shared_folder(session) == "hdfs:///scratch"
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
-        shared_folder(cluster_session())
+        shared_folder(session_on("yarn"))
+
+
+def test_a_local_session_gets_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]")
+    assert shared_folder(session) == shared_folder(session) == str(*tmp_path.iterdir())
 
 
 def test_every_scratch_folder_is_new_and_shared(spark):

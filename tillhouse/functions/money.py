@@ -13,18 +13,17 @@ from pyspark.sql import functions as F
 
 # A double holds every whole number below this exactly, with digits to spare for rounding.
 _EXACT_BELOW = 1e15
+# Nearly every price is a whole number of ten-thousandths. Computing with those is exact, and
+# several times cheaper than the decimal cast that other prices need.
+_TICKS = "rint(unit_price * 10000)"
+_HAS_WHOLE_TICKS = f"{_TICKS} / 10000 = unit_price"
 
 
 def revenue() -> Column:
-    """Quantity times the decimal value of the unit price, rounded half-up to cents.
-
-    Prices of up to four decimals are multiplied as whole ten-thousandths, which is exact and
-    several times cheaper than the decimal cast that the others need.
-    """
-    ticks = "rint(unit_price * 10000)"
+    """Quantity times the decimal value of the unit price, rounded half-up to cents."""
     return F.expr(f"""
-        CASE WHEN {ticks} / 10000 = unit_price AND {ticks} * quantity < {_EXACT_BELOW:e}
-             THEN floor(({ticks} * quantity + 50) / 100) / 100
+        CASE WHEN {_HAS_WHOLE_TICKS} AND {_TICKS} * quantity < {_EXACT_BELOW:e}
+             THEN floor(({_TICKS} * quantity + 50) / 100) / 100
              ELSE coalesce(double(round(quantity * try_cast(unit_price AS DECIMAL(27, 16)), 2)),
                            round(quantity * unit_price, 2))
         END""")
@@ -62,7 +61,11 @@ def mean_amount(cents: Column, count: Column) -> Column:
 
 def price_sum() -> Column:
     """Aggregate: the exact sum of ``unit_price``, which may have fractions of a cent."""
-    return F.expr("sum(CAST(unit_price AS DECIMAL(38, 14)))")
+    in_ticks = f"{_HAS_WHOLE_TICKS} AND {_TICKS} < {_EXACT_BELOW:e}"
+    ticks = f"sum(CAST(if({in_ticks}, bigint({_TICKS}), 0) AS DECIMAL(20, 0)))"
+    others = f"sum(CAST(if({in_ticks}, NULL, unit_price) AS DECIMAL(37, 14)))"
+    parts = f"{ticks} * 0.0001", f"zeroifnull({others})"
+    return F.expr(" + ".join(f"CAST({part} AS DECIMAL(37, 14))" for part in parts))
 
 
 def mean_price(total: Column, count: Column) -> Column:

@@ -74,8 +74,8 @@ def store_performance(totals: DataFrame) -> DataFrame:
 class StoreTable:
     """Store performance, partitioned by ``region``.
 
-    An empty or very long region can't name a folder and goes to the null partition, so the
-    files also hold every region in full, as ``region_name``.
+    A region that is empty, very long or has a NUL character can't name a folder and goes to the
+    null partition, so the files also hold every region in full, as ``region_name``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -83,7 +83,8 @@ class StoreTable:
 
     def overwrite(self, rows: DataFrame) -> Self:
         region = F.col("region")
-        folder = F.when(F.octet_length(region).between(1, _LONGEST_FOLDER_REGION_BYTES), region)
+        fits = F.octet_length(region).between(1, _LONGEST_FOLDER_REGION_BYTES)
+        folder = F.when(fits & ~region.contains("\0"), region)
         self.files.overwrite(rows.withColumns({"region_name": region, "region": folder}))
         return self
 

@@ -37,7 +37,7 @@ def dq_record_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each field.
 
-    Only an empty field is missing; texts such as ``NA`` are values, and other checks judge them.
+    Only an empty field is missing; texts such as ``NA`` are values, left to the other checks.
     """
     return profile.null_counts(read_export(spark, data_dir, "order_text"))
 
