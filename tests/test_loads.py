@@ -77,6 +77,17 @@ def test_a_load_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(spark,
     assert_fully_loaded(Lakehouse(spark, str(root)))
 
 
+def test_a_stopped_load_starts_over_only_if_more_has_landed(spark, raw, lake):
+    def load(through):
+        return lake.load(Landing(spark, raw), 2025, 1, through=through).path
+
+    stopped = load(through="copy")
+    assert load(through="bronze") == stopped
+    land(raw, 1, "overnight.csv", csv_line(8))
+    assert load(through="silver") != stopped
+    assert rows_of(lake.silver.sales.read(), "order_id") == [(1,), (2,), (7,), (8,)]
+
+
 def test_a_corrected_file_takes_back_what_it_delivered_before(spark, raw, lake, tmp_path):
     lake.load(Landing(spark, raw), 2025, 2)
     land(raw, 2, "b.csv", csv_line(5, "2025-02-02"), arrived="2025-02-04")

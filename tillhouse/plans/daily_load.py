@@ -45,7 +45,8 @@ class Lakehouse:
 
         Loads accumulate, in any order and however often they are repeated. Each finished stage
         is noted, and a load that failed, or was only taken ``through`` an earlier stage, resumes
-        from there when it is started again. Returns the folder with the run's notes.
+        from there when it is started again. If more has landed in the meantime it starts over,
+        so that it never skips a file. Returns the folder with the run's notes.
         """
         run_time = (run_time or datetime.now(UTC)).astimezone(UTC)
         scope = Scope.at(run_time, year, month, file_name)
@@ -55,8 +56,9 @@ class Lakehouse:
             "silver": lambda: self.silver.refresh(self.bronze, scope),
             "gold": lambda: self.gold.publish(self.silver.sales.read()),
         }
-        notes = self._open_run(scope)
-        details = {"run_time": run_time.isoformat(), **vars(scope)}
+        landed = (landing.root / scope.path).size() if landing.holds(scope) else None
+        notes = self._open_run(scope, landed)
+        details = {"run_time": run_time.isoformat(), **vars(scope), "landed": landed}
         for stage in STAGES[: STAGES.index(through) + 1]:
             if not notes.has_note(stage):
                 work[stage]()
@@ -66,11 +68,18 @@ class Lakehouse:
             notes.write_note(COMPLETED, finished_at=datetime.now(UTC).isoformat(), **details)
         return notes
 
-    def _open_run(self, scope: Scope) -> Folder:
-        """The notes of the scope's unfinished run, or else an empty folder for a new run."""
+    def _open_run(self, scope: Scope, landed: dict[str, int] | None) -> Folder:
+        """The notes of the scope's last run if it can be resumed, or else a folder for new ones."""
         files = quote(scope.file_name or "all", safe="")
         runs = self._loads / f"{scope.year}-{scope.month}" / files
         earlier = runs.names()
-        if earlier and not (runs / earlier[-1]).has_note(COMPLETED):
+        if earlier and _can_resume(runs / earlier[-1], landed):
             return runs / earlier[-1]
         return runs / f"{int(earlier[-1]) + 1 if earlier else 1:06d}"
+
+
+def _can_resume(notes: Folder, landed: dict[str, int] | None) -> bool:
+    """Whether a run is unfinished and its copy is still current, or is all that is left."""
+    if notes.has_note(COMPLETED) or not notes.has_note("copy"):
+        return False
+    return landed in (None, notes.read_note("copy")["landed"])

@@ -45,6 +45,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def size(self) -> dict[str, int]:
+        """The ``files`` and ``bytes`` at or below this path."""
+        content = self._files.getContentSummary(self._location)
+        return {"files": content.getFileCount(), "bytes": content.getLength()}
+
     def has_note(self, name: str) -> bool:
         return self._files.exists(self._note(name))
 
