@@ -51,3 +51,10 @@ def test_query_stores_a_whole_result_and_rejects_unknown_names(spark, run, sampl
     assert spark.read.parquet(f"{tmp_path}/result").count() == 7
     with pytest.raises(SystemExit):
         run(f"query no_such_query --data {sample_dir}")
+
+
+def test_help_explains_each_query_without_starting_spark(capsys):
+    for arguments in (["query", "--help"], ["query", "store_product_abc", "--help"]):
+        with pytest.raises(SystemExit, match="0"):
+            cli.main(arguments)
+        assert "Each store's products as class A, B or C." in capsys.readouterr().out

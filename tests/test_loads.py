@@ -125,8 +125,8 @@ def test_a_raw_copy_is_snappy_and_a_rerun_replaces_only_its_own_rows(spark, raw,
     for scope in (Scope("2025", "01"), Scope("2025", "02"), Scope("2025", "02", "b.csv")):
         lake.raw_copy.copy(Landing(spark, raw), scope)
     assert rows_of(lake.raw_copy.read().groupBy("month").count()) == [("01", 4), ("02", 4)]
-    (file,) = tmp_path.glob("lake/copy/sales/year=2025/month=02/*.parquet")
-    assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
+    files = map(pq.read_metadata, tmp_path.glob("lake/copy/sales/year=2025/month=*/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"SNAPPY"}
 
 
 def test_a_reload_spares_other_folders_rows_and_months(spark, raw, lake):

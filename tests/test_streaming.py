@@ -101,6 +101,21 @@ def test_each_file_is_ingested_once_across_stops(spark, tmp_path):
     assert data_files(tmp_path / "bronze") == files
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    raw, bronze = tmp_path / "raw", Bronze(spark, str(tmp_path / "bronze"))
+    land(raw, 1, "a.csv", csv_line(1))
+    job = FileIngest(Landing(spark, raw), bronze, str(tmp_path / "job"))
+    running = job.start(job.landing.stream(), processingTime="1 second")
+    try:
+        running.processAllAvailable()
+        upload = raw / land(raw, 2, "_upload.csv", csv_line(2))
+        upload.rename(upload.with_name("b.csv"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(bronze.sales.read(), "order_id") == [(1,), (2,)]
+
+
 def test_csv_files_stream_straight_into_a_silver_table_that_gold_can_use(spark, tmp_path):
     raw, folder = tmp_path / "raw", str(tmp_path / "lake")
     for month in (1, 2):

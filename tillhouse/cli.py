@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -127,9 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(ingest, "raw", "bronze", "state")
     add(compact, "bronze")
-    named = add(query, "data")
-    named.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
-    named.add_argument("--output", help="new folder in which to store the whole result")
+    _add_queries(add(query))
     return parser
 
 
@@ -142,5 +141,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(build_session(options.master, settings), options)
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """Give each named query a subcommand, with its docstring as the help text."""
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        text = inspect.getdoc(function)
+        own = names.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        own.add_argument("--data", required=True, help=_FOLDERS["data"])
+        own.add_argument("--output", help="new folder in which to store the whole result")
+
+
 def _show(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=False)

@@ -180,14 +180,14 @@ class Table:
 
         Spark commits an overwrite by deleting a partition and then moving the new one in, and
         a stop in between loses it. So the rows are staged first. From then on :meth:`read` takes
-        them from the stage, and if this run stops the next write publishes them. ``layout``
-        decides how the staged rows are divided over tasks, and so over files.
+        them from the stage, and if this run stops the next write publishes them. The rows are not
+        shuffled, unless a ``layout`` divides the staged ones anew over tasks, and so over files.
         """
         self._prepare_partial_write()
         stage = WorkFolder(self.spark, f"{self.path}/_staged")
         self._conformed(rows).write.parquet(f"{stage.path}/rows")
         stage.write_note("ready", partitions=list(partitions))
-        self._publish(partitions, self._scan(f"{stage.path}/rows"), layout or self._balanced)
+        self._publish(partitions, self._scan(f"{stage.path}/rows"), layout or self._conformed)
         stage.discard()
 
     def recover(self) -> None:
@@ -202,7 +202,7 @@ class Table:
         self.append(rows.where(~is_changing))
         if changing:
             kept = without_stale(self.read().where(is_changing))
-            self.rewrite(list(changing), kept.unionByName(self._conformed(rows.where(is_changing))))
+            self.rewrite(list(changing), kept.unionByName(self._balanced(rows.where(is_changing))))
 
     def _publish(self, partitions: Sequence[Partition], rows: DataFrame, layout: Transform) -> None:
         self._writer(layout(rows), "dynamic").mode("overwrite").save(self.path)
