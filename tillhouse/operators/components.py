@@ -61,11 +61,12 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return_inverse=True,
         )
         members = np.concatenate([batch["source"], batch["target"]])[first]
-        least = _least_connected(len(members), *np.split(ends, 2))
+        least = least_connected(len(members), *np.split(ends, 2))
         yield pa.record_batch({"member": members, "leader": members[least], "draw": draws[least]})
 
 
-def _least_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1 of a small graph, the least one in its component."""
     least = np.arange(count)
     while (least[sources] != least[targets]).any():
         ends = least[sources], least[targets]

@@ -72,6 +72,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a compressed table, of which each later step reads only a part."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A DataFrame that the optimizer knows to have no rows."""
     nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in schema.items())
