@@ -36,12 +36,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add every field of a struct as a column, computing the struct once."""
-    name = spare_name(rows, "_record")
-    holding = rows.withColumn(name, record)
-    fields = holding.schema[name].dataType.names
-    return holding.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
+    """Unpack the caller's columns from the struct ``row``, with ``fields`` added to them."""
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -62,10 +62,9 @@ def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = exceptions.where("kept").select("key")
     if repeated.isEmpty():
         return untouched
-    whole_row = F.struct("*")
     once = (
         attach(docs, document_key(), repeated, "semi")
-        .select(document_key().alias("key"), whole_row.alias("row"))
+        .select(document_key().alias("key"), F.struct("*").alias("row"))
         .groupBy("key")
         .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     )

@@ -8,11 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, pii, sharding, simhash, url_filter
+from tillhouse.llm import decontamination, pii, quality, sharding, simhash, toxicity, url_filter
 from tillhouse.llm.exact_dedup import copy_groups, sha256
-from tillhouse.llm.frames import text_bytes
-from tillhouse.session import small_frame
-
+from tillhouse.llm.frames import text_bytes, whole_text
+from tillhouse.llm.learning import is_held_out, training_labels
+from tillhouse.llm.packing import pack
+from tillhouse.llm.substring_dedup import remove_repeats
+from tillhouse.llm.tokens import token_pieces
+from tillhouse.operators.lookup import Lookup
+from tillhouse.session import small_frame, stored
+
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 # The crawl policy: verdict, host and path prefix.
@@ -45,12 +52,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others."""
+    kept_words = F.trim(F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", sha256(kept_words).alias("kept_sha256")
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among all with the same text but for white space."""
     groups = copy_groups(read_table(spark, data_dir, "documents"))
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that saw nothing of the held-out fold.
+
+    The labels supply the confirmed toxic examples and their share; no text is given as harmless.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = stored(training_labels(read_table(spark, data_dir, "labels"), "toxic"))
+    toxic, reviewed = labels.agg(F.count_if(F.col("label") == 1), F.count("*")).collect()[0]
+    confirmed = Lookup(labels.where("label = 1").select("doc_id"), "doc_id").join(docs, "semi")
+    prior = (toxic + 1) / (reviewed + 3)
+    model = toxicity.fit_toxicity(confirmed, docs.where(~is_held_out()), prior)
+    return _scored(docs, model.score(), toxicity.MAX_SCORE)
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words quote the benchmark, and which items they quote."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -93,3 +122,32 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     assigned = sharding.assign_shards(records, SHARDS)
     return assigned.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its checksum."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by a model that saw no held-out label."""
+    model = quality_model(spark, data_dir)
+    return _scored(read_table(spark, data_dir, "documents"), model.score(), quality.MIN_SCORE)
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token pieces, each with ``ids_crc32``."""
+    pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality model of the data folder's documents and training labels."""
+    labels = training_labels(read_table(spark, data_dir, "labels"), "quality")
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

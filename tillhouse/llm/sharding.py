@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import spare_name
+from tillhouse.llm.frames import with_fields
 from tillhouse.operators.running import running_sums
 
 # The multiplier of the 64-bit congruential generator that the published algorithm uses.
@@ -60,12 +60,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     )
     block = F.shiftright("draw", 64 - blocks_per_shard.bit_length())
     numbered = running_sums(dealt, ["shard"], ["draw"], {"place": F.lit(1)}, block)
-    shard, slot = spare_name(docs, "_shard"), spare_name(docs, "_slot")
-    return (
-        numbered.selectExpr("row.*", f"shard AS {shard}", f"place - 1 AS {slot}")
-        .withColumns({"shard": F.col(shard), "slot": F.col(slot)})
-        .drop(shard, slot)
-    )
+    return with_fields(numbered, shard=F.col("shard"), slot=F.col("place") - 1)
 
 
 def moves(docs: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
