@@ -182,7 +182,9 @@ def _anchor_runs(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     for shift in range(1, window - anchor_words + 1):
         np.minimum(least[:-shift], candidates[shift:], out=least[:-shift])
     anchors = least[words.first_word]
-    first, past = runs(anchors + words.text_of)
+    # A run also ends when its anchor's words are left behind, so no run holds a window twice.
+    is_last = candidates[words.first_word] == anchors
+    first, past = runs(anchors + words.text_of + np.cumsum(is_last) - is_last)
     return pa.record_batch(
         {
             "anchor": anchors[first],
