@@ -18,6 +18,7 @@ from tillhouse.schemas import Schema, ddl
 from tillhouse.sources.folder import WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results depend on none of these; the jobs also run in a session made elsewhere.
 DEFAULT_SETTINGS = {
@@ -73,10 +74,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a compressed table, of which each later step reads only a part."""
+    """Like ``checkpoint``, but as a compressed table, of which each later step reads only a part.
+
+    The shuffle files behind the rows are released at once, not at the next garbage collection.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, compression="zstd")
+    was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        if not was_on:
+            spark.conf.set(_RELEASE_SHUFFLES, False)
     return spark.read.schema(rows.schema).parquet(path)
 
 
