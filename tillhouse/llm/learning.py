@@ -42,8 +42,13 @@ def adam(
     gradients: Callable[[], Sequence[np.ndarray]],
     steps: int,
     rate: float,
+    damping: float = 0.0,
 ) -> None:
-    """Update ``parameters`` in place by Adam, at a rate that falls to zero."""
+    """Update ``parameters`` in place by Adam, at a rate that falls to zero.
+
+    Plain Adam moves all weights about equally fast. ``damping`` slows those whose slopes are
+    small beside the largest in their array.
+    """
     means = [np.zeros_like(each) for each in parameters]
     squares = [np.zeros_like(each) for each in parameters]
     for step in range(1, steps + 1):
@@ -51,4 +56,5 @@ def adam(
         for value, slope, mean, square in zip(parameters, gradients(), means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope * slope - square)
-            value -= size * mean / (np.sqrt(square) + 1e-8)
+            typical = np.sqrt(square)
+            value -= size * mean / (typical + damping * typical.max(initial=0) + 1e-8)

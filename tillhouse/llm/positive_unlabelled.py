@@ -15,7 +15,7 @@ import numpy as np
 from tillhouse.llm.learning import adam, sigmoid
 
 STEPS = 300
-LEARNING_RATE = 0.1
+LEARNING_RATE = 0.4
 # The price of a unit of weight, and of its square, in misjudged positives.
 L1_PENALTY = 0.05
 L2_PENALTY = 0.003
@@ -71,5 +71,5 @@ def fit_linear(
             known_slopes.sum() + unknown_slopes.sum(),
         ]
 
-    adam([weights, bias], gradients, STEPS, LEARNING_RATE)
+    adam([weights, bias], gradients, STEPS, LEARNING_RATE, damping=1.0)
     return np.maximum(weights, 0), float(bias[0])
