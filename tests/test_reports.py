@@ -4,7 +4,9 @@ import pytest
 
 from tests.helpers import data_files, feed_of, feed_row, rows_of
 from tillhouse.plans import reports, silver
+from tillhouse.plans.daily_load import Lakehouse
 from tillhouse.plans.gold import TOP_PRODUCTS, Gold
+from tillhouse.plans.reconciliation import reconcile
 
 # Made-up region texts, most of which are trouble in a folder name.
 REGIONS = ["  ", "007", "A/b=c", "East", "Long" + "g" * 300, "We\0st"]
@@ -32,7 +34,8 @@ def database(spark):
 
 def test_regions_that_cannot_name_a_folder_survive(gold):
     assert rows_of(gold.store_performance.read(), "region") == [(r.strip(),) for r in REGIONS]
-    assert "East" in gold.store_performance.files.partition_values()
+    folders = gold.store_performance.files.partition_values()
+    assert len(folders) == len(REGIONS) and "East" in folders
 
 
 def test_reports_deliver_the_highest_revenue_first(gold, database):
@@ -54,8 +57,8 @@ def test_external_tables_have_declared_types_and_dropping_them_leaves_files(spar
     for _ in range(2):
         reports.run_reports(gold, database)
     assert dict(spark.table("sales.top5_products").dtypes) == TOP_PRODUCTS
-    in_east = spark.sql("SELECT store_id FROM sales.store_performance WHERE region = 'East'")
-    assert rows_of(in_east) == [(4,)]
+    stores = spark.sql("SELECT store_id, region FROM sales.store_performance")
+    assert rows_of(stores) == [(n, region.strip()) for n, region in enumerate(REGIONS, start=1)]
     spark.sql("DROP TABLE sales.top5_products")
     assert data_files(gold.top_products.path) == files
 
@@ -65,3 +68,20 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, gold, database):
     with pytest.raises(ValueError, match="not an external table"):
         reports.run_reports(gold, database)
     assert spark.table("sales.region_kpi").count() == 3
+
+
+def test_no_price_that_bronze_admits_stops_gold_or_blurs_other_regions(spark, tmp_path, database):
+    prices = {"East": 0.1, "North": 1e24, "South": 1e300, "West": 123456789012.005}
+    sales = [*prices.items(), ("East", 0.2), ("North", 1e27)]
+    rows = (feed_row(n, region=r, product=r, unit_price=p) for n, (r, p) in enumerate(sales))
+    feed, lake = feed_of(spark, *rows), Lakehouse(spark, str(tmp_path))
+    lake.rebuild(feed)
+    totals = [0.3, 1e24 + 1e27, 1e300, 123456789012.01]
+    expected = list(zip(prices, totals, [0.15, totals[1] / 2, *totals[2:]], strict=True))
+    regions, products = lake.gold.region_kpi.read(), lake.gold.top_products.read()
+    assert rows_of(regions, "region", "total_revenue", "avg_order_value") == expected
+    assert rows_of(products, "product", "total_revenue", "avg_unit_price") == expected
+    assert ("silver", 6, 1e300) in rows_of(reconcile(feed, lake))
+    found = reports.run_reports(lake.gold, database)
+    assert found["grand_total"].first()[:2] == (1e300, 6)
+    assert [row.revenue_share_pct for row in found["region_share"].collect()] == [100, 0, 0, 0]

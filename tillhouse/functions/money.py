@@ -2,6 +2,9 @@
 
 Tables hold amounts as doubles, but sums of doubles depend on row order and round wrongly on half
 cents. Amounts are therefore turned into whole cents before they are added, and back afterwards.
+
+An amount can be too large for any decimal sum, as when a barcode lands in the price column. Such
+amounts have no cents anyway. Totals add them up apart, as their excess, so no valid row stops one.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 # A double holds every whole number below this exactly, with digits to spare for rounding.
 _EXACT_BELOW = 1e15
+# Sums of up to 10**14 amounts below this fit a decimal.
+_EXCESS_FROM = 1e21
 # Nearly every price is a whole number of ten-thousandths. Computing with those is exact, and
 # several times cheaper than the decimal cast that other prices need.
 _TICKS = "rint(unit_price * 10000)"
@@ -25,7 +30,8 @@ def revenue() -> Column:
         CASE WHEN {_HAS_WHOLE_TICKS} AND {_TICKS} * quantity < {_EXACT_BELOW:e}
              THEN floor(({_TICKS} * quantity + 50) / 100) / 100
              ELSE coalesce(double(round(quantity * try_cast(unit_price AS DECIMAL(27, 16)), 2)),
-                           round(quantity * unit_price, 2))
+                           double(round(quantity * try_cast(unit_price AS DECIMAL(27, 6)), 2)),
+                           quantity * unit_price)
         END""")
 
 
@@ -38,6 +44,16 @@ def to_cents(amount: str) -> Column:
         END""")
 
 
+def counted_cents(amount: str) -> Column:
+    """As :func:`to_cents`, but 0 for an amount that is :func:`excess`."""
+    return F.when(F.abs(F.expr(amount)) < _EXCESS_FROM, to_cents(amount)).otherwise(0)
+
+
+def excess(amount: str) -> Column:
+    """An amount that is too large to be counted in cents, and 0 for any other."""
+    return F.expr(f"if(abs({amount}) < {_EXCESS_FROM:e}, 0, {amount})")
+
+
 def from_cents(cents: Column) -> Column:
     """Cents as the amount that tables and reports show."""
     return cents.cast("double") / 100
@@ -49,9 +65,11 @@ def revenue_cents(where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(cents if where is None else F.when(where, cents)))
 
 
-def total_revenue(where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of the ``revenue`` column."""
-    return from_cents(revenue_cents(where))
+def total_revenue(where: Column | None = None, amount: str = "revenue") -> Column:
+    """Aggregate: the exact sum of an amount, optionally over some rows; 0 if none."""
+    parts = counted_cents(amount), excess(amount)
+    cents, beyond = (F.sum(part if where is None else F.when(where, part)) for part in parts)
+    return F.zeroifnull(from_cents(cents) + beyond)
 
 
 def mean_amount(cents: Column, count: Column) -> Column:
@@ -60,14 +78,21 @@ def mean_amount(cents: Column, count: Column) -> Column:
 
 
 def price_sum() -> Column:
-    """Aggregate: the exact sum of ``unit_price``, which may have fractions of a cent."""
+    """Aggregate: the exact sum of ``unit_price``, fractions of a cent included, but for
+    :func:`price_excess`."""
     in_ticks = f"{_HAS_WHOLE_TICKS} AND {_TICKS} < {_EXACT_BELOW:e}"
     ticks = f"sum(CAST(if({in_ticks}, bigint({_TICKS}), 0) AS DECIMAL(20, 0)))"
-    others = f"sum(CAST(if({in_ticks}, NULL, unit_price) AS DECIMAL(37, 14)))"
+    is_other = f"NOT ({in_ticks}) AND unit_price < {_EXACT_BELOW:e}"
+    others = f"sum(CAST(if({is_other}, unit_price, NULL) AS DECIMAL(37, 14)))"
     parts = f"{ticks} * 0.0001", f"zeroifnull({others})"
     return F.expr(" + ".join(f"CAST({part} AS DECIMAL(37, 14))" for part in parts))
 
 
+def price_excess() -> Column:
+    """Aggregate: the sum of the prices that are too large to have cents."""
+    return F.expr(f"sum(if(unit_price < {_EXACT_BELOW:e}, 0, unit_price))")
+
+
 def mean_price(total: Column, count: Column) -> Column:
     """The mean of ``count`` prices that add up to ``total``, rounded half-up to cents."""
     return _rounded_quotient(total, count, Decimal(1))
@@ -83,8 +108,9 @@ def _rounded_quotient(dividend: Column, divisor: Column, factor: Decimal) -> Col
 
     The result of a decimal division is already rounded, and rounding it again can carry a value
     just below a half over it. Integer division cuts the quotient after the third decimal instead.
+    A quotient so large that a double can't show its decimals needs no rounding.
     """
     estimate = dividend * float(factor) / divisor
     thousandths = F.call_function("div", dividend, divisor * (Decimal("0.001") / factor))
-    fits = F.abs(estimate) < _EXACT_BELOW / 1000
-    return F.round(F.when(fits, thousandths / 1000).otherwise(estimate), 2)
+    rounded = (F.round(thousandths, -1) * Decimal("0.001")).cast("double")
+    return F.when(F.abs(estimate) < _EXACT_BELOW, rounded).otherwise(estimate)

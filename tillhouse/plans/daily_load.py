@@ -6,7 +6,7 @@ import logging
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.bronze import Bronze
 from tillhouse.plans.gold import Gold
@@ -31,6 +31,12 @@ class Lakehouse:
         self.gold = Gold(spark, f"{root}/gold")
         self._loads = Folder(spark, f"{root}/loads")
 
+    def rebuild(self, feed: DataFrame) -> None:
+        """Replace bronze, silver and gold by what a whole feed gives."""
+        self.bronze.load(feed)
+        self.silver.rebuild(self.bronze)
+        self.gold.publish_totals(self.silver.totals.current())
+
     def load(
         self,
         landing: Landing,
@@ -54,7 +60,7 @@ class Lakehouse:
             "copy": lambda: self.raw_copy.copy(landing, scope),
             "bronze": lambda: self.bronze.load(self.raw_copy.read(scope), scope),
             "silver": lambda: self.silver.refresh(self.bronze, scope),
-            "gold": lambda: self.gold.publish(self.silver.sales.read()),
+            "gold": lambda: self.gold.publish_totals(self.silver.totals.current()),
         }
         landed = (landing.root / scope.path).size() if landing.holds(scope) else None
         notes = self._open_run(scope, landed)

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.plans.silver import Silver, product_summary
-from tillhouse.plans.totals import by_revenue, merged, sales_figures, totals_by
+from tillhouse.plans.totals import GRAIN, by_revenue, merged, sales_figures, totals_by
 from tillhouse.session import checkpoint, together
 from tillhouse.sources.table import Table
 
 TOP_PRODUCT_COUNT = 5
-# Totals by these keys are fine enough for all three tables.
-GRAIN = ("store_id", "region", "product")
 
 _SALES = {
     "total_revenue": "double",
@@ -45,8 +43,7 @@ STORE_PERFORMANCE = {
     "unique_products": "bigint",
 }
 
-# Escaping can triple a text's length, and file systems allow names of 255 bytes.
-_LONGEST_FOLDER_REGION_BYTES = 80
+_FOLDER_NAME_CHARACTERS = 40
 
 
 def region_kpi(totals: DataFrame, **further: Column) -> DataFrame:
@@ -72,29 +69,28 @@ def store_performance(totals: DataFrame) -> DataFrame:
 
 
 class StoreTable:
-    """Store performance, partitioned by ``region``.
+    """Store performance, with a ``region`` folder for each region.
 
-    A region that is empty, very long or has a NUL character can't name a folder and goes to the
-    null partition, so the files also hold every region in full, as ``region_name``.
+    Not every text can name a folder. So the name is the plain beginning of the region, followed
+    by a digest of whatever is left, and the files hold the region itself as ``region_name``.
     """
 
+    # The table's columns, from those of its files.
+    COLUMNS = tuple("region_name AS region" if n == "region" else n for n in STORE_PERFORMANCE)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.files = Table(spark, path, {**STORE_PERFORMANCE, "region_name": "string"}, ["region"])
 
     def overwrite(self, rows: DataFrame) -> Self:
         region = F.col("region")
-        fits = F.octet_length(region).between(1, _LONGEST_FOLDER_REGION_BYTES)
-        folder = F.when(fits & ~region.contains("\0"), region)
+        plain = F.regexp_extract(region, rf"\A[A-Za-z0-9 -]{{1,{_FOLDER_NAME_CHARACTERS}}}", 0)
+        digest = F.when((plain != region) | (region == ""), F.sha2(region, 224))
+        folder = F.concat_ws("~", plain, digest)
         self.files.overwrite(rows.withColumns({"region_name": region, "region": folder}))
         return self
 
     def read(self) -> DataFrame:
-        return self.with_full_regions(self.files.read())
-
-    @staticmethod
-    def with_full_regions(stored: DataFrame) -> DataFrame:
-        """Stored rows as they were written."""
-        return stored.withColumn("region", F.col("region_name")).select(*STORE_PERFORMANCE)
+        return self.files.read().selectExpr(*self.COLUMNS)
 
 
 class Gold:
@@ -108,7 +104,11 @@ class Gold:
 
     def publish(self, orders: DataFrame) -> None:
         """Replace all three tables, from one scan of ``orders``."""
-        totals = checkpoint(totals_by(orders, *GRAIN))
+        self.publish_totals(totals_by(orders, *GRAIN))
+
+    def publish_totals(self, totals: DataFrame) -> None:
+        """Replace all three tables, from totals by :data:`GRAIN` or by finer keys."""
+        totals = checkpoint(merged(totals, *GRAIN))
         together(
             self.spark,
             lambda: self.region_kpi.overwrite(region_kpi(totals)),
@@ -124,12 +124,10 @@ class Gold:
             "store_performance": self.store_performance,
         }
         totals = (
-            table.read()
-            .withColumnRenamed("total_revenue", "revenue")
-            .agg(
+            table.read().agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("row_count"),
-                money.total_revenue().alias("total_revenue"),
+                money.total_revenue(amount="total_revenue").alias("total_revenue"),
                 F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
             )
             for name, table in tables.items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from tillhouse.plans.silver import enriched, first_rows
 from tillhouse.session import checkpoint
 
 _ROLLUPS = ("product_summary", "region_summary", "region_kpi", "store_performance")
+# Those tables hold doubles, which in a huge total are coarser than a cent.
+_DOUBLE_PRECISION = 2**-50
 
 
 class LayersOutOfBalance(RuntimeError):
@@ -25,17 +28,21 @@ def reconcile(feed: DataFrame, lake: Lakehouse) -> DataFrame:
     layers = measured.collect()
     rows = {layer.layer: layer.row_count for layer in layers}
     cents = {layer.layer: layer.cents for layer in layers}
+    revenue = {layer.layer: layer.total_revenue for layer in layers}
     balances = {
         "raw rows": (rows["raw"], rows["rejected"] + rows["bronze"]),
         "bronze rows": (rows["bronze"], rows["duplicates"] + rows["silver"]),
         "bronze cents": (cents["bronze"], int(cents["duplicates"]) + int(cents["silver"])),
-        **{f"{name} cents": (cents[name], cents["silver"]) for name in _ROLLUPS},
+        **{
+            f"{name} cents": (cents[name], cents["silver"])
+            for name in _ROLLUPS
+            if not math.isclose(revenue[name], revenue["silver"], rel_tol=_DOUBLE_PRECISION)
+        },
     }
     broken = [f"{what}: {a} against {b}" for what, (a, b) in balances.items() if a != b]
     if broken:
         raise LayersOutOfBalance("; ".join(broken))
-    revenue = money.from_cents(F.col("cents")).alias("total_revenue")
-    return measured.select("layer", "row_count", revenue)
+    return measured.select("layer", "row_count", "total_revenue")
 
 
 def _measure(feed: DataFrame, lake: Lakehouse) -> DataFrame:
@@ -47,9 +54,10 @@ def _measure(feed: DataFrame, lake: Lakehouse) -> DataFrame:
         lake.gold.store_performance,
     )
     rollups = [table.read().withColumnRenamed("total_revenue", "revenue") for table in tables]
+    no_amounts = F.lit(None), F.lit(None)
     layers = [
-        _totals("raw", feed, F.count("*"), F.lit(None)),
-        _totals("rejected", lake.bronze.quarantine.read(), F.count("*"), F.lit(None)),
+        _totals("raw", feed, F.count("*"), *no_amounts),
+        _totals("rejected", lake.bronze.quarantine.read(), F.count("*"), *no_amounts),
         _with_revenue("bronze", bronze),
         _duplicates(bronze),
         _with_revenue("silver", lake.silver.sales.read()),
@@ -60,15 +68,23 @@ def _measure(feed: DataFrame, lake: Lakehouse) -> DataFrame:
 
 def _duplicates(bronze: DataFrame) -> DataFrame:
     """What silver ought to have dropped, found from bronze alone so that it is a real check."""
-    orders = enriched(first_rows(bronze, copies=F.count("*"), all_cents=money.revenue_cents()))
-    dropped_rows = F.sum(F.col("copies") - 1)
-    dropped_cents = F.sum(F.col("all_cents") - money.to_cents("revenue"))
-    return _totals("duplicates", orders, F.zeroifnull(dropped_rows), F.zeroifnull(dropped_cents))
+    cents, excess = money.counted_cents("revenue"), money.excess("revenue")
+    orders = enriched(
+        first_rows(bronze, copies=F.count("*"), all_cents=F.sum(cents), all_excess=F.sum(excess))
+    )
+    dropped = F.col("copies") - 1, F.col("all_cents") - cents, F.col("all_excess") - excess
+    return _totals("duplicates", orders, *(F.zeroifnull(F.sum(each)) for each in dropped))
 
 
 def _with_revenue(layer: str, rows: DataFrame) -> DataFrame:
-    return _totals(layer, rows, F.count("*"), money.revenue_cents())
+    amounts = money.counted_cents("revenue"), money.excess("revenue")
+    return _totals(layer, rows, F.count("*"), *(F.zeroifnull(F.sum(each)) for each in amounts))
 
 
-def _totals(layer: str, rows: DataFrame, row_count: Column, cents: Column) -> DataFrame:
-    return rows.agg(F.lit(layer).alias("layer"), row_count.alias("row_count"), cents.alias("cents"))
+def _totals(layer: str, rows: DataFrame, count: Column, cents: Column, excess: Column) -> DataFrame:
+    return rows.agg(
+        F.lit(layer).alias("layer"),
+        count.alias("row_count"),
+        cents.alias("cents"),
+        (money.from_cents(cents) + excess).alias("total_revenue"),
+    )

@@ -1,6 +1,7 @@
 """The six SQL reports on gold, and the external tables through which SQL users see it.
 
-Ratios are cut after the third decimal by ``div`` and then rounded, which is exact.
+Ratios are cut after the third decimal by ``div`` and then rounded, which is exact. Only where a
+revenue is too large for a double to hold its cents are they taken on the doubles as they are.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from tillhouse.schemas import ddl
 from tillhouse.sources.table import Table
 
 _REGION_SHARE = """
-WITH exact AS (SELECT *, CAST(total_revenue AS DECIMAL(30, 2)) AS revenue FROM {gold})
+WITH exact AS (SELECT *, try_cast(total_revenue AS DECIMAL(17, 2)) AS revenue FROM {gold})
 SELECT region, total_revenue, total_orders, total_units_sold,
-       round((revenue * 100000 div (SELECT nullif(sum(revenue), 0) FROM exact)) / 1000, 2)
+       round(coalesce(
+           (revenue * 100000 div (SELECT nullif(sum(revenue), 0) FROM exact
+                                  HAVING count(revenue) = count(*))) / 1000,
+           100 * try_divide(total_revenue, (SELECT sum(total_revenue) FROM exact))), 2)
            AS revenue_share_pct
 FROM exact
 ORDER BY total_revenue DESC, region
@@ -36,14 +40,21 @@ LIMIT 10
 """
 
 _GRAND_TOTAL = """
-WITH exact AS (SELECT *, CAST(total_revenue AS DECIMAL(30, 2)) AS revenue FROM {gold})
-SELECT CAST(sum(revenue) AS DOUBLE) AS grand_total_revenue,
-       sum(total_orders) AS grand_total_orders,
-       sum(total_units_sold) AS grand_total_units,
-       CAST(sum(CAST(avg_order_value AS DECIMAL(30, 2))) AS DOUBLE) / nullif(count(*), 0)
-           AS overall_avg_order_value,
-       round((sum(revenue) * 1000 div sum(total_orders)) / 1000, 2) AS weighted_avg_order_value
-FROM exact
+WITH exact AS (SELECT *, try_cast(total_revenue AS DECIMAL(17, 2)) AS revenue FROM {gold}),
+sums AS (
+    SELECT count(*) AS regions, count(revenue) = count(*) AS has_cents,
+           sum(total_orders) AS orders, sum(total_units_sold) AS units,
+           sum(revenue) AS revenue, sum(total_revenue) AS rough_revenue,
+           sum(try_cast(avg_order_value AS DECIMAL(17, 2))) AS means,
+           sum(avg_order_value) AS rough_means
+    FROM exact)
+SELECT if(has_cents, double(revenue), rough_revenue) AS grand_total_revenue,
+       orders AS grand_total_orders,
+       units AS grand_total_units,
+       if(has_cents, double(means), rough_means) / nullif(regions, 0) AS overall_avg_order_value,
+       round(if(has_cents, (revenue * 1000 div orders) / 1000, rough_revenue / orders), 2)
+           AS weighted_avg_order_value
+FROM sums
 """
 
 _TOP_STORE_PER_REGION = """
@@ -119,13 +130,22 @@ def declare_external_table(table: Table, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def declare_store_table(stores: StoreTable, name: str) -> DataFrame:
+    """Declare the store files as ``NAME_files``, and ``name`` as a view with their true regions."""
+    spark = stores.files.spark
+    declare_external_table(stores.files, f"{name}_files")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(stores.COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {name}_files")
+    return spark.table(name)
+
+
 def run_reports(gold: Gold, database: str) -> dict[str, DataFrame]:
     """Declare the gold tables in an existing ``database``, and return all six reports by name."""
     regions = declare_external_table(gold.region_kpi, f"{database}.region_kpi")
     products = declare_external_table(gold.top_products, f"{database}.top5_products")
-    stores = StoreTable.with_full_regions(
-        declare_external_table(gold.store_performance.files, f"{database}.store_performance")
-    )
+    stores = declare_store_table(gold.store_performance, f"{database}.store_performance")
     return {
         "region_share": region_share(regions),
         "top_products": top_products(products),

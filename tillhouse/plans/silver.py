@@ -15,7 +15,7 @@ from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans.bronze import Bronze, placed
-from tillhouse.plans.totals import merged, sales_figures, totals_by
+from tillhouse.plans.totals import MonthlyTotals, mean_unit_price, merged, sales_figures
 from tillhouse.schemas import MONTH_PARTITIONS, SILVER, VALUE_FIELDS
 from tillhouse.session import checkpoint, together
 from tillhouse.sources.exports import read_export
@@ -67,8 +67,9 @@ def read_orders(spark: SparkSession, data_dir: str, through: str = "unit_price")
 
 def product_summary(totals: DataFrame) -> DataFrame:
     """Revenue, units, orders and unweighted mean unit price of each product, spelt as delivered."""
-    mean = money.mean_price(F.col("price_sum"), F.col("orders")).alias("avg_unit_price")
-    figures = merged(totals, "product").select("product", *sales_figures("total_quantity"), mean)
+    figures = merged(totals, "product").select(
+        "product", *sales_figures("total_quantity"), mean_unit_price()
+    )
     return figures.select(*PRODUCT_SUMMARY)
 
 
@@ -79,11 +80,12 @@ def region_summary(totals: DataFrame) -> DataFrame:
 
 
 class Silver:
-    """The silver folder: ``sales`` by order month, and the product and region summaries."""
+    """The silver folder: ``sales`` by order month, their ``totals``, and two summaries."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.sales = Table(spark, f"{folder}/sales", SILVER, MONTH_PARTITIONS)
+        self.totals = MonthlyTotals(self.sales, f"{folder}/monthly_totals")
         self.product_summary = Table(spark, f"{folder}/summaries/product", PRODUCT_SUMMARY)
         self.region_summary = Table(spark, f"{folder}/summaries/region", REGION_SUMMARY)
 
@@ -105,8 +107,8 @@ class Silver:
         self.summarise()
 
     def summarise(self) -> None:
-        """Rewrite both summaries from one scan of the stored table."""
-        totals = checkpoint(totals_by(self.sales.read(), "region", "product"))
+        """Rewrite both summaries from the monthly totals; only months that changed are read."""
+        totals = self.totals.current()
         together(
             self.spark,
             lambda: self.product_summary.overwrite(product_summary(totals)),

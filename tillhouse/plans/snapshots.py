@@ -11,6 +11,7 @@ from tillhouse.sources.table import Table
 _REGION_TOTALS = {
     "region": "string",
     "cents": "decimal(38,0)",
+    "excess": "double",
     "orders": "bigint",
     "units": "bigint",
     "max_order_value": "double",

@@ -9,25 +9,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.operators.lookup import Lookup
+from tillhouse.schemas import MONTH_PARTITIONS, ORDER
+from tillhouse.session import small_frame
+from tillhouse.sources.table import Table
 
-# How each measure of several totals combines into one.
-_MERGES = {
-    "orders": "sum",
-    "units": "sum",
-    "cents": "sum",
-    "price_sum": "sum",
-    "max_order_value": "max",
-    "min_order_value": "min",
+# Totals by these keys are fine enough for both summaries and all three gold tables.
+GRAIN = ("store_id", "region", "product")
+MEASURES = {
+    "orders": "bigint",
+    "units": "bigint",
+    "cents": "decimal(38,0)",
+    "excess": "double",
+    "price_sum": "decimal(38,14)",
+    "price_excess": "double",
+    "max_order_value": "double",
+    "min_order_value": "double",
 }
 
+# How each measure of several totals combines into one.
+_MERGES = dict.fromkeys(MEASURES, "sum") | {"max_order_value": "max", "min_order_value": "min"}
+
 
 def totals_by(orders: DataFrame, *keys: str) -> DataFrame:
     """The totals of orders per key. Measures that nobody selects are never computed."""
     return orders.groupBy(*keys).agg(
         F.count("*").alias("orders"),
         F.sum("quantity").alias("units"),
-        money.revenue_cents().alias("cents"),
+        F.sum(money.counted_cents("revenue")).alias("cents"),
+        F.sum(money.excess("revenue")).alias("excess"),
         money.price_sum().alias("price_sum"),
+        money.price_excess().alias("price_excess"),
         F.max("revenue").alias("max_order_value"),
         F.min("revenue").alias("min_order_value"),
     )
@@ -42,17 +54,64 @@ def merged(totals: DataFrame, *keys: str, **further: Column) -> DataFrame:
     )
 
 
+def total_revenue() -> Column:
+    """A total's revenue, as tables show it."""
+    return (money.from_cents(F.col("cents")) + F.col("excess")).alias("total_revenue")
+
+
 def sales_figures(units_name: str = "total_units_sold") -> list[Column]:
     """A total's revenue, orders, units and mean order value, as tables show them."""
-    cents, orders = F.col("cents"), F.col("orders")
+    orders = F.col("orders")
+    mean = money.mean_amount(F.col("cents"), orders) + F.col("excess") / orders
     return [
-        money.from_cents(cents).alias("total_revenue"),
+        total_revenue(),
         orders.alias("total_orders"),
         F.col("units").alias(units_name),
-        money.mean_amount(cents, orders).alias("avg_order_value"),
+        mean.alias("avg_order_value"),
     ]
 
 
+def mean_unit_price() -> Column:
+    """A total's unweighted mean unit price."""
+    orders = F.col("orders")
+    mean = money.mean_price(F.col("price_sum"), orders) + F.col("price_excess") / orders
+    return mean.alias("avg_unit_price")
+
+
 def by_revenue(figures: DataFrame, *keys: str) -> DataFrame:
     """Figures with the highest ``total_revenue`` first, and equal ones in the order of ``keys``."""
     return figures.orderBy(F.desc("total_revenue"), *map(F.asc_nulls_last, keys))
+
+
+class MonthlyTotals:
+    """A stored table of orders, totalled per month by :data:`GRAIN`.
+
+    Each month's totals carry a digest of the names of the files that they were made from. Every
+    write makes new names, so a month is read again exactly if anything has written to it since.
+    """
+
+    _VERSIONS = {**dict.fromkeys(MONTH_PARTITIONS, "string"), "version": "bigint"}
+
+    def __init__(self, orders: Table, path: str) -> None:
+        schema = {**{key: ORDER[key] for key in GRAIN}, **MEASURES, **self._VERSIONS}
+        self._orders = orders
+        self._table = Table(orders.spark, path, schema, MONTH_PARTITIONS)
+
+    def current(self) -> DataFrame:
+        """Total the months that changed, and return the totals of all months."""
+        self._orders.recover()
+        digest = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        present = self._orders.files().groupBy(*MONTH_PARTITIONS).agg(digest).collect()
+        totalled = self._table.read().select(*self._VERSIONS).distinct().collect()
+        changed = list({month[:-1] for month in set(present) ^ set(totalled)})
+        if changed:
+            orders = self._orders.read().where(self._orders.within(changed))
+            versions = small_frame(self._orders.spark, present, self._VERSIONS)
+            totals = Lookup(versions, *MONTH_PARTITIONS).join(
+                totals_by(orders, *MONTH_PARTITIONS, *GRAIN)
+            )
+            if totalled:
+                self._table.rewrite(changed, totals)
+            else:
+                self._table.overwrite(totals)
+        return self._table.read()
