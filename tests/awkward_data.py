@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from tests.helpers import HEADER, instant
 
 LISTED = ["Laptop", "Lapton", "Camera", 'Monitor 27"', "Cable, red", "TV", "Câble"]
-PRODUCTS = [*LISTED, *LISTED, "laptop ", "Lapto", "Cmaera", "", " ", "🎧", "￮", "x" * 300, None]
+PRODUCTS = [*LISTED, *LISTED, "laptop ", "Lap\rtop", "Cmaera", "", " ", "🎧", "￮", "x" * 300, None]
 REGIONS = [
     *["North", "South", "East", "West"] * 3,
     *["north", " NORTH ", "West\t", "East\xa0", "o'ker  isles", "NORTH-WEST", "ÖSTLICH", "北区"],
@@ -54,7 +54,7 @@ HEADERS = [
     HEADER.replace("StoreID,", ""),
     "",
 ]
-FILE_NAMES = ["orders.csv", "a b+c%41.csv", "größe[1].csv", "ORDERS.CSV", "late.csv", "x.csv"]
+FILE_NAMES = ["orders.csv", "a b+c%41.csv", "größe[1].csv", "ORDERS.CSV", "_b.csv", ".c:d.csv"]
 
 
 def tables(seed=7):
@@ -79,6 +79,7 @@ def tables(seed=7):
             for run_id in range(60)
         ],
         "product_list": [(name, draw.choice(["A", "B", "C", None])) for name in LISTED],
+        "store_list": [(n, *map(draw.choice, (REGIONS, DAYS, DAYS))) for n in range(2, 20)],
     }
 
 
@@ -126,7 +127,7 @@ def _raw_files(draw):
 
 def _line(draw):
     if draw.random() < 0.08:
-        return draw.choice(["", "   ", HEADER, "TOTAL,60", ",,,,,,"])
+        return draw.choice(["", "   ", "\t", HEADER, "TOTAL,60\r", ",,,,,,"])
     fields = [draw.choice(values) or "" for values in TEXTS]
     length = draw.choice([7] * 12 + [3, 8])
     quote_all = draw.random() < 0.2

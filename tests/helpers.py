@@ -127,6 +127,11 @@ def stopped_at(owner, method):
         yield
 
 
+def failing(rows):
+    """The same rows, and then a task that fails."""
+    return rows.union(rows.repartition(1).where("raise_error('on purpose ' || rand()) IS NULL"))
+
+
 def plan_of(frame):
     """A DataFrame's physical plan, with the details of every step."""
     with redirect_stdout(io.StringIO()) as text:

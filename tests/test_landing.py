@@ -5,13 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from tests.helpers import HEADER, csv_line, instant, land, rows_of
+from tillhouse.plans.raw_copy import take_in
 from tillhouse.session import small_frame
+from tillhouse.sources import archive, text_source
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.exports import EXPORTS
 from tillhouse.sources.landing import Landing, Scope
 
 JANUARY = "sales/year=2025/month=01"
-PATHS = {"source_file": "string"}
 
 
 def archive_of(spark, contents):
@@ -55,17 +56,46 @@ def test_a_scope_reads_only_its_folder_or_file(spark, tmp_path):
         landing.read(Scope("2025", "1"))
 
 
-def test_only_requested_files_are_opened(spark, tmp_path):
-    wanted = small_frame(spark, [(land(tmp_path, 1, "a é.csv", csv_line(1)),)], PATHS)
-    land(tmp_path, 1, "unreadable.csv.gz", "not compressed at all")
-    assert rows_of(Landing(spark, tmp_path).read_files(wanted), "order_id") == [(1,)]
+def test_files_are_read_whatever_their_names(spark, tmp_path):
+    paths = sorted(land(tmp_path, 1, name, csv_line(1)) for name in ("_b.csv", ".c.csv", "a:b.csv"))
+    landing = Landing(spark, tmp_path)
+    assert rows_of(landing.read(), "source_file", "order_id") == [(path, 1) for path in paths]
+    assert rows_of(landing.headers()) == [(path, HEADER) for path in paths]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 1 << 20])
+def test_only_a_line_feed_ends_a_line_in_any_block(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(text_source, "BLOCK_BYTES", block_bytes)
+    file = tmp_path / land(tmp_path, 1, "a.csv")
+    file.write_bytes("\nLap\rtop\r\n\t\n\n \r\né\0\r\r\nx\nno line end".encode())
+    lines = Landing(spark, tmp_path).data_lines().orderBy("line_no").collect()
+    assert [row.line_text for row in lines] == ["Lap\rtop", "\t", "é\0\r", "x", "no line end"]
+
+
+def test_any_number_of_surplus_fields_is_dropped(spark, tmp_path):
+    land(tmp_path, 1, "a.csv", csv_line(1) + "," * 21_000, csv_line(2) + "\r")
+    assert rows_of(Landing(spark, tmp_path).read(), "order_id", "unit_price") == [(1, 10), (2, 10)]
+
+
+def test_a_month_is_its_own_exports_and_all_else_is_reported(spark, tmp_path):
+    raw = tmp_path / "raw"
+    for name in ("_a.csv", "a.csv.tmp", "old/b.csv"):
+        land(raw, 1, name, csv_line(1), csv_line(2, quantity=0))
+    land(raw, 2, "other_month.csv", csv_line(3))
+    for _ in range(2):
+        report = take_in(spark, str(raw), str(tmp_path / "copy"), "2025", "01")
+    assert rows_of(report) == [
+        (f"{JANUARY}/_a.csv", "COPIED", 2, 1),
+        (f"{JANUARY}/a.csv.tmp", "SKIPPED", 0, 0),
+        (f"{JANUARY}/old/b.csv", "SKIPPED", 0, 0),
+    ]
 
 
-def test_a_long_list_of_requested_files_is_read_in_full(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.landing.MAX_NAMED_FILES", 1)
-    paths = [(land(tmp_path, 1, f"{n}.csv", csv_line(n)),) for n in range(4)]
-    found = Landing(spark, tmp_path).read_files(small_frame(spark, paths[1:], PATHS))
-    assert rows_of(found, "order_id") == [(1,), (2,), (3,)]
+def test_of_any_number_of_requested_files_just_those_are_read(spark, tmp_path):
+    for n in (0, 1, 20_000):
+        land(tmp_path, 1, f"{n}.csv", csv_line(n))
+    wanted = spark.range(1, 20_001).selectExpr(f"'{JANUARY}/' || id || '.csv' AS source_file")
+    assert rows_of(Landing(spark, tmp_path).read_files(wanted), "order_id") == [(1,), (20_000,)]
 
 
 def test_a_scope_defaults_to_the_utc_month_of_its_run():
@@ -89,10 +119,12 @@ def test_an_archive_is_restored_line_for_line(spark, tmp_path):
     assert dict(Landing(spark, tmp_path).headers().collect()) == headers
 
 
-def test_a_large_export_is_written_in_parts_and_read_as_one_file(spark, tmp_path):
-    path, lines = f"{JANUARY}/big.csv", [csv_line(order_id) for order_id in range(120)]
-    landing = archive_of(spark, {path: [HEADER, *lines]}).restore(str(tmp_path), lines_per_part=10)
-    assert len(list((tmp_path / path).iterdir())) == 13
+def test_a_large_export_is_written_in_parts_and_read_as_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "LINES_PER_PART", 10)
+    path, lines = f"{JANUARY}/big.txt", [csv_line(order_id) for order_id in range(120)]
+    landing = archive_of(spark, {path: [HEADER, *lines]}).restore(str(tmp_path))
+    parts = [part.read_text().splitlines() for part in (tmp_path / JANUARY).iterdir()]
+    assert (len(parts), max(map(len, parts)), sum(map(len, parts))) == (13, 10, 121)
     assert rows_of(landing.headers()) == [(path, HEADER)]
     assert rows_of(landing.read(), "source_file", "order_id") == [(path, n) for n in range(120)]
     assert [row.line_text for row in landing.data_lines().orderBy("line_no").collect()] == lines

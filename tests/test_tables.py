@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import data_files, rows_of, stated, stopped_at
+from tests.helpers import data_files, failing, rows_of, stated, stopped_at
 from tillhouse.plans import compaction
 from tillhouse.plans.queries import bronze_compaction
 from tillhouse.session import small_frame
@@ -79,6 +79,25 @@ def test_an_append_does_not_commit_what_a_killed_append_left_behind(table, rows)
     assert rows_of(table.read()) == [*ROWS, (5, "e", "01")]
 
 
+def test_a_failed_overwrite_leaves_the_old_files_and_nothing_else(spark, table, rows, tmp_path):
+    files = data_files(tmp_path)
+    with pytest.raises(Exception, match="on purpose"):
+        table.overwrite(failing(rows((5, "e", "01"))), rebalance=False)
+    assert {file for file in data_files(tmp_path) if "_temporary" not in file} == files
+    assert rows_of(spark.read.parquet(table.path), "id") == [(1,), (2,), (3,), (4,)]
+    assert rows_of(table.overwrite(rows((5, "e", "01"))).read()) == [(5, "e", "01")]
+
+
+def test_an_overwrite_stopped_after_the_old_files_went_stands(spark, table, reopen, rows):
+    with stopped_at(Table, "_scan"):
+        table.overwrite(rows((5, "e", "01")))
+    rows().write.mode("overwrite").parquet(table.path)
+    assert rows_of(reopen().read()) == [(5, "e", "01")]
+    for row in ROWS[:2]:
+        reopen().append(rows(row))
+    assert rows_of(spark.read.parquet(table.path), "id") == [(1,), (2,), (5,)]
+
+
 def test_a_rewrite_stopped_while_staging_changes_nothing(table, reopen, rows):
     with stopped_at(WorkFolder, "write_note"):
         table.replace_where(F.col("id") == 1, rows((5, "e", "01")))

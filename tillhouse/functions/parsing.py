@@ -7,6 +7,7 @@ such values is faulty, so each field's form is checked first and a misfit become
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def csv_fields(line: Column, separator: str = ",") -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, pattern))
 
 
+def typed_fields(fields: Column, schema: Mapping[str, str]) -> dict[str, Column]:
+    """A line's fields by position as the schema's columns; null where missing, empty or unfit."""
+    return {
+        name: parse(F.nullif(F.get(fields, at), F.lit("")), data_type)
+        for at, (name, data_type) in enumerate(schema.items())
+    }
+
+
 def header_names(header: Column, separator: str = ",") -> Column:
     """The column names in a header line, which may start with a byte order mark."""
     return csv_fields(F.regexp_replace(header, r"\A\uFEFF", ""), separator)

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import month_label, order_month_partitions, utc_d
 from tillhouse.functions.validity import failed_columns, is_valid
 from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import BRONZE, FEED, MONTH_PARTITIONS
-from tillhouse.session import cached, checkpoint, together
+from tillhouse.session import checkpoint, together
 from tillhouse.sources.landing import EVERYTHING, Landing, Scope
 from tillhouse.sources.table import Table
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = {**FEED, "failed_columns": "array<string>", "ingest_month": "string"}
 
+_STAMPS = {"ingested_at": "ingestion_timestamp", "source_file": "ingestion_source"}
+
 
 class RowCounts(NamedTuple):
     """What validation made of the rows that were read."""
@@ -29,10 +31,14 @@ class RowCounts(NamedTuple):
     rejected: int
 
 
+def stamped(feed: DataFrame) -> DataFrame:
+    """Feed rows with their origin under the names that bronze gives it."""
+    return feed.withColumnsRenamed(_STAMPS)
+
+
 def accepted(feed: DataFrame) -> DataFrame:
     """The valid rows of a feed as bronze rows, repeats included."""
-    stamps = {"ingested_at": "ingestion_timestamp", "source_file": "ingestion_source"}
-    return placed(feed.where(is_valid()).withColumnsRenamed(stamps)).selectExpr(*BRONZE)
+    return placed(stamped(feed.where(is_valid()))).selectExpr(*BRONZE)
 
 
 def placed(rows: DataFrame) -> DataFrame:
@@ -63,19 +69,14 @@ class Bronze:
         Rows are replaced by origin, not by month: a folder holds late orders of earlier months,
         and a month gets orders from several folders.
         """
-        valid, invalid = accepted(feed), rejected(feed)
         if scope == EVERYTHING:
-            together(
-                self.spark,
-                lambda: self.sales.overwrite(valid),
-                lambda: self.quarantine.overwrite(invalid),
-            )
-        else:
-            together(
-                self.spark,
-                lambda: self.sales.replace_where(scope.covers("ingestion_source"), valid),
-                lambda: self.quarantine.replace_where(scope.covers("source_file"), invalid),
-            )
+            self._rebuild(feed)
+            return
+        together(
+            self.spark,
+            lambda: self.sales.replace_where(scope.covers("ingestion_source"), accepted(feed)),
+            lambda: self.quarantine.replace_where(scope.covers("source_file"), rejected(feed)),
+        )
 
     def append(self, feed: DataFrame) -> None:
         """Validate and add the rows of files that were never loaded before."""
@@ -85,9 +86,11 @@ class Bronze:
             lambda: self.quarantine.append(rejected(feed)),
         )
 
-    def replace_files(self, feed: DataFrame) -> None:
-        """Validate ``feed`` and store it in place of whatever its files delivered before."""
-        files = Lookup(checkpoint(feed.select("source_file").distinct()), "source_file")
+    def replace_files(self, feed: DataFrame, sources: DataFrame | None = None) -> None:
+        """Validate ``feed`` and store it in place of whatever its files delivered before, or
+        those that ``sources`` names in ``source_file``."""
+        named = (feed if sources is None else sources).select("source_file")
+        files = Lookup(checkpoint(named.distinct()), "source_file")
         sales = self.sales.read().withColumn("source_file", F.col("ingestion_source"))
         old_sales = files.join(sales, "semi")
         old_rejects = files.join(self.quarantine.read(), "semi")
@@ -99,9 +102,9 @@ class Bronze:
 
     def ingest(self, landing: Landing, scope: Scope = EVERYTHING) -> RowCounts:
         """Load, or reload, the CSV files of a scope. They are parsed once for both tables."""
-        with cached(landing.read(scope)) as feed:
-            self.load(feed, scope)
-            return self.report(feed, scope)
+        feed = landing.read(scope)
+        self.load(feed if scope == EVERYTHING else checkpoint(feed), scope)
+        return self.report(scope)
 
     def screen(self, feed: DataFrame) -> RowCounts:
         """Replace the quarantine by a feed's rejected rows, without loading the valid ones."""
@@ -109,15 +112,25 @@ class Bronze:
         read, invalid = together(self.spark, feed.count, self.quarantine.read().count)
         return _logged(EVERYTHING, RowCounts(read, read - invalid, invalid))
 
-    def report(self, feed: DataFrame, scope: Scope = EVERYTHING) -> RowCounts:
-        """Count and log the rows of a scope's ``feed``, and those that each table has of it.
+    def report(self, scope: Scope = EVERYTHING) -> RowCounts:
+        """Count and log the rows that each table has of a scope. Every row read is in one.
 
         Counters kept during the write would be cheaper, but count twice when a stage is rerun.
         """
-        valid = self.sales.read().where(scope.covers("ingestion_source"))
-        invalid = self.quarantine.read().where(scope.covers("source_file"))
-        counts = together(self.spark, feed.count, valid.count, invalid.count)
-        return _logged(scope, RowCounts(*counts))
+        sales = self.sales.read().where(scope.covers("ingestion_source"))
+        quarantined = self.quarantine.read().where(scope.covers("source_file"))
+        valid, invalid = together(self.spark, sales.count, quarantined.count)
+        return _logged(scope, RowCounts(valid + invalid, valid, invalid))
+
+    def _rebuild(self, feed: DataFrame) -> None:
+        """Fill both tables in one pass, in which the rejected rows get no month."""
+
+        def set_aside(rows: DataFrame) -> None:
+            as_read = rows.withColumnsRenamed({stamp: name for name, stamp in _STAMPS.items()})
+            self.quarantine.overwrite(rejected(as_read))
+
+        months = {name: F.when(is_valid(), F.col(name)) for name in MONTH_PARTITIONS}
+        self.sales.overwrite(placed(stamped(feed)).withColumns(months), set_aside)
 
 
 def _logged(scope: Scope, counts: RowCounts) -> RowCounts:

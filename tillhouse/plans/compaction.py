@@ -8,31 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import ddl
-from tillhouse.session import empty_frame
 from tillhouse.sources.table import Partition, Table, partition_label
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_FILE_LISTING = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
-
 
 def file_statistics(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Per partition: ``files``, their ``bytes``, and ``small_files`` of under half the target.
 
     Only the listing is read, not the files.
     """
-    listing = {**_FILE_LISTING, **dict.fromkeys(table.partition_by, "string")}
-    if table.partition_values():
-        files = table.spark.read.format("binaryFile").schema(ddl(listing)).load(table.path)
-    else:
-        files = empty_frame(table.spark, listing)
-    return files.groupBy(*table.partition_by).agg(
+    return table.files().groupBy(*table.partition_by).agg(
         F.count("*").alias("files"),
         F.sum("length").alias("bytes"),
         F.count_if(F.col("length") < target_bytes / 2).alias("small_files"),

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import month_text, utc_date, year_text
 from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.bronze import Bronze
-from tillhouse.session import cached, checkpoint
+from tillhouse.session import checkpoint
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.table import Table
 
@@ -51,13 +51,13 @@ def replay(requests: DataFrame, landing: Landing, bronze: Bronze, folder: str) -
     """
     resolved = resolve(requests, landing.listing).withColumnRenamed("file_path", "source_file")
     runs = checkpoint(resolved.select("run_id", "source_file", "found"))
-    with cached(landing.read_files(runs.where("found").select("source_file").distinct())) as feed:
-        bronze.replace_files(feed)
-        counts = checkpoint(
-            feed.groupBy("source_file").agg(
-                F.count("*").alias("rows_read"), F.count_if(is_valid()).alias("rows_valid")
-            )
+    feed = checkpoint(landing.read_files(runs.where("found")))
+    bronze.replace_files(feed)
+    counts = checkpoint(
+        feed.groupBy("source_file").agg(
+            F.count("*").alias("rows_read"), F.count_if(is_valid()).alias("rows_valid")
         )
+    )
 
     found = F.col("found")
     outcomes = (

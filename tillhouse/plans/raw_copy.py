@@ -2,36 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.validity import is_valid
 from tillhouse.schemas import FEED, MONTH_PARTITIONS
-from tillhouse.sources.landing import EVERYTHING, Landing, Scope, folder_partitions
+from tillhouse.sources.landing import EVERYTHING, Landing, Scope, store_by_folder
 from tillhouse.sources.table import Table
+from tillhouse.sources.text_source import whole_path
+
+INTAKE = {
+    "found_path": "string",
+    "status": "string",
+    "rows_copied": "bigint",
+    "rows_valid": "bigint",
+}
 
 
 class RawCopy:
     """Every data line, valid or not, under the ``sales/year=YYYY/month=MM`` of its file."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = {**FEED, "year": "string", "month": "string"}
-        self.table = Table(spark, f"{folder}/sales", schema, MONTH_PARTITIONS)
+        months = dict.fromkeys(MONTH_PARTITIONS, "string")
+        self.table = Table(spark, f"{folder}/sales", FEED | months, MONTH_PARTITIONS)
+        self.intake = Table(spark, f"{folder}/intake", INTAKE | months, MONTH_PARTITIONS)
 
     def copy(self, landing: Landing, scope: Scope = EVERYTHING) -> None:
         """Copy everything, a month folder or one file. A rerun replaces only its own copy."""
-        rows = landing.read(scope).withColumns(folder_partitions("source_file"))
-        if scope == EVERYTHING:
-            self.table.overwrite(rows)
-        else:
-            self.table.replace_where(_copied_from(scope), rows)
+        store_by_folder(self.table, landing.read(scope), "source_file", scope)
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The copied rows of a scope."""
-        return self.table.read().where(_copied_from(scope))
+        return self.table.read().where(scope.selects("source_file"))
+
 
+def take_in(
+    spark: SparkSession,
+    raw_folder: str,
+    output_folder: str,
+    year: str,
+    month: str,
+    file_name: str | None = None,
+) -> DataFrame:
+    """Copy a month folder's own exports, and store and return what became of each file in it.
 
-def _copied_from(scope: Scope) -> Column:
-    if scope == EVERYTHING:
-        return F.lit(True)
-    in_month = (F.col("year") == scope.year) & (F.col("month") == scope.month)
-    return in_month & scope.covers("source_file")
+    A file is ``COPIED`` if it lies directly in the folder and its name ends in ``.csv``. Backups
+    in subfolders and unfinished uploads are ``SKIPPED``, so their orders aren't counted twice.
+    The rows are counted on the stored copy; ``rows_valid`` are those that bronze would accept.
+    """
+    landing, copy = Landing(spark, raw_folder), RawCopy(spark, output_folder)
+    scope = Scope(year, month, file_name)
+    copy.copy(landing, scope)
+    counts = (
+        copy.read(scope)
+        .groupBy(F.col("source_file").alias("found_path"))
+        .agg(F.count("*").alias("rows_copied"), F.count_if(is_valid()).alias("rows_valid"))
+    )
+    found = landing.entries(scope).select(
+        whole_path(F.col("found_path")).alias("found_path"),
+        F.when(F.col("is_export"), "COPIED").otherwise("SKIPPED").alias("status"),
+    )
+    report = found.distinct().join(counts, "found_path", "left").fillna(0)
+    store_by_folder(copy.intake, report, "found_path", scope)
+    return copy.intake.read().where(scope.selects("found_path")).select(*INTAKE)

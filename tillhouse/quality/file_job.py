@@ -1,31 +1,45 @@
-"""The quality job: all nine checks on every raw CSV file, with a JSON summary for each."""
+"""The quality job: all nine checks on raw CSV files, with a JSON summary for each."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.selection import top_per_key
 from tillhouse.quality import evidence, rules, structure, summary
-from tillhouse.session import cached, checkpoint, together
-from tillhouse.sources.landing import Landing
+from tillhouse.schemas import MONTH_PARTITIONS
+from tillhouse.session import checkpoint
+from tillhouse.sources.landing import EVERYTHING, Landing, Scope, store_by_folder
 from tillhouse.sources.table import Table
 
-VALUES_SHOWN = 100
+FILE_SCORES = {
+    "file_path": "string",
+    "total_records": "bigint",
+    "valid_records": "bigint",
+    "invalid_records": "bigint",
+    "quality_score": "double",
+    "checks_passed": "int",
+    "checks_failed": "int",
+    "failed_checks": "array<string>",
+}
+VALUES_FOLDER = "offending_values"
 
-FILE_SCORES = (
-    "file_path",
-    "total_records",
-    "valid_records",
-    "invalid_records",
-    "quality_score",
-    "checks_passed",
-    "checks_failed",
-    "failed_checks",
-)
-_FILE = ["file_path"]
+_MONTHS = dict.fromkeys(MONTH_PARTITIONS, "string")
+_ISSUE = """struct<check: string, column: string, count: bigint, severity: string,
+    sample_ids: array<string>, values_found: struct<count: bigint, location: string>>"""
+_SUMMARIES = {"run_timestamp": "string", **FILE_SCORES, "issues": f"array<{_ISSUE}>", **_MONTHS}
+_VALUES = {
+    "file_path": "string",
+    "check_name": "string",
+    "found_value": "string",
+    "row_count": "bigint",
+    **_MONTHS,
+}
+_OF_ISSUE = ["file_path", "check_name"]
+_SAMPLED = (rules.INVALID_QUANTITY, rules.INVALID_UNIT_PRICE)
+_LISTED = (rules.INVALID_REGION, rules.UNKNOWN_PRODUCT)
 
 
 def check_files(
@@ -35,57 +49,100 @@ def check_files(
     run_time: datetime,
     products: DataFrame | None = None,
     listing: DataFrame | None = None,
+    scope: Scope = EVERYTHING,
 ) -> DataFrame:
-    """Check each file by its own header, and return the summaries as read back.
+    """Check each file of a scope by its own header, and return all stored summaries.
 
-    ``summaries`` in the output folder gets one JSON record per file, with its score and issues.
-    An issue shows sample ids or the most frequent values found. ``offending_values`` next to it
-    is a Parquet table of all such values, however many there are. ``products`` defaults to the
+    ``summaries`` in the output folder has one JSON record per file, with its score and issues.
+    ``offending_values`` next to it has a JSON line for every region and product value that failed,
+    and an issue says how many there are and where. Both are laid out by month folder. A run opens
+    only the files of its scope and replaces only their records. ``products`` defaults to the
     standard range.
     """
-    if products is None:
-        products = rules.standard_products(spark)
+    summaries = Table(spark, f"{output_folder}/summaries", _SUMMARIES, MONTH_PARTITIONS, "json")
+    values = Table(spark, f"{output_folder}/{VALUES_FOLDER}", _VALUES, MONTH_PARTITIONS, "json")
     landing = Landing(spark, raw_folder, listing)
-    headers = checkpoint(landing.headers())
-    records = structure.records_by_header(headers, landing.data_lines())
-    with cached(rules.flag_fields(records, products)) as flagged:
-        found = evidence.offending_values(flagged, _FILE)
-        values = Table(spark, f"{output_folder}/offending_values", dict(found.dtypes))
-        _, tallies, samples = together(
-            spark,
-            lambda: values.overwrite(found),
-            lambda: checkpoint(summary.tally(flagged, _FILE, "line_no")),
-            lambda: checkpoint(evidence.sample_ids(flagged, _FILE, "line_no")),
-        )
-    scores = structure.absent_columns(headers).join(tallies, _FILE, "left").fillna(0)
-    summaries = _with_issues(summary.with_verdicts(scores), samples, values.read())
-    return summary.write_json(summaries, f"{output_folder}/summaries", run_time)
-
-
-def _with_issues(scores: DataFrame, samples: DataFrame, values: DataFrame) -> DataFrame:
-    most_frequent = [F.desc("row_count"), "found_value"]
-    shown = top_per_key(values, [*_FILE, "check_name"], most_frequent, VALUES_SHOWN)
+    if scope != EVERYTHING and not landing.holds(scope):
+        return summaries.read().drop(*MONTH_PARTITIONS)
+
+    headers = checkpoint(landing.headers(scope))
+    records = structure.records_by_header(headers, landing.data_lines(scope))
+    accepted = rules.standard_products(spark) if products is None else products
+    findings = checkpoint(_findings(rules.flag_fields(records, accepted)))
+    offending = findings.where(_is_any(*_LISTED)).withColumn("row_count", F.col("total_records"))
+    store_by_folder(values, offending, "file_path", scope)
+    stamped = _summaries(headers, findings).withColumn("run_timestamp", F.lit(run_time.isoformat()))
+    store_by_folder(summaries, stamped, "file_path", scope)
+    return summaries.read().drop(*MONTH_PARTITIONS)
+
+
+def _findings(flagged: DataFrame) -> DataFrame:
+    """All that the summaries need, from one pass: tallies per file, check and ``found_value``.
+
+    Every record counts under the duplicate check with its id, and once more under each check for
+    which it is evidence. The ids that occur once then shrink to a row without ``first_line``.
+    """
+
+    def entry(check: rules.Check, value: str, line: str = "bigint(NULL)") -> str:
+        return f"struct('{check.name}' AS check_name, {value} AS found_value, {line} AS own_line)"
+
+    entries = (
+        entry(rules.DUPLICATE_ORDER_ID, "order_id"),
+        *(f"if({check.flag}, {entry(check, 'order_id', 'line_no')}, NULL)" for check in _SAMPLED),
+        *(f"if({check.flag}, {entry(check, check.column)}, NULL)" for check in _LISTED),
+    )
+    per_value, overall = summary.tally_steps(flagged, "line_no")
+    is_evidence = ~_is_any(rules.DUPLICATE_ORDER_ID) | (F.col("total_records") > 1)
+    shown = (F.when(is_evidence, F.col(name)).alias(name) for name in ("found_value", "first_line"))
+    return (
+        flagged.selectExpr("*", f"inline(array({', '.join(entries)}))")
+        .where("check_name IS NOT NULL")
+        .groupBy(*_OF_ISSUE, "found_value", "own_line")
+        .agg(F.min("line_no").alias("first_line"), *per_value)
+        .groupBy(*_OF_ISSUE, *shown)
+        .agg(*overall)
+    )
+
+
+def _summaries(headers: DataFrame, findings: DataFrame) -> DataFrame:
+    counts = findings.drop(*_OF_ISSUE, "found_value", "first_line").columns
+    tallies = (
+        findings.where(_is_any(rules.DUPLICATE_ORDER_ID))
+        .groupBy("file_path")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    scores = structure.absent_columns(headers).join(tallies, "file_path", "left").fillna(0)
     issues = F.transform(
         summary.issue_list(),
         lambda issue: F.struct(
-            issue.check_name.alias("check"),
-            issue.column_name.alias("column"),
-            issue.issue_count.alias("count"),
-            issue.severity.alias("severity"),
-            F.col("order_id")[issue.check_name].alias("sample_ids"),
-            F.col("found_value")[issue.check_name].alias("values_found"),
+            *(issue[name] for name in ("check_name", "column_name", "issue_count", "severity")),
+            *(F.col("evidence")[issue.check_name][name] for name in ("sample_ids", "values_found")),
         ),
     )
+    judged = summary.with_verdicts(scores).join(_evidence(findings), "file_path", "left")
+    return judged.select(*FILE_SCORES, issues.alias("issues"))
+
+
+def _evidence(findings: DataFrame) -> DataFrame:
+    """Per file, a map from check to its first offending ids or to where its values are."""
+    sampled = findings.where(~_is_any(*_LISTED) & F.isnotnull("first_line"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "found_value")))["found_value"]
+    samples = (
+        top_per_key(sampled, _OF_ISSUE, ["first_line"], evidence.SAMPLE_SIZE)
+        .groupBy(*_OF_ISSUE)
+        .agg(in_order.alias("sample_ids"))
+    )
+    month_folder = F.regexp_extract("file_path", r"\Asales(/year=[0-9]+/month=[0-9]+)/", 1)
+    pointer = F.struct(F.count("*"), F.concat(F.lit(VALUES_FOLDER), month_folder))
+    values = findings.where(_is_any(*_LISTED))
+    listed = values.groupBy(*_OF_ISSUE).agg(pointer.alias("values_found"))
+    by_check = F.collect_list(F.struct("check_name", F.struct("sample_ids", "values_found")))
     return (
-        scores.join(_lists_by_check(samples, "order_id"), _FILE, "left")
-        .join(_lists_by_check(shown, "found_value"), _FILE, "left")
-        .select(*FILE_SCORES, issues.alias("issues"))
+        samples.unionByName(listed, allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(F.map_from_entries(by_check).alias("evidence"))
     )
 
 
-def _lists_by_check(leading: DataFrame, column: str) -> DataFrame:
-    """Per file, ``column`` as a map from check to its few leading values, in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", column)))[column]
-    lists = leading.groupBy(*_FILE, "check_name").agg(in_order.alias(column))
-    by_check = F.map_from_entries(F.collect_list(F.struct("check_name", column)))
-    return lists.groupBy(*_FILE).agg(by_check.alias(column))
+def _is_any(*checks: rules.Check) -> Column:
+    return F.col("check_name").isin([check.name for check in checks])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,13 @@ from tillhouse.quality.gate import Gate
 from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.archive import Archive, restore_landing
 from tillhouse.sources.exports import read_as_delivered, read_export
-from tillhouse.sources.replay import time_slices
+from tillhouse.sources.landing import EVERYTHING, Scope
+from tillhouse.sources.replay import delivery_halves
+
+FIRST_RUN_AT = datetime(2025, 6, 1, 2, tzinfo=UTC)
+# A month folder that is only complete up to an instant when it is first checked.
+GROWING_MONTH, COMPLETE_UNTIL = Scope("2025", "02"), datetime(2025, 2, 15, tzinfo=UTC)
+RECHECKED_FILE = Scope("2025", "01", "orders.csv")
 
 
 def dq_record_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +141,37 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.select(*file_job.FILE_SCORES)
 
 
+def quality_scoped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check everything, then a month folder that grew, then one file; return all summaries.
+
+    The runs are a night apart and share one output folder. Each opens only its own files and
+    replaces only their summaries, so ``run_timestamp`` tells when a file was last checked.
+    """
+    archive, root = Archive.read(spark, data_dir), scratch_folder(spark)
+    products = read_export(spark, data_dir, "product_list")
+
+    def check(night: int, scope: Scope) -> DataFrame:
+        run_time = FIRST_RUN_AT + timedelta(days=night)
+        return file_job.check_files(
+            spark, f"{root}/raw", f"{root}/quality", run_time, products, archive.files, scope
+        )
+
+    lands_later = GROWING_MONTH.covers("file_path") & (F.col("landed_at") >= F.lit(COMPLETE_UNTIL))
+    archive.restore(f"{root}/raw", ~lands_later)
+    check(0, EVERYTHING)
+    archive.restore(f"{root}/raw", lands_later)
+    check(1, GROWING_MONTH)
+    return check(2, RECHECKED_FILE).select(
+        "file_path",
+        F.col("run_timestamp").cast("timestamp"),
+        "total_records",
+        "valid_records",
+        "invalid_records",
+        "quality_score",
+        "failed_checks",
+    )
+
+
 def csv_malformed_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every CSV line that doesn't fit the declared schema.
 
@@ -189,12 +226,12 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn rules from the first half of the load days, and check each later delivery.
+    """Learn rules from the earlier half of the deliveries, and check each later one.
 
     There is one row per later delivery and learned rule. ``alert`` marks a rule that the delivery
     breaks far more often than the past did, which catches changes that no fixed check expects.
     """
-    past, new = time_slices(read_export(spark, data_dir, "order_text"), 2)
+    past, new = delivery_halves(read_export(spark, data_dir, "order_text"))
     book = RuleBook(spark, scratch_folder(spark))
     book.learn(past)
     return book.apply(new)

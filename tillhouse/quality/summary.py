@@ -38,21 +38,25 @@ def tally(flagged: DataFrame, by: Sequence[str] = (), order: str = "row_no") ->
     ``flagged`` comes from ``flag_values``. Duplicates are found within the group, and the record
     that is least in column ``order`` is the original. Counts that nobody selects cost nothing.
     """
+    per_id, overall = tally_steps(flagged, order)
+    return flagged.groupBy("order_id", *by).agg(*per_id).groupBy(*by).agg(*overall)
+
+
+def tally_steps(flagged: DataFrame, order: str) -> tuple[list[Column], list[Column]]:
+    """The aggregates of :func:`tally`: those per order id, and those over the ids."""
     flags = [check.flag for check in rules.RECORD_CHECKS if check.flag in flagged.columns]
     counts = {
         "total_records": "count(*)",
         **{f"null_{name}": f"count_if({name} IS NULL)" for name in ORDER_FIELDS},
         **{flag: f"count_if({flag})" for flag in flags},
     }
-    per_id = flagged.groupBy("order_id", *by).agg(
-        F.min_by("is_sound", order).alias("first_is_sound"),
-        *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
-    )
     sums = {name: name for name in counts}
     sums[rules.DUPLICATE_ORDER_ID.flag] = "if(total_records > 1, total_records, 0)"
-    return per_id.groupBy(*by).agg(
-        F.count_if("first_is_sound").alias("valid_records"),
-        *(F.expr(f"zeroifnull(sum({value})) AS {name}") for name, value in sums.items()),
+    per_id = [F.expr(f"{count} AS {name}") for name, count in counts.items()]
+    overall = [F.expr(f"zeroifnull(sum({value})) AS {name}") for name, value in sums.items()]
+    return (
+        [F.min_by("is_sound", order).alias("first_is_sound"), *per_id],
+        [F.count_if("first_is_sound").alias("valid_records"), *overall],
     )
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import is_blank
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.exports import read_export
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.text_sink import write_text_files
+from tillhouse.sources.text_source import part_path
 
 LINES_PER_PART = 250_000
 
@@ -41,33 +43,34 @@ class Archive:
         listed = self._first_lines.join(self.lines).where(is_data)
         return listed.select("file_id", "file_path", "line_no", "line_text")
 
-    def restore(
-        self, root: str, where: Column | None = None, lines_per_part: int = LINES_PER_PART
-    ) -> Landing:
+    def restore(self, root: str, where: Column | None = None) -> Landing:
         """Lay the files out under ``root``, or those whose listing row meets ``where``.
 
-        A file of more than ``lines_per_part`` lines becomes a folder of parts, so that no task
-        writes a huge export alone.
+        Every line reads back exactly as it is: one that ends in a carriage return gets another.
         """
-        wanted = F.lit(True) if where is None else where
-        line_no, header_no = F.col("line_no"), F.col("header_no")
-        is_split = (F.col("line_count") > lines_per_part) & F.col("file_path").ilike("%.csv")
-        part = F.floor((line_no - header_no) / lines_per_part)
-        part_path = F.format_string("%s/part-%019d.csv", "file_path", part)
-        path = F.when(is_split, part_path).otherwise(F.col("file_path")).alias("path")
-
-        lines = self._first_lines.join(self.lines).where(wanted & (line_no > header_no))
-        body = lines.select(path, line_no.alias("position"), _data_line().alias("text"))
-        parts = lines.where(is_split).select(path, "header").distinct()
-        whole = self.headers().where(wanted & ~is_split).select("file_path", "header")
-        heads = parts.union(whole).select("path", _header_line().alias("text"))
-
+        wanted = self if where is None else Archive(self.files.where(where), self.lines)
         landing = Landing(self.files.sparkSession, root, self.files)
-        landing.root.create()
-        # A header has a null position, which sorts before every line.
-        write_text_files(body.unionByName(heads, allowMissingColumns=True), landing.root.qualified)
+        line_end = F.when(F.col("line_text").endswith("\r"), "\r\n").otherwise("\n")
+        wanted.write(landing.root, line_end)
         return landing
 
+    def write(self, root: Folder, line_end: Column) -> None:
+        """Write the files, each range of ``LINES_PER_PART`` line numbers as a part of its own.
+
+        So no task writes a huge file alone. An empty file is a first part without lines.
+        """
+        lines = self.lines.withColumn("range", F.expr(f"line_no DIV {LINES_PER_PART}"))
+        ranges = self.files.join(lines.select("file_id", "range").distinct(), "file_id", "left")
+        number = F.row_number().over(Window.partitionBy("file_id").orderBy("range")) - 1
+        path = part_path(F.col("file_path"), number).alias("path")
+        parts = checkpoint(ranges.select("file_id", "range", path))
+        placed = Lookup(parts, "file_id", "range").join(lines)
+        text = F.concat("line_text", line_end).alias("text")
+        pieces = placed.select("path", F.col("line_no").alias("position"), text)
+        root.create()
+        empty = parts.where("range IS NULL").selectExpr("path", "0", "''")
+        write_text_files(pieces.union(empty), root.qualified)
+
     @cached_property
     def _first_lines(self) -> Lookup:
         first_lines = self.lines.groupBy("file_id").agg(
@@ -82,18 +85,3 @@ class Archive:
 def restore_landing(spark: SparkSession, data_dir: str) -> Landing:
     """A data folder's archive, laid out as CSV files in a new scratch folder."""
     return Archive.read(spark, data_dir).restore(scratch_folder(spark))
-
-
-def _header_line() -> Column:
-    return F.coalesce(F.concat(_kept_visible(F.col("header")), F.lit("\n")), F.lit(""))
-
-
-def _data_line() -> Column:
-    line = F.col("line_text")
-    return F.concat(F.when(is_blank(line), line).otherwise(_kept_visible(line)), F.lit("\n"))
-
-
-def _kept_visible(line: Column) -> Column:
-    """Quote a line of nothing but white space: the same field, but CSV readers won't skip it."""
-    quoted = F.concat(F.lit('"'), line, F.lit('"'))
-    return F.when(line.rlike(r"\A[\x00- ]*\z"), quoted).otherwise(line)

@@ -24,6 +24,13 @@ EXPORTS: dict[str, Schema] = {
     },
     # Accepted product names.
     "product_list": {"product": "string", "family": "string"},
+    # Head office's list of stores, with their first and last official trading days.
+    "store_list": {
+        "store_id": "bigint",
+        "home_region": "string",
+        "opened_on": "date",
+        "closed_on": "date",
+    },
 }
 
 

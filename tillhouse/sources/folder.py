@@ -39,11 +39,13 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names directly in the folder."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names directly in the folder that match a glob pattern."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._location, wanted)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> dict[str, int]:
         """The ``files`` and ``bytes`` at or below this path."""
@@ -80,10 +82,15 @@ class Folder:
 class WorkFolder(Folder):
     """A new, uniquely named folder. Only these can be discarded, by the run that made them."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/work-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "work-") -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
         self.create()
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move something that was made in this folder to where nothing exists yet."""
+        if target.exists() or not self._files.rename((self / name)._location, target._location):
+            raise OSError(f"Could not move {self.path}/{name} to {target.path}")
+
     def discard(self) -> None:
         """Remove the folder, notes first, so that no note outlives the data it vouches for."""
         for name in self.names():

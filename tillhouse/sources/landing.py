@@ -1,39 +1,33 @@
 """The landing folder: raw CSV exports under ``sales/year=YYYY/month=MM``.
 
-An export is one UTF-8 file with a header line. A very large one may instead be a folder
-``NAME.csv`` of ``part-*`` files that each repeat the header, as Spark itself writes them.
+An export is a UTF-8 file with a header line. Batch loads, streams and quality checks all read
+exports through the same line reader, :mod:`tillhouse.sources.text_source`.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse
+from tillhouse.functions.parsing import csv_fields, is_blank, typed_fields
 from tillhouse.operators.lookup import Lookup
-from tillhouse.schemas import FEED, HEADER_NAMES, ORDER, ddl
+from tillhouse.operators.projection import with_costly_columns
+from tillhouse.schemas import FEED, ORDER, ddl
+from tillhouse.session import checkpoint
+from tillhouse.sources import text_source
 from tillhouse.sources.folder import Folder
+from tillhouse.sources.table import FILE_LISTING, Table
 
-_CSV_OPTIONS = {
-    "header": True,
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "mode": "PERMISSIVE",
-    "recursiveFileLookup": True,
-}
-# Fields are read as text and typed afterwards, more strictly than the CSV reader would.
-# They go by their header names until then, so that Spark only warns of headers that differ.
-_FIELDS_AS_TEXT = ddl(dict.fromkeys(HEADER_NAMES.values(), "string"))
-_HEADER_LINE = ",".join(HEADER_NAMES.values())
+log = logging.getLogger(__name__)
 
-MAX_NAMED_FILES = 10_000
+_EXPORT_PATH = r"\Asales/year=[^/]+/month=[^/]+/[^/]*\.csv\z"
+# The paths that Spark's file stream never reports.
+_HIDDEN_PATH = r"(?:\A|/)[_.]|\._COPYING_(?:/|\z)"
 
 
 @dataclass(frozen=True)
@@ -80,6 +74,12 @@ class Scope:
             return F.lit(True)
         return F.col(source) == self.path if self.file_name else F.col(source).startswith(self.path)
 
+    def selects(self, source: str) -> Column:
+        """The same, pruning a table that is partitioned by :func:`folder_partitions`."""
+        if not self.year:
+            return F.lit(True)
+        return (F.col("year") == self.year) & (F.col("month") == self.month) & self.covers(source)
+
 
 EVERYTHING = Scope()
 
@@ -92,11 +92,21 @@ def folder_partitions(source: str) -> dict[str, Column]:
     }
 
 
+def store_by_folder(table: Table, rows: DataFrame, source: str, scope: Scope) -> None:
+    """Store rows about a scope's files under their month folders, in place of the earlier ones."""
+    placed = rows.withColumns(folder_partitions(source))
+    if scope == EVERYTHING:
+        table.overwrite(placed)
+    else:
+        table.replace_where(scope.selects(source), placed)
+
+
 class Landing:
     """Reads the exports under ``root``.
 
-    ``listing`` gives each ``file_path`` its ``landed_at``. Without it, or for a file that it
-    lacks, the file's modification time is taken as its arrival.
+    A ``listing`` names the exports, each by ``file_path`` and with its ``landed_at``; those that
+    aren't there yet are left for later. Without one, the exports are the files directly in a month
+    folder whose names end in ``.csv``, and they landed when they were last modified.
     """
 
     def __init__(self, spark: SparkSession, root: str, listing: DataFrame | None = None) -> None:
@@ -106,71 +116,68 @@ class Landing:
 
     def read(self, scope: Scope = EVERYTHING) -> DataFrame:
         """One typed feed row per data line. Fields are taken by position; misfits are null."""
-        reader = self.spark.read.schema(_FIELDS_AS_TEXT).options(**_CSV_OPTIONS)
-        return self.with_arrival_times(self._typed(reader.csv(self._paths(scope))))
+        return _typed(self._data_lines(self.files(scope)))
 
     def read_files(self, files: DataFrame) -> DataFrame:
-        """The feed rows of the exports whose paths ``files`` lists in ``source_file``.
+        """The feed rows of the exports that ``files`` names in ``source_file``, each once.
 
-        A short list goes into the scan, which then opens no other file. A long one is joined.
+        No other file is opened.
         """
-        paths = [row.source_file for row in files.take(MAX_NAMED_FILES + 1)]
-        if len(paths) > MAX_NAMED_FILES:
-            return Lookup(files, "source_file").join(self.read(), "semi")
-        return self.read().where(F.col("source_file").isin(paths))
-
-    def stream(self, max_files_per_batch: int = 10_000) -> DataFrame:
-        """The same rows as a stream. Pass each batch through :meth:`with_arrival_times`."""
-        reader = self.spark.readStream.schema(_FIELDS_AS_TEXT).options(**_CSV_OPTIONS)
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A file moved in late keeps its old modification time, and must not be skipped for it.
-        return self._typed(reader.option("maxFileAge", "36500d").csv(_literally(self.root.path)))
+        wanted = files.select(F.col("source_file").alias("file_path")).distinct()
+        return _typed(self._data_lines(self._exports_among(wanted)))
 
-    def with_arrival_times(self, rows: DataFrame) -> DataFrame:
-        """Set ``ingested_at`` to the time at which the listing says the row's file landed."""
-        if self.listing is None:
-            return rows
-        joined = self._arrivals.join(rows, "left")
-        arrival = F.coalesce("landed_at", "ingested_at")
-        return joined.withColumn("ingested_at", arrival).select(*FEED)
+    def stream(self, state_folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
+        """The feed rows as a stream. Give the same ``state_folder`` on every restart.
 
-    def data_lines(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """``file_path`` and ``line_text`` of each data line; ``line_no`` sorts in file order.
-
-        Unlike the text reader, the CSV reader can skip headers. It gets a separator that no
-        export uses; a line that has it after all comes back whole as a corrupt record.
+        Exports are picked up as they land, so any continuations must be in place before them.
+        Those whose names start with ``_`` or ``.`` are picked up whenever the stream is started.
         """
-        unsplit = {**_CSV_OPTIONS, "sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "all"}
-        reader = self.spark.read.schema(f"`{_HEADER_LINE}` string, all string").options(**unsplit)
-        place = F.struct(
-            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-        )
-        return reader.csv(self._paths(scope)).select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            place.alias("line_no"),
-            F.coalesce("all", _HEADER_LINE).alias("line_text"),
+        is_hidden = F.col("file_path").rlike(_HIDDEN_PATH)
+        noted = Table(self.spark, f"{state_folder}/hidden_exports", {"file_path": "string"})
+        hidden = self.entries().selectExpr("found_path AS file_path").where(is_hidden)
+        noted.append(hidden.join(noted.read(), "file_path", "anti"))
+
+        reader = self.spark.readStream.format("binaryFile").schema(ddl(FILE_LISTING))
+        # A file moved in late keeps its old modification time, and must not be skipped for it.
+        visible = (
+            reader.options(maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch)
+            .load(_literally(self.root.path), recursiveFileLookup=True)
+            .select(self._relative(F.col("_metadata.file_path")).alias("file_path"))
+            .where(~is_hidden)
         )
+        return _typed(self._data_lines(self._exports_among(visible.union(noted.stream()))))
+
+    def data_lines(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """``file_path`` and ``line_text`` of each data line; ``line_no`` sorts in file order."""
+        return self._data_lines(self.files(scope)).drop("landed_at")
 
     def headers(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """``file_path`` and ``header`` line of each file; an empty file has a null header."""
-        found = (
-            self.spark.read.text(self._paths(scope), recursiveFileLookup=True)
-            .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]"))
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-            .groupBy(F.col("file_path").alias("uri"))
-            .agg(F.min_by("value", "place").alias("header"))
-            .groupBy(self._relative(F.col("uri")).alias("file_path"))
-            .agg(F.min_by("header", "uri").alias("header"))
-        )
-        return self.files(scope).join(found, "file_path", "full")
+        """``file_path`` and ``header`` line of each export; an empty one has a null header."""
+        return text_source.first_lines(self.files(scope), self.root.qualified)
 
     def files(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The ``file_path`` of each export, empty ones included."""
+        """``file_path`` and any listed ``landed_at`` of each export. Other files are logged."""
+        if not self.holds(scope):
+            raise FileNotFoundError(f"Nothing has landed at {self.root.path}/{scope.path}")
         if self.listing is not None:
-            return self.listing.where(scope.covers("file_path")).select("file_path")
-        found = self.spark.read.text(self._paths(scope), recursiveFileLookup=True).inputFiles()
-        uris = self.spark.createDataFrame([(uri,) for uri in found], "uri string")
-        return uris.select(self._relative(F.col("uri")).alias("file_path")).distinct()
+            return self.listing.where(scope.covers("file_path")).select("file_path", "landed_at")
+        found = checkpoint(self.entries(scope))
+        strays = found.where("NOT is_export")
+        others, example = strays.agg(F.count("*"), F.min("found_path")).first()
+        if others:
+            log.warning("%d files are not exports and are not read, such as %s", others, example)
+        return self._exports_among(found.selectExpr("found_path AS file_path"))
+
+    def entries(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """Every file that lies in a scope, as ``found_path``, and whether by its name and place
+        it ``is_export`` or a part of one."""
+        months = self.months() if scope == EVERYTHING else []
+        folders = [Scope(each.year, each.month).path.rstrip("/") for each in (scope, *months)]
+        found = text_source.list_files(self.spark, self.root.qualified, folders)
+        whole = found.withColumn("whole", text_source.whole_path(F.col("found_path")))
+        return whole.where(scope.covers("whole")).select(
+            "found_path", F.col("whole").rlike(_EXPORT_PATH).alias("is_export")
+        )
 
     def months(self) -> list[Scope]:
         """The month folders, oldest first."""
@@ -186,31 +193,28 @@ class Landing:
         """Whether the scope's folder or file exists."""
         return (self.root / scope.path).exists()
 
-    @cached_property
-    def _arrivals(self) -> Lookup:
-        arrivals = self.listing.select(F.col("file_path").alias("source_file"), "landed_at")
-        return Lookup(arrivals, "source_file")
-
-    def _paths(self, scope: Scope) -> list[str]:
-        if not self.holds(scope):
-            raise FileNotFoundError(f"Nothing has landed at {self.root.path}/{scope.path}")
-        return [_literally((self.root / scope.path).path)]
+    def _exports_among(self, paths: DataFrame) -> DataFrame:
+        if self.listing is not None:
+            return Lookup(self.listing.select("file_path", "landed_at"), "file_path").join(paths)
+        exports = paths.where(F.col("file_path").rlike(_EXPORT_PATH))
+        return exports.withColumn("landed_at", F.lit(None).cast("timestamp"))
 
-    def _typed(self, fields: DataFrame) -> DataFrame:
-        return fields.select(
-            *(parse(F.col(HEADER_NAMES[name]), kind).alias(name) for name, kind in ORDER.items()),
-            self._relative(F.col("_metadata.file_path")).alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("ingested_at"),
-        )
+    def _data_lines(self, files: DataFrame) -> DataFrame:
+        lines = text_source.later_lines(files, self.root.qualified)
+        return lines.where(~is_blank(F.col("line_text")))
 
     def _relative(self, uri: Column) -> Column:
-        """An export's path within the landing folder, from the URI of its file or part."""
+        """A file's path within the landing folder, from its URI."""
         stem = self.root.uri_stem
-        file = F.substr(uri, F.instr(uri, stem) + len(stem))
-        export = F.regexp_replace(file, r"(?<=(?i:\.csv))/part-[^/]*+\z", "")
-        path = F.when(uri.contains("/part-"), export).otherwise(file)
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.when(uri.contains("%"), decoded).otherwise(path)
+        path = F.substr(uri, F.instr(uri, stem) + len(stem))
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    split = with_costly_columns(lines, fields=csv_fields(F.col("line_text")))
+    typed = with_costly_columns(split, **typed_fields(F.col("fields"), ORDER))
+    stamps = {"file_path": "source_file", "landed_at": "ingested_at"}
+    return typed.withColumnsRenamed(stamps).select(*FEED)
 
 
 def _literally(path: str) -> str:

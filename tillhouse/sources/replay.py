@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, utc_date, utc_midnight
-from tillhouse.session import scratch_folder
+from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.running import ranked
+from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.folder import Folder
 
 
@@ -38,3 +40,17 @@ def time_slices(rows: DataFrame, count: int) -> list[DataFrame]:
     midnights = [utc_midnight(F.date_from_unix_date(F.lit(cut))) for cut in cuts]
     arrival = F.col("ingested_at")
     return [rows.where((arrival >= a) & (arrival < b)) for a, b in itertools.pairwise(midnights)]
+
+
+def delivery_halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the earlier half of the deliveries, and those of the others.
+
+    Deliveries that arrived at the same instant are in the order of their ``row_no``.
+    """
+    arrivals = records.groupBy("source_file").agg(
+        F.min("ingested_at").alias("arrival"), F.min("row_no").alias("first_row")
+    )
+    in_order = ranked(checkpoint(arrivals), [], ["arrival", "first_row", "source_file"])
+    earlier = in_order.where("2 * rank <= rank_total + 1").select("source_file")
+    past = Lookup(checkpoint(earlier), "source_file")
+    return past.join(records, "semi"), past.join(records, "anti")

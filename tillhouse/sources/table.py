@@ -1,9 +1,11 @@
-"""Parquet tables with a declared schema, and the ways in which jobs write to them."""
+"""Tables of files with a declared schema, and the ways in which jobs write to them."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, reduce
 from random import SystemRandom
 from typing import Self
@@ -22,6 +24,15 @@ from tillhouse.sources.folder import Folder, WorkFolder
 Partition = tuple[str | None, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
+# What Spark's ``binaryFile`` source tells of each file.
+FILE_LISTING = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
+_WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {"ignoreNullFields": False}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _UNSAFE_IN_FOLDER = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -43,21 +54,28 @@ class SchemaMismatch(ValueError):
 
 
 class Table:
-    """A folder of snappy Parquet files, optionally partitioned by text columns.
+    """A folder of snappy Parquet files or of JSON lines, optionally partitioned by text columns.
 
-    Any Parquet reader can read it. It takes one writer at a time. Writes that replace rows of
-    which the table holds the only copy go through :meth:`rewrite`. If one of them is stopped, no
-    stored row is lost, and repeating it finishes it.
+    Any reader of the format can read it. It takes one writer at a time. Whatever replaces stored
+    rows is staged first. A write that fails before its stage is complete changes nothing. If it is
+    stopped later, :meth:`read` takes the rows from the stage, and the next write publishes them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._schema_is_confirmed = False
+        self.file_format = file_format
+        # JSON lines carry no schema that a partial write could contradict.
+        self._schema_is_confirmed = file_format == "json"
 
     @cached_property
     def folder(self) -> Folder:
@@ -65,6 +83,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written. A month keeps its leading zero."""
+        for stage in self._unfinished_replacements():
+            return self._scan(f"{stage.path}/rows")
         if not self.folder.exists():
             return empty_frame(self.spark, self.schema)
         rows = self._scan(self.path)
@@ -103,6 +123,13 @@ class Table:
         rows = Table(self.spark, self.path, stored, self.partition_by).read()
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition of each data file, from the listing alone."""
+        listing = {**FILE_LISTING, **dict.fromkeys(self.partition_by, "string")}
+        if not self.partition_values():
+            return empty_frame(self.spark, listing)
+        return self.spark.read.format("binaryFile").schema(ddl(listing)).load(self.path)
+
     def partition_values(self) -> list[str]:
         """The sorted values of the first partition column, from the folder names alone."""
         prefix = f"{self.partition_by[0]}="
@@ -123,9 +150,30 @@ class Table:
         places = reduce(DataFrame.union, (rows.select(*self.partition_by) for rows in row_sets))
         return {tuple(place) for place in places.distinct().collect()}
 
-    def overwrite(self, rows: DataFrame) -> Self:
-        """Replace whatever is stored, schema included."""
-        self._writer(self._balanced(rows), "static").mode("overwrite").save(self.path)
+    def overwrite(
+        self,
+        rows: DataFrame,
+        on_unplaced: Callable[[DataFrame], object] | None = None,
+        rebalance: bool = True,
+    ) -> Self:
+        """Replace whatever is stored, schema included.
+
+        Given ``on_unplaced``, rows whose first partition value is null go to that function
+        instead of the table, so that one pass over ``rows`` can fill two tables. Without
+        ``rebalance`` each task writes the rows that it has.
+        """
+        self._finish_replacement()
+        laid_out = self._balanced(rows) if rebalance else self._conformed(rows)
+        with self._staging(*self._replacement_place) as stage:
+            self._writer(laid_out, "static").save(f"{stage.path}/rows")
+            if on_unplaced:
+                on_unplaced(self._take_unplaced(stage))
+        if self.folder.exists():
+            stage.write_note("ready", schema=self.schema, partition_by=self.partition_by)
+            self._finish_replacement()
+        else:
+            stage.hand_over("rows", self.folder)
+        stage.discard()
         self._schema_is_confirmed = True
         return self
 
@@ -179,19 +227,19 @@ class Table:
         """Make ``rows``, which may be read from this table, the content of ``partitions``.
 
         Spark commits an overwrite by deleting a partition and then moving the new one in, and
-        a stop in between loses it. So the rows are staged first. From then on :meth:`read` takes
-        them from the stage, and if this run stops the next write publishes them. The rows are not
-        shuffled, unless a ``layout`` divides the staged ones anew over tasks, and so over files.
+        a stop in between would lose it but for the stage. The rows are not shuffled, unless a
+        ``layout`` divides the staged ones anew over tasks, and so over files.
         """
         self._prepare_partial_write()
-        stage = WorkFolder(self.spark, f"{self.path}/_staged")
-        self._conformed(rows).write.parquet(f"{stage.path}/rows")
+        with self._staging(f"{self.path}/_staged", "work-") as stage:
+            self._conformed(rows).write.save(f"{stage.path}/rows", self.file_format)
         stage.write_note("ready", partitions=list(partitions))
         self._publish(partitions, self._scan(f"{stage.path}/rows"), layout or self._conformed)
         stage.discard()
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped. Every partial write does this first."""
+        """Finish a write that was stopped after staging. Every partial write does this first."""
+        self._finish_replacement()
         for stage, partitions, staged in self._unfinished_rewrites():
             self._publish(partitions, staged, self._balanced)
             stage.write_note("published")
@@ -209,9 +257,45 @@ class Table:
         nothing = rows.drop(*self.partition_by).limit(0)
         for emptied in set(partitions) - self.partitions_of(rows):
             folder = "/".join(map(_folder_name, self.partition_by, emptied))
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            nothing.write.save(f"{self.path}/{folder}", self.file_format, mode="overwrite")
+
+    @contextmanager
+    def _staging(self, parent: str, prefix: str) -> Iterator[WorkFolder]:
+        stage = WorkFolder(self.spark, parent, prefix)
+        try:
+            yield stage
+        except Exception:
+            stage.discard()
+            raise
+
+    @cached_property
+    def _replacement_place(self) -> tuple[str, str]:
+        """Folder and name prefix of a whole table's stage: beside it, as its own folder goes."""
+        parent, _, name = self.folder.qualified.rpartition("/")
+        return parent, f"_replacing-{hashlib.sha256(name.encode()).hexdigest()[:16]}-"
+
+    def _unfinished_replacements(self) -> list[Folder]:
+        parent, prefix = self._replacement_place
+        return _unfinished(Folder(self.spark, parent), prefix)
+
+    def _finish_replacement(self) -> None:
+        for stage in self._unfinished_replacements():
+            declared = stage.read_note("ready")
+            new = Table(self.spark, self.path, **declared, file_format=self.file_format)
+            staged = new._scan(f"{stage.path}/rows")
+            new._writer(staged, "static").mode("overwrite").save(self.path)
+            stage.write_note("published")
+
+    def _take_unplaced(self, stage: WorkFolder) -> DataFrame:
+        name, aside = _folder_name(self.partition_by[0], None), stage / "unplaced"
+        if not (stage / "rows" / name).exists():
+            return empty_frame(self.spark, self.schema)
+        aside.create()
+        stage.hand_over(f"rows/{name}", aside / name)
+        return self._scan(aside.path)
 
     def _prepare_partial_write(self) -> None:
+        self.recover()
         stored = self.schema if self._schema_is_confirmed else self.stored_schema()
         if stored not in (None, self.schema):
             raise SchemaMismatch(
@@ -219,17 +303,15 @@ class Table:
                 "only a full overwrite can change the schema"
             )
         self._schema_is_confirmed = True
-        self.recover()
 
     def _unfinished_rewrites(self) -> Iterator[tuple[Folder, list[Partition], DataFrame]]:
-        stages = self.folder / "_staged"
-        for stage in (stages / name for name in stages.names()):
-            if stage.has_note("ready") and not stage.has_note("published"):
-                partitions = [tuple(each) for each in stage.read_note("ready")["partitions"]]
-                yield stage, partitions, self._scan(f"{stage.path}/rows")
+        for stage in _unfinished(self.folder / "_staged", "work-"):
+            partitions = [tuple(each) for each in stage.read_note("ready")["partitions"]]
+            yield stage, partitions, self._scan(f"{stage.path}/rows")
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(path).selectExpr(*self.schema)
+        rows = self.spark.read.load(path, self.file_format, ddl(self.schema))
+        return rows.selectExpr(*self.schema)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in self.schema.items()))
@@ -240,5 +322,12 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format("parquet").partitionBy(*self.partition_by)
-        return writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
+        writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        options = _WRITE_OPTIONS[self.file_format]
+        return writer.options(partitionOverwriteMode=overwrite_mode, **options)
+
+
+def _unfinished(parent: Folder, prefix: str) -> list[Folder]:
+    """The stages that are complete but not yet published. There is at most one."""
+    stages = (parent / name for name in parent.names(f"{prefix}*"))
+    return [each for each in stages if each.has_note("ready") and not each.has_note("published")]

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import itertools
 import posixpath
-import re
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.text_source import open_folder
+
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,26 +25,26 @@ def write_text_files(pieces: DataFrame, root_uri: str) -> None:
 
     Executors stream the sorted pieces to disk, so no file has to fit in memory.
     """
-    arrow_uri = quote(re.sub(r"\As3[an]:", "s3:", root_uri), safe="/:@")
     ordered = pieces.repartition("path").sortWithinPartitions("path", "position")
-    written = ordered.select("path", "text").mapInArrow(partial(_write, arrow_uri), "files bigint")
+    written = ordered.select("path", "text").mapInArrow(partial(_write, root_uri), "files bigint")
     written.write.format("noop").mode("overwrite").save()
 
 
 def _write(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each file under a hidden name first, so a lost or repeated task does no harm."""
-    files, root = FileSystem.from_uri(root_uri)
+    files = open_folder(root_uri)
     count = 0
     for path, chunks in itertools.groupby(_chunks(batches), key=lambda chunk: chunk[0]):
         if path.startswith("/") or ".." in path.split("/"):
             raise ValueError(f"Path leaves the target folder: {path}")
-        folder = posixpath.dirname(f"{root}/{path}")
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        files.create_dir(folder)
+        folder = posixpath.dirname(path)
+        draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}")
+        if folder:
+            files.create_dir(folder)
         with files.open_output_stream(draft, compression=None) as stream:
             for _, content in chunks:
                 stream.write(content)
-        files.move(draft, f"{root}/{path}")
+        files.move(draft, path)
         count += 1
     yield pa.RecordBatch.from_pydict({"files": [count]})
 

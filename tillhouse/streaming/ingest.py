@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.bronze import Bronze
-from tillhouse.session import cached
+from tillhouse.session import checkpoint
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming.job import StreamJob
 
@@ -20,9 +20,8 @@ class FileIngest(StreamJob):
 
     def run(self) -> None:
         """Load the files that no earlier run has loaded, then stop."""
-        self.catch_up(self.landing.stream())
+        self.catch_up(self.landing.stream(self.folder))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         store = self.bronze.append if self.begin(batch_id) else self.bronze.replace_files
-        with cached(self.landing.with_arrival_times(batch)) as feed:
-            store(feed)
+        store(checkpoint(batch))
