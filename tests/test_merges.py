@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.helpers import data_files, feed_of, feed_row, instant, rows_of
+from tests.helpers import data_files, feed_of, feed_row, instant, rows_of, stopped_at
 from tillhouse.plans import silver
 from tillhouse.plans.merges import CorrectedOrders, SilverMerge
 from tillhouse.plans.snapshots import RegionSnapshots
+from tillhouse.sources.folder import Folder
 
 
 def test_a_stored_order_stands_and_merging_again_inserts_nothing(spark, tmp_path):
@@ -13,6 +14,7 @@ def test_a_stored_order_stands_and_merging_again_inserts_nothing(spark, tmp_path
     job.merge("first", feed_of(spark, feed_row(1)))
     batch = feed_of(spark, feed_row(1, "2025-02-01"), feed_row(2), feed_row(2), feed_row(None))
     job.merge("second", batch)
+    job.merge("second", batch)
     job.merge("second again", batch)
 
     assert rows_of(job.sales.read(), "order_id", "month") == [(1, "01"), (2, "01")]
@@ -24,6 +26,15 @@ def test_a_stored_order_stands_and_merging_again_inserts_nothing(spark, tmp_path
     ]
 
 
+def test_the_size_is_counted_again_after_a_merge_that_was_stopped(spark, tmp_path):
+    job = SilverMerge(spark, str(tmp_path))
+    job.merge("first", feed_of(spark, feed_row(1)))
+    with stopped_at(Folder, "write_note"):
+        job.merge("second", feed_of(spark, feed_row(2)))
+    job.merge("second", feed_of(spark, feed_row(2), feed_row(3)))
+    assert rows_of(job.log.read(), "batch_month", "silver_rows") == [("first", 1), ("second", 3)]
+
+
 def test_a_correction_moves_its_order_and_rewrites_no_other_month(spark, tmp_path):
     table = CorrectedOrders(spark, str(tmp_path))
     table.load(feed_of(spark, feed_row(1), feed_row(2, "2024-12-01")))

@@ -22,6 +22,7 @@ from tillhouse.plans.gold import publish_gold
 from tillhouse.sources.exports import EXPORTS, read_export
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.table import Table
+from tillhouse.streaming import orders
 from tillhouse.streaming.ingest import FileIngest
 from tillhouse.streaming.monitor import QualityMonitor
 from tillhouse.streaming.orders import SilverStream
@@ -40,7 +41,7 @@ STREAMS = {
     "stream_daily_region_revenue": (
         "order_feed",
         DailyRevenueStream,
-        lambda job: job.daily_totals.read(),
+        DailyRevenueStream.read_totals,
     ),
     "stream_quality_monitor": ("order_text", QualityMonitor, lambda job: job.daily_quality.read()),
 }
@@ -92,9 +93,11 @@ def test_each_file_is_ingested_once_across_stops(spark, tmp_path):
     land(raw, 1, "a.csv", csv_line(1), csv_line(2, quantity=0))
     job().run()
     land(raw, 1, "long_overdue.csv", csv_line(1), csv_line(2, quantity=0), arrived="2020-01-01")
-    stop_before_commit(job(), Landing(spark, raw).stream())
+    for name in ("_b.csv", ".c.csv", "a:b.csv", "a.csv.tmp", "old/a.csv"):
+        land(raw, 1, name, csv_line(3))
+    stop_before_commit(job(), Landing(spark, raw).stream(job().folder))
     job().run()
-    assert bronze.report(Landing(spark, raw).read()) == RowCounts(read=4, valid=2, rejected=2)
+    assert bronze.report() == RowCounts(read=7, valid=5, rejected=2)
 
     files = data_files(tmp_path / "bronze")
     job().run()
@@ -105,10 +108,10 @@ def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
     raw, bronze = tmp_path / "raw", Bronze(spark, str(tmp_path / "bronze"))
     land(raw, 1, "a.csv", csv_line(1))
     job = FileIngest(Landing(spark, raw), bronze, str(tmp_path / "job"))
-    running = job.start(job.landing.stream(), processingTime="1 second")
+    running = job.start(job.landing.stream(job.folder), processingTime="1 second")
     try:
         running.processAllAvailable()
-        upload = raw / land(raw, 2, "_upload.csv", csv_line(2))
+        upload = raw / land(raw, 2, "b.csv.tmp", csv_line(2))
         upload.rename(upload.with_name("b.csv"))
         running.processAllAvailable()
     finally:
@@ -121,7 +124,7 @@ def test_csv_files_stream_straight_into_a_silver_table_that_gold_can_use(spark,
     for month in (1, 2):
         lines = csv_line(7, quantity=month), csv_line(month)
         land(raw, month, "a.csv", *lines, arrived=f"2025-0{month}-20")
-        SilverStream(spark, folder).catch_up(Landing(spark, raw).stream())
+        SilverStream(spark, folder).catch_up(Landing(spark, raw).stream(folder))
     totals = publish_gold(spark, f"{folder}/silver", f"{folder}/gold")
     assert set(rows_of(totals, "total_revenue", "total_orders")) == {(30.0, 3)}
 
@@ -137,6 +140,22 @@ def test_an_order_leaves_the_side_table_when_an_earlier_copy_turns_up(spark, tmp
     assert rows_of(job.set_aside.read(), "order_id") == [(2,), (3,)]
 
 
+def test_a_batch_leaves_other_months_alone_and_the_ledger_stays_short(spark, tmp_path, monkeypatch):
+    def december():
+        return {file for file in data_files(tmp_path) if "=2024-12/" in file}
+
+    monkeypatch.setattr(orders, "BATCHES_BEFORE_COMPACTION", 2)
+    job = DailyRevenueStream(spark, str(tmp_path))
+    job.process(feed_of(spark, feed_row(1, "2024-12-31", "2025-01-01"), feed_row(2, quantity=5)), 0)
+    files = december()
+    job.process(feed_of(spark, feed_row(2, quantity=3)), 1)
+    for _ in range(2):
+        job.process(feed_of(spark, feed_row(1), feed_row(2, quantity=4), feed_row(3)), 2)
+    assert rows_of(job.read_totals(), "total_orders", "total_revenue") == [(1, 10.0), (2, 40.0)]
+    assert len(files) == 2 and december() == files
+    assert len(list(tmp_path.glob("ledger/batch=*"))) == 2
+
+
 def test_a_rejection_stays_pending_until_the_clock_passes_its_deadline(spark, tmp_path):
     batches = [
         [feed_row(order_id, arrived="2025-01-01", quantity=0) for order_id in (1, 1, 2)],

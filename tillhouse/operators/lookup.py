@@ -83,10 +83,23 @@ class KeySet(Lookup):
     Order ids rise with time, so those of a batch span a short range, which a Parquet scan uses
     to skip the files of other times. Values are ranged by their number of digits, so that a
     placeholder such as 0 doesn't stretch the range over the whole table.
+
+    The same pass counts the batch's rows, each as many times as its ``weight`` expression says.
     """
 
-    def __init__(self, batch: DataFrame, key: str) -> None:
+    def __init__(self, batch: DataFrame, key: str, weight: str = "1") -> None:
         super().__init__(batch.select(key), key)
+        self._weighted = batch.selectExpr(key, f"{weight} AS _weight")
+
+    @property
+    def rows(self) -> int:
+        """The batch's rows that have a key."""
+        return sum(span.rows for span in self._spans if span.low is not None)
+
+    @property
+    def null_rows(self) -> int:
+        """The batch's rows whose key is null."""
+        return sum(span.rows for span in self._spans if span.low is None)
 
     @cached_property
     def size_bytes(self) -> int:
@@ -109,5 +122,5 @@ class KeySet(Lookup):
     def _spans(self) -> list[Row]:
         key = self.keys[0]
         measures = F.min(key).alias("low"), F.max(key).alias("high")
-        size = self._total_bytes().alias("size")
-        return self.table.groupBy(F.length(key)).agg(*measures, size).collect()
+        sizes = self._total_bytes().alias("size"), F.sum("_weight").alias("rows")
+        return self._weighted.groupBy(F.length(key)).agg(*measures, *sizes).collect()

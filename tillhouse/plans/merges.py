@@ -11,7 +11,8 @@ from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans import bronze, silver
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER, ORDER_FIELDS, VALUE_FIELDS
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, small_frame
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Table
 
 CORRECTED_ORDERS = {
@@ -36,34 +37,60 @@ class SilverMerge:
     """Adds the unseen orders of each batch to a silver folder, and keeps a ``log`` of doing so.
 
     A stored order never changes, so nothing is rewritten, and repeating a merge, even one that
-    was stopped halfway, inserts only what is still missing.
+    was stopped halfway, inserts only what is still missing. The log has one row per batch label.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.sales = silver.Silver(spark, folder).sales
         schema = {"batch_month": "string", **dict.fromkeys(_MERGE_COUNTS, "bigint")}
-        self.log = Table(spark, f"{folder}/merge_log", schema)
+        self.log = Table(spark, f"{folder}/merge_log", schema, ["batch_month"])
+        self._sizes = Folder(spark, f"{folder}/merge_sizes")
 
     def merge(self, batch_month: str, batch: DataFrame) -> None:
-        """Insert a batch's new orders; log what became of its rows, and the table's new size."""
-        valid = bronze.accepted(batch)
-        nearby = self.sales.read().where(KeySet(valid, "order_id").may_hold())
-        stored_ids = nearby.selectExpr("order_id", "true AS is_stored")
-        candidates = silver.first_rows(valid, copies=F.count("*"))
-        matched = checkpoint(candidates.join(stored_ids, "order_id", "left"))
-        self.sales.append(silver.enriched(matched.where("is_stored IS NULL")))
-
-        fates = matched.selectExpr(
-            "if(is_stored, copies, 0) AS already_present",
-            "if(is_stored, 0, copies - 1) AS repeats_in_batch",
-            "if(is_stored, 0, 1) AS inserted",
-        )
-        arrived = batch.select(F.lit(1).alias("rows_in"), F.when(~is_valid(), 1).alias("rejected"))
-        stored = self.sales.read().selectExpr("1 AS silver_rows")
-        for counted in (arrived, stored):
-            fates = fates.unionByName(counted, allowMissingColumns=True)
-        sums = fates.selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in _MERGE_COUNTS))
-        self.log.append(sums.withColumn("batch_month", F.lit(batch_month)))
+        """Insert a batch's new orders; log what became of its rows, and the table's new size.
+
+        The batch is read once, and of the table only the ids in the batch's ranges. If a label
+        comes again with new orders, its counts are added to those logged before.
+        """
+        size = self._size()
+        # Rejected rows go without an id, so they collapse into a single row that counts them.
+        rows = bronze.stamped(batch).withColumn("order_id", F.when(is_valid(), F.col("order_id")))
+        orders = checkpoint(silver.first_rows(rows, copies=F.count("*")))
+        ids = KeySet(orders, "order_id", weight="copies")
+        nearby = self.sales.read().where(ids.may_hold())
+        unseen = checkpoint(orders.where("order_id IS NOT NULL").join(nearby, "order_id", "anti"))
+        inserted, unseen_rows = unseen.agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first()
+        if inserted:
+            self.sales.append(silver.enriched(unseen))
+            self._sizes.write_note(self._state(), rows=size + inserted)
+
+        counts = {
+            "rows_in": ids.rows + ids.null_rows,
+            "rejected": ids.null_rows,
+            "already_present": ids.rows - unseen_rows,
+            "repeats_in_batch": unseen_rows - inserted,
+            "inserted": inserted,
+        }
+        if batch_month in self.log.partition_values():
+            if not inserted:
+                return
+            earlier = self.log.read().where(F.col("batch_month") == batch_month).first()
+            counts = {name: count + earlier[name] for name, count in counts.items()}
+        values = (batch_month, *counts.values(), size + inserted)
+        entry = small_frame(self.spark, [values], self.log.schema)
+        self.log.overwrite_partition((batch_month,), entry)
+
+    def _size(self) -> int:
+        """The table's rows as the last merge noted them; counted only if its files differ now."""
+        state = self._state()
+        if self._sizes.has_note(state):
+            return self._sizes.read_note(state)["rows"]
+        return self.sales.read().count()
+
+    def _state(self) -> str:
+        folder = self.sales.folder
+        return "{files}-files-{bytes}-bytes".format(**folder.size()) if folder.exists() else "none"
 
 
 class CorrectedOrders:

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import KeySet
-from tillhouse.operators.selection import sort_key
+from tillhouse.operators.selection import least_per_key, sort_key
 from tillhouse.plans import bronze, silver
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER, SILVER, VALUE_FIELDS
 from tillhouse.session import checkpoint
 from tillhouse.sources.table import Table
 from tillhouse.streaming.job import StreamJob
 
+BATCHES_BEFORE_COMPACTION = 500
+
 
 class SilverStream(StreamJob):
     """Keeps ``silver/sales`` in its folder at the first valid row of every order.
@@ -48,7 +50,8 @@ class SilverStream(StreamJob):
 class OrderLedger:
     """What each batch changed: orders that it brought, with ``sign`` 1, or displaced, with -1.
 
-    Entries are never rewritten, and any total over the orders is a sum over the entries.
+    Any total over the orders is a sum over the entries. Each batch adds a folder, and once there
+    are ``BATCHES_BEFORE_COMPACTION`` of them the ledger is compacted.
     """
 
     _PRECEDENCE = ("ingested_at", *VALUE_FIELDS)
@@ -60,6 +63,8 @@ class OrderLedger:
     def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's entries, and return them with standard region and revenue."""
         of_batch = F.col("batch") == str(batch_id)
+        if len(self._entries.partition_values()) >= BATCHES_BEFORE_COMPACTION:
+            self.compact(batch_id)
         earlier = self._entries.read().where(~of_batch)
         changes = _changes(batch.where(is_valid()), earlier, self._PRECEDENCE)
         entries = (
@@ -70,6 +75,17 @@ class OrderLedger:
         self._entries.overwrite_partition((str(batch_id),), entries)
         return silver.enriched(self._entries.read().where(of_batch))
 
+    def compact(self, open_batch_id: int) -> None:
+        """Merge all finished batches into one that holds just the standing orders, by id range.
+
+        Any entries of the open batch go, since that batch is about to be posted again.
+        """
+        finished = self._entries.read().where(F.col("batch") != str(open_batch_id))
+        standing = least_per_key(finished, ["order_id"], self._PRECEDENCE, silver.OPTIONAL_FIELDS)
+        entries = standing.withColumns({"sign": F.lit(1), "batch": F.lit("compacted")})
+        in_ranges = entries.repartitionByRange("order_id").sortWithinPartitions("batch", "order_id")
+        self._entries.overwrite(in_ranges, rebalance=False)
+
 
 def _changes(arriving: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """The orders whose least row is an arriving one: that row as ``new``, beside any ``old``."""

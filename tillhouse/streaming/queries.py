@@ -80,7 +80,7 @@ def stream_daily_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 
     A day's on-time figures are thus final after a week. Future-dated orders are set aside too.
     """
-    return _replay(spark, data_dir, "order_feed", DailyRevenueStream).daily_totals.read()
+    return _replay(spark, data_dir, "order_feed", DailyRevenueStream).read_totals()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_label, utc_date
 from tillhouse.operators.lookup import KeySet
-from tillhouse.plans.gold import GRAIN, Gold, store_performance
-from tillhouse.plans.totals import merged
+from tillhouse.plans.gold import Gold, store_performance
+from tillhouse.plans.totals import GRAIN, MEASURES, merged
 from tillhouse.schemas import ORDER, Schema
 from tillhouse.session import together
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Partition, Table
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.orders import OrderLedger
 
 ALLOWED_LATENESS_DAYS = 7
+STORE_BUCKETS = 32
 
 _DAILY_TOTALS = {
     "order_date": "date",
@@ -30,29 +31,36 @@ _SET_ASIDE = {**ORDER, "revenue": "double", "ingested_at": "timestamp", "ingest_
 
 
 class RunningTotals:
-    """Orders, units and cents per key, advanced by each batch's ledger entries alone.
+    """Orders, units and revenue per key, advanced by each batch's ledger entries alone.
 
-    Batches alternate between two tables, reading one and overwriting the other, so a repeated
-    batch starts from the same totals as before.
+    The keys are divided into parts by ``part``, and a batch rewrites only the parts it touches.
+    They change together and note the batch, so a repeated batch is recognised and skipped.
     """
 
-    _SUMS = {"orders": "bigint", "units": "bigint", "cents": "decimal(38,0)"}
+    def __init__(self, spark: SparkSession, folder: str, keys: Schema, part: Column) -> None:
+        sums = {name: MEASURES[name] for name in ("orders", "units", "cents", "excess")}
+        self._keys, self._part = list(keys), part.cast("string").alias("part")
+        schema = {**keys, **sums, "batch_id": "bigint", "part": "string"}
+        self._table = Table(spark, folder, schema, ["part"])
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Schema) -> None:
-        self._keys = list(keys)
-        self._tables = [
-            Table(spark, f"{folder}/{turn}", {**keys, **self._SUMS}) for turn in ("even", "odd")
-        ]
-
-    def advance(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the totals after a batch."""
-        before, after = self._tables[(batch_id + 1) % 2], self._tables[batch_id % 2]
+    def advance(self, entries: DataFrame, batch_id: int) -> tuple[list[Partition], DataFrame]:
+        """Apply a batch; return the parts that it touched, and their totals."""
         sign = F.col("sign")
         steps = entries.select(
-            *self._keys, sign, sign * F.col("quantity"), sign * money.to_cents("revenue")
+            *self._keys,
+            self._part,
+            sign.alias("orders"),
+            (sign * F.col("quantity")).alias("units"),
+            (sign * money.counted_cents("revenue")).alias("cents"),
+            (sign * money.excess("revenue")).alias("excess"),
         )
-        totals = merged(before.read().union(steps), *self._keys)
-        return after.overwrite(totals.where("orders > 0")).read()
+        parts = list(self._table.partitions_of(steps))
+        before = self._table.read().where(self._table.within(parts))
+        if parts and before.where(F.col("batch_id") == batch_id).isEmpty():
+            totals = merged(before.drop("batch_id").unionByName(steps), "part", *self._keys)
+            noted = totals.where("orders > 0").withColumn("batch_id", F.lit(batch_id))
+            self._table.rewrite(parts, noted.hint("rebalance", "part"))
+        return parts, self._table.read().where(self._table.within(parts))
 
 
 class StorePerformanceStream(StreamJob):
@@ -62,12 +70,16 @@ class StorePerformanceStream(StreamJob):
         super().__init__(spark, folder)
         self.store_performance = Gold(spark, f"{folder}/gold").store_performance
         self._ledger = OrderLedger(spark, f"{folder}/ledger")
+        self._bucket = F.pmod(F.xxhash64("store_id"), F.lit(STORE_BUCKETS))
         keys = {name: ORDER[name] for name in GRAIN}
-        self._totals = RunningTotals(spark, f"{folder}/product_totals", keys)
+        self._totals = RunningTotals(spark, f"{folder}/product_totals", keys, self._bucket)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._totals.advance(self._ledger.post(batch, batch_id), batch_id)
-        self.store_performance.overwrite(store_performance(totals))
+        buckets, totals = self._totals.advance(self._ledger.post(batch, batch_id), batch_id)
+        if buckets:
+            is_touched = self._bucket.isin([int(bucket) for (bucket,) in buckets])
+            untouched = self.store_performance.read().where(~is_touched)
+            self.store_performance.overwrite(untouched.unionByName(store_performance(totals)))
 
 
 class DailyRevenueStream(StreamJob):
@@ -82,11 +94,16 @@ class DailyRevenueStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.allowed_days = allowed_days
-        self.daily_totals = Table(spark, f"{folder}/daily_totals", _DAILY_TOTALS)
+        by_month = {**_DAILY_TOTALS, "order_month": "string"}
+        self.daily_totals = Table(spark, f"{folder}/daily_totals", by_month, ["order_month"])
         self.set_aside = Table(spark, f"{folder}/set_aside", _SET_ASIDE, ["ingest_month"])
         self._ledger = OrderLedger(spark, f"{folder}/ledger")
         keys = {"order_date": "date", "region": "string", "on_time": "boolean"}
-        self._totals = RunningTotals(spark, f"{folder}/running_totals", keys)
+        month = month_label("order_date")
+        self._totals = RunningTotals(spark, f"{folder}/running_totals", keys, month)
+
+    def read_totals(self) -> DataFrame:
+        return self.daily_totals.read().select(*_DAILY_TOTALS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         on_time = F.date_diff(utc_date("ingested_at"), "order_date").between(0, self.allowed_days)
@@ -109,13 +126,15 @@ class DailyRevenueStream(StreamJob):
         def total(name: str, punctual: bool) -> Column:
             return F.sum(F.when(F.col("on_time") == punctual, F.col(name)).otherwise(0))
 
-        self.daily_totals.overwrite(
-            self._totals.advance(entries, batch_id)
-            .groupBy("order_date", "region")
-            .agg(
-                total("orders", True).alias("total_orders"),
-                money.from_cents(total("cents", True)).alias("total_revenue"),
-                total("orders", False).alias("aside_orders"),
-                money.from_cents(total("cents", False)).alias("aside_revenue"),
-            )
+        def revenue(punctual: bool) -> Column:
+            return money.from_cents(total("cents", punctual)) + total("excess", punctual)
+
+        months, totals = self._totals.advance(entries, batch_id)
+        days = totals.groupBy(F.col("part").alias("order_month"), "order_date", "region").agg(
+            total("orders", True).alias("total_orders"),
+            revenue(True).alias("total_revenue"),
+            total("orders", False).alias("aside_orders"),
+            revenue(False).alias("aside_revenue"),
         )
+        if months:
+            self.daily_totals.rewrite(months, days)
