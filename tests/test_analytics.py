@@ -96,37 +96,32 @@ def test_price_limits_equal_those_in_exact_fractions(spark, data_dir, orders):
     ]
 
 
-def test_overlapping_causes_of_a_change_are_found_in_order_of_size(spark):
-    rows = []
+def test_overlapping_causes_of_a_change_are_found_among_one_off_orders(spark):
+    draw, rows = random.Random(11), []
     for store, product, month in itertools.product(range(12), "ABCDEF", (1, 2)):
         region = ["North", "South", "East"][store % 3]
-        change = 30 * (region == "North") - 20 * (product == "B")
-        change += 40 * (store == 4 and product == "E")
-        cell = {"region": region, "store_id": store, "product": product}
-        units = 100 + change * (month - 1)
-        rows.append(feed_row(len(rows), f"2025-0{month}-10", quantity=units, **cell))
-    found = attribution.explain_changes(silver.orders(feed_of(spark, *rows)), slices=3)
-    assert rows_of(found, "order_month", "rank", "sliced_by", *attribution.DIMENSIONS) == [
-        ("2025-02", 1, ["region"], "North", None, None),
-        ("2025-02", 2, ["product"], None, None, "B"),
-        ("2025-02", 3, ["store_id", "product"], None, 4, "E"),
+        change = 40 * (region == "North") - 45 * (product == "B")
+        change += 90 * (store == 4 and product == "E")
+        cell = {"day": f"2025-0{month}-10", "region": region, "store_id": store, "product": product}
+        sales = [{"quantity": 1 + n % 2} for n in range(100 + change * (month - 1))]
+        sales += draw.choice([[], [], [{"quantity": 900}], [{"unit_price": 1000.0}]])
+        rows += [feed_row(len(rows) + n, **cell, **sale) for n, sale in enumerate(sales)]
+    found = attribution.explain_changes(silver.orders(feed_of(spark, *rows)))
+    assert rows_of(found.where("kind = 'SLICE'"), "rank", "sliced_by", *attribution.DIMENSIONS) == [
+        (1, ["region"], "North", None, None),
+        (2, ["product"], None, None, "B"),
+        (3, ["store_id", "product"], None, 4, "E"),
     ]
-
-
-def test_the_first_slice_of_each_month_is_the_best_of_all(spark, data_dir, orders):
-    orders["month"] = pd.PeriodIndex(orders.year + "-" + orders.month, freq="M")
-    months = {month for month in set(orders.month) if (orders.month == month - 1).any()}
-    firsts = queries.revenue_change_drivers(spark, data_dir).where("rank = 1").collect()
-    assert {pd.Period(row.order_month) for row in firsts} == months
-
-    for row in firsts:
-        month = pd.Period(row.order_month)
-        both = orders[orders.month.isin([month - 1, month])].assign(whole=0)
-        both["change"] = both.revenue.where(both.month == month, -both.revenue)
-        slices = pd.concat(
-            both.groupby(["whole", *fixed], dropna=False)[["change", "revenue"]].sum().reset_index()
-            for count in range(4)
-            for fixed in itertools.combinations(attribution.DIMENSIONS, count)
-        )
-        best = (slices.change**2 / slices.revenue).max()
-        assert row.effect**2 / (row.revenue_before + row.revenue_now) == pytest.approx(best)
+    signed = [row[5] * row[6] * (1 if row[1].month == 2 else -1) for row in rows]
+    effects = dict(rows_of(found.groupBy("kind").sum("effect")))
+    assert effects["ONE_OFF_ORDERS"] == sum(amount for amount in signed if abs(amount) > 20)
+    assert sum(effects.values()) == pytest.approx(sum(signed))
+
+
+def test_the_effects_of_each_month_add_up_to_its_change(spark, data_dir, orders):
+    months = pd.PeriodIndex(orders.year + "-" + orders.month, freq="M")
+    revenue = orders.groupby(months).revenue.sum()
+    changes = {str(m): revenue[m] - revenue[m - 1] for m in revenue.index if m - 1 in revenue.index}
+    found = queries.revenue_change_drivers(spark, data_dir).toPandas().groupby("order_month")
+    assert found.effect.sum().to_dict() == pytest.approx(changes, abs=0.005)
+    assert found.total_change.first().to_dict() == pytest.approx(changes, abs=0.005)

@@ -131,8 +131,7 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
     assert set(map(frozenset, groups)) == brute_force.components(range(705), edges)
 
 
-@pytest.mark.parametrize("max_values_in_task", [1, 40, 10_000])
-def test_clipping_is_the_same_inside_tasks_and_across_them(spark, max_values_in_task):
+def test_clipping_keeps_a_value_that_lies_exactly_on_the_limit(spark):
     draw = random.Random(7)
     groups = {
         1: [round(draw.gauss(50, 2), 2) for _ in range(200)] + [70.0, 500.0, 5000.0],
@@ -143,5 +142,5 @@ def test_clipping_is_the_same_inside_tasks_and_across_them(spark, max_values_in_
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
     frame = small_frame(spark, rows, {"key": "bigint", "price": "double"})
-    found = rows_of(sigma_clip(frame, "key", "price", max_values_in_task=max_values_in_task))
+    found = rows_of(sigma_clip(frame, "key", "price"))
     assert found == [pytest.approx((k, *brute_force.sigma_clip(v))) for k, v in groups.items()]

@@ -13,18 +13,19 @@ from tests.helpers import (
     records_of,
     rows_of,
     text_row,
+    write_exports,
 )
 from tillhouse.quality import dialects, file_job, rules, summary
 from tillhouse.quality.discovery import RuleBook
 from tillhouse.quality.gate import Gate
 from tillhouse.quality.queries import dq_summary, quality_rule_discovery
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.landing import Landing, Scope
 
 RUN_TIME = instant("2025-02-01 02:00")
 
 
 def json_records(folder):
-    parts = (part.read_text(encoding="utf-8") for part in folder.glob("part-*.json"))
+    parts = (part.read_text(encoding="utf-8") for part in folder.rglob("part-*.json"))
     return [json.loads(line) for part in parts for line in part.splitlines()]
 
 
@@ -72,14 +73,35 @@ def test_a_file_summary_lists_its_issues_with_evidence(spark, tmp_path):
 
     found = {record["file_path"]: record for record in json_records(output / "summaries")}
     assert found[faulty]["run_timestamp"] == RUN_TIME.isoformat()
+    location = "offending_values/year=2025/month=01"
     assert [tuple(issue.values()) for issue in found[faulty]["issues"]] == [
         ("INVALID_QUANTITY", "quantity", 4, "HIGH", ["9", "3", "8"], None),
-        ("INVALID_REGION", "region", 1, "MEDIUM", None, ["Moon"]),
+        ("INVALID_REGION", "region", 1, "MEDIUM", None, {"count": 1, "location": location}),
         ("DUPLICATE_ORDER_ID", "order_id", 2, "HIGH", ["8"], None),
     ]
     (issue,) = found[foreign]["issues"]
-    assert (issue["count"], len(issue["values_found"])) == (150, file_job.VALUES_SHOWN)
-    assert spark.read.parquet(str(output / "offending_values")).count() == 151
+    assert issue["values_found"] == {"count": 150, "location": location}
+    values = [(each["file_path"], each["found_value"]) for each in json_records(output / location)]
+    gadgets = [(foreign, f"Gadget {n}") for n in range(150)]
+    assert sorted(values) == sorted([(faulty, "Moon"), *gadgets])
+
+
+def test_a_scoped_run_replaces_the_records_of_its_own_files_only(spark, tmp_path):
+    def check(scope):
+        file_job.check_files(spark, str(raw), str(output), RUN_TIME, scope=scope)
+        summaries, values = (json_records(output / n) for n in ("summaries", "offending_values"))
+        return len(summaries), sorted(each["found_value"] for each in values)
+
+    def deliver(version):
+        for name in ("a.csv", "b.csv"):
+            land(raw, 1, name, f"1,2025-01-10,{version} {name},1,Laptop,1,5")
+
+    raw, output = tmp_path / "raw", tmp_path / "quality"
+    deliver("old")
+    check(Scope("2025", "01"))
+    deliver("new")
+    assert check(Scope("2025", "03")) == (2, ["old a.csv", "old b.csv"])
+    assert check(Scope("2025", "01", "a.csv")) == (2, ["new a.csv", "old b.csv"])
 
 
 def test_the_gate_routes_deliveries_whole_and_unchanged(spark, tmp_path):
@@ -128,6 +150,26 @@ def test_orders_are_recovered_in_each_dialect_and_never_guessed(spark, tmp_path)
     ]
 
 
+def test_of_contradicting_dates_only_those_with_one_reading_are_recovered(spark, tmp_path):
+    days = ["13/01/2025", "14/01/2025", "01/15/2025", "02/02/2025", "01/02/2025"]
+    land(tmp_path, 1, "a.csv", *(csv_line(n, day) for n, day in enumerate(days)))
+    landing = Landing(spark, tmp_path)
+    detected = dialects.detect(landing.headers(), landing.data_lines())
+    assert rows_of(detected, "date_order") == [("MIXED",)]
+    recovered = rows_of(dialects.recover(detected, landing.data_lines()), "order_id", "order_date")
+    assert [f"{day:%m-%d}" for _, day in recovered] == ["01-13", "01-14", "01-15", "02-02"]
+
+
+def test_deliveries_of_a_single_day_are_split_into_past_and_new(spark, tmp_path):
+    records = [
+        text_row(100 * hour + n, f"2025-01-11 {hour:02d}:00", source_file=f"{hour:02d}.csv")
+        for hour in range(20)
+        for n in range(30)
+    ]
+    found = quality_rule_discovery(spark, write_exports(tmp_path, order_text=records))
+    assert rows_of(found.select("source_file").distinct()) == [(f"{n}.csv",) for n in range(10, 20)]
+
+
 def test_learned_rules_catch_each_planted_change_and_nothing_else(spark, tmp_path):
     draw = random.Random(8)
 

@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.operators.running import ranked, running_sums
+from tillhouse.plans.totals import totals_by
 
 # A product is in the first class whose percentage of revenue those before it haven't reached.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def revenue_cube(orders: DataFrame) -> DataFrame:
-    """Revenue, orders, units and stores by month, region and product, with every subtotal."""
+    """Revenue, orders, units and stores by month, region and product, with every subtotal.
+
+    The orders are totalled per store first, and only those totals are expanded into subtotals.
+    """
+    dimensions = ("order_month", "region", "product")
+    monthly = orders.withColumn("order_month", month_start("order_date"))
     return (
-        orders.withColumn("order_month", month_start("order_date"))
-        .withColumn("cents", money.to_cents("revenue"))
-        .cube("order_month", "region", "product")
+        totals_by(monthly, *dimensions, "store_id")
+        .cube(*dimensions)
         .agg(
-            money.from_cents(F.sum("cents")).alias("total_revenue"),
-            F.count("*").alias("total_orders"),
-            F.sum("quantity").alias("total_units_sold"),
+            (money.from_cents(F.sum("cents")) + F.sum("excess")).alias("total_revenue"),
+            F.sum("orders").alias("total_orders"),
+            F.sum("units").alias("total_units_sold"),
             F.count_distinct("store_id").alias("store_count"),
         )
         .withColumn("order_month", month_label("order_month"))

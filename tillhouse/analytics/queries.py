@@ -85,9 +85,10 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five slices of region, store and product that best explain each month's change.
+    """The few slices of region, store and product that best explain each month's change.
 
     Slices may overlap, but each is credited only with what those ranked before it left unexplained.
+    One-off orders and the unexplained rest have rows too, so the effects add up to the change.
     """
     return attribution.explain_changes(read_orders(spark, data_dir))
 

@@ -6,9 +6,12 @@ real regions and take revenue from them. Here those orders go to the region they
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import is_known_region
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.gold import region_kpi
 from tillhouse.plans.totals import totals_by
@@ -16,18 +19,19 @@ from tillhouse.schemas import REGIONS
 from tillhouse.session import checkpoint
 
 UNASSIGNED = "Unassigned"
-MAX_TYPING_ERRORS = 2
-# A store has a home region if that region takes this share of its orders that name one.
+# A store has a home region if that region takes this share of its orders that name one exactly.
 HOME_PERCENT = 90
 
 
 def conformed_region_kpi(orders: DataFrame) -> DataFrame:
     """The gold region figures, with ``reassigned_orders`` that were booked under another text.
 
-    An order goes to the one region that its text is nearest to, within two typing errors; else
-    to its store's home region; else, as for a store that sells everywhere, to ``Unassigned``.
+    An order whose text isn't a region goes to its store's home region. If the store has none, as
+    when it sells everywhere, it goes to the one region that is a single typing error from the text,
+    and else to ``Unassigned``.
     """
-    cells = checkpoint(totals_by(orders, "store_id", "region").withColumn("named", _named_region()))
+    named = F.when(is_known_region(), F.initcap(F.regexp_extract("region", "[A-Za-z]+", 0)))
+    cells = checkpoint(totals_by(orders, "store_id", "region").withColumn("named", named))
     homes = (
         cells.dropna(subset=["store_id", "named"])
         .groupBy("store_id", "named")
@@ -39,18 +43,19 @@ def conformed_region_kpi(orders: DataFrame) -> DataFrame:
         )
     )
     placed = Lookup(homes.where("is_local"), "store_id").join(cells, "left")
-    assigned = placed.withColumns(
-        {"booked": F.col("region"), "region": F.coalesce("named", "home", F.lit(UNASSIGNED))}
-    )
+    region = F.coalesce("named", "home", _mistyped_region(), F.lit(UNASSIGNED))
+    assigned = placed.withColumns({"booked": F.col("region"), "region": region})
     moved = F.when(F.col("booked") != F.col("region"), F.col("orders")).otherwise(0)
     return region_kpi(assigned, reassigned_orders=F.sum(moved))
 
 
-def _named_region() -> Column:
+def _mistyped_region() -> Column:
+    """The only region from which one added, lost, changed or swapped letter leads to the text."""
     text = F.lower("region")
-    errors = {name: F.levenshtein(text, F.lit(name.lower())).alias("errors") for name in REGIONS}
-    distances = (F.struct(count, F.lit(name).alias("name")) for name, count in errors.items())
-    nearest_first = F.sort_array(F.array(*distances))
-    nearest, runner_up = nearest_first[0], nearest_first[1]
-    is_clear = (nearest["errors"] <= MAX_TYPING_ERRORS) & (nearest["errors"] < runner_up["errors"])
-    return F.when(is_clear, nearest["name"])
+
+    def is_near(name: str) -> Column:
+        swaps = [name.replace(one + other, other + one) for one, other in pairwise(name)]
+        return (F.levenshtein(text, F.lit(name), 1) >= 0) | text.isin(swaps)
+
+    near = [F.when(is_near(name.lower()), name) for name in REGIONS]
+    return F.when(F.least(*near) == F.greatest(*near), F.least(*near))

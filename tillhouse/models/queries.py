@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.models import forecast, like_for_like, segments
 from tillhouse.models.expected_price import PriceModel
 from tillhouse.plans.silver import read_orders
-from tillhouse.session import scratch_folder
+from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.exports import read_export
 
 TRAINING_FROM = date(2024, 1, 1)
@@ -53,7 +53,7 @@ def expected_price_model(
 
     It can fill in a missing price or question a doubtful one. Unseen products get a price too.
     """
-    orders = read_orders(spark, data_dir)
+    orders = checkpoint(read_orders(spark, data_dir).drop("ingested_at", "revenue"))
     model = PriceModel(spark, scratch_folder(spark))
     model.fit(orders, before=held_out_from)
     predicted = model.predict(orders.where(F.col("order_date") >= held_out_from))

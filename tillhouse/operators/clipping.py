@@ -3,102 +3,59 @@
 from __future__ import annotations
 
 import itertools
-import sys
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import checkpoint
 
-# The in-task function travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_VALUES_IN_TASK = 50_000
-
 # Keeps a value that lies exactly on the limit from being dropped by rounding error.
 _ROUNDING_SLACK = 1e-9
-_OUTCOME = "total bigint, kept bigint, passes int, mean double, low double, high double"
 
 
-def sigma_clip(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    sigmas: float = 3,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
-) -> DataFrame:
+def sigma_clip(rows: DataFrame, key: str, column: str, sigmas: float = 3) -> DataFrame:
     """Per non-null key, drop values over ``sigmas`` sample deviations from the mean of the rest.
 
     Gives the ``total`` and ``kept`` rows, the ``passes`` that dropped something, and the ``mean``,
-    ``low`` and ``high`` of what is kept. A group with few distinct values is iterated inside a
-    task. Larger ones stay spread over the cluster and take a Spark job per pass.
+    ``low`` and ``high`` of what is kept. Each pass works on the distinct values of the groups that
+    haven't settled yet, and no group is ever gathered in one task.
     """
     limit = sigmas * (1 + _ROUNDING_SLACK)
-    histogram = checkpoint(
-        rows.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("repeats"))
-    )
-    sizes = histogram.groupBy(key).agg(F.count("*").alias("size"), F.sum("repeats").alias("total"))
-    large = Lookup(checkpoint(sizes.where(F.col("size") > max_values_in_task).drop("size")), key)
-
-    @F.pandas_udf(_OUTCOME)
-    def clip(values: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(limit, *group) for group in zip(values, repeats, strict=True)])
-
-    clipped = (
-        large.join(histogram, "anti")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("value", "repeats"))).alias("bars"))
-        .select(key, clip("bars.value", "bars.repeats").alias("outcome"))
-        .select(key, "outcome.*")
-    )
-    if not large.is_empty:
-        clipped = clipped.unionByName(_clip_across_tasks(large.join(histogram), key, limit))
-    return clipped
-
-
-def _clip(limit: float, values: np.ndarray, repeats: np.ndarray) -> tuple:
-    total = repeats.sum()
-    for passes in itertools.count():
-        kept = repeats.sum()
-        mean = values @ repeats / kept
-        squares = (values - mean) ** 2
-        is_extreme = squares * (kept - 1) > limit**2 * (squares @ repeats)
-        if not is_extreme.any():
-            return total, kept, passes, mean, values.min(), values.max()
-        values, repeats = values[~is_extreme], repeats[~is_extreme]
-
-
-def _clip_across_tasks(histogram: DataFrame, key: str, limit: float) -> DataFrame:
     value, repeats = F.col("value"), F.col("repeats")
 
     def is_extreme(name: str) -> Column:
         square = F.pow(F.col(name) - F.col("mean"), 2)
         return square * (F.col("kept") - 1) > limit**2 * F.col("squares")
 
-    settled, remaining = [], histogram
+    remaining = checkpoint(
+        rows.groupBy(key, F.col(column).alias("value")).agg(F.count("*").alias("repeats"))
+    )
+    rounds = []
     for passes in itertools.count():
         centres = remaining.groupBy(key).agg(
             F.sum(repeats).alias("kept"), (F.sum(value * repeats) / F.sum(repeats)).alias("mean")
         )
         spreads = checkpoint(
-            Lookup(checkpoint(centres), key)
+            Lookup(centres, key)
             .join(remaining)
-            .groupBy(key, "total", "kept", "mean")
+            .groupBy(key)
             .agg(
+                F.first("kept").alias("kept"),
+                F.first("mean").alias("mean"),
                 F.sum(F.pow(value - F.col("mean"), 2) * repeats).alias("squares"),
                 F.min(value).alias("low"),
                 F.max(value).alias("high"),
             )
         )
-        drops = is_extreme("low") | is_extreme("high")
-        settled.append(spreads.where(~drops).withColumn("passes", F.lit(passes)).drop("squares"))
-        unsettled = Lookup(spreads.where(drops).drop("total"), key)
+        rounds.append(spreads.withColumn("passes", F.lit(passes)))
+        unsettled = Lookup(spreads.where(is_extreme("low") | is_extreme("high")), key)
         if unsettled.is_empty:
-            return reduce(DataFrame.union, settled)
-        stays = value.between(F.col("low"), F.col("high")) & ~is_extreme("value")
-        remaining = unsettled.join(histogram).where(stays).select(*histogram.columns)
+            break
+        staying = unsettled.join(remaining).where(~is_extreme("value"))
+        remaining = checkpoint(staying.select(*remaining.columns))
+
+    outcome = ("kept", "passes", "mean", "low", "high")
+    last = (F.max_by(name, "passes").alias(name) for name in outcome)
+    return reduce(DataFrame.union, rounds).groupBy(key).agg(F.max("kept").alias("total"), *last)

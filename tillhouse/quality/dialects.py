@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import csv_fields, header_names, parse
+from tillhouse.functions.parsing import csv_fields, header_names, parse, typed_fields
 from tillhouse.functions.validity import is_valid, names_where
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.projection import with_costly_columns
@@ -41,38 +41,36 @@ def detect(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``separator`` is the one that reveals most expected columns in the header. ``positions`` says
     where each order field stands, from 1, or 0 if it is absent. ``date_order`` is how to read
-    the file's ``slashed_dates``: the order in which more of them are real days, if there is one.
+    the file's ``slashed_dates``: ``DAY_FIRST`` or ``MONTH_FIRST`` if some are real days in that
+    order only and none in the other only, ``MIXED`` if there are both kinds, and else null.
     """
     layouts = checkpoint(_layouts(headers))
     with_slash = Lookup(layouts, "file_path").join(lines.where(F.col("line_text").contains("/")))
     day = F.trim(_field(_own_fields(), "order_date"))
+    day_first, month_first = (_reading(F.col("day"), order).isNotNull() for order in _DATE_ORDERS)
+    proves_day, proves_month = F.some(day_first & ~month_first), F.some(month_first & ~day_first)
+    date_order = (
+        F.when(proves_day & proves_month, "MIXED")
+        .when(proves_day, "DAY_FIRST")
+        .when(proves_month, "MONTH_FIRST")
+    )
     evidence = (
         with_costly_columns(with_slash, day=day)
         .where(F.col("day").rlike(_SLASHED_DAY))
         .groupBy("file_path")
-        .agg(
-            F.count("*").alias("slashed_dates"),
-            *(F.count(parse(_as_iso(F.col("day"), o), "date")).alias(o) for o in _DATE_ORDERS),
-        )
-    )
-    lead = F.col("DAY_FIRST") - F.col("MONTH_FIRST")
-    return layouts.join(evidence, "file_path", "left").select(
-        *layouts.columns,
-        F.zeroifnull("slashed_dates").alias("slashed_dates"),
-        F.when(lead > 0, "DAY_FIRST").when(lead < 0, "MONTH_FIRST").alias("date_order"),
+        .agg(F.count("*").alias("slashed_dates"), date_order.alias("date_order"))
     )
+    return layouts.join(evidence, "file_path", "left").fillna({"slashed_dates": 0})
 
 
 def recover(dialects: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that the load rejects but that are valid orders in their file's dialect.
 
     ``repairs`` tells what it took: ``layout`` if the file's separator or column order isn't the
-    standard one, and the name of each field that had to be rewritten.
+    standard one, and the name of each field that had to be rewritten. A slashed date is read in
+    its file's order; if the file has none, or a mixed one, only if it has a single reading.
     """
-    by_position = {
-        name: parse(F.nullif(F.get("fields", at), F.lit("")), data_type)
-        for at, (name, data_type) in enumerate(ORDER.items())
-    }
+    by_position = typed_fields(F.col("fields"), ORDER)
     split = with_costly_columns(lines, fields=csv_fields(F.col("line_text")))
     rejected = with_costly_columns(split, **by_position).where(~is_valid()).select(*lines.columns)
 
@@ -129,8 +127,10 @@ def _field(fields: Column, name: str) -> Column:
     return F.nullif(F.get(fields, F.col("positions")[ORDER_FIELDS.index(name)] - 1), F.lit(""))
 
 
-def _as_iso(day: Column, date_order: str) -> Column:
-    return F.regexp_replace(day, _SLASHED_DAY, _DATE_ORDERS[date_order])
+def _reading(day: Column, date_order: str) -> Column:
+    """A slashed date read in an order, as ISO text, or null if that is no real day."""
+    reordered = F.regexp_replace(day, _SLASHED_DAY, _DATE_ORDERS[date_order])
+    return parse(reordered, "date").cast("string")
 
 
 def _repaired(name: str) -> Column:
@@ -139,6 +139,8 @@ def _repaired(name: str) -> Column:
         return F.regexp_replace(F.trim(text), *_REPAIRS[name])
     if name == "order_date":
         day = F.trim(text)
-        reordered = (F.when(F.col("date_order") == o, _as_iso(day, o)) for o in _DATE_ORDERS)
-        return F.coalesce(*reordered, day)
+        readings = {order: _reading(day, order) for order in _DATE_ORDERS}
+        as_in_file = (F.when(F.col("date_order") == o, each) for o, each in readings.items())
+        earliest, latest = F.least(*readings.values()), F.greatest(*readings.values())
+        return F.coalesce(*as_in_file, F.when(earliest == latest, earliest), day)
     return text

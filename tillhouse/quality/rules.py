@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
 from tillhouse.functions.text import is_known_region
 from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import ORDER_FIELDS
-from tillhouse.session import small_frame
+from tillhouse.session import checkpoint, small_frame
 
 MAX_QUANTITY = 1000
 # The standard range: the products that are accepted where no product table is given.
@@ -34,8 +34,6 @@ STANDARD_PRODUCTS = (
     "Gaming Console",
 )
 
-_SALTS = 4096
-
 
 class Check(NamedTuple):
     """A check, the column it is about, and how serious its failure is."""
@@ -117,28 +115,21 @@ def flag_fields(records: DataFrame, products: DataFrame) -> DataFrame:
 def flag_records(records: DataFrame, products: DataFrame) -> DataFrame:
     """Add every flag, and ``is_valid``: the record is sound and the first with its order id.
 
-    Records learn about their id's other records through a salt, so that a placeholder id on a
-    large share of them is spread over many tasks. Only repeated ids take part in the join.
+    One aggregate finds the repeated ids, and only those take part in the join.
     """
-    salt = F.pmod(F.hash("row_no"), F.lit(_SALTS))
-    salted = flag_fields(records, products).withColumn("_salt", salt)
-    same_id = Window.partitionBy("_id")
+    # In a struct, a missing id is an id like any other.
+    order_id = F.struct("order_id").alias("_id")
     repeated = (
-        records.groupBy(F.col("order_id").alias("_id"), salt.alias("_id_salt"))
-        .agg(F.count("*").alias("copies"), F.min("row_no").alias("first"))
-        .select(
-            "_id",
-            "_id_salt",
-            F.sum("copies").over(same_id).alias("_copies"),
-            F.min("first").over(same_id).alias("_first_row_no"),
-        )
-        .where(F.col("_copies") > 1)
+        records.groupBy(order_id)
+        .agg(F.count("*").alias("copies"), F.min("row_no").alias("_first_row_no"))
+        .where("copies > 1")
+        .drop("copies")
     )
-    same_key = F.equal_null("order_id", "_id") & (F.col("_salt") == F.col("_id_salt"))
     is_first = F.coalesce("_first_row_no", "row_no") == F.col("row_no")
     verdicts = {
         DUPLICATE_ORDER_ID.flag: F.isnotnull("_first_row_no"),
         "is_valid": F.col("is_sound") & is_first,
     }
-    joined = salted.join(repeated, same_key, "left")
-    return joined.withColumns(verdicts).drop("_salt", *repeated.columns)
+    flagged = flag_fields(records, products).select("*", order_id)
+    joined = Lookup(checkpoint(repeated), "_id").join(flagged, "left")
+    return joined.withColumns(verdicts).drop(*repeated.columns)

@@ -13,8 +13,10 @@ FROM (
     SELECT file_path, line_no, l.separator, l.positions, written, [
         regexp_replace(trim(written[1], ' '), '^ORD-(\d+)$', '\1'),
         regexp_replace(trim(written[2], ' '), '^(\d\d)/(\d\d)/(\d{4})$',
-            CASE date_order WHEN 'DAY_FIRST' THEN '\3-\2-\1' WHEN 'MONTH_FIRST' THEN '\3-\1-\2'
-                ELSE '\0' END),
+            CASE WHEN date_order = 'DAY_FIRST' OR trim(written[2], ' ')[1:2] > '12'
+                      OR trim(written[2], ' ')[1:2] = trim(written[2], ' ')[4:5] THEN '\3-\2-\1'
+                 WHEN date_order = 'MONTH_FIRST' OR trim(written[2], ' ')[4:5] > '12' THEN '\3-\1-\2'
+                 ELSE '\0' END),
         written[3],
         regexp_replace(trim(written[4], ' '), '^S(\d+)$', '\1'),
         written[5],
