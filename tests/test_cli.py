@@ -19,10 +19,12 @@ def run(spark, tmp_path, monkeypatch, capsys):
     return run_command
 
 
-def test_clean_publish_and_report(run):
+def test_clean_publish_report_and_withdraw(run):
     run("clean --raw @raw --bronze @bronze --silver @silver")
     assert "|region_kpi|1|30.0|1|" in run("publish --silver @silver --gold @gold")
     assert "|North|30.0|1|3|100.0|" in run("report --gold @gold")
+    layers = "--bronze @bronze --silver @silver --gold @gold"
+    assert "|1|REMOVED|" in run(f"withdraw {layers} sales/year=2025/month=01/a.csv")
 
 
 def test_load_and_copy_pad_the_month(spark, run, tmp_path):
@@ -37,6 +39,12 @@ def test_check_uses_the_standard_range_by_default(run):
     assert "a.csv|2|1|1|50.0|7|2|[INVALID_QUANTITY,NON_POSITIVE_REVENUE]|" in printed
 
 
+def test_check_takes_a_single_file(run, tmp_path):
+    land(tmp_path / "raw", 1, "b.csv", csv_line(3))
+    printed = run("check --raw @raw --output @quality --year 2025 --month 1 --file b.csv")
+    assert "b.csv|1|1|0|100.0|" in printed and "a.csv" not in printed
+
+
 def test_ingest_and_compact(run, tmp_path):
     run("ingest --raw @raw --bronze @bronze --state @state")
     land(tmp_path / "raw", 1, "b.csv", csv_line(3))

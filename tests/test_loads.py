@@ -25,6 +25,7 @@ from tillhouse.plans.daily_load import Lakehouse
 from tillhouse.plans.gold import Gold
 from tillhouse.plans.reconciliation import LayersOutOfBalance, reconcile
 from tillhouse.plans.silver import Silver, from_bronze
+from tillhouse.plans.withdrawal import faulty_deliveries, withdraw
 from tillhouse.session import small_frame
 from tillhouse.sources.exports import EXPORTS
 from tillhouse.sources.landing import Landing, Scope
@@ -47,7 +48,8 @@ def lake(spark, tmp_path):
 
 
 def assert_fully_loaded(lake):
-    assert lake.bronze.report(lake.raw_copy.read()) == RowCounts(read=8, valid=6, rejected=2)
+    assert lake.raw_copy.read().count() == 8
+    assert lake.bronze.report() == RowCounts(read=8, valid=6, rejected=2)
     orders = rows_of(lake.silver.sales.read(), "order_id", "quantity", "month")
     assert orders == [(1, 1, "01"), (2, 3, "02"), (4, 1, "01"), (7, 1, "12")]
     assert rows_of(lake.silver.product_summary.read()) == [("Laptop", 60.0, 6, 4, 10.0)]
@@ -68,7 +70,8 @@ def test_a_load_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(spark,
         return Lakehouse(spark, str(root)).load(Landing(spark, raw), 2025, month)
 
     load(1)
-    for step in [(Bronze, "load"), (Silver, "refresh"), (Silver, "summarise"), (Gold, "publish")]:
+    steps = (Bronze, "load"), (Silver, "refresh"), (Silver, "summarise"), (Gold, "publish_totals")
+    for step in steps:
         with stopped_at(*step):
             load(2)
         assert Gold(spark, f"{root}/gold").region_kpi.read().first().total_revenue == 40.0
@@ -169,3 +172,37 @@ def test_reconciliation_names_the_layers_that_are_out_of_balance(spark, lake):
     lake.gold.publish(lake.silver.sales.read().where("order_id = 1"))
     with pytest.raises(LayersOutOfBalance, match="^region_kpi cents: 1000 against 2000; store"):
         reconcile(feed, lake)
+
+
+def test_summaries_and_gold_read_no_month_that_a_load_left_alone(spark, raw, lake, tmp_path):
+    lake.load(Landing(spark, raw), 2025, 1)
+    with stopped_at(Silver, "summarise"):
+        lake.load(Landing(spark, raw), 2025, 2)
+    # December's file is ruined on purpose, so that reading it would fail.
+    (december,) = tmp_path.glob("lake/silver/sales/year=2024/*/*.parquet")
+    content = december.read_bytes()
+    december.write_bytes(bytes(len(content)))
+    lake.silver.summarise()
+    lake.gold.publish_totals(lake.silver.totals.current())
+    december.write_bytes(content)
+    assert_fully_loaded(lake)
+
+
+def test_a_withdrawal_is_finished_by_repeating_it_and_spares_other_months(spark, lake, tmp_path):
+    bad = [feed_row(n, arrived="2025-01-10", source_file="bad.csv") for n in (1, 2, None)]
+    good = [feed_row(1, "2025-02-01", quantity=2), *[feed_row(3, "2024-12-01")] * 8, feed_row(None)]
+    feed = feed_of(spark, *bad, *good)
+    assert rows_of(faulty_deliveries(feed)) == [("bad.csv",)]
+    lake.rebuild(feed)
+    layers = [f"{tmp_path}/lake/{name}" for name in ("bronze", "silver", "gold")]
+    december = [data_files(f"{layer}/sales/year=2024") for layer in layers[:2]]
+
+    with stopped_at(Silver, "summarise"):
+        withdraw(spark, *layers, faulty_deliveries(feed))
+    changed = withdraw(spark, *layers, faulty_deliveries(feed))
+    expected = [(1, "REPLACED", 20.0), (2, "REMOVED", None)]
+    assert rows_of(changed, "order_id", "outcome", "new_revenue") == expected
+    assert lake.bronze.report() == RowCounts(read=10, valid=9, rejected=1)
+    assert rows_of(lake.silver.sales.read(), "order_id", "month") == [(1, "02"), (3, "12")]
+    assert rows_of(lake.gold.region_kpi.read()) == [("North", 30.0, 2, 3, 15.0, 20.0, 10.0)]
+    assert [data_files(f"{layer}/sales/year=2024") for layer in layers[:2]] == december

@@ -105,6 +105,16 @@ def store_region_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.region_mismatches(read_orders(spark, data_dir))
 
 
+def store_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders held against the store list, with one status for each store.
+
+    It finds stores that sell without being listed, listed stores that never sell, and sales
+    before a store's opening or after its closing, so that the list or the till can be put right.
+    """
+    store_list = read_export(spark, data_dir, "store_list")
+    return stores.against_store_list(read_orders(spark, data_dir), store_list)
+
+
 def store_silent_spells(
     spark: SparkSession, data_dir: str, period: tuple[date, date] = AUDITED_PERIOD
 ) -> DataFrame:

@@ -82,6 +82,31 @@ def region_mismatches(orders: DataFrame) -> DataFrame:
     return away.select("store_id", "region", "home_region", "total_orders", "total_revenue", share)
 
 
+def against_store_list(orders: DataFrame, store_list: DataFrame) -> DataFrame:
+    """Each listed or selling store's ``status``, and the revenue that the list casts doubt on.
+
+    That is all revenue of a store that is unnamed or unlisted, and otherwise that of the orders
+    before its opening or after its closing. A date that the list lacks sets no limit.
+    """
+    listed = store_list.select("store_id", "opened_on", "closed_on", F.lit(True).alias("listed"))
+    dated = Lookup(listed, "store_id").join(orders.withColumn("sold", F.lit(True)), "left")
+    early, late = F.expr("order_date < opened_on"), F.expr("order_date > closed_on")
+    status = (
+        F.when(F.isnull("store_id"), "NO_STORE_ID")
+        .when(F.count("listed") == 0, "UNLISTED")
+        .when(F.count("sold") == 0, "NO_ORDERS")
+        .when(F.some(early | late), "OUTSIDE_DATES")
+        .otherwise("OK")
+    )
+    return dated.unionByName(listed, allowMissingColumns=True).groupBy("store_id").agg(
+        status.alias("status"),
+        F.count("sold").alias("total_orders"),
+        F.count_if(early).alias("orders_before_opening"),
+        F.count_if(late).alias("orders_after_closing"),
+        money.total_revenue(F.isnull("listed") | early | late).alias("doubtful_revenue"),
+    )
+
+
 def silent_spells(orders: DataFrame, start: date, end: date, min_days: int = 7) -> DataFrame:
     """Runs of days without orders between a store's first order in a period and its ``end``."""
     in_period = F.col("order_date").between(start, end) & F.isnotnull("store_id")

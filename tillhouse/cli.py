@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import all_queries
-from tillhouse.plans import compaction
+from tillhouse.plans import compaction, withdrawal
 from tillhouse.plans.bronze import Bronze
 from tillhouse.plans.daily_load import Lakehouse
 from tillhouse.plans.gold import Gold, publish_gold
-from tillhouse.plans.raw_copy import RawCopy
+from tillhouse.plans.mart import SalesMart
+from tillhouse.plans.raw_copy import take_in
 from tillhouse.plans.reports import run_reports
-from tillhouse.plans.silver import clean_exports
+from tillhouse.plans.silver import Silver, clean_exports
 from tillhouse.quality import file_job
-from tillhouse.session import build_session
-from tillhouse.sources.landing import Landing, Scope
+from tillhouse.session import build_session, small_frame
+from tillhouse.sources.landing import EVERYTHING, Landing, Scope
 from tillhouse.streaming.ingest import FileIngest
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,8 @@ _FOLDERS = {
     "gold": "gold folder",
     "state": "folder for the stream's checkpoint",
     "output": "folder to write to",
+    "stores": "Parquet table of the listed stores",
+    "products": "Parquet table of the accepted products",
     "data": "folder of export tables",
 }
 
@@ -47,9 +50,10 @@ def load(spark: SparkSession, options: Options) -> None:
 
 
 def copy(spark: SparkSession, options: Options) -> None:
-    """Copy a month folder, or one file, into typed Parquet without validating it."""
+    """Copy a month folder's exports, or one, into typed Parquet; print what became of each file."""
     scope = Scope.at(datetime.now(UTC), options.year, options.month, options.file)
-    RawCopy(spark, options.output).copy(Landing(spark, options.raw), scope)
+    files = take_in(spark, options.raw, options.output, **vars(scope))
+    _show(files.orderBy(F.desc("status"), "found_path"), options)
 
 
 def clean(spark: SparkSession, options: Options) -> None:
@@ -70,11 +74,14 @@ def report(spark: SparkSession, options: Options) -> None:
 
 
 def check(spark: SparkSession, options: Options) -> None:
-    """Run the nine quality checks on every raw file and print the worst scores."""
+    """Check all raw files, or a given month folder or file, and print the worst scores."""
     products = None
     if options.products:
         products = spark.read.parquet(options.products).select("product").distinct()
-    scores = file_job.check_files(spark, options.raw, options.output, datetime.now(UTC), products)
+    now, named = datetime.now(UTC), (options.year, options.month, options.file)
+    scope = Scope.at(now, *named) if any(named) else EVERYTHING
+    stored = file_job.check_files(spark, options.raw, options.output, now, products, scope=scope)
+    scores = stored.where(scope.covers("file_path"))
     worst_first = [F.asc_nulls_last("quality_score"), "file_path"]
     _show(scores.select(*file_job.FILE_SCORES).orderBy(*worst_first), options)
 
@@ -84,6 +91,18 @@ def ingest(spark: SparkSession, options: Options) -> None:
     FileIngest(Landing(spark, options.raw), Bronze(spark, options.bronze), options.state).run()
 
 
+def withdraw(spark: SparkSession, options: Options) -> None:
+    """Back deliveries out of bronze, silver and gold, and print the orders that changed."""
+    files = small_frame(spark, [(path,) for path in options.files], {"source_file": "string"})
+    _show(withdrawal.withdraw(spark, options.bronze, options.silver, options.gold, files), options)
+
+
+def mart(spark: SparkSession, options: Options) -> None:
+    """Add silver's new orders to the sales mart, with any new stores and products."""
+    lists = (spark.read.parquet(path) for path in (options.stores, options.products))
+    SalesMart(spark, options.output).load(Silver(spark, options.silver).sales.read(), *lists)
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files in bronze's month folders."""
     months = compaction.compact(Bronze(spark, options.bronze).sales)
@@ -116,16 +135,19 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return own
 
-    for scoped in (add(load, "raw", "lake"), add(copy, "raw", "output")):
+    checking = add(check, "raw", "output")
+    checking.add_argument("--products", help=f"{_FOLDERS['products']}; default: the standard range")
+    for scoped in (add(load, "raw", "lake"), add(copy, "raw", "output"), checking):
         scoped.add_argument("--year", type=int, help="default: the current UTC year")
         scoped.add_argument("--month", type=int, help="default: the current UTC month")
         scoped.add_argument("--file", help="default: every file in the month folder")
     add(clean, "raw", "bronze", "silver")
     add(publish, "silver", "gold")
     add(report, "gold").add_argument("--database", default="default", help="an existing database")
-    add(check, "raw", "output").add_argument(
-        "--products", help="Parquet table of accepted products; default: the standard range"
+    add(withdraw, "bronze", "silver", "gold").add_argument(
+        "files", nargs="+", metavar="FILE", help="a delivery's path within the landing folder"
     )
+    add(mart, "silver", "stores", "products", "output")
     add(ingest, "raw", "bronze", "state")
     add(compact, "bronze")
     _add_queries(add(query))

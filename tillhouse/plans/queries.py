@@ -19,11 +19,13 @@ from tillhouse.plans import bronze, compaction, gold, load_requests, merges, rep
 from tillhouse.plans.bronze import Bronze
 from tillhouse.plans.daily_load import Lakehouse
 from tillhouse.plans.gold import Gold
+from tillhouse.plans.mart import SalesMart
 from tillhouse.plans.raw_copy import RawCopy
 from tillhouse.plans.reconciliation import reconcile
 from tillhouse.plans.silver import Silver, read_orders
 from tillhouse.plans.snapshots import RegionSnapshots
-from tillhouse.plans.totals import by_revenue, totals_by
+from tillhouse.plans.totals import GRAIN, by_revenue, totals_by
+from tillhouse.plans.withdrawal import faulty_deliveries, withdraw
 from tillhouse.schemas import MONTH_PARTITIONS
 from tillhouse.session import checkpoint, scratch_folder
 from tillhouse.sources.archive import Archive, restore_landing
@@ -37,6 +39,7 @@ log = logging.getLogger(__name__)
 RELOADED_MONTH = Scope("2025", "02")
 FIRST_LOAD_AT = datetime(2025, 2, 15, tzinfo=UTC)
 CORRECTIONS_FROM = datetime(2025, 1, 1, tzinfo=UTC)
+SECOND_MART_LOAD_FROM = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def raw_month_copy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,12 +277,43 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     that don't balance.
     """
     feed, lake = read_export(spark, data_dir, "order_feed"), Lakehouse(spark, scratch_folder(spark))
-    lake.bronze.load(feed)
-    lake.silver.rebuild(lake.bronze)
-    lake.gold.publish(lake.silver.sales.read())
+    lake.rebuild(feed)
     return reconcile(feed, lake)
 
 
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then back out every delivery that is over a tenth invalid; list the changes.
+
+    The valid rows of such a file can't be trusted either. Each order that silver had from one is
+    replaced by its row in another delivery, or removed, and gold is published again.
+    """
+    feed, root = read_export(spark, data_dir, "order_feed"), scratch_folder(spark)
+    lake = Lakehouse(spark, root)
+    lake.rebuild(feed)
+    layers = (f"{root}/{layer}" for layer in ("bronze", "silver", "gold"))
+    return withdraw(spark, *layers, faulty_deliveries(feed))
+
+
+def sales_mart_load(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = SECOND_MART_LOAD_FROM
+) -> DataFrame:
+    """Load the orders into the sales mart in two batches; return each fact with its members.
+
+    Stores and products keep their keys from load to load, so earlier facts never need rewriting.
+    """
+    orders, mart = checkpoint(read_orders(spark, data_dir)), SalesMart(spark, scratch_folder(spark))
+    lists = [read_export(spark, data_dir, name) for name in ("store_list", "product_list")]
+    is_early = F.col("ingested_at") < F.lit(second_load_from)
+    for batch in (is_early, ~is_early):
+        mart.load(orders.where(batch), *lists)
+    return mart.read().select(
+        *("order_id", "order_date", "region"),
+        *("store_key", "store_id", "home_region", "store_listed"),
+        *("product_key", "product", "family", "product_listed"),
+        *("quantity", "revenue"),
+    )
+
+
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three gold tables from stored silver; return their control totals.
 
@@ -396,7 +430,7 @@ def _stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    figures = gold.store_performance(totals_by(read_orders(spark, data_dir), *gold.GRAIN))
+    figures = gold.store_performance(totals_by(read_orders(spark, data_dir), *GRAIN))
     return Gold(spark, scratch_folder(spark)).store_performance.overwrite(figures).read()
 
 
