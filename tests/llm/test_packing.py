@@ -24,13 +24,14 @@ def unpacked(ids):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(name):
+def test_the_encoder_gives_the_tokenizers_own_ids(name):
     tokenizer, encoder = Tokenizer.from_str(definition(name)), Encoder(definition(name))
     scraps = [*"    \n\n\t\r\xa0\xa0\x85\x1c\u2003\u180e'.,é😀7", "'s", "'ll", "the", "Word"]
     draw = random.Random(8)
     texts = ["".join(draw.choices(scraps, k=draw.randrange(14))) for _ in range(4000)]
-    for text in [*texts, "a  <|endoftext|> b"]:
-        assert unpacked(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in [*texts, "a  <|endoftext|> b", "ab" * 50_000, " " * 1_100_000 + "a"]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert unpacked(encoder.encode(text)) == expected
 
 
 @pytest.mark.parametrize("scale", [0, 0.05, 3, 10**9])
@@ -58,7 +59,7 @@ def test_fitted_patterns_beat_best_fit_where_only_triples_fill_a_sequence():
 def test_documents_can_be_read_back_from_the_sequences(spark):
     rows = [*odd_rows(), *((100 + n, prose(n, n)) for n in range(90)), (200, " the" * 63)]
     packed = stored(pack(token_pieces(corpora.with_clashing_columns(spark, rows), 64, 2), 64))
-    tokens = {number: unpacked(ids) for number, ids in listed(sequences(packed), "sequence_id", "ids")}
+    tokens = {n: unpacked(ids) for n, ids in listed(sequences(packed), "sequence_id", "ids")}
     places = listed(packed, "doc_id", "piece", "start", "sequence_id", "offset", "length")
     found = [(*piece, tokens[number][at : at + size]) for *piece, number, at, size in places]
 

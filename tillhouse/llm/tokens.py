@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,9 +23,6 @@ from tillhouse.llm.texts import slabs
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
-# A task remembers the ids of this many words, of up to this length. Others are encoded anew.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_LENGTH = 40
 
 _PIECES = pa.schema(
     {
@@ -34,8 +33,11 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-# A byte-level tokenizer always starts a new token at a space that something visible follows.
-_WORD_BREAK = re.compile(r" (?=[^\s\u180e])")
+# How byte-level tokenizers split a text, and the bytes that they spell as code points from 256 on.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_INVISIBLE_BYTES = (*range(33), *range(127, 161), 173)
+_RUN_CHARACTERS = 500
+_LONG_RUN = re.compile(rf"\S{{{_RUN_CHARACTERS}}}|\s{{{_RUN_CHARACTERS}}}")
 
 
 def token_pieces(
@@ -56,47 +58,60 @@ def token_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-class Encoder(dict[str, bytes]):
-    """Gives the tokenizer's own ids several times as fast, by encoding each distinct word once.
+class Encoder:
+    """Gives a tokenizer's ids. For plain byte-level BPE, tiktoken finds them ten times as fast.
 
-    That is exact for plain byte-level tokenizers. Any other encodes whole texts.
+    The tokenizer itself takes all else: other models, texts that hold one of its added tokens, and
+    texts with very long runs, which would cost tiktoken quadratic time or overflow its stack.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._by_word = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-        )
+        settings = json.loads(self._tokenizer.to_str())
         self._added = [token["content"] for token in settings["added_tokens"]]
-        self._splitter, self._model = self._tokenizer.pre_tokenizer, self._tokenizer.model
+        self._ranked = _ranked_encoding(settings)
 
     def encode(self, text: str) -> bytes:
         """The text's ids, packed."""
-        if not self._by_word or any(token in text for token in self._added):
+        if (
+            self._ranked is None
+            or any(token in text for token in self._added)
+            or any(_LONG_RUN.match(text, at) for at in range(0, len(text), _RUN_CHARACTERS))
+        ):
             return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *rest = _WORD_BREAK.split(text)
-        return self._encode_part(first) + b"".join(map(self.__getitem__, rest))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_part(" " + word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def _encode_part(self, text: str) -> bytes:
-        parts = self._splitter.pre_tokenize_str(text)
-        return _packed([token.id for part, _ in parts for token in self._model.tokenize(part)])
+        return _packed(self._ranked.encode_to_numpy(text, disallowed_special=()))
+
+
+def _ranked_encoding(settings: dict[str, Any]) -> tiktoken.Encoding | None:
+    """The same tokenizer for tiktoken, if it is byte-level BPE whose ids rank its merges."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    if (
+        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+        or settings["normalizer"]
+        or splitter["add_prefix_space"]
+        or not splitter["use_regex"]
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    ):
+        return None
+    merged = [left + right for left, right in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    single_bytes = [token for token in model["vocab"] if len(token) == 1]
+    if ids != sorted(set(ids)) or len(single_bytes) != 256:
+        return None
+    spelling = dict(enumerate(_INVISIBLE_BYTES, 256))
+    ranks = {
+        token.translate(spelling).encode("latin-1"): model["vocab"][token]
+        for token in single_bytes + merged
+    }
+    return tiktoken.Encoding(
+        "ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(ids: list[int] | np.ndarray) -> bytes:
+    return np.asarray(ids, "<u4").tobytes()
 
 
 def _pieces(
