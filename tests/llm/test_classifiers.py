@@ -37,7 +37,8 @@ def test_toxicity_finds_held_out_toxic_documents_and_spares_the_others(spark, da
 
 
 def test_only_clear_labels_outside_the_held_out_fold_are_learnt_from(spark):
-    rows = [(n, n % 2) for n in range(40)] + [(1, 1), (2, 1), (3, 0), (None, 1), (50, None), (51, 7)]
+    rows = [(n, n % 2) for n in range(40)]
+    rows += [(1, 1), (2, 1), (3, 0), (None, 1), (50, None), (51, 7)]
     expected = [row for row in rows[:40] if zlib.crc32(b"%d" % row[0]) % 5 and row[0] not in (2, 3)]
     assert listed(training_labels(small_frame(spark, rows, LABELS), "label")) == in_order(expected)
 
@@ -46,7 +47,8 @@ def test_a_word_hashes_alike_wherever_it_stands_in_a_long_text():
     texts = [b"", b"alpha beta " * 40_000, b"", b"alps,beta"]
     parts = list(words.read_words(texts, words.byte_kinds(b"abehlpst")))
     hashes = np.concatenate([part.hashes() for part in parts])
-    assert np.bincount(np.concatenate([part.text_of for part in parts])).tolist() == [0, 80_000, 0, 2]
+    text_of = np.concatenate([part.text_of for part in parts])
+    assert np.bincount(text_of).tolist() == [0, 80_000, 0, 2]
     assert len(set(hashes[:-2:2])) == len(set(hashes[1::2])) == 1 and len(set(hashes)) == 3
     assert len(set(np.concatenate([part.hashes(3) for part in parts]))) == 2
 
@@ -83,7 +85,8 @@ def test_quality_is_fitted_on_and_applied_to_odd_rows(spark):
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in good[:45] + junk[:20]]
     labels += [(doc_id, 1) for doc_id in (1, 2, 3, 4, 6, -8, 9, 10, 999)]
     docs = corpora.with_clashing_columns(spark, good + junk + odd_rows())
-    kept = quality.drop_low_quality(docs, quality.fit_quality(docs, small_frame(spark, labels, LABELS)))
+    model = quality.fit_quality(docs, small_frame(spark, labels, LABELS))
+    kept = quality.drop_low_quality(docs, model)
     assert listed(kept) == in_order((*row, *CLASHING) for row in good + odd_rows())
 
 

@@ -8,7 +8,7 @@ from tillhouse.session import small_frame
 
 BENCHMARK = {"item_id": "bigint", "text": "string"}
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
-ITEMS = [(9, TWELVE), (10, "Ten, ELEVEN?"), (11, "?!"), (12, None), (None, "café noir"), (9, TWELVE)]
+ITEMS = [*[(9, TWELVE)] * 2, (10, "Ten, ELEVEN?"), (11, "?!"), (12, None), (None, "café noir")]
 
 
 def test_the_automaton_finds_what_a_search_for_every_window_finds():

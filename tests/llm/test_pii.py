@@ -13,14 +13,15 @@ def digits(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
-def passes_luhn(number):
-    return sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(number[::-1])) % 10 == 0
+def is_card(number):
+    total = sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(number[::-1]))
+    return 14 <= len(number) <= 19 and total % 10 == 0
 
 
 PLAIN_KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda t: 14 <= len(digits(t)) <= 19 and passes_luhn(digits(t))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda text: is_card(digits(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
 
@@ -41,8 +42,8 @@ def spans_of(docs, *fields):
 
 
 def test_spans_equal_those_of_plain_patterns_on_tangled_text(spark):
-    scraps = [*"@.+-_ ()7\né😀", "a.b", "a@b.c", "00", "256", "1.2.3.4", "+1 (555) 010-0199", " version "]
-    scraps += ["4111 1111 1111 1111", "30569309025904", " example ", " order ", " total "]
+    scraps = [*"@.+-_ ()7\né😀", "a.b", "a@b.c", "00", "256", "1.2.3.4", "+1 (555) 010-0199"]
+    scraps += ["4111 1111 1111 1111", "30569309025904", " sample ", " order ", " sum ", " build "]
     draw = random.Random(6)
     rows = [(n, "".join(draw.choices(scraps, k=draw.randrange(25)))) for n in range(1500)]
     found = [

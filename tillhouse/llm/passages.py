@@ -119,7 +119,7 @@ def window_places(regions: DataFrame, window: int) -> DataFrame:
 
 
 def excerpts(rows: DataFrame) -> DataFrame:
-    """A row for each of a row's ``spans``, with the span's fields and just its words as ``text``."""
+    """A row for each of the ``spans``, with the span's fields and just its words as ``text``."""
 
     def compute(texts: list[bytes], starts: list[list[int]], ends: list[list[int]]) -> list[list]:
         return [

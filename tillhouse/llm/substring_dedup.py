@@ -84,7 +84,8 @@ def _sharded(passages: DataFrame) -> DataFrame:
     size = passages.agg(F.sum(F.length("text"))).collect()[0][0] or 0
     shard = F.pmod("home", F.lit(max(1, math.ceil(size / SHARD_BYTES))))
     load = F.sum(F.col("occurrences") * F.col("words")).over(Window.partitionBy("shard"))
-    return stored(passages.withColumn("shard", shard).withColumn("lanes", F.ceil(load / LANE_WORDS)))
+    lanes = F.ceil(load / LANE_WORDS)
+    return stored(passages.withColumn("shard", shard).withColumn("lanes", lanes))
 
 
 def _matches(passages: pa.Table, streams: pa.Table) -> pa.Table:

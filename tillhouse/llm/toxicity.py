@@ -75,7 +75,7 @@ class ToxicityModel:
 def fit_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from ``toxic`` documents and ``unlabelled`` ones, of which the share ``prior`` is toxic.
+    """Learn from ``toxic`` documents and ``unlabelled`` ones, whose toxic share is ``prior``.
 
     Frequencies are counted over all unlabelled documents. The weights are fitted on up to
     ``max_examples`` ids from either table, and a repeated row is one example. If either table is
@@ -140,7 +140,8 @@ def _examples(docs: DataFrame, cues: Lexicon) -> Examples:
         found = cues.measure(texts)
         order = np.argsort(found.rows, kind="stable")
         by_text = np.split(order, np.searchsorted(found.rows[order], range(1, len(texts))))
-        return [(found.columns[own].astype("i2"), found.values[own].astype("f4")) for own in by_text]
+        columns, values = found.columns.astype(np.int16), found.values.astype(np.float32)
+        return [(columns[own], values[own]) for own in by_text]
 
     measure = text_function(entries, "struct<columns:array<smallint>,values:array<float>>")
     table = (
