@@ -7,7 +7,7 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, documents, in_order, listed, odd_rows, prose
 from tillhouse.llm import network, quality, queries, toxicity, words
-from tillhouse.llm.learning import sigmoid, training_labels
+from tillhouse.llm.learning import drawn, sigmoid, training_labels
 from tillhouse.llm.positive_unlabelled import Examples, fit_linear
 from tillhouse.session import small_frame
 
@@ -43,6 +43,12 @@ def test_only_clear_labels_outside_the_held_out_fold_are_learnt_from(spark):
     assert listed(training_labels(small_frame(spark, rows, LABELS), "label")) == in_order(expected)
 
 
+def test_a_training_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
+    ids = spark.range(5000).toDF("doc_id")
+    one, other = (listed(drawn(ids.repartition(tasks), 100)) for tasks in (1, 7))
+    assert one == other and len(one) == 100
+
+
 def test_a_word_hashes_alike_wherever_it_stands_in_a_long_text():
     texts = [b"", b"alpha beta " * 40_000, b"", b"alps,beta"]
     parts = list(words.read_words(texts, words.byte_kinds(b"abehlpst")))

@@ -27,9 +27,13 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def drawn(rows: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` rows, chosen repeatably by ``doc_id``. That bound lets them be broadcast."""
-    chosen = rows.orderBy(F.xxhash64(F.lit("sample"), "doc_id")).limit(most)
-    return F.broadcast(stored(chosen))
+    """Up to ``most`` rows, chosen repeatably by ``doc_id``. That bound lets them be broadcast.
+
+    Only about twice as many enter the final choice, however many tasks the rows are spread over.
+    """
+    draw = F.xxhash64(F.lit("sample"), "doc_id") / 2.0**64 + 0.5
+    likely = rows.where(draw * rows.count() <= 2 * most)
+    return F.broadcast(stored(likely.orderBy(draw).limit(most)))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

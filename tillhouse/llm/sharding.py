@@ -6,6 +6,8 @@ Going from n to m shards moves a share of 1 - n/m of the keys, all of them into
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from tillhouse.operators.running import running_sums
 MULTIPLIER = 2862933555777941757
 # A key makes about ln(n) jumps. The chance of more than this many is below 1e-50 for any int n.
 MOST_JUMPS = 128
-# Slots are numbered in blocks of about this many rows, so no task sorts a whole shard.
-BLOCK_ROWS = 256
 
 _LOW_HALF = 0xFFFFFFFF
 
@@ -50,9 +50,9 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's ``shard``, decided by column ``key``, and its ``slot`` there.
 
     Slots run from 0 without gaps, in an order that is a repeatable shuffle of the ids. Rows that
-    repeat an id get neighbouring slots.
+    repeat an id get neighbouring slots. A shard is numbered in blocks, by many tasks.
     """
-    blocks_per_shard = max(2, docs.count() // (shards * BLOCK_ROWS))
+    blocks_per_shard = math.isqrt(docs.count() // shards) + 1
     dealt = docs.select(
         F.struct("*").alias("row"),
         shard_of(key, shards).alias("shard"),
