@@ -10,8 +10,9 @@ from tokenizers import Tokenizer
 from tests.llm import corpora
 from tests.llm.corpora import in_order, listed, odd_rows, prose
 from tillhouse.llm import patterns
+from tillhouse.llm.encoder import Encoder
 from tillhouse.llm.packing import pack, sequences
-from tillhouse.llm.tokens import TOKENIZER_FILE, Encoder, token_pieces
+from tillhouse.llm.tokens import TOKENIZER_FILE, token_pieces
 from tillhouse.session import small_frame, stored
 
 
@@ -26,12 +27,13 @@ def unpacked(ids):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     tokenizer, encoder = Tokenizer.from_str(definition(name)), Encoder(definition(name))
-    scraps = [*"    \n\n\t\r\xa0\xa0\x85\x1c\u2003\u180e'.,é😀7", "'s", "'ll", "the", "Word"]
+    scraps = [*"    \n\n\t\r\xa0\xa0\x85\x1c\u2003\u180e'.,é😀7я語\u3000", "'s", "'ll", "the", "Word"]
     draw = random.Random(8)
     texts = ["".join(draw.choices(scraps, k=draw.randrange(14))) for _ in range(4000)]
-    for text in [*texts, "a  <|endoftext|> b", "ab" * 50_000, " " * 1_100_000 + "a"]:
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert unpacked(encoder.encode(text)) == expected
+    texts += ["a  <|endoftext|> b", "ab" * 50_000, " " * 1_100_000 + "a"]
+    for some in (texts, [""], ["word"], []):
+        expected = tokenizer.encode_batch(some, add_special_tokens=False)
+        assert [ids.tolist() for ids in encoder.encode(some)] == [each.ids for each in expected]
 
 
 @pytest.mark.parametrize("scale", [0, 0.05, 3, 10**9])

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import os
-import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
+from tillhouse.llm.encoder import Encoder
 from tillhouse.llm.frames import text_bytes
 from tillhouse.llm.texts import slabs
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-ID_BYTES = 4
 
+_ENCODED_AT_ONCE_BYTES = 4 << 20
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -33,11 +29,6 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-# How byte-level tokenizers split a text, and the bytes that they spell as code points from 256 on.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_INVISIBLE_BYTES = (*range(33), *range(127, 161), 173)
-_RUN_CHARACTERS = 500
-_LONG_RUN = re.compile(rf"\S{{{_RUN_CHARACTERS}}}|\s{{{_RUN_CHARACTERS}}}")
 
 
 def token_pieces(
@@ -58,74 +49,17 @@ def token_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-class Encoder:
-    """Gives a tokenizer's ids. For plain byte-level BPE, tiktoken finds them ten times as fast.
-
-    The tokenizer itself takes all else: other models, texts that hold one of its added tokens, and
-    texts with very long runs, which would cost tiktoken quadratic time or overflow its stack.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(self._tokenizer.to_str())
-        self._added = [token["content"] for token in settings["added_tokens"]]
-        self._ranked = _ranked_encoding(settings)
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, packed."""
-        if (
-            self._ranked is None
-            or any(token in text for token in self._added)
-            or any(_LONG_RUN.match(text, at) for at in range(0, len(text), _RUN_CHARACTERS))
-        ):
-            return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        return _packed(self._ranked.encode_to_numpy(text, disallowed_special=()))
-
-
-def _ranked_encoding(settings: dict[str, Any]) -> tiktoken.Encoding | None:
-    """The same tokenizer for tiktoken, if it is byte-level BPE whose ids rank its merges."""
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    if (
-        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-        or settings["normalizer"]
-        or splitter["add_prefix_space"]
-        or not splitter["use_regex"]
-        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-    ):
-        return None
-    merged = [left + right for left, right in model["merges"]]
-    ids = [model["vocab"][token] for token in merged]
-    single_bytes = [token for token in model["vocab"] if len(token) == 1]
-    if ids != sorted(set(ids)) or len(single_bytes) != 256:
-        return None
-    spelling = dict(enumerate(_INVISIBLE_BYTES, 256))
-    ranks = {
-        token.translate(spelling).encode("latin-1"): model["vocab"][token]
-        for token in single_bytes + merged
-    }
-    return tiktoken.Encoding(
-        "ranked", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-    )
-
-
-def _packed(ids: list[int] | np.ndarray) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
-
-
 def _pieces(
     batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = Encoder(definition), _packed([end_id])
+    encoder = Encoder(definition)
     for batch in batches:
-        for slab in slabs(batch["text"]):
+        for slab in slabs(batch["text"], _ENCODED_AT_ONCE_BYTES):
+            texts = [text.decode(errors="replace") for text in batch["text"][slab].to_pylist()]
             rows = []
-            for doc in batch[slab].to_pylist():
-                ids = encoder.encode(doc["text"].decode(errors="replace")) + end
-                stops = range(len(ids) // ID_BYTES, 0, -capacity)
-                for piece, stop in enumerate(reversed(stops)):
+            for doc_id, own in zip(batch["doc_id"][slab].to_pylist(), encoder.encode(texts)):
+                ids = np.append(own, end_id).astype("<u4")
+                for piece, stop in enumerate(reversed(range(len(ids), 0, -capacity))):
                     start = max(0, stop - capacity)
-                    own = ids[start * ID_BYTES : stop * ID_BYTES]
-                    rows.append((doc["doc_id"], piece, start, stop - start, own))
+                    rows.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))
             yield pa.record_batch(list(zip(*rows, strict=True)), _PIECES)
