@@ -85,6 +85,14 @@ def test_positives_hidden_among_the_unlabelled_are_found():
     assert np.flatnonzero(unlabelled.times(weights) + bias > 0).tolist() == list(range(200))
 
 
+def test_a_strong_feature_of_many_harmless_copies_does_not_stall_learning():
+    positives = Examples(100, np.arange(100), np.arange(100) % 10, np.ones(100))
+    columns = np.concatenate([np.arange(100) % 10, np.full(300, 10)])
+    unlabelled = Examples(1000, np.arange(400), columns, np.where(columns == 10, 50.0, 1.0))
+    weights, bias = fit_linear(positives, unlabelled, 11, prior=0.1)
+    assert np.flatnonzero(unlabelled.times(weights) + bias > 0).tolist() == list(range(100))
+
+
 def test_quality_is_fitted_on_and_applied_to_odd_rows(spark):
     good = [(100 + n, lettered(n, 80)) for n in range(60)]
     junk = [(200 + n, lettered(n, 80).replace(" ", " ### ")) for n in range(30)]

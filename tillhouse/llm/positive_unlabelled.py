@@ -64,12 +64,14 @@ def fit_linear(
             known_slopes *= -2
         else:
             unknown_slopes *= -1
-        return [
+        slopes = (
             positives.column_sums(known_slopes, width)
             + unlabelled.column_sums(unknown_slopes, width)
-            + per_positive * (L1_PENALTY + 2 * L2_PENALTY * weights),
-            known_slopes.sum() + unknown_slopes.sum(),
-        ]
+            + per_positive * (L1_PENALTY + 2 * L2_PENALTY * weights)
+        )
+        # A weight held at zero has no slope, or a common harmless feature would damp all others.
+        can_move = (weights > 0) | (slopes < 0)
+        return [slopes * can_move, known_slopes.sum() + unknown_slopes.sum()]
 
     adam([weights, bias], gradients, STEPS, LEARNING_RATE, damping=1.0)
     return np.maximum(weights, 0), float(bias[0])
