@@ -66,16 +66,18 @@ def near_copy_groups(
     nodes = stored(
         prints.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("members"))
     )
-    labelled = stored(connected_components(nodes, close_links(nodes, max_distance)))
-    groups = stored(
-        labelled.groupBy("component")
-        .agg(F.min("first").alias("first"), F.sum("members").alias("members"))
-        .where("members > 1")
-        .drop("members")
+    links = close_links(nodes, max_distance)
+    linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    grouped = stored(
+        Lookup(stored(connected_components(linked, links)), "node")
+        .join(nodes, "left")
+        .where("component IS NOT NULL OR members > 1")
+        .select("node", "first", F.coalesce("component", "node").alias("component"))
     )
-    grouped = Lookup(groups, "component").join(labelled.select("node", "component"))
+    firsts = stored(grouped.groupBy("component").agg(F.min("first").alias("first")))
+    labels = Lookup(firsts, "component").join(grouped.drop("first")).drop("component")
     first = F.coalesce("first", "key")
-    return Lookup(stored(grouped.drop("component")), "node").join(prints, "left").select(
+    return Lookup(stored(labels), "node").join(prints, "left").select(
         F.col("key.doc_id").alias("doc_id"),
         F.col("node").alias("fingerprint"),
         first["doc_id"].alias("component_id"),
