@@ -5,7 +5,7 @@ from tests.helpers import plan_of
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, in_order, listed
 from tillhouse.llm.queries import URL_RULES
-from tillhouse.llm.url_filter import RULES, drop_blocked, judge_urls
+from tillhouse.llm.url_filter import drop_blocked, judge_urls, rule_table
 from tillhouse.session import small_frame
 
 PAGES = {"page_id": "bigint", "url": "string"}
@@ -28,7 +28,7 @@ JUDGED = [
 
 def test_addresses_at_the_edges_of_rules(spark):
     pages = corpora.with_clashing_columns(spark, [(None, row[0]) for row in JUDGED * 2], PAGES)
-    rules = small_frame(spark, URL_RULES, RULES)
+    rules = rule_table(spark, URL_RULES)
     judged = judge_urls(pages.withColumn("verdict", pages.key), rules)
     assert listed(judged, "url", "host", "path", "rule", "verdict") == in_order(JUDGED * 2)
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(judged))
@@ -57,12 +57,12 @@ def test_many_nested_rules_against_trying_every_rule(spark, no_broadcasts):
     addresses = [("a.b" if n % 3 == 0 else host(0), path(7)) for n in range(3000)]
     pages = small_frame(spark, [(n, f"x://{h}{p}") for n, (h, p) in enumerate(addresses)], PAGES)
     unusable = [(None, "a", ""), ("allow", None, "/"), ("allow", "", ""), ("perhaps", "b", None)]
-    judged = judge_urls(pages, small_frame(spark, rules + unusable, RULES), default="block")
+    judged = judge_urls(pages, rule_table(spark, rules + unusable), default="block")
     expected = [(n, *decide(*address)) for n, address in enumerate(addresses)]
     assert listed(judged, "page_id", "verdict", "rule") == in_order(expected)
 
 
 def test_without_rules_every_page_gets_the_default(spark):
     pages = small_frame(spark, [(1, "http://example.net/")], PAGES)
-    judged = judge_urls(pages, small_frame(spark, [], RULES))
+    judged = judge_urls(pages, rule_table(spark, []))
     assert listed(judged, "rule", "verdict") == [(None, "allow")]

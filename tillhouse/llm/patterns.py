@@ -2,7 +2,7 @@
 
 A pattern lists the lengths that share a sequence. Patterns of up to three lengths that fill a
 sequence exactly are enumerated, and non-negative least squares finds how often to repeat each so
-that together they reproduce the histogram. The counts are rounded down, and the pieces left over
+that together they reproduce the histogram. The counts are rounded, and the pieces left over
 are packed best-fit, longest first. The work depends on the capacity, not on the corpus.
 """
 
@@ -14,6 +14,8 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+# About capacity**2 / 12 patterns fill a sequence. Beyond this many, the triples are thinned out.
+_MOST_PATTERNS = 400_000
 # The solver widens its working set of patterns this often, and takes so many steps on each set.
 _WIDENINGS = 30
 _STEPS = 150
@@ -39,12 +41,13 @@ def plan_packing(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """All rows of three lengths that occur, falling, that add up to the capacity; 0 is no piece."""
+    """Rows of three lengths that occur, falling, that add up to the capacity; 0 is no piece."""
     capacity = len(histogram) - 1
     occurs = histogram > 0
     occurs[0] = True
     found = [np.zeros((0, 3), np.int64)]
-    for last in np.flatnonzero(occurs[: capacity // 3 + 1]):
+    stride = capacity**2 // (12 * _MOST_PATTERNS) + 1
+    for last in np.flatnonzero(occurs[: capacity // 3 + 1])[::stride]:
         middle = np.arange(last, (capacity - last) // 2 + 1)
         rows = np.column_stack([capacity - last - middle, middle, np.full_like(middle, last)])
         found.append(rows[occurs[rows].all(axis=1)])

@@ -16,7 +16,7 @@ from tillhouse.llm.packing import pack
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tokens import token_pieces
 from tillhouse.operators.lookup import Lookup
-from tillhouse.session import small_frame, stored
+from tillhouse.session import stored
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -47,7 +47,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl policy allows or blocks each page, and by which rule."""
-    rules = small_frame(spark, URL_RULES, url_filter.RULES)
+    rules = url_filter.rule_table(spark, URL_RULES)
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -8,21 +8,27 @@ rules are a table like any other and may run to many millions.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import attach
 from tillhouse.llm.prefix_join import composite_key, prefix_join
-from tillhouse.schemas import Schema
 from tillhouse.session import stored
 
 ALLOW, BLOCK = "allow", "block"
-RULES: Schema = {"verdict": "string", "host": "string", "path": "string"}
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A table of a few rules, each given as verdict, host and path."""
+    listed = F.lit([list(rule) for rule in rules]).cast("array<array<string>>")
+    rows = spark.range(1).select(F.explode(listed).alias("rule"))
+    return rows.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Add the ``host`` and ``path`` of column ``url``, the deciding ``rule`` and its ``verdict``.
 
