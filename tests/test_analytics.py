@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.helpers import columns_of, feed_of, feed_row, rows_of
+from tests.helpers import columns_of, feed_of, feed_row, rows_of, write_exports
 from tillhouse.analytics import attribution, queries, sketches
+from tillhouse.catalog import all_queries
 from tillhouse.plans import silver
 
 
@@ -125,3 +126,21 @@ def test_the_effects_of_each_month_add_up_to_its_change(spark, data_dir, orders)
     found = queries.revenue_change_drivers(spark, data_dir).toPandas().groupby("order_month")
     assert found.effect.sum().to_dict() == pytest.approx(changes, abs=0.005)
     assert found.total_change.first().to_dict() == pytest.approx(changes, abs=0.005)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "month_close_restatement",
+        "price_volume_bridge",
+        "region_monthly_growth",
+        "revenue_change_drivers",
+        "revenue_cube",
+        "store_product_abc",
+        "store_rolling_revenue",
+    ],
+)
+def test_a_price_beyond_any_decimal_still_shows_in_the_figures(spark, tmp_path, name):
+    feed = [feed_row(1), feed_row(2, "2025-02-01", unit_price=1e40)]
+    found = rows_of(all_queries()[name](spark, write_exports(tmp_path, order_feed=feed)))
+    assert any(pytest.approx(1e40) in row for row in found)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,26 +125,28 @@ def price_volume_bridge(orders: DataFrame) -> DataFrame:
         orders, ["region", "product"], cents=money.revenue_cents(), units=F.sum("quantity")
     )
     now, before = F.col("cents"), F.col("cents_before")
+    units, units_before = F.col("units"), F.col("units_before")
 
     def total(cents: Column) -> Column:
-        return F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(34,10)")
+        return money.from_cents(F.zeroifnull(F.sum(cents)))
 
-    def six_decimals(cents: Column) -> Column:
-        return (F.round(cents, 4) / 100).cast("double")
+    def effect(dividend: Callable[[Column, Column], Column]) -> Column:
+        """The sum of ``dividend(now, before)`` over the units before, to six decimals."""
+        has_cents = F.greatest(now, before) < money.EXACT_BELOW
+        exact = dividend(*(F.when(has_cents, each).cast("decimal(15,0)") for each in (now, before)))
+        # The narrower the dividend's type, the more decimals Spark keeps of the quotient.
+        cents = F.zeroifnull(F.sum(exact.cast("decimal(28,0)") / units_before))
+        rough = F.when(~has_cents, dividend(now, before) / units_before)
+        return (F.round(cents, 4) / 100).cast("double") + total(rough)
 
-    # The narrower the dividend's type, the more decimals Spark keeps of the quotient.
-    extra_units_worth = ((F.col("units") - F.col("units_before")) * before).cast("decimal(28,0)")
-    volume = total(extra_units_worth / F.col("units_before"))
-    change = total(now) - total(before)
-    new, dropped = total(F.when(before.isNull(), now)), total(F.when(now.isNull(), -before))
     return (
         products.groupBy("region", month_label("month").alias("order_month"))
         .agg(
-            money.from_cents(change).alias("revenue_change"),
-            six_decimals(volume).alias("volume_effect"),
-            six_decimals(change - volume - new - dropped).alias("price_effect"),
-            money.from_cents(new).alias("new_product_effect"),
-            money.from_cents(dropped).alias("dropped_product_effect"),
+            total(F.zeroifnull(now) - F.zeroifnull(before)).alias("revenue_change"),
+            effect(lambda _, old: (units - units_before) * old).alias("volume_effect"),
+            effect(lambda new, old: new * units_before - old * units).alias("price_effect"),
+            total(F.when(before.isNull(), now)).alias("new_product_effect"),
+            total(F.when(now.isNull(), -before)).alias("dropped_product_effect"),
             (F.least(F.count(now), F.count(before)) > 0).alias("in_both_months"),
         )
         .where("in_both_months")

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A double holds every whole number below this exactly, with digits to spare for rounding.
-_EXACT_BELOW = 1e15
+EXACT_BELOW = 1e15
 # Sums of up to 10**14 amounts below this fit a decimal.
 _EXCESS_FROM = 1e21
 # Nearly every price is a whole number of ten-thousandths. Computing with those is exact, and
@@ -27,7 +27,7 @@ _HAS_WHOLE_TICKS = f"{_TICKS} / 10000 = unit_price"
 def revenue() -> Column:
     """Quantity times the decimal value of the unit price, rounded half-up to cents."""
     return F.expr(f"""
-        CASE WHEN {_HAS_WHOLE_TICKS} AND {_TICKS} * quantity < {_EXACT_BELOW:e}
+        CASE WHEN {_HAS_WHOLE_TICKS} AND {_TICKS} * quantity < {EXACT_BELOW:e}
              THEN floor(({_TICKS} * quantity + 50) / 100) / 100
              ELSE coalesce(double(round(quantity * try_cast(unit_price AS DECIMAL(27, 16)), 2)),
                            double(round(quantity * try_cast(unit_price AS DECIMAL(27, 6)), 2)),
@@ -35,20 +35,17 @@ def revenue() -> Column:
         END""")
 
 
-def to_cents(amount: str) -> Column:
-    """A column of amounts that are already rounded to cents, as exact numbers of cents."""
+def counted_cents(amount: str) -> Column:
+    """An amount that is already rounded to cents, as their exact number; 0 if it is excess."""
     return F.expr(f"""
-        CASE WHEN abs({amount}) * 100 < {_EXACT_BELOW:e}
+        CASE WHEN abs({amount}) * 100 < {EXACT_BELOW:e}
              THEN CAST(bigint(rint({amount} * 100)) AS DECIMAL(28, 0))
-             ELSE CAST(CAST({amount} AS DECIMAL(28, 2)) * 100 AS DECIMAL(28, 0))
+             WHEN abs({amount}) < {_EXCESS_FROM:e}
+             THEN CAST(CAST({amount} AS DECIMAL(28, 2)) * 100 AS DECIMAL(28, 0))
+             ELSE 0
         END""")
 
 
-def counted_cents(amount: str) -> Column:
-    """As :func:`to_cents`, but 0 for an amount that is :func:`excess`."""
-    return F.when(F.abs(F.expr(amount)) < _EXCESS_FROM, to_cents(amount)).otherwise(0)
-
-
 def excess(amount: str) -> Column:
     """An amount that is too large to be counted in cents, and 0 for any other."""
     return F.expr(f"if(abs({amount}) < {_EXCESS_FROM:e}, 0, {amount})")
@@ -60,16 +57,15 @@ def from_cents(cents: Column) -> Column:
 
 
 def revenue_cents(where: Column | None = None) -> Column:
-    """Aggregate: the ``revenue`` column summed in cents, optionally over some rows; 0 if none."""
-    cents = to_cents("revenue")
-    return F.zeroifnull(F.sum(cents if where is None else F.when(where, cents)))
+    """Aggregate: :func:`total_revenue` in whole cents, which as doubles still add up exactly."""
+    cents, beyond = _sums("revenue", where)
+    return cents.cast("double") + 100 * beyond
 
 
 def total_revenue(where: Column | None = None, amount: str = "revenue") -> Column:
     """Aggregate: the exact sum of an amount, optionally over some rows; 0 if none."""
-    parts = counted_cents(amount), excess(amount)
-    cents, beyond = (F.sum(part if where is None else F.when(where, part)) for part in parts)
-    return F.zeroifnull(from_cents(cents) + beyond)
+    cents, beyond = _sums(amount, where)
+    return from_cents(cents) + beyond
 
 
 def mean_amount(cents: Column, count: Column) -> Column:
@@ -80,9 +76,9 @@ def mean_amount(cents: Column, count: Column) -> Column:
 def price_sum() -> Column:
     """Aggregate: the exact sum of ``unit_price``, fractions of a cent included, but for
     :func:`price_excess`."""
-    in_ticks = f"{_HAS_WHOLE_TICKS} AND {_TICKS} < {_EXACT_BELOW:e}"
+    in_ticks = f"{_HAS_WHOLE_TICKS} AND {_TICKS} < {EXACT_BELOW:e}"
     ticks = f"sum(CAST(if({in_ticks}, bigint({_TICKS}), 0) AS DECIMAL(20, 0)))"
-    is_other = f"NOT ({in_ticks}) AND unit_price < {_EXACT_BELOW:e}"
+    is_other = f"NOT ({in_ticks}) AND unit_price < {EXACT_BELOW:e}"
     others = f"sum(CAST(if({is_other}, unit_price, NULL) AS DECIMAL(37, 14)))"
     parts = f"{ticks} * 0.0001", f"zeroifnull({others})"
     return F.expr(" + ".join(f"CAST({part} AS DECIMAL(37, 14))" for part in parts))
@@ -90,7 +86,7 @@ def price_sum() -> Column:
 
 def price_excess() -> Column:
     """Aggregate: the sum of the prices that are too large to have cents."""
-    return F.expr(f"sum(if(unit_price < {_EXACT_BELOW:e}, 0, unit_price))")
+    return F.expr(f"sum(if(unit_price < {EXACT_BELOW:e}, 0, unit_price))")
 
 
 def mean_price(total: Column, count: Column) -> Column:
@@ -100,7 +96,14 @@ def mean_price(total: Column, count: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` of two whole numbers, to two decimals; null if ``whole`` is 0."""
-    return _rounded_quotient(part, F.when(whole != 0, whole), Decimal(100))
+    exact = (number.try_cast("decimal(28,0)") for number in (part, F.nullifzero(whole)))
+    rough = F.round(100 * F.try_divide(part, whole), 2)
+    return F.coalesce(_rounded_quotient(*exact, Decimal(100)), rough)
+
+
+def _sums(amount: str, where: Column | None) -> list[Column]:
+    parts = counted_cents(amount), excess(amount)
+    return [F.zeroifnull(F.sum(part if where is None else F.when(where, part))) for part in parts]
 
 
 def _rounded_quotient(dividend: Column, divisor: Column, factor: Decimal) -> Column:
@@ -113,4 +116,4 @@ def _rounded_quotient(dividend: Column, divisor: Column, factor: Decimal) -> Col
     estimate = dividend * float(factor) / divisor
     thousandths = F.call_function("div", dividend, divisor * (Decimal("0.001") / factor))
     rounded = (F.round(thousandths, -1) * Decimal("0.001")).cast("double")
-    return F.when(F.abs(estimate) < _EXACT_BELOW, rounded).otherwise(estimate)
+    return F.when(F.abs(estimate) < EXACT_BELOW, rounded).otherwise(estimate)
