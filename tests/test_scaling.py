@@ -4,11 +4,17 @@ import re
 
 import pytest
 
-from tests.helpers import assert_as_stated, feed_of, feed_row, plan_of
+from tests.helpers import assert_as_stated, feed_of, feed_row, instant, plan_of
+from tillhouse.analytics import attribution
 from tillhouse.catalog import all_queries
 from tillhouse.operators.lookup import KeySet
 from tillhouse.plans import bronze, gold, silver
+from tillhouse.plans.merges import SilverMerge
 from tillhouse.plans.totals import totals_by
+from tillhouse.quality import file_job
+from tillhouse.session import checkpoint
+from tillhouse.sources import text_source
+from tillhouse.sources.archive import restore_landing
 
 QUERIES = all_queries()
 
@@ -18,6 +24,17 @@ def steps_of(frame):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
+def counted(rows, counter):
+    """The same rows, added to an accumulator each time that they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @pytest.fixture(scope="module")
 def sales(spark, tmp_path_factory):
     rows = silver.from_bronze(bronze.accepted(feed_of(spark, feed_row(1))))
@@ -55,6 +72,44 @@ def test_all_quality_counts_come_from_one_scan(spark, sample_dir):
     assert plan_of(QUERIES["dq_issues"](spark, sample_dir)).count("order_text.parquet") == 1
 
 
+def test_bronze_and_the_quality_job_read_each_line_once(spark, sample_dir, tmp_path, monkeypatch):
+    landing, read = restore_landing(spark, sample_dir), spark.sparkContext.accumulator(0)
+    later_lines = text_source.later_lines
+    monkeypatch.setattr(text_source, "later_lines", lambda *a: counted(later_lines(*a), read))
+    lines = later_lines(landing.files(), landing.root.qualified).count()
+    bronze.Bronze(spark, f"{tmp_path}/bronze").ingest(landing)
+    assert read.value == lines
+    file_job.check_files(spark, landing.root.path, f"{tmp_path}/quality", instant("2025-06-01"))
+    assert read.value == 2 * lines
+
+
+def test_a_merge_reads_its_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    batch = counted(feed_of(spark, feed_row(1), feed_row(None)), read)
+    SilverMerge(spark, str(tmp_path)).merge("2025-01", batch)
+    assert read.value == 2
+
+
+def test_the_cube_expands_totals_and_not_orders(spark, sample_dir):
+    steps = steps_of(QUERIES["revenue_cube"](spark, sample_dir))
+    assert steps[: steps.index("Expand")].count("Exchange") == 2
+
+
+def test_the_search_for_drivers_expands_the_cells_once(spark, larger_dir, monkeypatch):
+    def noting_checkpoint(rows):
+        steps.extend(steps_of(rows))
+        return checkpoint(rows)
+
+    steps = []
+    monkeypatch.setattr(attribution, "checkpoint", noting_checkpoint)
+    QUERIES["revenue_change_drivers"](spark, larger_dir)
+    assert steps.count("Expand") == 1
+
+
+def test_record_flags_are_set_without_shuffling_the_records(spark, sample_dir):
+    assert "Exchange" not in steps_of(QUERIES["dq_record_flags"](spark, sample_dir))
+
+
 @pytest.mark.parametrize("name", ["audit_sample", "dq_issue_samples"])
 def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample_dir)))

@@ -108,7 +108,7 @@ class Silver:
 
     def summarise(self) -> None:
         """Rewrite both summaries from the monthly totals; only months that changed are read."""
-        totals = self.totals.current()
+        totals = checkpoint(merged(self.totals.current(), "region", "product"))
         together(
             self.spark,
             lambda: self.product_summary.overwrite(product_summary(totals)),

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER
-from tillhouse.session import small_frame
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Table
 
 # Totals by these keys are fine enough for both summaries and all three gold tables.
@@ -86,32 +85,31 @@ def by_revenue(figures: DataFrame, *keys: str) -> DataFrame:
 class MonthlyTotals:
     """A stored table of orders, totalled per month by :data:`GRAIN`.
 
-    Each month's totals carry a digest of the names of the files that they were made from. Every
-    write makes new names, so a month is read again exactly if anything has written to it since.
+    After each update a note records a digest of every month's file names. Every write makes new
+    names, so a month is read again exactly if anything has written to it since.
     """
 
-    _VERSIONS = {**dict.fromkeys(MONTH_PARTITIONS, "string"), "version": "bigint"}
-
-    def __init__(self, orders: Table, path: str) -> None:
-        schema = {**{key: ORDER[key] for key in GRAIN}, **MEASURES, **self._VERSIONS}
+    def __init__(self, orders: Table, folder: str) -> None:
+        keys = {key: ORDER[key] for key in GRAIN} | dict.fromkeys(MONTH_PARTITIONS, "string")
         self._orders = orders
-        self._table = Table(orders.spark, path, schema, MONTH_PARTITIONS)
+        self._table = Table(orders.spark, f"{folder}/totals", MEASURES | keys, MONTH_PARTITIONS)
+        self._updates = Folder(orders.spark, f"{folder}/updates")
 
     def current(self) -> DataFrame:
         """Total the months that changed, and return the totals of all months."""
         self._orders.recover()
         digest = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
-        present = self._orders.files().groupBy(*MONTH_PARTITIONS).agg(digest).collect()
-        totalled = self._table.read().select(*self._VERSIONS).distinct().collect()
-        changed = list({month[:-1] for month in set(present) ^ set(totalled)})
-        if changed:
+        present = set(self._orders.files().groupBy(*MONTH_PARTITIONS).agg(digest).collect())
+        updates = len(self._updates.names("[0-9]*"))
+        noted = self._updates.read_note(str(updates))["months"] if updates else []
+        totalled = set(map(tuple, noted))
+        if present != totalled:
+            changed = list({month[:-1] for month in present ^ totalled})
             orders = self._orders.read().where(self._orders.within(changed))
-            versions = small_frame(self._orders.spark, present, self._VERSIONS)
-            totals = Lookup(versions, *MONTH_PARTITIONS).join(
-                totals_by(orders, *MONTH_PARTITIONS, *GRAIN)
-            )
-            if totalled:
+            totals = totals_by(orders, *MONTH_PARTITIONS, *GRAIN)
+            if present & totalled:
                 self._table.rewrite(changed, totals)
             else:
                 self._table.overwrite(totals)
+            self._updates.write_note(str(updates + 1), months=sorted(present))
         return self._table.read()

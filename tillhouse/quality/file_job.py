@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.selection import top_per_key
 from tillhouse.quality import evidence, rules, structure, summary
 from tillhouse.schemas import MONTH_PARTITIONS
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, together
 from tillhouse.sources.landing import EVERYTHING, Landing, Scope, store_by_folder
 from tillhouse.sources.table import Table
 
@@ -70,9 +70,12 @@ def check_files(
     accepted = rules.standard_products(spark) if products is None else products
     findings = checkpoint(_findings(rules.flag_fields(records, accepted)))
     offending = findings.where(_is_any(*_LISTED)).withColumn("row_count", F.col("total_records"))
-    store_by_folder(values, offending, "file_path", scope)
     stamped = _summaries(headers, findings).withColumn("run_timestamp", F.lit(run_time.isoformat()))
-    store_by_folder(summaries, stamped, "file_path", scope)
+    together(
+        spark,
+        lambda: store_by_folder(values, offending, "file_path", scope),
+        lambda: store_by_folder(summaries, stamped, "file_path", scope),
+    )
     return summaries.read().drop(*MONTH_PARTITIONS)
 
 

@@ -17,7 +17,7 @@ from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.orders import OrderLedger
 
 ALLOWED_LATENESS_DAYS = 7
-STORE_BUCKETS = 32
+STORE_BUCKETS = 16
 
 _DAILY_TOTALS = {
     "order_date": "date",
