@@ -9,7 +9,7 @@ from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import KeySet, Lookup
 from tillhouse.plans.bronze import Bronze
 from tillhouse.plans.gold import Gold
-from tillhouse.plans.silver import Silver, apply_changes, from_bronze, side_by_side
+from tillhouse.plans.silver import Silver, apply_changes, from_bronze, side, side_by_side
 from tillhouse.schemas import FEED
 from tillhouse.session import checkpoint, empty_frame, together
 from tillhouse.sources.table import Table
@@ -47,8 +47,11 @@ def withdraw(
 
     An order that silver took from such a file is ``REPLACED`` by its earliest row in any other
     file, or else ``REMOVED``. Only months that lose or gain a row are written. These changes are
-    added to ``withdrawn_orders`` in the silver folder, and those of these deliveries are returned.
+    added to ``withdrawn_orders`` in the silver folder. Those of these deliveries are returned,
+    with the new values as read back from silver.
+
     A withdrawal that was stopped is finished by repeating it, and a finished one changes nothing.
+    The raw files stay where they are, so loading their month again would bring them back.
     """
     bronze, silver = Bronze(spark, bronze_folder), Silver(spark, silver_folder)
     changed_orders = Table(spark, f"{silver_folder}/withdrawn_orders", CHANGED_ORDERS)
@@ -59,8 +62,8 @@ def withdraw(
     others = withdrawn.join(KeySet(losing, "order_id").pick(bronze.sales.read()), "anti")
     changes = checkpoint(side_by_side(from_bronze(others), losing, "right"))
     # They are listed first, because afterwards silver no longer knows what it held.
-    unlisted = _described(changes).join(changed_orders.read(), ["order_id", "old_source"], "anti")
-    changed_orders.append(unlisted)
+    described = _described(_values(losing, "old"), side(changes, "new"))
+    changed_orders.append(described.join(changed_orders.read(), ["order_id", "old_source"], "anti"))
     together(
         spark,
         lambda: bronze.replace_files(empty_frame(spark, FEED), files),
@@ -69,14 +72,15 @@ def withdraw(
     silver.summarise()
     Gold(spark, gold_folder).publish_totals(silver.totals.current())
     own = Lookup(files.toDF("old_source"), "old_source").join(changed_orders.read(), "semi")
-    return own.select(*CHANGED_ORDERS)
+    old = own.select("order_id", *(f"old_{name}" for name in _VERSION))
+    return _described(old, KeySet(old, "order_id").pick(silver.sales.read()))
 
 
-def _described(changes: DataFrame) -> DataFrame:
-    values = (
-        F.col(side)[field].alias(f"{side}_{name}")
-        for side in ("old", "new")
-        for name, field in _VERSION.items()
-    )
-    outcome = F.when(F.isnull("new"), "REMOVED").otherwise("REPLACED")
-    return changes.select("order_id", outcome.alias("outcome"), *values)
+def _values(orders: DataFrame, prefix: str) -> DataFrame:
+    return orders.selectExpr("order_id", *(f"{f} AS {prefix}_{n}" for n, f in _VERSION.items()))
+
+
+def _described(old_values: DataFrame, new_orders: DataFrame) -> DataFrame:
+    both = old_values.join(_values(new_orders, "new"), "order_id", "left")
+    outcome = F.when(F.isnull("new_source"), "REMOVED").otherwise("REPLACED")
+    return both.withColumn("outcome", outcome).select(*CHANGED_ORDERS)

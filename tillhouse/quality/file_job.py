@@ -56,16 +56,17 @@ def check_files(
     ``summaries`` in the output folder has one JSON record per file, with its score and issues.
     ``offending_values`` next to it has a JSON line for every region and product value that failed,
     and an issue says how many there are and where. Both are laid out by month folder. A run opens
-    only the files of its scope and replaces only their records. ``products`` defaults to the
-    standard range.
+    only the files of its scope and replaces only their records, so a scope without files changes
+    nothing. ``products`` defaults to the standard range.
     """
     summaries = Table(spark, f"{output_folder}/summaries", _SUMMARIES, MONTH_PARTITIONS, "json")
     values = Table(spark, f"{output_folder}/{VALUES_FOLDER}", _VALUES, MONTH_PARTITIONS, "json")
     landing = Landing(spark, raw_folder, listing)
-    if scope != EVERYTHING and not landing.holds(scope):
+    has_landed = scope == EVERYTHING or landing.holds(scope)
+    headers = checkpoint(landing.headers(scope)) if has_landed else None
+    if headers is None or (scope != EVERYTHING and headers.isEmpty()):
         return summaries.read().drop(*MONTH_PARTITIONS)
 
-    headers = checkpoint(landing.headers(scope))
     records = structure.records_by_header(headers, landing.data_lines(scope))
     accepted = rules.standard_products(spark) if products is None else products
     findings = checkpoint(_findings(rules.flag_fields(records, accepted)))
