@@ -121,7 +121,9 @@ def test_very_long_texts_are_linked_by_one_edit_anywhere_but_not_by_two(spark):
     assert rows_of(single_edit_links(nodes)) == [(1, 0), (2, 0)]
 
 
-def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
+@pytest.mark.parametrize("edges_at_once", [100, 1000])
+def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr("tillhouse.operators.components.EDGES_AT_ONCE", edges_at_once)
     star = [(400, leaf) for leaf in range(401, 700)]
     edges = [*itertools.pairwise(range(400)), *star, (700, 700)]
     random.Random(6).shuffle(edges)

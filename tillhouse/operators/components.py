@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import sys
 from collections.abc import Iterator
 
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import Lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import stored
 
 # The in-task functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task follows the paths among this many edges at a time.
+EDGES_AT_ONCE = 250_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's ``node`` id, shared by all that edges connect.
@@ -25,23 +29,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Every pass puts the nodes in a new pseudo-random order and merges each into the first node
     that it is seen to be connected with, until no edge is left. Seeing only its neighbours, that
     takes a logarithmic number of passes even on long chains (Bögeholz et al., "In-database
-    connected component analysis", ICDE 2020). Tasks also follow the paths inside each batch of
-    edges, which saves most of those passes.
+    connected component analysis", ICDE 2020). Tasks also follow the paths among the edges that
+    they hold, which saves most of those passes.
     """
     labelled = nodes.withColumn("component", F.col("node").cast("bigint"))
-    edges = checkpoint(edges.selectExpr("bigint(source) AS source", "bigint(target) AS target"))
+    edges = stored(edges.selectExpr("bigint(source) AS source", "bigint(target) AS target"))
     for seed in itertools.count():
-        leaders = Lookup(checkpoint(_leaders(edges, seed)), "member")
-        labelled = _follow(labelled, "component", leaders)
-        edges = checkpoint(
+        tasks = math.ceil(edges.count() / EDGES_AT_ONCE)
+        if not tasks:
+            return labelled
+        leaders = Lookup(stored(_leaders(edges.coalesce(tasks), seed)), "member")
+        labelled = _follow(stored(labelled) if seed else labelled, "component", leaders)
+        edges = stored(
             _follow(_follow(edges, "source", leaders), "target", leaders)
             .where("source != target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
         )
-        if edges.isEmpty():
-            return labelled
-        labelled = checkpoint(labelled)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -54,7 +58,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node in a batch of edges, the least drawn node that the batch links it to."""
-    for batch in batches:
+    for batch in _gathered(batches):
         draws, first, ends = np.unique(
             np.concatenate([batch["source_draw"], batch["target_draw"]]),
             return_index=True,
@@ -65,6 +69,17 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"member": members, "leader": members[least], "draw": draws[least]})
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def least_connected(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to ``count`` - 1 of a small graph, the least one in its component."""
     least = np.arange(count)
