@@ -69,12 +69,12 @@ def near_copy_groups(
     links = close_links(nodes, max_distance)
     linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     grouped = stored(
-        Lookup(stored(connected_components(linked, links)), "node")
+        Lookup(connected_components(linked, links), "node")
         .join(nodes, "left")
         .where("component IS NOT NULL OR members > 1")
         .select("node", "first", F.coalesce("component", "node").alias("component"))
     )
-    firsts = stored(grouped.groupBy("component").agg(F.min("first").alias("first")))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     labels = Lookup(firsts, "component").join(grouped.drop("first")).drop("component")
     first = F.coalesce("first", "key")
     return Lookup(stored(labels), "node").join(prints, "left").select(
