@@ -14,7 +14,10 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on its time zone shows."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # On such small inputs the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
