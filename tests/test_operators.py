@@ -48,6 +48,12 @@ def test_a_large_lookup_joins_hot_keys_apart_with_the_same_result(spark, no_broa
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_large_lookup_is_not_broadcast_for_having_small_files(spark, tmp_path):
+    spark.range(1000).selectExpr("id", "space(70000) AS text").write.parquet(f"{tmp_path}/wide")
+    joined = Lookup(spark.read.parquet(f"{tmp_path}/wide"), "id").join(spark.range(10), "left")
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_a_lookup_is_measured_by_its_content_not_its_row_count(spark):
     assert Lookup(spark.range(1000), "id").is_small
     assert not Lookup(spark.range(1000).selectExpr("id", "space(70000) AS text"), "id").is_small

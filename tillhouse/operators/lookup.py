@@ -58,7 +58,8 @@ class Lookup:
         return hot.unionByName(self._join_at_once(rows.where(~is_hot), how))
 
     def _join_at_once(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.table) if self.is_small else self.table, self.keys, how)
+        # Left to itself, Spark would broadcast a large table whose files compress well.
+        return rows.join(self.table.hint("broadcast" if self.is_small else "merge"), self.keys, how)
 
     def _hot_keys_of(self, rows: DataFrame) -> Column | None:
         # Hashes stand for the keys: they have a fixed size and make null a key like any other.
