@@ -48,6 +48,20 @@ def test_a_large_lookup_joins_hot_keys_apart_with_the_same_result(spark, no_broa
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_stream_is_salted_for_a_large_lookup(spark, no_broadcasts, tmp_path, how):
+    rows = spark.range(0, 800, 1, 8).selectExpr("IF(id % 4 = 0, id, id % 2) AS key", "id AS value")
+    rows.write.parquet(f"{tmp_path}/rows")
+    table = spark.range(0, 20, 2).selectExpr("id AS key", "id * 10 AS label")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/rows")
+    writer = Lookup(table, "key").join(stream, how).writeStream.trigger(availableNow=True)
+    running = writer.start(f"{tmp_path}/joined", checkpointLocation=f"{tmp_path}/progress")
+    running.awaitTermination()
+    joined = spark.read.parquet(f"{tmp_path}/joined")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert "SPARK_PARTITION_ID" in plan_of(Lookup(table, "key").join(stream, how))
+
+
 def test_a_large_lookup_is_not_broadcast_for_having_small_files(spark, tmp_path):
     spark.range(1000).selectExpr("id", "space(70000) AS text").write.parquet(f"{tmp_path}/wide")
     joined = Lookup(spark.read.parquet(f"{tmp_path}/wide"), "id").join(spark.range(10), "left")

@@ -17,6 +17,8 @@ HOT_KEYS = 10_000
 # Keys are counted on a share of the rows that shows a hot one this often. The count only decides
 # which way a key's rows take through the join, never whether they are joined.
 _SIGHTINGS = 100
+# A stream's keys can't be counted beforehand, so the rows of each are dealt over this many tasks.
+STREAM_SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -27,6 +29,7 @@ class Lookup:
 
     The table is measured once and broadcast if it is small. Otherwise both sides are shuffled,
     except for the rows of hot keys, which stay where they are and have their entries broadcast.
+    A stream is salted instead, and meets a copy of a large table for each salt.
     The table is read more than once, so checkpoint it first if it is costly.
     """
 
@@ -51,7 +54,9 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table: inner, left, semi or anti."""
-        is_hot = None if self.is_small or rows.isStreaming else self._hot_keys_of(rows)
+        if rows.isStreaming and not self.is_small:
+            return self._join_salted(rows, how)
+        is_hot = None if self.is_small else self._hot_keys_of(rows)
         if is_hot is None:
             return self._join_at_once(rows, how)
         hot = Lookup(self.table.where(is_hot), *self.keys)._join_at_once(rows.where(is_hot), how)
@@ -61,6 +66,11 @@ class Lookup:
         # Left to itself, Spark would broadcast a large table whose files compress well.
         return rows.join(self.table.hint("broadcast" if self.is_small else "merge"), self.keys, how)
 
+    def _join_salted(self, rows: DataFrame, how: str) -> DataFrame:
+        copies = self.table.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
+        dealt = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
     def _hot_keys_of(self, rows: DataFrame) -> Column | None:
         # Hashes stand for the keys: they have a fixed size and make null a key like any other.
         key_hash = f"xxhash64({', '.join(self.keys)})"
