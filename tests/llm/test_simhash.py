@@ -65,6 +65,25 @@ def test_tiling_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     assert components(crowd, listed(simhash.close_links(nodes, 4))) == expected
 
 
+def test_a_large_group_is_not_compared_all_with_all_but_its_stragglers_are(spark, monkeypatch):
+    compared, search = [], simhash._links_in_cells
+
+    def counting(cells, max_distance):
+        compared.append(cells.count())
+        return search(cells, max_distance)
+
+    monkeypatch.setattr(simhash, "TILE_ROWS", 20)
+    monkeypatch.setattr(simhash, "_links_in_cells", counting)
+    # Each straggler is within reach of one member of the group, and the stranger of none.
+    group, stranger = list(range(1024)), 0b11111 << 50
+    stragglers = [member | 0b1111 << shift for member, shift in ((5, 20), (600, 30), (999, 40))]
+    crowd = [*group, *stragglers, stranger]
+    nodes = small_frame(spark, [(bits,) for bits in crowd], {"node": "bigint"})
+    found = components(crowd, listed(simhash.close_links(nodes, 4)))
+    assert set(found.values()) == {frozenset(group + stragglers), frozenset([stranger])}
+    assert sum(compared) <= 2 * 5 * len(crowd)
+
+
 @pytest.mark.parametrize(("fingerprints", "masks"), [(10**6, 5), (10**8, 15), (10**11, 70)])
 def test_some_mask_hides_any_four_bits(fingerprints, masks):
     chosen, draw = simhash.block_masks(4, fingerprints), random.Random(2)

@@ -2,9 +2,12 @@
 
 If the 64 bits are split into d + k blocks, two fingerprints within distance d agree on at least k
 of them. Fingerprints are brought together once for each choice of k blocks, and the distance is
-verified among those that agree. Equal fingerprints take part only once. A crowded bucket is cut
-into tiles whose pairs go to different tasks, and a task reports just enough links to connect what
-it found, so no link is lost and a large group never yields all its pairs.
+verified among those that agree. Equal fingerprints take part only once, and a task reports just
+enough links to connect what it found, so a large group never yields all its pairs.
+
+A crowded bucket is cut into tiles. Searching each tile alone connects most of a large group of near
+copies, and comparing these with each other again could add nothing. So only the bucket's other
+fingerprints go on to meet all its tiles, in tasks of their own, and no link is lost.
 """
 
 from __future__ import annotations
@@ -66,10 +69,8 @@ def near_copy_groups(
     nodes = stored(
         prints.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("members"))
     )
-    links = close_links(nodes, max_distance)
-    linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     grouped = stored(
-        Lookup(connected_components(linked, links), "node")
+        Lookup(_components(close_links(nodes, max_distance)), "node")
         .join(nodes, "left")
         .where("component IS NOT NULL OR members > 1")
         .select("node", "first", F.coalesce("component", "node").alias("component"))
@@ -100,25 +101,19 @@ def close_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     entries = nodes.selectExpr("node", f"explode(array({masks})) AS mask").selectExpr(
         "node", "xxhash64(mask, node & mask) AS bucket"
     )
-    crowded = stored(
-        entries.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-        .where("tiles > 1")
-    )
-    cells = (
-        Lookup(crowded, "bucket")
-        .join(entries, "left")
-        .selectExpr(
-            "node",
-            "bucket",
-            "pmod(xxhash64(node), nvl(tiles, 1)) AS tile",
-            "explode(sequence(0L, nvl(tiles, 1) - 1)) AS other",
-        )
-        .selectExpr("xxhash64(bucket, least(tile, other), greatest(tile, other)) AS cell", "node")
+    sizes = entries.groupBy("bucket").agg(_tiles(F.count("*")).alias("tiles"))
+    crowded = Lookup(stored(sizes.where("tiles > 1")), "bucket")
+    tiles = crowded.join(entries, "left").selectExpr(
+        "xxhash64(bucket, pmod(xxhash64(bucket, node), nvl(tiles, 1))) AS cell", "node"
     )
-    verify = partial(_verified_links, max_distance=max_distance)
-    together = cells.repartition("cell").sortWithinPartitions("cell")
-    return stored(together.mapInArrow(verify, "source bigint, target bigint").distinct())
+    links = _links_in_cells(tiles, max_distance)
+    if crowded.is_empty:
+        return links
+    known = stored(_components(links))
+    members = Lookup(known, "node").join(crowded.join(entries, "semi"), "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "node")))
+    stars = known.where("node != component").selectExpr("node AS source", "component AS target")
+    return stars.union(_links_in_cells(_open_tile_pairs(members), max_distance))
 
 
 def block_masks(max_distance: int, fingerprints: int) -> list[int]:
@@ -140,6 +135,49 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _components(links: DataFrame) -> DataFrame:
+    linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return connected_components(linked, links)
+
+
+def _tiles(rows: Column) -> Column:
+    return F.ceil(rows / TILE_ROWS)
+
+
+def _open_tile_pairs(members: DataFrame) -> DataFrame:
+    """Cells in which every two members of a ``bucket`` meet, unless both are in its core.
+
+    The core is the bucket's largest ``component``. Its tiles are numbered after the loose ones.
+    """
+    layouts = stored(
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "count").alias("core"),
+            _tiles(F.max("count")).alias("core_tiles"),
+            _tiles(F.sum("count") - F.max("count")).alias("loose_tiles"),
+        )
+        .where("loose_tiles > 0")
+    )
+    visits = Lookup(layouts, "bucket").join(members).selectExpr(
+        "node",
+        "bucket",
+        """IF(component = core,
+            loose_tiles + pmod(xxhash64(node), core_tiles),
+            pmod(xxhash64(node), loose_tiles)) AS tile""",
+        "explode(sequence(0L, loose_tiles + IF(component = core, 0, core_tiles) - 1)) AS other",
+    )
+    cell = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
+    return visits.select(cell.alias("cell"), "node")
+
+
+def _links_in_cells(cells: DataFrame, max_distance: int) -> DataFrame:
+    verify = partial(_verified_links, max_distance=max_distance)
+    together = cells.repartition("cell").sortWithinPartitions("cell")
+    return stored(together.mapInArrow(verify, "source bigint, target bigint").distinct())
+
+
 def _simhash(words: list[bytes], shingle_words: int) -> int:
     shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted, strict=False))
