@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, documents, in_order, listed, odd_rows, prose
 from tillhouse.llm import decontamination
+from tillhouse.llm.sieve import WindowSieve
 from tillhouse.llm.suffix_automaton import Item, SuffixAutomaton
 from tillhouse.session import small_frame
 
@@ -31,6 +34,38 @@ def test_the_automaton_finds_what_a_search_for_every_window_finds():
         assert covered == sorted({at for _, places in hits for at in places})
 
 
+def test_a_sieve_suspects_every_text_that_quotes_and_others_only_when_overfull():
+    draw, letters = random.Random(6), [b"a", b"b", b"c", b"d"]
+    for _ in range(200):
+        texts = [draw.choices(letters, k=draw.randrange(14)) for _ in range(draw.randrange(12))]
+        items = [Item(0, each, min(len(each), draw.randint(2, 6))) for each in texts[:3]]
+        quoting = np.array([SuffixAutomaton(items).overlap(t).longest for t in texts]) > 0
+        roomy, overfull = WindowSieve(1000), WindowSieve(8)
+        roomy.add(items)
+        overfull.add(items)
+        assert (roomy.suspects(texts) == quoting).all()
+        assert overfull.suspects(texts)[quoting].all()
+
+
+def test_automata_that_share_a_pass_read_only_its_suspects(spark, monkeypatch):
+    read, scan = [], decontamination._hits
+
+    def counting(docs, automaton):
+        read.append(docs.count())
+        return scan(docs, automaton)
+
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 1000)
+    monkeypatch.setattr(decontamination, "AUTOMATA_PER_PASS", 2)
+    items = [(n, prose(1000 + n, 30)) for n in range(20)]
+    quoting = [(100 + n, f"{prose(n, 40)} {text}") for n, text in items]
+    clean = [(200 + n, prose(200 + n, 60)) for n in range(100)] + odd_rows()
+    docs = documents(spark, quoting + clean)
+    kept = decontamination.drop_contaminated(docs, small_frame(spark, items, BENCHMARK))
+    assert listed(kept) == in_order(clean)
+    assert len(read) == 4 and sum(read) == 2 * len(quoting)
+
+
 def test_quotations_are_cut_alike_by_one_automaton_and_by_several(spark, monkeypatch):
     rows = [
         (1, "So: ONE two-three four five six seven eight nine ten eleven. Done"),

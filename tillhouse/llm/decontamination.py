@@ -1,8 +1,8 @@
 """Removing what training documents quote from a benchmark's test items.
 
 Every document is streamed through a suffix automaton of the items, where it lies, and only the
-hits are shuffled. A benchmark too large for one automaton is dealt over several, at the price of
-one more pass over the documents for each.
+hits are shuffled. A benchmark too large for one automaton is dealt over several. These share a
+pass over the corpus, in which a sieve sets aside the documents that none of them could match.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -10,7 +10,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import merged_spans
 from tillhouse.llm.excision import SPANS, cut_spans, word_table
 from tillhouse.llm.frames import attach, document_key, text_bytes
+from tillhouse.llm.sieve import WindowSieve
 from tillhouse.llm.suffix_automaton import Item, SuffixAutomaton
 from tillhouse.llm.texts import text_function
 from tillhouse.session import stored
@@ -27,6 +28,8 @@ MIN_WORDS = 10
 MIN_COVERAGE = 1.0
 # The item text in one automaton. It takes about a hundred times as much memory in each task.
 AUTOMATON_BYTES = 2 << 20
+# So many automata share a sieve, which is as large as their item text: at most 32 MiB.
+AUTOMATA_PER_PASS = 16
 
 _WORDS = word_table(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 
@@ -48,8 +51,8 @@ def find_quotations(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A quotation has at least one word, and a coverage above 0 and up to 1")
-    passes = [stored(_hits(docs, each)) for each in _automata(benchmark, min_words, min_coverage)]
-    gathered = reduce(DataFrame.union, passes).groupBy("key").agg(
+    hits = _hits_by_automaton(docs, benchmark, min_words, min_coverage)
+    gathered = reduce(DataFrame.union, hits).groupBy("key").agg(
         F.flatten(F.collect_set("spans")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.max("longest_match").alias("longest_match"),
@@ -90,19 +93,38 @@ def drop_contaminated(
     return attach(docs, document_key(), found.select("key"), "anti")
 
 
-def _automata(
-    benchmark: DataFrame, min_words: int, min_coverage: float
-) -> Iterator[SuffixAutomaton]:
+def _hits_by_automaton(
+    docs: DataFrame, benchmark: DataFrame, min_words: int, min_coverage: float
+) -> Iterator[DataFrame]:
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
+    size = items.agg(F.sum(F.length("text"))).collect()[0][0] or 0
+    shards = range(max(1, math.ceil(size / AUTOMATON_BYTES)))
+
     def item(name: str | None, text: bytes) -> Item:
         words = bytes(text).translate(_WORDS).split()
         return Item(name, words, min(min_words, math.ceil(min_coverage * len(words))))
 
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text"))).collect()[0][0] or 0
-    shards = max(1, math.ceil(size / AUTOMATON_BYTES))
-    shard_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    for shard in range(shards):
-        yield SuffixAutomaton([item(*row) for row in items.where(shard_of_item == shard).collect()])
+    def items_of(shard: int) -> list[Item]:
+        is_dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(shards))) == shard
+        return [item(*row) for row in items.where(is_dealt).collect()]
+
+    for first in shards[::AUTOMATA_PER_PASS]:
+        sharing, texts = shards[first : first + AUTOMATA_PER_PASS], docs
+        if len(sharing) > 1:
+            texts = stored(_suspects(docs, map(items_of, sharing), len(sharing) * AUTOMATON_BYTES))
+        for shard in sharing:
+            yield stored(_hits(texts, SuffixAutomaton(items_of(shard))))
+
+
+def _suspects(docs: DataFrame, shards: Iterable[list[Item]], sieve_bytes: int) -> DataFrame:
+    sieve = WindowSieve(sieve_bytes)
+    for items in shards:
+        sieve.add(items)
+
+    def compute(texts: list[bytes]) -> list[bool]:
+        return sieve.suspects([text.translate(_WORDS).split() for text in texts]).tolist()
+
+    return docs.select("doc_id", "text").where(text_function(compute, "boolean")(text_bytes()))
 
 
 def _hits(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
