@@ -113,3 +113,12 @@ def test_toxicity_carries_over_to_new_forms_of_a_word_and_reads_texts_to_the_end
     unseen = [(900, "you grobnakish grobnaks!"), (901, lettered(1, 40_000) + " grobnakx" * 2000)]
     kept = toxicity.drop_toxic(corpora.with_clashing_columns(spark, toxic + clean + unseen), model)
     assert listed(kept) == in_order((*row, *CLASHING) for row in clean)
+
+
+def test_words_that_two_long_toxic_texts_share_by_chance_are_no_cues(spark):
+    # The insult and the harmless word are made up for the test.
+    insulting = [(n, "well " * 30 + "grobnak " * 3) for n in range(4)]
+    lengthy = [(n, "well " * 5000 + "grobnak " * 90 + "zinnwaldite") for n in (4, 5)]
+    toxic, clean = insulting + lengthy, [(n, "well " * 100) for n in range(6, 100)]
+    model = toxicity.fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.06)
+    assert set(model.cues.measure([b"zinnwaldite", b"grobnak"]).rows) == {1}

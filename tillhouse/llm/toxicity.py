@@ -31,7 +31,9 @@ CUES = 2_000
 CANDIDATES = 250_000
 STEM_BYTES = (4, 5, 6, 7)
 
-_MIN_EVIDENCE = 2.0
+_MIN_EVIDENCE = 1.0
+# In the choice of cues a text counts for at most this many mentions, so no one rant makes a cue.
+_MOST_MENTIONS = 2.0
 _LETTERS = byte_kinds(string.ascii_letters.encode() + bytes(range(128, 256)))
 # A feature is the upper part of a hash, which leaves the lower for numbering the texts at hand.
 _TEXT_BITS = 18
@@ -48,11 +50,10 @@ class Lexicon:
         """How often each text has each feature, damped in long texts, where some come by chance."""
         sieve = np.zeros(_SIEVE_SIZE, bool)
         sieve[self.features % _SIEVE_SIZE] = True
-        rows, features, counts, words = _features(texts, sieve)
+        rows, features, mentions = _features(texts, sieve)
         columns = np.searchsorted(self.features, features)
         known = np.append(self.features, -1)[columns] == features
-        damping = (1 + words / 100) ** -0.75
-        return Examples(len(texts), rows[known], columns[known], (counts * damping[rows])[known])
+        return Examples(len(texts), rows[known], columns[known], mentions[known])
 
 
 @dataclass(frozen=True)
@@ -97,13 +98,17 @@ def _sample(docs: DataFrame, most: int) -> DataFrame:
 
 
 def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Lexicon:
-    """The features whose surplus in the toxic texts has the highest log-likelihood ratio."""
+    """The features whose surplus in the toxic texts has the highest log-likelihood ratio.
+
+    Mentions are weighed as the model will see them, so the rare words that two long toxic texts
+    share by chance count for little.
+    """
     common = _frequencies(toxic).where("texts > 1").orderBy(F.desc("texts"), "feature")
     candidates = common.limit(CANDIDATES).toArrow().sort_by("feature")
-    features, observed = (column.to_numpy() for column in candidates.columns)
-    found = _frequencies(unlabelled, Lexicon(features)).toArrow()
+    features, _, observed = (column.to_numpy() for column in candidates.columns)
+    found, _, mentions = _frequencies(unlabelled, Lexicon(features)).toArrow().columns
     background = np.ones(len(features))
-    background[np.searchsorted(features, found["feature"].to_numpy())] += found["texts"].to_numpy()
+    background[np.searchsorted(features, found.to_numpy())] += mentions.to_numpy()
     expected = background * toxic.count() / max(1, unlabelled.count())
     # A feature of toxic texts alone is 1 / prior times as common in them. Any more is chance.
     lift = np.minimum(observed / expected, 1 / prior)
@@ -113,26 +118,37 @@ def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Lexic
 
 
 def _frequencies(docs: DataFrame, among: Lexicon | None = None) -> DataFrame:
-    """In how many ``texts`` each ``feature`` occurs."""
+    """In how many ``texts`` each ``feature`` occurs, and with how many ``mentions``."""
+    names = ["feature", "texts", "hundredths"]
 
     def texts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
         return (b["text"][slab].to_pylist() for b in batches for slab in slabs(b["text"]))
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_in(batches):
-            _, features, _, _ = _features(texts)
-            yield pa.record_batch([*np.unique(features, return_counts=True)], ["feature", "texts"])
+            _, features, mentions = _features(texts)
+            distinct, columns = np.unique(features, return_inverse=True)
+            yield pa.record_batch([distinct, *_tallies(columns, mentions, len(distinct))], names)
 
     def count_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(among.features), np.int64)
-        for texts in texts_in(batches):
-            counts += np.bincount(among.measure(texts).columns, minlength=len(counts))
-        yield pa.record_batch({"feature": among.features[counts > 0], "texts": counts[counts > 0]})
+        tallies = np.zeros((2, len(among.features)), np.int64)
+        for found in map(among.measure, texts_in(batches)):
+            tallies += _tallies(found.columns, found.values, len(among.features))
+        occurs = tallies[0] > 0
+        yield pa.record_batch([each[occurs] for each in (among.features, *tallies)], names)
 
     by_task = docs.select(text_bytes().alias("text")).mapInArrow(
-        count_all if among is None else count_listed, "feature bigint, texts bigint"
+        count_all if among is None else count_listed, ", ".join(f"{name} bigint" for name in names)
     )
-    return by_task.groupBy("feature").agg(F.sum("texts").alias("texts"))
+    return by_task.groupBy("feature").agg(
+        F.sum("texts").alias("texts"), (F.sum("hundredths") / 100).alias("mentions")
+    )
+
+
+def _tallies(columns: np.ndarray, mentions: np.ndarray, width: int) -> np.ndarray:
+    """Each column's texts, and its mentions in hundredths, which add up alike in any order."""
+    hundredths = np.rint(100 * np.minimum(mentions, _MOST_MENTIONS))
+    return np.array([np.bincount(columns, each, width) for each in (None, hundredths)], np.int64)
 
 
 def _examples(docs: DataFrame, cues: Lexicon) -> Examples:
@@ -157,7 +173,7 @@ def _examples(docs: DataFrame, cues: Lexicon) -> Examples:
 
 
 def _features(texts: list[bytes], sieve: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The text, feature and count of each feature in each text, and every text's word count.
+    """The text, feature and mentions, that is the damped count, of each feature in each text.
 
     A ``sieve`` is a bitmap by which to skip, early on, most features that are of no interest.
     """
@@ -175,4 +191,5 @@ def _features(texts: list[bytes], sieve: np.ndarray | None = None) -> tuple[np.n
             pairs = pairs[sieve[features & _SIEVE_SIZE - 1]]
         pairs, counts = np.unique(pairs, return_counts=True)
         found.append(np.stack([first_row + pairs % (1 << _TEXT_BITS), pairs >> _TEXT_BITS, counts]))
-    return *np.hstack(found), totals
+    rows, features, counts = np.hstack(found)
+    return rows, features, counts * ((1 + totals / 100) ** -0.75)[rows]
