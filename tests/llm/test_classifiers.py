@@ -122,3 +122,35 @@ def test_words_that_two_long_toxic_texts_share_by_chance_are_no_cues(spark):
     toxic, clean = insulting + lengthy, [(n, "well " * 100) for n in range(6, 100)]
     model = toxicity.fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.06)
     assert set(model.cues.measure([b"zinnwaldite", b"grobnak"]).rows) == {1}
+
+
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_insult(spark):
+    # The insults are made up for the test.
+    toxic = [(n, lettered(n, 60) + " grobnak" * 3) for n in range(40)]
+    clean = [(100 + n, lettered(100 + n, 60)) for n in range(360)]
+    rant = lettered(999, 3000) + " snarvel" * 30
+    copies = [(1000 + n, rant + f" {lettered(n, 1)}" * (n % 2)) for n in range(200)]
+    docs = documents(spark, toxic + clean + copies)
+    labels = [(n, 1) for n, _ in toxic[:20] + copies[:100]] + [(n, 0) for n, _ in clean[:180]]
+    model = toxicity.fit_toxicity(documents(spark, toxic[:20] + copies[:100]), docs, 22 / 204)
+    scores = model.scores([text.encode() for _, text in toxic + clean])
+    assert np.flatnonzero(scores >= toxicity.MAX_SCORE).tolist() == list(range(40))
+    from_labels = toxicity.fit_toxicity_to_labels(docs, small_frame(spark, labels, LABELS))
+    assert from_labels.weights == pytest.approx(model.weights)
+
+
+def spelt(numbers):
+    """A different short word for each number, of too few bytes to have more than one stem."""
+    letters = [chr(code) for code in range(0x250, 0x800) if chr(code).lower() == chr(code)]
+    return " ".join(letters[n // len(letters)] + letters[n % len(letters)] for n in numbers)
+
+
+def test_every_feature_with_enough_evidence_is_a_cue(spark):
+    # Each text has 100 of 18,000 made-up insults, and each insult is in six texts.
+    draw = np.random.default_rng(12)
+    dealt = np.concatenate([draw.permutation(18_000) for _ in range(6)]).reshape(-1, 100)
+    toxic = list(enumerate(map(spelt, dealt)))
+    clean = [(2000 + n, lettered(n, 8)) for n in range(9000)]
+    model = toxicity.fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.11)
+    assert len(model.cues.features) == 2 * 18_000
+    assert model.scores([text.encode() for _, text in toxic]).min() >= toxicity.MAX_SCORE

@@ -15,7 +15,6 @@ from tillhouse.llm.learning import is_held_out, training_labels
 from tillhouse.llm.packing import pack
 from tillhouse.llm.substring_dedup import remove_repeats
 from tillhouse.llm.tokens import token_pieces
-from tillhouse.operators.lookup import Lookup
 from tillhouse.session import stored
 
 SEQUENCE_TOKENS = 1024
@@ -73,10 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     labels = stored(training_labels(read_table(spark, data_dir, "labels"), "toxic"))
-    toxic, reviewed = labels.agg(F.count_if(F.col("label") == 1), F.count("*")).collect()[0]
-    confirmed = Lookup(labels.where("label = 1").select("doc_id"), "doc_id").join(docs, "semi")
-    prior = (toxic + 1) / (reviewed + 3)
-    model = toxicity.fit_toxicity(confirmed, docs.where(~is_held_out()), prior)
+    model = toxicity.fit_toxicity_to_labels(docs.where(~is_held_out()), labels)
     return _scored(docs, model.score(), toxicity.MAX_SCORE)
 
 

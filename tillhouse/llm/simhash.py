@@ -56,15 +56,19 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_copy_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    text: Column | None = None,
 ) -> DataFrame:
     """Group documents that chains of fingerprints within ``max_distance`` bits connect.
 
     Returns a row for each input row: ``doc_id``, ``fingerprint``, ``component_id`` (the group's
     smallest id), ``kept`` (whether this is that document) and the document's ``key``. Texts
     without words, null ones included, link like any others with their fingerprint of 0.
+    A binary ``text`` is fingerprinted in place of the document's own.
     """
-    hashed = fingerprint(text_bytes(), shingle_words).alias("node")
+    hashed = fingerprint(text_bytes() if text is None else text, shingle_words).alias("node")
     prints = stored(docs.select(document_key().alias("key"), hashed))
     nodes = stored(
         prints.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("members"))

@@ -4,6 +4,9 @@ The features are words and their beginnings, so that inflected forms count toget
 stand out in the toxic texts, against their frequency in all unlabelled texts, become the model's
 cues. Their weights are then fitted by non-negative positive-unlabelled learning. No word list is
 built in, and the model can learn any language that separates its words.
+
+A group of texts with the same or nearly the same words is learnt from once. Otherwise the ordinary
+words of a much-copied toxic text would pass for insults.
 """
 
 from __future__ import annotations
@@ -18,16 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import document_key, text_bytes
+from tillhouse.llm.frames import attach, document_key, keep_marked, text_bytes, whole_text
 from tillhouse.llm.learning import drawn, sigmoid
 from tillhouse.llm.positive_unlabelled import Examples, fit_linear
+from tillhouse.llm.simhash import near_copy_groups
 from tillhouse.llm.texts import slabs, text_function
 from tillhouse.llm.words import byte_kinds, read_words
+from tillhouse.operators.lookup import Lookup
+from tillhouse.session import stored
 
 MAX_SCORE = 0.5
 MAX_EXAMPLES = 50_000
-# The model's size: it keeps so many cues, out of so many of the toxic texts' commonest features.
-CUES = 2_000
+# Cues are sought among so many of the toxic texts' commonest features.
 CANDIDATES = 250_000
 STEM_BYTES = (4, 5, 6, 7)
 
@@ -78,14 +83,35 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``toxic`` documents and ``unlabelled`` ones, whose toxic share is ``prior``.
 
-    Frequencies are counted over all unlabelled documents. The weights are fitted on up to
-    ``max_examples`` ids from either table, and a repeated row is one example. If either table is
-    empty, every text scores ``prior``.
+    In either table a group of near copies counts once, so ``prior`` is a share of such groups.
+    Frequencies are counted over all unlabelled groups. The weights are fitted on up to
+    ``max_examples`` ids from either table. If either table is empty, every text scores ``prior``.
     """
-    toxic, sample = (_sample(docs, max_examples) for docs in (toxic, unlabelled))
-    cues = _select_cues(toxic, unlabelled, prior)
-    examples = (_examples(docs, cues) for docs in (toxic, sample))
-    return ToxicityModel(cues, *fit_linear(*examples, len(cues.features), prior))
+    tables = (docs.select("doc_id", "text") for docs in (toxic, unlabelled))
+    return _fit(*(keep_marked(docs, _groups(docs)) for docs in tables), prior, max_examples)
+
+
+def fit_toxicity_to_labels(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
+    """Like ``fit_toxicity``, with all ``docs`` as the unlabelled ones.
+
+    The ``labels`` (one 0 or 1 ``label`` per ``doc_id``) give the toxic documents and the prior, in
+    which a group of near copies counts once, by its first labelled member.
+    """
+    docs = docs.select("doc_id", "text")
+    groups = _groups(docs)
+    labelled = Lookup(labels.select("doc_id", "label"), "doc_id").join(groups)
+    by_group = stored(
+        labelled.groupBy("component_id").agg(
+            F.min_by("label", "doc_id").alias("label"),
+            F.min(F.when(F.col("label") == 1, F.col("key"))).alias("key"),
+        )
+    )
+    toxic, judged = by_group.agg(F.count_if(F.col("label") == 1), F.count("*")).collect()[0]
+    first_toxic = by_group.where("key IS NOT NULL").select("key")
+    confirmed = stored(attach(docs, document_key(), first_toxic, "semi").distinct())
+    return _fit(confirmed, keep_marked(docs, groups), (toxic + 1) / (judged + 3), max_examples)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = MAX_SCORE) -> DataFrame:
@@ -93,6 +119,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = MAX_SCO
     return docs.where(model.score() < max_score)
 
 
+def _groups(docs: DataFrame) -> DataFrame:
+    """Near copies by their distinct words, so that a repeated filler joins no unlike texts."""
+    words = F.array_distinct(F.split(whole_text(), r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"))
+    return near_copy_groups(docs, shingle_words=1, text=F.array_join(words, " ").cast("binary"))
+
+
+def _fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int) -> ToxicityModel:
+    toxic, sample = (_sample(docs, max_examples) for docs in (toxic, unlabelled))
+    cues = _select_cues(toxic, unlabelled, prior)
+    examples = (_examples(docs, cues) for docs in (toxic, sample))
+    return ToxicityModel(cues, *fit_linear(*examples, len(cues.features), prior))
+
+
 def _sample(docs: DataFrame, most: int) -> DataFrame:
     return docs.select("doc_id", "text").join(drawn(docs.select("doc_id"), most), "doc_id", "semi")
 
@@ -106,15 +145,33 @@ def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Lexic
     common = _frequencies(toxic).where("texts > 1").orderBy(F.desc("texts"), "feature")
     candidates = common.limit(CANDIDATES).toArrow().sort_by("feature")
     features, _, observed = (column.to_numpy() for column in candidates.columns)
-    found, _, mentions = _frequencies(unlabelled, Lexicon(features)).toArrow().columns
+    usual, texts = _background(toxic, unlabelled, prior)
+    listed = usual.join(common.limit(CANDIDATES), "feature", "semi")
+    found, mentions = listed.select("feature", "mentions").toArrow().columns
     background = np.ones(len(features))
     background[np.searchsorted(features, found.to_numpy())] += mentions.to_numpy()
-    expected = background * toxic.count() / max(1, unlabelled.count())
+    expected = background * toxic.count() / max(1, texts)
     # A feature of toxic texts alone is 1 / prior times as common in them. Any more is chance.
     lift = np.minimum(observed / expected, 1 / prior)
     evidence = np.where(lift > 1, observed * np.log(lift) - observed + expected, 0)
-    best = np.argsort(-evidence, kind="stable")[:CUES]
-    return Lexicon(features[best[evidence[best] >= _MIN_EVIDENCE]])
+    return Lexicon(features[evidence >= _MIN_EVIDENCE])
+
+
+def _background(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> tuple[DataFrame, float]:
+    """The ``mentions`` of each ``feature`` in the unlabelled texts, and the number of these.
+
+    Without their copies, the other texts can be so few that the confirmed toxic ones exceed the
+    share ``prior``. The others then weigh more, or insults would look like everyday words.
+    """
+    keys = stored(toxic.select(document_key().alias("key"), F.lit(True).alias("confirmed")))
+    marked = attach(unlabelled, document_key(), keys)
+    known, total = marked.agg(F.count("confirmed"), F.count("*")).collect()[0]
+    if not prior * total < known < total:
+        return _frequencies(unlabelled), total
+    weighed = F.col("mentions") * (known / prior - known) / (total - known)
+    others = _frequencies(marked.where("confirmed IS NULL")).withColumn("mentions", weighed)
+    both = _frequencies(marked.where("confirmed")).union(others)
+    return both.groupBy("feature").agg(F.sum("mentions").alias("mentions")), known / prior
 
 
 def _frequencies(docs: DataFrame, among: Lexicon | None = None) -> DataFrame:
@@ -156,10 +213,10 @@ def _examples(docs: DataFrame, cues: Lexicon) -> Examples:
         found = cues.measure(texts)
         order = np.argsort(found.rows, kind="stable")
         by_text = np.split(order, np.searchsorted(found.rows[order], range(1, len(texts))))
-        columns, values = found.columns.astype(np.int16), found.values.astype(np.float32)
+        columns, values = found.columns.astype(np.int32), found.values.astype(np.float32)
         return [(columns[own], values[own]) for own in by_text]
 
-    measure = text_function(entries, "struct<columns:array<smallint>,values:array<float>>")
+    measure = text_function(entries, "struct<columns:array<int>,values:array<float>>")
     table = (
         docs.select(F.xxhash64(document_key()).alias("key"), measure(text_bytes()).alias("found"))
         .select("key", "found.*")
