@@ -154,3 +154,12 @@ def test_every_feature_with_enough_evidence_is_a_cue(spark):
     model = toxicity.fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.11)
     assert len(model.cues.features) == 2 * 18_000
     assert model.scores([text.encode() for _, text in toxic]).min() >= toxicity.MAX_SCORE
+
+
+def test_a_rare_insult_is_a_cue_beside_any_number_of_commoner_words(spark):
+    # The insult and the 130,000 harmless words are made up for the test.
+    wordy = [(n, spelt(word for word in range(130_000) if word % 4 != n)) for n in range(4)]
+    toxic = wordy + [(n, lettered(n, 20) + " grobnak" * 3) for n in (4, 5)]
+    clean = [(n, lettered(n, 20)) for n in range(6, 100)]
+    model = toxicity.fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.06)
+    assert set(model.cues.measure([wordy[0][1].encode(), b"grobnak"]).rows) == {1}

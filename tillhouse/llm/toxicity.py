@@ -32,8 +32,6 @@ from tillhouse.session import stored
 
 MAX_SCORE = 0.5
 MAX_EXAMPLES = 50_000
-# Cues are sought among so many of the toxic texts' commonest features.
-CANDIDATES = 250_000
 STEM_BYTES = (4, 5, 6, 7)
 
 _MIN_EVIDENCE = 1.0
@@ -142,19 +140,16 @@ def _select_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Lexic
     Mentions are weighed as the model will see them, so the rare words that two long toxic texts
     share by chance count for little.
     """
-    common = _frequencies(toxic).where("texts > 1").orderBy(F.desc("texts"), "feature")
-    candidates = common.limit(CANDIDATES).toArrow().sort_by("feature")
-    features, _, observed = (column.to_numpy() for column in candidates.columns)
     usual, texts = _background(toxic, unlabelled, prior)
-    listed = usual.join(common.limit(CANDIDATES), "feature", "semi")
-    found, mentions = listed.select("feature", "mentions").toArrow().columns
-    background = np.ones(len(features))
-    background[np.searchsorted(features, found.to_numpy())] += mentions.to_numpy()
+    observed, background = F.col("observed"), 1 + F.zeroifnull("mentions")
     expected = background * toxic.count() / max(1, texts)
     # A feature of toxic texts alone is 1 / prior times as common in them. Any more is chance.
-    lift = np.minimum(observed / expected, 1 / prior)
-    evidence = np.where(lift > 1, observed * np.log(lift) - observed + expected, 0)
-    return Lexicon(features[evidence >= _MIN_EVIDENCE])
+    lift = F.least(observed / expected, F.lit(1 / prior))
+    evidence = F.when(lift > 1, observed * F.log(lift) - observed + expected)
+    shared = _frequencies(toxic).where("texts > 1").selectExpr("feature", "mentions AS observed")
+    both = shared.join(usual.hint("merge"), "feature", "left")
+    cues = both.where(evidence >= _MIN_EVIDENCE).select("feature").toArrow()
+    return Lexicon(cues["feature"].to_numpy())
 
 
 def _background(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> tuple[DataFrame, float]:
@@ -174,28 +169,18 @@ def _background(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> tuple[
     return both.groupBy("feature").agg(F.sum("mentions").alias("mentions")), known / prior
 
 
-def _frequencies(docs: DataFrame, among: Lexicon | None = None) -> DataFrame:
+def _frequencies(docs: DataFrame) -> DataFrame:
     """In how many ``texts`` each ``feature`` occurs, and with how many ``mentions``."""
     names = ["feature", "texts", "hundredths"]
 
-    def texts_in(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-        return (b["text"][slab].to_pylist() for b in batches for slab in slabs(b["text"]))
-
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in texts_in(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (b["text"][slab].to_pylist() for b in batches for slab in slabs(b["text"])):
             _, features, mentions = _features(texts)
             distinct, columns = np.unique(features, return_inverse=True)
             yield pa.record_batch([distinct, *_tallies(columns, mentions, len(distinct))], names)
 
-    def count_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = np.zeros((2, len(among.features)), np.int64)
-        for found in map(among.measure, texts_in(batches)):
-            tallies += _tallies(found.columns, found.values, len(among.features))
-        occurs = tallies[0] > 0
-        yield pa.record_batch([each[occurs] for each in (among.features, *tallies)], names)
-
     by_task = docs.select(text_bytes().alias("text")).mapInArrow(
-        count_all if among is None else count_listed, ", ".join(f"{name} bigint" for name in names)
+        count, ", ".join(f"{name} bigint" for name in names)
     )
     return by_task.groupBy("feature").agg(
         F.sum("texts").alias("texts"), (F.sum("hundredths") / 100).alias("mentions")
