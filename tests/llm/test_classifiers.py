@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import CLASHING, documents, in_order, listed, odd_rows, prose
-from tillhouse.llm import network, quality, queries, toxicity, words
+from tillhouse.llm import example_tables, network, quality, queries, toxicity, words
 from tillhouse.llm.learning import drawn, sigmoid, training_labels
 from tillhouse.llm.positive_unlabelled import Examples, fit_linear
 from tillhouse.session import small_frame
@@ -163,3 +163,27 @@ def test_a_rare_insult_is_a_cue_beside_any_number_of_commoner_words(spark):
     clean = [(n, lettered(n, 20)) for n in range(6, 100)]
     model = toxicity.fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.06)
     assert set(model.cues.measure([wordy[0][1].encode(), b"grobnak"]).rows) == {1}
+
+
+def test_max_examples_samples_only_the_toxic_texts_to_which_weights_are_fitted(spark):
+    toxic = [(n, lettered(n, 30) + f" {spelt([n % 10])}" * 3) for n in range(30)]
+    clean = [(n, lettered(n, 30)) for n in range(30, 300)]
+    tables = documents(spark, toxic), documents(spark, toxic + clean)
+    whole, all_toxic, few = (toxicity.fit_toxicity(*tables, 0.1, most) for most in (300, 30, 5))
+    assert few.cues.features.tolist() == whole.cues.features.tolist()
+    assert [all_toxic.bias, *all_toxic.weights] == pytest.approx([whole.bias, *whole.weights])
+
+
+def test_examples_on_the_executors_add_up_like_those_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(example_tables, "TASK_ENTRIES", 200)
+    monkeypatch.setattr(example_tables, "BLOCK_ENTRIES", 20)
+    vectors = spark.range(500).selectExpr(
+        "id AS key",
+        "slice(array(int(id % 7), 7), 1, int(id % 3)) AS columns",
+        "slice(array(float(id / 100), 1F), 1, int(id % 3)) AS values",
+    )
+    weights, bias = np.linspace(0, 2, 8), np.array([-2.0])
+    expected = example_tables.gathered(vectors).score_sums(weights, bias)
+    with example_tables.all_examples(vectors) as spread:
+        assert spread.count == 500 and spread.blocks.count() >= 50
+        assert spread.score_sums(weights, bias) == pytest.approx(expected, rel=1e-12)

@@ -8,7 +8,7 @@ estimate below zero, which no true loss can be; training then steps back until i
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -21,6 +21,15 @@ L1_PENALTY = 0.05
 L2_PENALTY = 0.003
 
 
+class Unlabelled(Protocol):
+    """What training needs of the unlabelled examples, wherever they lie."""
+
+    count: int
+
+    def score_sums(self, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """The sum of the scores, then its slope by the bias, then its slope by each weight."""
+
+
 class Examples(NamedTuple):
     """A sparse matrix of ``count`` examples, as the row, column and value of each entry."""
 
@@ -37,9 +46,15 @@ class Examples(NamedTuple):
         """The sum of the examples, each multiplied by its factor."""
         return np.bincount(self.columns, self.values * factors[self.rows], width)
 
+    def score_sums(self, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """The sum of the scores, then its slope by the bias, then its slope by each weight."""
+        scores = sigmoid(self.times(weights) + bias)
+        slopes = scores * (1 - scores)
+        return np.append([scores.sum(), slopes.sum()], self.column_sums(slopes, len(weights)))
+
 
 def fit_linear(
-    positives: Examples, unlabelled: Examples, width: int, prior: float
+    positives: Examples, unlabelled: Unlabelled, width: int, prior: float
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that minimise the non-negative sigmoid risk.
 
@@ -55,10 +70,10 @@ def fit_linear(
     def gradients() -> list[np.ndarray]:
         np.maximum(weights, 0, out=weights)
         known = sigmoid(positives.times(weights) + bias)
-        unknown = sigmoid(unlabelled.times(weights) + bias)
+        unknown = unlabelled.score_sums(weights, bias) / unlabelled.count
         known_slopes = per_positive * known * (1 - known)
-        unknown_slopes = unknown * (1 - unknown) / unlabelled.count
-        negative_risk = unknown.mean() - prior * known.mean()
+        unknown_slopes = unknown[1:]
+        negative_risk = unknown[0] - prior * known.mean()
         if negative_risk >= 0:
             # A positive counts twice: in its own loss, and in what is taken off the negatives'.
             known_slopes *= -2
@@ -66,12 +81,12 @@ def fit_linear(
             unknown_slopes *= -1
         slopes = (
             positives.column_sums(known_slopes, width)
-            + unlabelled.column_sums(unknown_slopes, width)
+            + unknown_slopes[1:]
             + per_positive * (L1_PENALTY + 2 * L2_PENALTY * weights)
         )
         # A weight held at zero has no slope, or a common harmless feature would damp all others.
         can_move = (weights > 0) | (slopes < 0)
-        return [slopes * can_move, known_slopes.sum() + unknown_slopes.sum()]
+        return [slopes * can_move, known_slopes.sum() + unknown_slopes[0]]
 
     adam([weights, bias], gradients, STEPS, LEARNING_RATE, damping=1.0)
     return np.maximum(weights, 0), float(bias[0])

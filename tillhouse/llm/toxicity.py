@@ -17,10 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.example_tables import all_examples, gathered
 from tillhouse.llm.frames import attach, document_key, keep_marked, text_bytes, whole_text
 from tillhouse.llm.learning import drawn, sigmoid
 from tillhouse.llm.positive_unlabelled import Examples, fit_linear
@@ -82,8 +82,8 @@ def fit_toxicity(
     """Learn from ``toxic`` documents and ``unlabelled`` ones, whose toxic share is ``prior``.
 
     In either table a group of near copies counts once, so ``prior`` is a share of such groups.
-    Frequencies are counted over all unlabelled groups. The weights are fitted on up to
-    ``max_examples`` ids from either table. If either table is empty, every text scores ``prior``.
+    Frequencies are counted over all groups. The weights are fitted on all unlabelled groups and up
+    to ``max_examples`` toxic ids. If either table is empty, every text scores ``prior``.
     """
     tables = (docs.select("doc_id", "text") for docs in (toxic, unlabelled))
     return _fit(*(keep_marked(docs, _groups(docs)) for docs in tables), prior, max_examples)
@@ -124,10 +124,10 @@ def _groups(docs: DataFrame) -> DataFrame:
 
 
 def _fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int) -> ToxicityModel:
-    toxic, sample = (_sample(docs, max_examples) for docs in (toxic, unlabelled))
     cues = _select_cues(toxic, unlabelled, prior)
-    examples = (_examples(docs, cues) for docs in (toxic, sample))
-    return ToxicityModel(cues, *fit_linear(*examples, len(cues.features), prior))
+    positives = gathered(_vectors(_sample(toxic, max_examples), cues))
+    with all_examples(_vectors(unlabelled, cues)) as others:
+        return ToxicityModel(cues, *fit_linear(positives, others, len(cues.features), prior))
 
 
 def _sample(docs: DataFrame, most: int) -> DataFrame:
@@ -193,7 +193,7 @@ def _tallies(columns: np.ndarray, mentions: np.ndarray, width: int) -> np.ndarra
     return np.array([np.bincount(columns, each, width) for each in (None, hundredths)], np.int64)
 
 
-def _examples(docs: DataFrame, cues: Lexicon) -> Examples:
+def _vectors(docs: DataFrame, cues: Lexicon) -> DataFrame:
     def entries(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         found = cues.measure(texts)
         order = np.argsort(found.rows, kind="stable")
@@ -202,16 +202,8 @@ def _examples(docs: DataFrame, cues: Lexicon) -> Examples:
         return [(columns[own], values[own]) for own in by_text]
 
     measure = text_function(entries, "struct<columns:array<int>,values:array<float>>")
-    table = (
-        docs.select(F.xxhash64(document_key()).alias("key"), measure(text_bytes()).alias("found"))
-        .select("key", "found.*")
-        .distinct()
-        .toArrow()
-        .sort_by("key")
-    )
-    sizes = pc.list_value_length(table["columns"]).to_numpy()
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return Examples(len(table), np.repeat(np.arange(len(table)), sizes), columns, values)
+    key = F.xxhash64(document_key()).alias("key")
+    return docs.select(key, measure(text_bytes()).alias("found")).select("key", "found.*")
 
 
 def _features(texts: list[bytes], sieve: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
