@@ -84,3 +84,19 @@ def test_masking_covers_overlapping_spans_once_and_stays_in_the_jvm(spark):
     masked = mask_personal_data(documents(spark, rows), "#")
     assert listed(masked) == [(1, "😀 #, #"), *rows[1:]]
     assert not re.search("Python|Arrow", plan_of(masked))
+
+
+def test_context_reaches_past_other_numbers_and_to_both_sides(spark):
+    expected = {
+        "SSN 123-45-6789, 234-56-7890": "SSN #, #",
+        "Phone (home): 555-123-4567": "Phone (home): #",
+        "😀 fax 555-010-0198, 555-010-0199": "😀 fax #, #",
+        "123-45-6789 is my SSN": "# is my SSN",
+        "Order 17, call 555-010-0199 about the invoice": "Order 17, call # about the invoice",
+        f"ssn{'😀' * 37}123-45-6789": f"ssn{'😀' * 37}#",
+        f"123-45-6789{'😀' * 37}ssn": f"#{'😀' * 37}ssn",
+    }
+    untouched = [f"ssn{' ' * 38}123-45-6789{' ' * 38}ssn", "tracking 555-010-0199, or call"]
+    untouched += [f"recall{' ' * 36}555-010-0199{' ' * 37}telling"]
+    masked = mask_personal_data(documents(spark, list(enumerate([*expected, *untouched]))), "#")
+    assert listed(masked) == in_order(enumerate([*expected.values(), *untouched]))

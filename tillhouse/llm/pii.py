@@ -1,7 +1,7 @@
 """Finding and masking personal data, in SQL expressions alone and without a shuffle.
 
 For each kind of data a pattern proposes spans, a validator confirms them, and the words just
-before a span raise or lower its score. The patterns are possessive and start only where a run of
+around a span raise or lower its score. The patterns are possessive and start only where a run of
 their characters starts, so a long run costs neither quadratic time nor stack depth.
 """
 
@@ -145,7 +145,8 @@ def personal_spans(
     don't overlap; one that fails its validator is dropped whole. Different kinds may overlap.
     """
     found = F.concat(*(_confirmed(text, kind, rank) for rank, kind in enumerate(kinds)))
-    ordered = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
+    scored = let(found, lambda spans: _scored(text, spans, kinds))
+    ordered = F.sort_array(F.filter(scored, lambda span: span["score"] >= min_score))
     return F.transform(
         ordered,
         lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "score"))),
@@ -183,21 +184,21 @@ def mask_personal_data(
 
 
 def _confirmed(text: Column, kind: Kind, rank: int) -> Column:
-    """A span for every match of the kind, with a null score if its validator refuses it."""
+    """A span for every match of the kind that its validator accepts."""
 
     def locate(matches: Column, gaps: Column) -> Column:
         # Spark doesn't tell where matches lie, but the gaps between them add up to that.
         strides = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.transform(
+        spans = F.transform(
             running_totals(strides),
             lambda end, at: F.struct(
                 (end - F.length(matches[at])).alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(kind.name).alias("kind"),
-                F.when(kind.is_valid(matches[at]), _score(kind, gaps[at])).alias("score"),
             ),
         )
+        return F.filter(spans, lambda _, at: kind.is_valid(matches[at]))
 
     def with_gaps(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.split(text, kind.pattern))
@@ -206,14 +207,39 @@ def _confirmed(text: Column, kind: Kind, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    context = F.right(before, F.lit(CONTEXT_CHARACTERS))
+def _scored(text: Column, spans: Column, kinds: Sequence[Kind]) -> Column:
+    """The spans, each with the ``score`` that the text on both its sides gives it."""
+
+    def with_score(span: Column, characters: Column) -> Column:
+        def window(first: Column) -> Column:
+            # One character more than the context tells whether its edge cuts through a word.
+            places = F.sequence(first, first + CONTEXT_CHARACTERS)
+            return F.array_join(F.transform(places, lambda at: F.get(characters, at)), "", " ")
+
+        def score(sides: Column) -> Column:
+            by_kind = (_score(kind, sides[0], sides[1]) for kind in kinds)
+            return F.coalesce(*(F.when(span["rank"] == n, each) for n, each in enumerate(by_kind)))
+
+        sides = F.array(window(span["start"] - CONTEXT_CHARACTERS - 1), window(span["end"]))
+        return span.withField("score", let(sides, score))
+
+    # A substring would count its way from the start of the text again for every span.
+    characters = F.when(F.size(spans) > 0, F.split(text, ""))
+    return let(characters, lambda each: F.transform(spans, lambda span: with_score(span, each)))
+
+
+def _score(kind: Kind, before: Column, after: Column) -> Column:
+    """Words for and against cancel out, unless the last of them before the span is for it."""
+
+    def any_of(words: str) -> str:
+        return rf"(?<=.)\b(?:{'|'.join(words.split())})\b(?=.)" if words else "(?!)"
 
     def mentions(words: str) -> Column:
-        found = context.rlike(rf"(?iU)\b(?:{'|'.join(words.split())})\b")
-        return found.cast("int") if words else F.lit(0)
+        return F.concat_ws(" ", before, after).rlike(f"(?isU){any_of(words)}").cast("int")
 
-    evidence = mentions(kind.words_for) - mentions(kind.words_against)
+    is_named = before.rlike(f"(?isU){any_of(kind.words_for)}(?!.*{any_of(kind.words_against)})")
+    balance = mentions(kind.words_for) - mentions(kind.words_against)
+    evidence = F.when(is_named, 1).otherwise(balance)
     return F.least(F.round(kind.score + CONTEXT_WEIGHT * evidence, 6), F.lit(1.0))
 
 
