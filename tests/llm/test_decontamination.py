@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -99,3 +100,20 @@ def test_dropping_leaves_clean_rows_as_they_are(spark):
     kept = decontamination.drop_contaminated(docs, small_frame(spark, ITEMS + ends, BENCHMARK))
     clean = [row for row in odd_rows() if row[0] != 9 and row[1] != prose(6, 40)]
     assert listed(kept) == in_order((*row, *CLASHING) for row in clean)
+
+
+def test_automata_and_sieves_are_built_only_in_tasks(spark, monkeypatch):
+    here = os.getpid()
+    for structure in (SuffixAutomaton, WindowSieve):
+
+        def elsewhere(self, content, build=structure.__init__):
+            if os.getpid() == here:
+                raise AssertionError("Built outside a task")
+            build(self, content)
+
+        monkeypatch.setattr(structure, "__init__", elsewhere)
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 30)
+    docs = documents(spark, [(1, TWELVE), (2, "a café noir"), (3, "clean")])
+    for items, kept in ((ITEMS, [(3,)]), ([], [(1,), (2,), (3,)])):
+        benchmark = small_frame(spark, items, BENCHMARK)
+        assert listed(decontamination.drop_contaminated(docs, benchmark), "doc_id") == kept

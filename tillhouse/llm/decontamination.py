@@ -3,6 +3,7 @@
 Every document is streamed through a suffix automaton of the items, where it lies, and only the
 hits are shuffled. A benchmark too large for one automaton is dealt over several. These share a
 pass over the corpus, in which a sieve sets aside the documents that none of them could match.
+Tasks build the automata and sieves, and leave them in the shared folder for the tasks that scan.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -13,15 +14,17 @@ import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import merged_spans
 from tillhouse.llm.excision import SPANS, cut_spans, word_table
 from tillhouse.llm.frames import attach, document_key, text_bytes
+from tillhouse.llm.prebuilt import Prebuilt, build_by_group
 from tillhouse.llm.sieve import WindowSieve
 from tillhouse.llm.suffix_automaton import Item, SuffixAutomaton
-from tillhouse.llm.texts import text_function
+from tillhouse.llm.texts import slabs, text_function
 from tillhouse.session import stored
 
 MIN_WORDS = 10
@@ -32,6 +35,7 @@ AUTOMATON_BYTES = 2 << 20
 AUTOMATA_PER_PASS = 16
 
 _WORDS = word_table(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
+_FOUND = f"struct<spans:{SPANS},item_ids:array<string>,longest_match:int>"
 
 
 def find_quotations(
@@ -99,39 +103,51 @@ def _hits_by_automaton(
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text"))).collect()[0][0] or 0
     shards = range(max(1, math.ceil(size / AUTOMATON_BYTES)))
+    passes = [shards[first : first + AUTOMATA_PER_PASS] for first in shards[::AUTOMATA_PER_PASS]]
+    sieve_bytes = {n: len(each) * AUTOMATON_BYTES for n, each in enumerate(passes) if len(each) > 1}
 
     def item(name: str | None, text: bytes) -> Item:
         words = bytes(text).translate(_WORDS).split()
         return Item(name, words, min(min_words, math.ceil(min_coverage * len(words))))
 
-    def items_of(shard: int) -> list[Item]:
-        is_dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(shards))) == shard
-        return [item(*row) for row in items.where(is_dealt).collect()]
-
-    for first in shards[::AUTOMATA_PER_PASS]:
-        sharing, texts = shards[first : first + AUTOMATA_PER_PASS], docs
-        if len(sharing) > 1:
-            texts = stored(_suspects(docs, map(items_of, sharing), len(sharing) * AUTOMATON_BYTES))
-        for shard in sharing:
-            yield stored(_hits(texts, SuffixAutomaton(items_of(shard))))
-
-
-def _suspects(docs: DataFrame, shards: Iterable[list[Item]], sieve_bytes: int) -> DataFrame:
-    sieve = WindowSieve(sieve_bytes)
-    for items in shards:
-        sieve.add(items)
-
+    def items_in(batch: pa.RecordBatch) -> Iterator[Item]:
+        return map(item, batch["item_id"].to_pylist(), batch["text"].to_pylist())
+
+    def automaton_of(_: int, batches: Iterable[pa.RecordBatch]) -> SuffixAutomaton:
+        return SuffixAutomaton([each for batch in batches for each in items_in(batch)])
+
+    def sieve_of(number: int, batches: Iterable[pa.RecordBatch]) -> WindowSieve:
+        sieve = WindowSieve(sieve_bytes[number])
+        for batch in batches:
+            for slab in slabs(batch["text"]):
+                sieve.add(list(items_in(batch[slab])))
+        return sieve
+
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(shards)))
+    automata, sieves = build_by_group(items, shard, automaton_of), {}
+    if sieve_bytes:
+        in_pass = F.floor(shard / AUTOMATA_PER_PASS)
+        sieves = build_by_group(items.where(in_pass.isin(*sieve_bytes)), in_pass, sieve_of)
+    if not automata:
+        nothing = F.lit(None).cast(_FOUND).alias("found")
+        yield docs.limit(0).select(document_key().alias("key"), nothing).select("key", "found.*")
+    for number, sharing in enumerate(passes):
+        texts = stored(_suspects(docs, sieves[number])) if number in sieves else docs
+        yield from (stored(_hits(texts, automata[each])) for each in sharing if each in automata)
+
+
+def _suspects(docs: DataFrame, sieve: Prebuilt[WindowSieve]) -> DataFrame:
     def compute(texts: list[bytes]) -> list[bool]:
-        return sieve.suspects([text.translate(_WORDS).split() for text in texts]).tolist()
+        return sieve.value.suspects([text.translate(_WORDS).split() for text in texts]).tolist()
 
     return docs.select("doc_id", "text").where(text_function(compute, "boolean")(text_bytes()))
 
 
-def _hits(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
+def _hits(docs: DataFrame, automaton: Prebuilt[SuffixAutomaton]) -> DataFrame:
     def compute(texts: list[bytes]) -> list[tuple]:
-        overlaps = (automaton.overlap(text.translate(_WORDS).split()) for text in texts)
+        overlaps = (automaton.value.overlap(text.translate(_WORDS).split()) for text in texts)
         return [(spans, sorted(items - {None}), longest) for spans, items, longest in overlaps]
 
-    scan = text_function(compute, f"struct<spans:{SPANS},item_ids:array<string>,longest_match:int>")
+    scan = text_function(compute, _FOUND)
     scanned = docs.select(document_key().alias("key"), scan(text_bytes()).alias("found"))
     return scanned.where("found.longest_match > 0").select("key", "found.*")
