@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.key_sieve import KeySieve
 from tillhouse.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -88,6 +89,30 @@ class Lookup:
         return F.expr(f"sum({' + '.join(sizes)})")
 
 
+class SiftedLookup(Lookup):
+    """Distinct values of one ``key``, which few of the rows that are joined to them have.
+
+    If they are too many to broadcast, only the rows that their sieve lets through are shuffled.
+    """
+
+    def __init__(self, table: DataFrame, key: str) -> None:
+        super().__init__(table.select(key), key)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the values."""
+        return self.join(rows if self.is_small else self._sieve.candidates(rows), "semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the values."""
+        if self.is_small:
+            return self.join(rows, "anti")
+        return self.join(self._sieve.candidates(rows), "anti").unionByName(self._sieve.others(rows))
+
+    @cached_property
+    def _sieve(self) -> KeySieve:
+        return KeySieve(self.table, *self.keys)
+
+
 class KeySet(Lookup):
     """The values of ``key`` in a batch, with which to find their rows in a large stored table.
 
@@ -127,7 +152,7 @@ class KeySet(Lookup):
         nearby = stored.where(self.may_hold())
         if self.is_small:
             return self.join(nearby, "semi")
-        return Lookup(checkpoint(self.table.distinct()), *self.keys).join(nearby, "semi")
+        return SiftedLookup(checkpoint(self.table.distinct()), *self.keys).matching(nearby)
 
     @cached_property
     def _spans(self) -> list[Row]:

@@ -63,6 +63,20 @@ class Bronze:
         self.sales = Table(spark, f"{folder}/sales", BRONZE, MONTH_PARTITIONS)
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE, ["ingest_month"])
 
+    def rebuild(self, feed: DataFrame, rebalance: bool = True) -> None:
+        """Fill both tables anew in one pass, in which the rejected rows get no month.
+
+        Without ``rebalance`` the valid rows aren't shuffled: a task writes a file for each of
+        its months.
+        """
+
+        def set_aside(rows: DataFrame) -> None:
+            as_read = rows.withColumnsRenamed({stamp: name for name, stamp in _STAMPS.items()})
+            self.quarantine.overwrite(rejected(as_read))
+
+        months = {name: F.when(is_valid(), F.col(name)) for name in MONTH_PARTITIONS}
+        self.sales.overwrite(placed(stamped(feed)).withColumns(months), set_aside, rebalance)
+
     def load(self, feed: DataFrame, scope: Scope = EVERYTHING) -> None:
         """Validate ``feed`` and store it in place of what came from ``scope`` before.
 
@@ -70,7 +84,7 @@ class Bronze:
         and a month gets orders from several folders.
         """
         if scope == EVERYTHING:
-            self._rebuild(feed)
+            self.rebuild(feed)
             return
         together(
             self.spark,
@@ -122,16 +136,6 @@ class Bronze:
         valid, invalid = together(self.spark, sales.count, quarantined.count)
         return _logged(scope, RowCounts(valid + invalid, valid, invalid))
 
-    def _rebuild(self, feed: DataFrame) -> None:
-        """Fill both tables in one pass, in which the rejected rows get no month."""
-
-        def set_aside(rows: DataFrame) -> None:
-            as_read = rows.withColumnsRenamed({stamp: name for name, stamp in _STAMPS.items()})
-            self.quarantine.overwrite(rejected(as_read))
-
-        months = {name: F.when(is_valid(), F.col(name)) for name in MONTH_PARTITIONS}
-        self.sales.overwrite(placed(stamped(feed)).withColumns(months), set_aside)
-
 
 def _logged(scope: Scope, counts: RowCounts) -> RowCounts:
     log.info("%s: %d rows read, %d valid, %d rejected", scope.path or "All sources", *counts)

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.plans.silver import Silver, product_summary
-from tillhouse.plans.totals import GRAIN, by_revenue, merged, sales_figures, totals_by
-from tillhouse.session import checkpoint, together
+from tillhouse.plans.totals import (
+    BY_PRODUCT,
+    BY_STORE,
+    GRAIN,
+    Rollups,
+    by_revenue,
+    merged,
+    rolled_up,
+    sales_figures,
+)
+from tillhouse.session import checkpoint, small_splits, together
 from tillhouse.sources.table import Table
 
 TOP_PRODUCT_COUNT = 5
@@ -64,8 +73,12 @@ def top_products(totals: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame
 
 def store_performance(totals: DataFrame) -> DataFrame:
     """Sales figures and product range per store and region, from totals by :data:`GRAIN`."""
-    stores = merged(totals, "store_id", "region", unique_products=F.count("*"))
-    return stores.select("store_id", "region", *sales_figures(), "unique_products")
+    return _store_figures(totals, F.count("*"))
+
+
+def _store_figures(totals: DataFrame, unique_products: Column) -> DataFrame:
+    stores = merged(totals, *BY_STORE, unique_products=unique_products)
+    return stores.select(*BY_STORE, *sales_figures(), "unique_products")
 
 
 class StoreTable:
@@ -103,18 +116,22 @@ class Gold:
         self.store_performance = StoreTable(spark, f"{folder}/store_performance")
 
     def publish(self, orders: DataFrame) -> None:
-        """Replace all three tables, from one scan of ``orders``."""
-        self.publish_totals(totals_by(orders, *GRAIN))
-
-    def publish_totals(self, totals: DataFrame) -> None:
-        """Replace all three tables, from totals by :data:`GRAIN` or by finer keys."""
-        totals = checkpoint(merged(totals, *GRAIN))
-        together(
-            self.spark,
-            lambda: self.region_kpi.overwrite(region_kpi(totals)),
-            lambda: self.top_products.overwrite(top_products(totals)),
-            lambda: self.store_performance.overwrite(store_performance(totals)),
-        )
+        """Replace all three tables. ``orders`` is read for each rollup; store it if costly."""
+        self.publish_totals(rolled_up(orders))
+
+    def publish_totals(self, totals: Rollups) -> None:
+        """Replace all three tables, from the rollups of all orders."""
+        ranges = totals.assortment.select(*GRAIN).distinct().groupBy(*BY_STORE).count()
+        with_ranges = totals.by_store.unionByName(ranges, allowMissingColumns=True)
+        stores = _store_figures(with_ranges, F.sum("count"))
+        with small_splits(self.spark):
+            products = checkpoint(merged(totals.by_product, *BY_PRODUCT))
+            together(
+                self.spark,
+                lambda: self.region_kpi.overwrite(region_kpi(products)),
+                lambda: self.top_products.overwrite(top_products(products)),
+                lambda: self.store_performance.overwrite(stores),
+            )
 
     def control_totals(self) -> DataFrame:
         """Rows, revenue and orders of each table as read back."""

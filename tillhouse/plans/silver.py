@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.text import standard_region
 from tillhouse.functions.validity import is_valid
+from tillhouse.operators.key_sieve import KeySieve
 from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans.bronze import Bronze, placed
 from tillhouse.plans.totals import MonthlyTotals, mean_unit_price, merged, sales_figures
 from tillhouse.schemas import MONTH_PARTITIONS, SILVER, VALUE_FIELDS
-from tillhouse.session import checkpoint, together
+from tillhouse.session import checkpoint, small_splits, stored, together
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.landing import Landing, Scope
 from tillhouse.sources.table import Table
@@ -42,7 +43,20 @@ def enriched(rows: DataFrame) -> DataFrame:
 
 
 def from_bronze(bronze_rows: DataFrame) -> DataFrame:
-    """The silver rows that a set of bronze rows gives."""
+    """The silver rows that a set of bronze rows gives.
+
+    The only row of an order has nothing to be compared with, and stays in its task. Just the rows
+    of repeated orders are shuffled. ``bronze_rows`` is read three times, once only for its ids.
+    """
+    repeats = KeySieve.of_repeats("order_id", bronze_rows)
+    with small_splits(bronze_rows.sparkSession):
+        winners = decided(repeats.candidates(bronze_rows))
+        by_month = stored(winners.hint("rebalance", *MONTH_PARTITIONS))
+    return enriched(placed(repeats.others(bronze_rows))).selectExpr(*SILVER).union(by_month)
+
+
+def decided(bronze_rows: DataFrame) -> DataFrame:
+    """The same rows in one pass that shuffles them all, as suits a join by ``order_id``."""
     return enriched(first_rows(bronze_rows)).selectExpr(*SILVER)
 
 
@@ -91,7 +105,7 @@ class Silver:
 
     def rebuild(self, bronze: Bronze) -> None:
         """Replace the table and its summaries by what the stored bronze table gives."""
-        self.sales.overwrite(from_bronze(bronze.sales.read()))
+        self.sales.overwrite(from_bronze(bronze.sales.read()), rebalance=False)
         self.summarise()
 
     def refresh(self, bronze: Bronze, scope: Scope) -> None:
@@ -108,7 +122,7 @@ class Silver:
 
     def summarise(self) -> None:
         """Rewrite both summaries from the monthly totals; only months that changed are read."""
-        totals = checkpoint(merged(self.totals.current(), "region", "product"))
+        totals = checkpoint(merged(self.totals.current().by_product, "region", "product"))
         together(
             self.spark,
             lambda: self.product_summary.overwrite(product_summary(totals)),
@@ -116,8 +130,8 @@ class Silver:
         )
 
 
-def _changes(delivered: DataFrame, stored: DataFrame, scope: Scope) -> DataFrame:
-    """The paired versions by which ``stored`` orders lag behind the bronze rows of a scope.
+def _changes(delivered: DataFrame, held: DataFrame, scope: Scope) -> DataFrame:
+    """The paired versions by which the ``held`` orders lag behind the bronze rows of a scope.
 
     A stored order precedes all its other rows, so arrival times nearly always tell whether the
     scope's row displaces it. Only after a tie, or if the stored row itself was taken back, is the
@@ -125,8 +139,8 @@ def _changes(delivered: DataFrame, stored: DataFrame, scope: Scope) -> DataFrame
     """
     in_scope = scope.covers("ingestion_source")
     offered = delivered.where(in_scope)
-    rivals = KeySet(offered, "order_id").pick(stored.where(~in_scope))
-    pairs = side_by_side(from_bronze(offered), rivals.unionByName(stored.where(in_scope)), "full")
+    rivals = KeySet(offered, "order_id").pick(held.where(~in_scope))
+    pairs = side_by_side(decided(offered), rivals.unionByName(held.where(in_scope)), "full")
 
     new_at, old_at = F.col("new.ingestion_timestamp"), F.col("old.ingestion_timestamp")
     outcome = (
@@ -142,8 +156,8 @@ def _changes(delivered: DataFrame, stored: DataFrame, scope: Scope) -> DataFrame
     reopened_ids = KeySet(reopened, "order_id")
     if reopened_ids.is_empty:
         return changes
-    decided = side_by_side(from_bronze(reopened_ids.pick(delivered)), reopened, "right")
-    return changes.union(checkpoint(decided.where(~F.equal_null("new", "old"))))
+    settled = side_by_side(decided(reopened_ids.pick(delivered)), reopened, "right")
+    return changes.union(checkpoint(settled.where(~F.equal_null("new", "old"))))
 
 
 def side_by_side(new: DataFrame, old: DataFrame, how: str) -> DataFrame:

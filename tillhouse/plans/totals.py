@@ -1,20 +1,26 @@
-"""Sales totals that combine exactly, so that one scan of the orders can serve several tables.
+"""Sales totals that combine exactly, so that the same totals can serve several tables.
 
 Summaries and gold tables are all made from totals, at their own grain or at any finer one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.schemas import MONTH_PARTITIONS, ORDER
+from tillhouse.schemas import MONTH_PARTITIONS, ORDER, Schema
+from tillhouse.session import small_splits, together
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Table
 
 # Totals by these keys are fine enough for both summaries and all three gold tables.
 GRAIN = ("store_id", "region", "product")
+BY_PRODUCT = ("region", "product")
+BY_STORE = ("store_id", "region")
 MEASURES = {
     "orders": "bigint",
     "units": "bigint",
@@ -82,20 +88,48 @@ def by_revenue(figures: DataFrame, *keys: str) -> DataFrame:
     return figures.orderBy(F.desc("total_revenue"), *map(F.asc_nulls_last, keys))
 
 
+class Rollups(NamedTuple):
+    """What summaries and gold need to know of orders. Each part may have finer keys as well.
+
+    Totals by :data:`GRAIN` are nearly as many as the orders, and wider. Only a store's range of
+    products needs that grain, so the ``assortment`` lists its keys without any measures.
+    """
+
+    by_product: DataFrame
+    by_store: DataFrame
+    assortment: DataFrame
+
+
+def rolled_up(orders: DataFrame, *keys: str) -> Rollups:
+    """The rollups of orders, for each value of any further ``keys``."""
+    return Rollups(
+        totals_by(orders, *keys, *BY_PRODUCT),
+        totals_by(orders, *keys, *BY_STORE),
+        orders.select(*keys, *GRAIN).distinct(),
+    )
+
+
 class MonthlyTotals:
-    """A stored table of orders, totalled per month by :data:`GRAIN`.
+    """The :class:`Rollups` of a stored table of orders, kept for each month.
 
     After each update a note records a digest of every month's file names. Every write makes new
     names, so a month is read again exactly if anything has written to it since.
     """
 
     def __init__(self, orders: Table, folder: str) -> None:
-        keys = {key: ORDER[key] for key in GRAIN} | dict.fromkeys(MONTH_PARTITIONS, "string")
-        self._orders = orders
-        self._table = Table(orders.spark, f"{folder}/totals", MEASURES | keys, MONTH_PARTITIONS)
-        self._updates = Folder(orders.spark, f"{folder}/updates")
+        def table(name: str, keys: tuple[str, ...], measures: Schema) -> Table:
+            columns = {key: ORDER[key] for key in keys} | dict.fromkeys(MONTH_PARTITIONS, "string")
+            return Table(orders.spark, f"{folder}/{name}", measures | columns, MONTH_PARTITIONS)
 
-    def current(self) -> DataFrame:
+        self._orders = orders
+        self._tables = (
+            table("by_product", BY_PRODUCT, MEASURES),
+            table("by_store", BY_STORE, MEASURES),
+            table("assortment", GRAIN, {}),
+        )
+        self._updates = Folder(orders.spark, f"{folder}/rollup_updates")
+
+    def current(self) -> Rollups:
         """Total the months that changed, and return the totals of all months."""
         self._orders.recover()
         digest = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
@@ -106,10 +140,15 @@ class MonthlyTotals:
         if present != totalled:
             changed = list({month[:-1] for month in present ^ totalled})
             orders = self._orders.read().where(self._orders.within(changed))
-            totals = totals_by(orders, *MONTH_PARTITIONS, *GRAIN)
-            if present & totalled:
-                self._table.rewrite(changed, totals)
-            else:
-                self._table.overwrite(totals)
+
+            def store(table: Table, totals: DataFrame) -> None:
+                if present & totalled:
+                    table.rewrite(changed, totals)
+                else:
+                    table.overwrite(totals, rebalance=False)
+
+            parts = zip(self._tables, rolled_up(orders, *MONTH_PARTITIONS), strict=True)
+            with small_splits(self._orders.spark):
+                together(self._orders.spark, *(partial(store, *part) for part in parts))
             self._updates.write_note(str(updates + 1), months=sorted(present))
-        return self._table.read()
+        return Rollups(*(table.read() for table in self._tables))

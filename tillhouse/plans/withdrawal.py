@@ -9,9 +9,9 @@ from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import KeySet, Lookup
 from tillhouse.plans.bronze import Bronze
 from tillhouse.plans.gold import Gold
-from tillhouse.plans.silver import Silver, apply_changes, from_bronze, side, side_by_side
+from tillhouse.plans.silver import Silver, apply_changes, decided, side, side_by_side
 from tillhouse.schemas import FEED
-from tillhouse.session import checkpoint, empty_frame, together
+from tillhouse.session import checkpoint, empty_frame, stored, together
 from tillhouse.sources.table import Table
 
 TOLERATED_INVALID_PERCENT = 10
@@ -58,9 +58,9 @@ def withdraw(
     files = checkpoint(deliveries.select("source_file").distinct())
     withdrawn = Lookup(files.toDF("ingestion_source"), "ingestion_source")
 
-    losing = checkpoint(withdrawn.join(silver.sales.read(), "semi"))
+    losing = stored(withdrawn.join(silver.sales.read(), "semi"))
     others = withdrawn.join(KeySet(losing, "order_id").pick(bronze.sales.read()), "anti")
-    changes = checkpoint(side_by_side(from_bronze(others), losing, "right"))
+    changes = stored(side_by_side(decided(others), losing, "right"))
     # They are listed first, because afterwards silver no longer knows what it held.
     described = _described(_values(losing, "old"), side(changes, "new"))
     changed_orders.append(described.join(changed_orders.read(), ["order_id", "old_source"], "anti"))

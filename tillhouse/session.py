@@ -5,8 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +22,15 @@ from tillhouse.sources.folder import WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
+# Order rows take some twenty times more room in a sort or a hash table than in Parquet.
+SPLIT_BYTES = 16 * 1024 * 1024
+OPEN_FILES_PER_TASK = 32
+
+# For each session and setting: the number of blocks that hold it, and its value before them.
+_held: dict[tuple[Any, str], tuple[int, str]] = {}
+_held_lock = threading.Lock()
 
 # Results depend on none of these; the jobs also run in a session made elsewhere.
 DEFAULT_SETTINGS = {
@@ -47,6 +58,46 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Hold a setting for a block. Blocks that overlap, in any threads, share the first value."""
+    key = spark._jsparkSession, name
+    with _held_lock:
+        holders, earlier = _held.get(key) or (0, spark.conf.get(name))
+        if not holders:
+            spark.conf.set(name, value)
+        _held[key] = holders + 1, earlier
+    try:
+        yield
+    finally:
+        with _held_lock:
+            holders, earlier = _held.pop(key)
+            if holders > 1:
+                _held[key] = holders - 1, earlier
+            else:
+                spark.conf.set(name, earlier)
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let a task scan at most ``SPLIT_BYTES``, so that it can group its rows without spilling."""
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    size = min(SPLIT_BYTES, utilities.byteStringAsBytes(spark.conf.get(_SPLIT_SIZE)))
+    with (
+        setting(spark, _SPLIT_SIZE, size),
+        setting(spark, "spark.sql.files.openCostInBytes", size // OPEN_FILES_PER_TASK),
+    ):
+        yield
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task keep a file open for each partition that it writes, and not sort its rows first.
+
+    Spark sorts what is left once a task has met ``OPEN_FILES_PER_TASK`` partitions.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

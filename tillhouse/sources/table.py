@@ -15,9 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import KeySet, Lookup
+from tillhouse.operators.lookup import KeySet, SiftedLookup
 from tillhouse.schemas import Schema, ddl
-from tillhouse.session import empty_frame
+from tillhouse.session import SPLIT_BYTES, empty_frame, unsorted_writes
 from tillhouse.sources.folder import Folder, WorkFolder
 
 # The values of a table's partition columns for one partition, such as ("2025", "01").
@@ -32,7 +32,13 @@ FILE_LISTING = {
     "content": "binary",
 }
 
-_WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "json": {"ignoreNullFields": False}}
+# A row group is the least that a task can scan, and the most that an open file holds in memory.
+_WRITE_OPTIONS = {
+    "parquet": {"compression": "snappy", "parquet.block.size": SPLIT_BYTES},
+    "json": {"ignoreNullFields": False},
+}
+# No other reader sees the stage of a rewrite, so it can be packed more tightly.
+_STAGE_OPTIONS = {"parquet": {**_WRITE_OPTIONS["parquet"], "compression": "zstd"}, "json": {}}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _UNSAFE_IN_FOLDER = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -165,7 +171,7 @@ class Table:
         self._finish_replacement()
         laid_out = self._balanced(rows) if rebalance else self._conformed(rows)
         with self._staging(*self._replacement_place) as stage:
-            self._writer(laid_out, "static").save(f"{stage.path}/rows")
+            self._save(laid_out, "static", f"{stage.path}/rows")
             if on_unplaced:
                 on_unplaced(self._take_unplaced(stage))
         if self.folder.exists():
@@ -180,14 +186,14 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are ``rows``, and leave the others."""
         self._prepare_partial_write()
-        self._writer(self._balanced(rows), "dynamic").mode("overwrite").save(self.path)
+        self._save(self._balanced(rows), "dynamic", self.path, mode="overwrite")
 
     def overwrite_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Replace one partition. With nothing to sort the rows into, they aren't shuffled."""
         self._prepare_partial_write()
         values = dict(zip(self.partition_by, map(F.lit, partition), strict=True))
         placed = self._conformed(rows.withColumns(values))
-        self._writer(placed, "dynamic").mode("overwrite").save(self.path)
+        self._save(placed, "dynamic", self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, in new files.
@@ -196,8 +202,8 @@ class Table:
         0 by default. A number of its own keeps it from committing those of a killed job as well.
         """
         self._prepare_partial_write()
-        writer = self._writer(self._balanced(rows), "static").mode("append")
-        writer.option(_ATTEMPT_NUMBER, SystemRandom().randrange(1, 2**31)).save(self.path)
+        attempt = {_ATTEMPT_NUMBER: SystemRandom().randrange(1, 2**31)}
+        self._save(self._balanced(rows), "static", self.path, mode="append", **attempt)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that meet ``condition``."""
@@ -210,12 +216,11 @@ class Table:
 
         A stale row goes in the same step in which its successor comes, even in another partition.
         """
-        leaving = Lookup(stale.select(key).distinct(), key)
+        leaving = SiftedLookup(stale.select(key).distinct(), key)
         if leaving.is_empty:
             self.append(rows)
             return
-        changing = self.partitions_of(stale, leaving.join(rows, "semi"))
-        self._replace(changing, rows, lambda stored: leaving.join(stored, "anti"))
+        self._replace(self.partitions_of(stale, leaving.matching(rows)), rows, leaving.without)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Put ``rows`` in place of all stored rows that share a ``key`` with one of them."""
@@ -232,7 +237,8 @@ class Table:
         """
         self._prepare_partial_write()
         with self._staging(f"{self.path}/_staged", "work-") as stage:
-            self._conformed(rows).write.save(f"{stage.path}/rows", self.file_format)
+            writer = self._conformed(rows).write.options(**_STAGE_OPTIONS[self.file_format])
+            writer.save(f"{stage.path}/rows", self.file_format)
         stage.write_note("ready", partitions=list(partitions))
         self._publish(partitions, self._scan(f"{stage.path}/rows"), layout or self._conformed)
         stage.discard()
@@ -253,7 +259,7 @@ class Table:
             self.rewrite(list(changing), kept.unionByName(self._balanced(rows.where(is_changing))))
 
     def _publish(self, partitions: Sequence[Partition], rows: DataFrame, layout: Transform) -> None:
-        self._writer(layout(rows), "dynamic").mode("overwrite").save(self.path)
+        self._save(layout(rows), "dynamic", self.path, mode="overwrite")
         nothing = rows.drop(*self.partition_by).limit(0)
         for emptied in set(partitions) - self.partitions_of(rows):
             folder = "/".join(map(_folder_name, self.partition_by, emptied))
@@ -283,7 +289,7 @@ class Table:
             declared = stage.read_note("ready")
             new = Table(self.spark, self.path, **declared, file_format=self.file_format)
             staged = new._scan(f"{stage.path}/rows")
-            new._writer(staged, "static").mode("overwrite").save(self.path)
+            new._save(staged, "static", self.path, mode="overwrite")
             stage.write_note("published")
 
     def _take_unplaced(self, stage: WorkFolder) -> DataFrame:
@@ -321,6 +327,10 @@ class Table:
         rows = self._conformed(rows)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _save(self, rows: DataFrame, overwrite_mode: str, path: str, **options: str | int) -> None:
+        with unsorted_writes(rows.sparkSession):
+            self._writer(rows, overwrite_mode).save(path, **options)
+
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
         options = _WRITE_OPTIONS[self.file_format]
