@@ -73,3 +73,7 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
 
 def test_a_withdrawal_shuffles_no_order_that_it_leaves_alone(tasks_of):
     assert shuffled_per_row(tasks_of("delivery_withdrawal")) < 150
+
+
+def test_corrections_compare_only_the_orders_that_were_resent(tasks_of):
+    assert shuffled_per_row(tasks_of("order_corrections_upsert")) < 70

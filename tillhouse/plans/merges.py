@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import order_month_partitions
 from tillhouse.functions.validity import is_valid
+from tillhouse.operators.key_sieve import KeySieve
 from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans import bronze, silver
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER, ORDER_FIELDS, VALUE_FIELDS
-from tillhouse.session import checkpoint, small_frame
+from tillhouse.session import checkpoint, small_frame, small_splits, stored
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Table
 
@@ -108,20 +109,32 @@ class CorrectedOrders:
         return self.table.read().select(*CORRECTED_ORDERS)
 
     def load(self, feed: DataFrame) -> None:
-        """Start the table anew from a feed."""
-        self.table.overwrite(_latest(_versions(feed)))
+        """Start the table anew from a feed. Only orders with several versions are shuffled."""
+        versions = _versions(feed)
+        repeats = KeySieve.of_repeats("order_id", versions)
+        with small_splits(feed.sparkSession):
+            winners = _latest(repeats.candidates(versions))
+            by_month = stored(winners.hint("rebalance", *MONTH_PARTITIONS))
+        rows = _as_stored(repeats.others(versions)).unionByName(by_month)
+        self.table.overwrite(rows, rebalance=False)
 
     def upsert(self, batch: DataFrame) -> None:
         """Apply a batch. Order and repetition of batches don't matter.
 
         Only months that gain or lose a row are written, and an order whose date was corrected
-        leaves its old month.
+        leaves its old month. A new order with a single version is not compared with anything.
         """
         arriving = _versions(batch)
-        old = checkpoint(KeySet(arriving, "order_id").pick(self.table.read()))
+        nearby = self.table.read().where(KeySet(arriving, "order_id").may_hold())
+        repeats = KeySieve.of_repeats("order_id", arriving, nearby)
+        resent = repeats.candidates(arriving)
+        old = stored(KeySet(resent, "order_id").pick(nearby))
         standing = old.withColumn("region", F.col("delivered_region")).select(*arriving.columns)
-        pairs = silver.side_by_side(_latest(arriving.union(standing)), old, "left")
-        silver.apply_changes(self.table, checkpoint(pairs.where(~F.equal_null("new", "old"))))
+        pairs = silver.side_by_side(_latest(resent.union(standing)), old, "left")
+        with small_splits(batch.sparkSession):
+            changes = stored(pairs.where(~F.equal_null("new", "old")))
+        new = silver.side(changes, "new").unionByName(_as_stored(repeats.others(arriving)))
+        self.table.replace_rows(silver.side(changes, "old"), new, "order_id")
 
 
 def _versions(feed: DataFrame) -> DataFrame:
@@ -140,5 +153,9 @@ def _latest(versions: DataFrame) -> DataFrame:
         first_ingested_at=F.min("first_ingested_at"),
         updated_at=F.max("updated_at"),
     )
+    return _as_stored(winners.drop("age"))
+
+
+def _as_stored(winners: DataFrame) -> DataFrame:
     placed = winners.withColumns({"delivered_region": F.col("region"), **order_month_partitions()})
     return silver.enriched(placed)

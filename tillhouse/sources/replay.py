@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label, utc_date, utc_midnight
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.running import ranked
-from tillhouse.session import checkpoint, scratch_folder
+from tillhouse.session import SPLIT_BYTES, checkpoint, scratch_folder, unsorted_writes
 from tillhouse.sources.folder import Folder
 
 
@@ -22,7 +22,9 @@ def monthly_batches(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """
     staged = Folder(rows.sparkSession, scratch_folder(rows.sparkSession)) / "batches"
     labelled = rows.withColumn("batch", month_label(utc_date("ingested_at")))
-    labelled.write.partitionBy("batch").parquet(staged.path)
+    with unsorted_writes(rows.sparkSession):
+        writer = labelled.write.partitionBy("batch").option("parquet.block.size", SPLIT_BYTES)
+        writer.parquet(staged.path, compression="zstd")
     reader = rows.sparkSession.read.schema(rows.schema)
     for name in staged.names():
         if name.startswith("batch="):
