@@ -77,3 +77,7 @@ def test_a_withdrawal_shuffles_no_order_that_it_leaves_alone(tasks_of):
 
 def test_corrections_compare_only_the_orders_that_were_resent(tasks_of):
     assert shuffled_per_row(tasks_of("order_corrections_upsert")) < 70
+
+
+def test_reconciliation_finds_duplicates_without_shuffling_bronze(tasks_of):
+    assert shuffled_per_row(tasks_of("layer_reconciliation")) < 85

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.operators.key_sieve import KeySieve
 from tillhouse.plans.daily_load import Lakehouse
 from tillhouse.plans.silver import enriched, first_rows
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, small_splits
 
 _ROLLUPS = ("product_summary", "region_summary", "region_kpi", "store_performance")
 # Those tables hold doubles, which in a huge total are coarser than a cent.
@@ -24,7 +25,8 @@ class LayersOutOfBalance(RuntimeError):
 
 def reconcile(feed: DataFrame, lake: Lakehouse) -> DataFrame:
     """Rows and revenue of each stored layer. Raises :class:`LayersOutOfBalance` on a mismatch."""
-    measured = checkpoint(_measure(feed, lake))
+    with small_splits(feed.sparkSession):
+        measured = checkpoint(_measure(feed, lake))
     layers = measured.collect()
     rows = {layer.layer: layer.row_count for layer in layers}
     cents = {layer.layer: layer.cents for layer in layers}
@@ -69,8 +71,9 @@ def _measure(feed: DataFrame, lake: Lakehouse) -> DataFrame:
 def _duplicates(bronze: DataFrame) -> DataFrame:
     """What silver ought to have dropped, found from bronze alone so that it is a real check."""
     cents, excess = money.counted_cents("revenue"), money.excess("revenue")
+    rivals = KeySieve.of_repeats("order_id", bronze).candidates(bronze)
     orders = enriched(
-        first_rows(bronze, copies=F.count("*"), all_cents=F.sum(cents), all_excess=F.sum(excess))
+        first_rows(rivals, copies=F.count("*"), all_cents=F.sum(cents), all_excess=F.sum(excess))
     )
     dropped = F.col("copies") - 1, F.col("all_cents") - cents, F.col("all_excess") - excess
     return _totals("duplicates", orders, *(F.zeroifnull(F.sum(each)) for each in dropped))
