@@ -81,3 +81,7 @@ def test_corrections_compare_only_the_orders_that_were_resent(tasks_of):
 
 def test_reconciliation_finds_duplicates_without_shuffling_bronze(tasks_of):
     assert shuffled_per_row(tasks_of("layer_reconciliation")) < 85
+
+
+def test_a_merge_shuffles_a_new_order_only_into_its_month(tasks_of):
+    assert shuffled_per_row(tasks_of("silver_incremental_merge")) < 80

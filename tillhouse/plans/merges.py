@@ -12,7 +12,7 @@ from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans import bronze, silver
 from tillhouse.schemas import MONTH_PARTITIONS, ORDER, ORDER_FIELDS, VALUE_FIELDS
-from tillhouse.session import checkpoint, small_frame, small_splits, stored
+from tillhouse.session import small_frame, small_splits, stored
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Table
 
@@ -55,12 +55,13 @@ class SilverMerge:
         comes again with new orders, its counts are added to those logged before.
         """
         size = self._size()
-        # Rejected rows go without an id, so they collapse into a single row that counts them.
+        # Rejected rows go without an id, and so are counted apart.
         rows = bronze.stamped(batch).withColumn("order_id", F.when(is_valid(), F.col("order_id")))
-        orders = checkpoint(silver.first_rows(rows, copies=F.count("*")))
-        ids = KeySet(orders, "order_id", weight="copies")
-        nearby = self.sales.read().where(ids.may_hold())
-        unseen = checkpoint(orders.where("order_id IS NOT NULL").join(nearby, "order_id", "anti"))
+        with small_splits(self.spark):
+            rows = stored(rows)
+            ids = KeySet(rows, "order_id")
+            nearby = self.sales.read().where(ids.may_hold())
+            unseen = _unseen(rows.where("order_id IS NOT NULL"), nearby)
         inserted, unseen_rows = unseen.agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first()
         if inserted:
             self.sales.append(silver.enriched(unseen))
@@ -137,6 +138,18 @@ class CorrectedOrders:
         self.table.replace_rows(silver.side(changes, "old"), new, "order_id")
 
 
+def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The first row and the number of ``copies`` of each order that isn't among the ``known``.
+
+    Whole rows are shuffled only for orders that are known already or repeated.
+    """
+    repeats = KeySieve.of_repeats("order_id", rows, known)
+    repeated = silver.first_rows(repeats.candidates(rows), copies=F.count("*"))
+    new = stored(repeated.join(repeats.candidates(known).hint("merge"), "order_id", "anti"))
+    single = bronze.placed(repeats.others(rows)).withColumn("copies", F.lit(1))
+    return new.union(single.select(*new.columns))
+
+
 def _versions(feed: DataFrame) -> DataFrame:
     arrival = F.col("ingested_at")
     return feed.where(is_valid()).select(
