@@ -85,3 +85,7 @@ def test_reconciliation_finds_duplicates_without_shuffling_bronze(tasks_of):
 
 def test_a_merge_shuffles_a_new_order_only_into_its_month(tasks_of):
     assert shuffled_per_row(tasks_of("silver_incremental_merge")) < 80
+
+
+def test_the_silver_stream_shuffles_a_new_order_only_into_its_month(tasks_of):
+    assert shuffled_per_row(tasks_of("stream_silver_dedup")) < 80

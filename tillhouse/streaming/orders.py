@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.validity import is_valid
+from tillhouse.operators.key_sieve import KeySieve
 from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key, sort_key
 from tillhouse.plans import bronze, silver
@@ -39,10 +40,17 @@ class SilverStream(StreamJob):
         return self.sales.read().drop("delivered_region")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """A repeated batch finds its rows stored, and changes only what is still missing."""
+        """A repeated batch finds its rows stored, and changes only what is still missing.
+
+        The only row of a new order goes to the table without being compared with any other.
+        """
+        arriving = bronze.accepted(batch)
         stored = self.sales.read().withColumn("region", F.col("delivered_region"))
-        changes = checkpoint(_changes(bronze.accepted(batch), stored, silver.PRECEDENCE))
+        nearby = stored.where(KeySet(arriving, "order_id").may_hold())
+        repeats = KeySieve.of_repeats("order_id", arriving, nearby)
+        changes = checkpoint(_changes(repeats.candidates(arriving), nearby, silver.PRECEDENCE))
         old, new = (bronze.placed(_versions(changes, side)) for side in ("old", "new"))
+        new = new.select(*arriving.columns).union(repeats.others(arriving))
         new = silver.enriched(new.withColumn("delivered_region", F.col("region")))
         self.sales.replace_rows(old, new, "order_id")
 
