@@ -89,3 +89,10 @@ def test_a_merge_shuffles_a_new_order_only_into_its_month(tasks_of):
 
 def test_the_silver_stream_shuffles_a_new_order_only_into_its_month(tasks_of):
     assert shuffled_per_row(tasks_of("stream_silver_dedup")) < 80
+
+
+def test_monthly_appends_and_their_compaction_sort_no_rows(spark, feed_dir):
+    with logged_tasks(spark) as tasks:
+        months = QUERIES["bronze_compaction"](spark, feed_dir).collect()
+    assert [month.files_after for month in months] == [1, 1, 1]
+    assert share_written_unsorted(tasks) == 1

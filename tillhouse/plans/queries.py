@@ -27,7 +27,7 @@ from tillhouse.plans.snapshots import RegionSnapshots
 from tillhouse.plans.totals import GRAIN, by_revenue, totals_by
 from tillhouse.plans.withdrawal import faulty_deliveries, withdraw
 from tillhouse.schemas import MONTH_PARTITIONS
-from tillhouse.session import checkpoint, scratch_folder
+from tillhouse.session import checkpoint, scratch_folder, small_splits
 from tillhouse.sources.archive import Archive, restore_landing
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.landing import Scope
@@ -189,7 +189,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     before = files("files_before")
     compaction.compact(sales)
-    totals = _row_totals(sales.read().groupBy(*MONTH_PARTITIONS))
+    with small_splits(spark):
+        totals = checkpoint(_row_totals(sales.read().groupBy(*MONTH_PARTITIONS)))
     return totals.join(before, [*MONTH_PARTITIONS]).join(files("files_after"), [*MONTH_PARTITIONS])
 
 
