@@ -1,5 +1,6 @@
 """Streams must end at their batch result, however rows are cut up and wherever a job stops."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -17,6 +18,7 @@ from tests.helpers import (
     land,
     rows_of,
 )
+from tests.task_log import logged_tasks
 from tillhouse.plans.bronze import Bronze, RowCounts
 from tillhouse.plans.gold import publish_gold
 from tillhouse.sources.exports import EXPORTS, read_export
@@ -168,3 +170,14 @@ def test_a_rejection_stays_pending_until_the_clock_passes_its_deadline(spark, tm
         watch.process(feed_of(spark, *rows), batch_id)
         alerts.append(rows_of(watch.read_alerts(), "order_id", "rejected_rows"))
     assert alerts == [[], [], [(1, 2)]]
+
+
+def test_a_batch_of_many_files_does_not_start_a_task_for_each(spark, tmp_path):
+    files = 40 + 10 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        land(tmp_path / "raw", 1, f"{number}.csv", csv_line(number))
+    bronze = Bronze(spark, f"{tmp_path}/bronze")
+    with logged_tasks(spark) as tasks:
+        FileIngest(Landing(spark, f"{tmp_path}/raw"), bronze, f"{tmp_path}/job").run()
+    assert rows_of(bronze.sales.read(), "order_id") == [(n,) for n in range(files)]
+    assert max(Counter(task.stage for task in tasks).values()) < files / 2

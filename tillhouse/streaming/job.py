@@ -7,8 +7,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import setting
 from tillhouse.sources.folder import Folder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and private state live in ``folder``.
@@ -49,5 +52,11 @@ class StreamJob(ABC):
         return writer.foreachBatch(self.process).trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> None:
-        """Process what has arrived since the last run, then stop."""
-        self.start(source, availableNow=True).awaitTermination()
+        """Process what has arrived since the last run, then stop.
+
+        A batch's files are looked up by one task per core. Spark would start one per file, and
+        each would send the driver a report several times the size of the file's entry.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        with setting(source.sparkSession, _LISTING_TASKS, cores):
+            self.start(source, availableNow=True).awaitTermination()
