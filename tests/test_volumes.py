@@ -96,3 +96,8 @@ def test_monthly_appends_and_their_compaction_sort_no_rows(spark, feed_dir):
         months = QUERIES["bronze_compaction"](spark, feed_dir).collect()
     assert [month.files_after for month in months] == [1, 1, 1]
     assert share_written_unsorted(tasks) == 1
+
+
+def test_a_schema_change_sorts_only_repeats_and_keeps_no_uncompressed_copy(tasks_of, monkeypatch):
+    monkeypatch.delattr("tillhouse.plans.queries.checkpoint")
+    assert share_written_unsorted(tasks_of("schema_replacing_overwrite")) > 0.9

@@ -27,7 +27,7 @@ from tillhouse.plans.snapshots import RegionSnapshots
 from tillhouse.plans.totals import GRAIN, by_revenue, totals_by
 from tillhouse.plans.withdrawal import faulty_deliveries, withdraw
 from tillhouse.schemas import MONTH_PARTITIONS
-from tillhouse.session import checkpoint, scratch_folder, small_splits
+from tillhouse.session import checkpoint, scratch_folder, small_splits, stored
 from tillhouse.sources.archive import Archive, restore_landing
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.landing import Scope
@@ -262,7 +262,7 @@ def schema_replacing_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     old_rows = feed.where(is_valid()).withColumns(order_month_partitions())
     Table(spark, sales.path, dict(old_rows.dtypes), MONTH_PARTITIONS).overwrite(old_rows)
 
-    orders = checkpoint(silver.from_bronze(bronze.accepted(feed)))
+    orders = stored(silver.from_bronze(bronze.accepted(feed)))
     newest_month = sorted(sales.partitions_of(orders))[-1:]
     try:
         sales.overwrite_partitions(orders.where(sales.within(newest_month)))
