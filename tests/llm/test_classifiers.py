@@ -187,3 +187,19 @@ def test_examples_on_the_executors_add_up_like_those_in_one_block(spark, monkeyp
     with example_tables.all_examples(vectors) as spread:
         assert spread.count == 500 and spread.blocks.count() >= 50
         assert spread.score_sums(weights, bias) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_fit_on_the_executors_starts_only_tasks_that_it_fills(spark, monkeypatch):
+    monkeypatch.setattr(example_tables, "TASK_ENTRIES", 300)
+    monkeypatch.setattr("tillhouse.llm.positive_unlabelled.STEPS", 5)
+    vectors = spark.range(500).selectExpr(
+        "id AS key",
+        "slice(array(int(id % 7), 70000), 1, int(id % 3)) AS columns",
+        "slice(array(float(id / 100), 1F), 1, int(id % 3)) AS values",
+    )
+    positives = example_tables.gathered(vectors.where("key % 7 = 0"))
+    expected = fit_linear(positives, example_tables.gathered(vectors), 70_001, 0.15)
+    with example_tables.all_examples(vectors) as spread:
+        assert spread.blocks.getNumPartitions() == 2
+        fitted = fit_linear(positives, spread, 70_001, 0.15)
+    np.testing.assert_allclose(np.append(*fitted), np.append(*expected), rtol=1e-9)

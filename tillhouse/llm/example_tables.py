@@ -7,6 +7,7 @@ import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,36 @@ from tillhouse.llm.positive_unlabelled import Examples, Unlabelled
 from tillhouse.llm.texts import runs
 from tillhouse.session import stored
 
-# A task sums about this many rows and entries, of 16 bytes each, and holds one block at a time.
+# A task's worth of rows and entries, at 16 bytes each. In blocks they take half of that or less,
+# so a task sums twice as many. It holds one block at a time.
 TASK_ENTRIES = 4_000_000
 BLOCK_ENTRIES = 25_000
 
 
+class Block(NamedTuple):
+    """Examples whose entries lie row after row, so that the rows' ``sizes`` tell them apart."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each example's weighted sum."""
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+        sums[filled] = np.add.reduceat(self.values * weights.take(self.columns), starts)
+        return sums
+
+    def column_sums(self, factors: np.ndarray, width: int) -> np.ndarray:
+        """The sum of the examples, each multiplied by its factor."""
+        return np.bincount(self.columns, self.values * np.repeat(factors, self.sizes), width)
+
+    score_sums = Examples.score_sums
+
+
 @dataclass(frozen=True)
 class SpreadExamples:
-    """``count`` examples that lie on the executors, as ``blocks`` of ``Examples``."""
+    """``count`` examples that lie on the executors, in ``blocks``."""
 
     count: int
     blocks: RDD
@@ -38,22 +61,26 @@ class SpreadExamples:
 
 def gathered(vectors: DataFrame) -> Examples:
     """The rows of a table that is known to be small."""
-    return _matrix(vectors.toArrow())
+    sizes, columns, values = _block(vectors.toArrow())
+    return Examples(len(sizes), np.repeat(np.arange(len(sizes)), sizes), columns, values)
 
 
 @contextmanager
 def all_examples(vectors: DataFrame) -> Iterator[Unlabelled]:
-    """The rows of a table of any size. One task's worth is fetched, to save a job each step."""
+    """The rows of a table of any size. One task's worth is fetched, to save a job each step.
+
+    Every step starts every task anew, which costs about as much as summing a full one. So there
+    are only as many tasks as the rows fill, however many cores are idle.
+    """
     vectors = stored(vectors)
     count, entries = vectors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("columns")))).collect()[0]
     if count + entries <= TASK_ENTRIES:
         yield gathered(vectors)
         return
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil((count + entries) / TASK_ENTRIES))
+    tasks = math.ceil((count + entries) / (2 * TASK_ENTRIES))
     dealt = vectors.repartition(tasks, "key").sortWithinPartitions("key")
     packed = dealt.mapInArrow(_packed, "block binary")
-    blocks = packed.rdd.map(lambda row: Examples(*pickle.loads(row.block)))
+    blocks = packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))
     try:
         yield SpreadExamples(count, blocks.persist(StorageLevel.MEMORY_AND_DISK))
     finally:
@@ -64,12 +91,13 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = 1 + pc.list_value_length(batch["columns"]).to_numpy()
         for start, end in zip(*runs(np.cumsum(sizes) // BLOCK_ENTRIES), strict=True):
-            block = _matrix(pa.table(batch[start:end]))
-            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+            sizes, columns, values = _block(pa.table(batch[start:end]))
+            narrow = columns.astype(np.min_scalar_type(columns.max(initial=0)))
+            yield pa.record_batch({"block": [pickle.dumps((sizes, narrow, values))]})
 
 
-def _matrix(table: pa.Table) -> Examples:
+def _block(table: pa.Table) -> Block:
     table = table.sort_by("key")
     sizes = pc.list_value_length(table["columns"]).to_numpy()
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return Examples(len(table), np.repeat(np.arange(len(table)), sizes), columns, values)
+    return Block(sizes, columns, values)
