@@ -10,7 +10,7 @@ from tillhouse.catalog import all_queries
 from tillhouse.operators.lookup import KeySet
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.merges import SilverMerge
-from tillhouse.plans.totals import totals_by
+from tillhouse.plans.totals import rolled_up, totals_by
 from tillhouse.quality import file_job
 from tillhouse.session import checkpoint
 from tillhouse.sources import text_source
@@ -121,3 +121,14 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, name):
 )
 def test_results_hold_when_lookups_count_as_large(spark, sample_dir, no_broadcasts, name):
     assert_as_stated(QUERIES[name](spark, sample_dir), name, sample_dir)
+
+
+def test_product_ranges_are_exact_for_stores_in_any_block_of_ids(spark):
+    stores = [None, -(2**63), -1, 0, 4095, 4096, 2**63 - 1]
+    sales = [(store, f"TV {n}") for at, store in enumerate(stores) for n in range(at + 1)] * 2
+    feed = (feed_row(n, store_id=store, product=name) for n, (store, name) in enumerate(sales))
+    totals = rolled_up(silver.orders(feed_of(spark, *feed)), "order_id")
+    figures = gold.store_performance(totals.by_store, totals.assortment).collect()
+    assert {row.store_id: (row.unique_products, row.total_orders) for row in figures} == {
+        store: (count, 2 * count) for count, store in enumerate(stores, 1)
+    }

@@ -98,6 +98,19 @@ def test_an_overwrite_stopped_after_the_old_files_went_stands(spark, table, reop
     assert rows_of(spark.read.parquet(table.path), "id") == [(1,), (2,), (5,)]
 
 
+def test_only_the_stage_of_a_replacement_is_packed_tightly(table, rows):
+    def codecs():
+        return {file.split(".")[-2] for file in table.read().inputFiles()}
+
+    assert codecs() == {"snappy"}
+    with stopped_at(Table, "_scan"):
+        table.overwrite(rows((5, "e", "01")))
+    assert codecs() == {"zstd"}
+    table.recover()
+    assert codecs() == {"snappy"}
+    assert rows_of(table.read()) == [(5, "e", "01")]
+
+
 def test_a_rewrite_stopped_while_staging_changes_nothing(table, reopen, rows):
     with stopped_at(WorkFolder, "write_note"):
         table.replace_where(F.col("id") == 1, rows((5, "e", "01")))

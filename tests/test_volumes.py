@@ -91,6 +91,10 @@ def test_the_silver_stream_shuffles_a_new_order_only_into_its_month(tasks_of):
     assert shuffled_per_row(tasks_of("stream_silver_dedup")) < 80
 
 
+def test_store_figures_shuffle_no_totals_per_store_and_product(tasks_of):
+    assert shuffled_per_row(tasks_of("gold_store_performance")) < 44
+
+
 def test_monthly_appends_and_their_compaction_sort_no_rows(spark, feed_dir):
     with logged_tasks(spark) as tasks:
         months = QUERIES["bronze_compaction"](spark, feed_dir).collect()

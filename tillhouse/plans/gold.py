@@ -13,7 +13,6 @@ from tillhouse.plans.silver import Silver, product_summary
 from tillhouse.plans.totals import (
     BY_PRODUCT,
     BY_STORE,
-    GRAIN,
     Rollups,
     by_revenue,
     merged,
@@ -53,6 +52,8 @@ STORE_PERFORMANCE = {
 }
 
 _FOLDER_NAME_CHARACTERS = 40
+# Store ids that differ only in these last bits form a block, so a block has at most 4,096.
+_STORE_BLOCK_BITS = 12
 
 
 def region_kpi(totals: DataFrame, **further: Column) -> DataFrame:
@@ -71,9 +72,31 @@ def top_products(totals: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame
     return places.selectExpr("col.*", "bigint(pos + 1) AS rank")
 
 
-def store_performance(totals: DataFrame) -> DataFrame:
-    """Sales figures and product range per store and region, from totals by :data:`GRAIN`."""
-    return _store_figures(totals, F.count("*"))
+def store_performance(totals: DataFrame, assortment: DataFrame | None = None) -> DataFrame:
+    """Sales figures and product range per store and region.
+
+    Given the ``assortment`` of :class:`Rollups`, totals by store and region are enough. Without it
+    they must have one row per store, region and product, which is far more to shuffle.
+    """
+    if assortment is None:
+        return _store_figures(totals, F.count("*"))
+    with_ranges = totals.unionByName(_product_ranges(assortment), allowMissingColumns=True)
+    return _store_figures(with_ranges, F.sum("count"))
+
+
+def _product_ranges(assortment: DataFrame) -> DataFrame:
+    """The exact ``count`` of distinct products per store and region.
+
+    The more stores there are, the less often a task sees the same store sell a product twice. So it
+    sends a product's name once per block of stores, with their ids, and not once for each of them.
+    """
+    block = F.shiftright("store_id", _STORE_BLOCK_BITS)
+    sellers = assortment.groupBy("product", "region", block).agg(
+        F.collect_set("store_id").alias("stores")
+    )
+    # Orders without a store have a block of their own, whose set is empty.
+    sold = sellers.select(F.explode_outer("stores").alias("store_id"), "region")
+    return sold.groupBy(*BY_STORE).count()
 
 
 def _store_figures(totals: DataFrame, unique_products: Column) -> DataFrame:
@@ -121,9 +144,7 @@ class Gold:
 
     def publish_totals(self, totals: Rollups) -> None:
         """Replace all three tables, from the rollups of all orders."""
-        ranges = totals.assortment.select(*GRAIN).distinct().groupBy(*BY_STORE).count()
-        with_ranges = totals.by_store.unionByName(ranges, allowMissingColumns=True)
-        stores = _store_figures(with_ranges, F.sum("count"))
+        stores = store_performance(totals.by_store, totals.assortment)
         with small_splits(self.spark):
             products = checkpoint(merged(totals.by_product, *BY_PRODUCT))
             together(

@@ -24,7 +24,7 @@ from tillhouse.plans.raw_copy import RawCopy
 from tillhouse.plans.reconciliation import reconcile
 from tillhouse.plans.silver import Silver, read_orders
 from tillhouse.plans.snapshots import RegionSnapshots
-from tillhouse.plans.totals import GRAIN, by_revenue, totals_by
+from tillhouse.plans.totals import GRAIN, by_revenue, rolled_up, totals_by
 from tillhouse.plans.withdrawal import faulty_deliveries, withdraw
 from tillhouse.schemas import MONTH_PARTITIONS
 from tillhouse.session import checkpoint, scratch_folder, small_splits, stored
@@ -431,8 +431,11 @@ def _stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    figures = gold.store_performance(totals_by(read_orders(spark, data_dir), *GRAIN))
-    return Gold(spark, scratch_folder(spark)).store_performance.overwrite(figures).read()
+    orders = read_orders(spark, data_dir).select(*GRAIN, "quantity", "unit_price", "revenue")
+    totals = rolled_up(stored(orders))
+    figures = gold.store_performance(totals.by_store, totals.assortment)
+    with small_splits(spark):
+        return Gold(spark, scratch_folder(spark)).store_performance.overwrite(figures).read()
 
 
 def _row_totals(groups: GroupedData) -> DataFrame:

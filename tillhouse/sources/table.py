@@ -170,8 +170,10 @@ class Table:
         """
         self._finish_replacement()
         laid_out = self._balanced(rows) if rebalance else self._conformed(rows)
+        # The stage of a first write becomes the table itself; any other is only copied from.
+        packing = _STAGE_OPTIONS[self.file_format] if self.folder.exists() else {}
         with self._staging(*self._replacement_place) as stage:
-            self._save(laid_out, "static", f"{stage.path}/rows")
+            self._save(laid_out, "static", f"{stage.path}/rows", **packing)
             if on_unplaced:
                 on_unplaced(self._take_unplaced(stage))
         if self.folder.exists():
