@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 
 class Task(NamedTuple):
-    """A finished task, with its volumes in bytes."""
+    """A finished task, with its volumes in bytes and the number of rows that it read."""
 
     stage: int
     shuffled: int
     written: int
     memory: int
+    rows_read: int
 
 
 @contextmanager
@@ -46,4 +47,5 @@ def _task(event):
         metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
         metrics["Output Metrics"]["Bytes Written"],
         metrics["Peak Execution Memory"],
+        metrics["Input Metrics"]["Records Read"],
     )

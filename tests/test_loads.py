@@ -19,6 +19,7 @@ from tests.helpers import (
     rows_of,
     stopped_at,
 )
+from tests.task_log import logged_tasks
 from tillhouse.plans import load_requests
 from tillhouse.plans.bronze import Bronze, RowCounts
 from tillhouse.plans.daily_load import Lakehouse
@@ -206,3 +207,31 @@ def test_a_withdrawal_is_finished_by_repeating_it_and_spares_other_months(spark,
     assert rows_of(lake.silver.sales.read(), "order_id", "month") == [(1, "02"), (3, "12")]
     assert rows_of(lake.gold.region_kpi.read()) == [("North", 30.0, 2, 3, 15.0, 20.0, 10.0)]
     assert [data_files(f"{layer}/sales/year=2024") for layer in layers[:2]] == december
+
+
+def test_a_withdrawal_takes_repeats_and_odd_rows_and_may_empty_a_month(spark, lake, tmp_path):
+    bad = [
+        *[feed_row(1, "2024-11-01", store_id=None, region="", source_file="")] * 2,
+        feed_row(2, "2024-12-01", arrived="2025-02-01", source_file=""),
+        feed_row(None, product=None, source_file=""),
+        feed_row(3, None, source_file="only_rejects.csv"),
+    ]
+    feed = feed_of(spark, *bad, feed_row(2, store_id=None))
+    lake.rebuild(feed)
+    layers = [f"{tmp_path}/lake/{name}" for name in ("bronze", "silver", "gold")]
+    changed = withdraw(spark, *layers, faulty_deliveries(feed))
+    assert rows_of(changed, "order_id", "outcome", "old_source") == [(1, "REMOVED", "")]
+    assert lake.bronze.report() == RowCounts(read=1, valid=1, rejected=0)
+    assert rows_of(lake.silver.sales.read(), "order_id", "month") == [(2, "01")]
+    assert rows_of(lake.gold.region_kpi.read()) == [("North", 10.0, 1, 1, 10.0, 10.0, 10.0)]
+    assert rows_of(lake.gold.top_products.read()) == [("Laptop", 10.0, 1, 1, 10.0, 1)]
+    assert rows_of(lake.gold.store_performance.read()) == [(None, "North", 10.0, 1, 1, 10.0, 1)]
+
+
+def test_replacing_a_file_searches_bronze_once(spark, lake):
+    others = [feed_row(n, "2024-12-01") for n in range(100)]
+    lake.bronze.rebuild(feed_of(spark, *others, feed_row(1, source_file="bad.csv")))
+    with logged_tasks(spark) as tasks:
+        lake.bronze.replace_files(feed_of(spark, feed_row(None, source_file="bad.csv")))
+    assert lake.bronze.report() == RowCounts(read=101, valid=100, rejected=1)
+    assert sum(task.rows_read for task in tasks) < 2 * len(others)

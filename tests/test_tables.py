@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_files, failing, rows_of, stated, stopped_at
+from tests.task_log import logged_tasks
 from tillhouse.plans import compaction
 from tillhouse.plans.queries import bronze_compaction
 from tillhouse.session import small_frame
@@ -111,6 +112,14 @@ def test_only_the_stage_of_a_replacement_is_packed_tightly(table, rows):
     assert rows_of(table.read()) == [(5, "e", "01")]
 
 
+def test_a_rewrite_reads_its_stage_once_and_still_empties_partitions(spark, table, rows):
+    kept = [(5, "e", "01"), (5, "e", "01"), (None, None, "03")]
+    with logged_tasks(spark) as tasks:
+        table.rewrite([("01",), ("03",), ("04",), (None,)], rows(*kept))
+    assert rows_of(table.read()) == [ROWS[2], *kept]
+    assert sum(task.rows_read for task in tasks) == len(kept)
+
+
 def test_a_rewrite_stopped_while_staging_changes_nothing(table, reopen, rows):
     with stopped_at(WorkFolder, "write_note"):
         table.replace_where(F.col("id") == 1, rows((5, "e", "01")))

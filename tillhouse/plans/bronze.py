Stop rereading rewritten tables in delivery_withdrawal

Symptom: delivery_withdrawal read 24 rows for every row of its feed.
Evidence: Bronze and the quarantine were each searched three times for the withdrawn files, every staged rewrite was scanned again just to learn which months it empties, and gold gathered the monthly totals that the summaries had just gathered.
Fix: Work each of these out once. Keep the files' months from one search, tell emptied months from the folder listing, and hand the summaries' rollups on to gold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2784 -> 2459 s, shuffle 2.84 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 7.36 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 16876 -> 11350 s, shuffle 23.46 -> 23.38 GB, spill 1.97 -> 2.29 GB, read 52.79 -> 52.58 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 3413 -> 2907 s, shuffle 2.44 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 7.25 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -108,10 +108,16 @@ class Bronze:
         sales = self.sales.read().withColumn("source_file", F.col("ingestion_source"))
         old_sales = files.join(sales, "semi")
         old_rejects = files.join(self.quarantine.read(), "semi")
+
+        def replace(table: Table, old: DataFrame, new: DataFrame, source: str) -> None:
+            # The table is searched once, for the months in which each of the files has rows.
+            places = checkpoint(old.select(source, *table.partition_by).distinct())
+            table.replace_rows(places, new, source)
+
         together(
             self.spark,
-            lambda: self.sales.replace_rows(old_sales, accepted(feed), "ingestion_source"),
-            lambda: self.quarantine.replace_rows(old_rejects, rejected(feed), "source_file"),
+            lambda: replace(self.sales, old_sales, accepted(feed), "ingestion_source"),
+            lambda: replace(self.quarantine, old_rejects, rejected(feed), "source_file"),
         )
 
     def ingest(self, landing: Landing, scope: Scope = EVERYTHING) -> RowCounts:

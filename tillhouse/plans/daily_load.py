@@ -34,8 +34,8 @@ class Lakehouse:
     def rebuild(self, feed: DataFrame) -> None:
         """Replace bronze, silver and gold by what a whole feed gives."""
         self.bronze.rebuild(feed, rebalance=False)
-        self.silver.rebuild(self.bronze)
-        self.gold.publish_totals(self.silver.totals.current())
+        totals = self.silver.rebuild(self.bronze)
+        self.gold.publish_totals(totals)
 
     def load(
         self,

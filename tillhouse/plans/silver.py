@@ -16,7 +16,7 @@ from tillhouse.operators.key_sieve import KeySieve
 from tillhouse.operators.lookup import KeySet
 from tillhouse.operators.selection import least_per_key
 from tillhouse.plans.bronze import Bronze, placed
-from tillhouse.plans.totals import MonthlyTotals, mean_unit_price, merged, sales_figures
+from tillhouse.plans.totals import MonthlyTotals, Rollups, mean_unit_price, merged, sales_figures
 from tillhouse.schemas import MONTH_PARTITIONS, SILVER, VALUE_FIELDS
 from tillhouse.session import checkpoint, small_splits, stored, together
 from tillhouse.sources.exports import read_export
@@ -103,10 +103,10 @@ class Silver:
         self.product_summary = Table(spark, f"{folder}/summaries/product", PRODUCT_SUMMARY)
         self.region_summary = Table(spark, f"{folder}/summaries/region", REGION_SUMMARY)
 
-    def rebuild(self, bronze: Bronze) -> None:
-        """Replace the table and its summaries by what the stored bronze table gives."""
+    def rebuild(self, bronze: Bronze) -> Rollups:
+        """Replace the table and its summaries by what stored bronze gives; return its rollups."""
         self.sales.overwrite(from_bronze(bronze.sales.read()), rebalance=False)
-        self.summarise()
+        return self.summarise()
 
     def refresh(self, bronze: Bronze, scope: Scope) -> None:
         """Catch up after bronze's rows from ``scope`` were loaded or replaced.
@@ -120,14 +120,19 @@ class Silver:
         apply_changes(self.sales, _changes(bronze.sales.read(), self.sales.read(), scope))
         self.summarise()
 
-    def summarise(self) -> None:
-        """Rewrite both summaries from the monthly totals; only months that changed are read."""
-        totals = checkpoint(merged(self.totals.current().by_product, "region", "product"))
+    def summarise(self) -> Rollups:
+        """Rewrite both summaries from the monthly totals; only months that changed are read.
+
+        Returns the rollups of all orders, so that gold need not gather them again.
+        """
+        rollups = self.totals.current()
+        totals = checkpoint(merged(rollups.by_product, "region", "product"))
         together(
             self.spark,
             lambda: self.product_summary.overwrite(product_summary(totals)),
             lambda: self.region_summary.overwrite(region_summary(totals)),
         )
+        return rollups._replace(by_product=totals)
 
 
 def _changes(delivered: DataFrame, held: DataFrame, scope: Scope) -> DataFrame:

@@ -69,10 +69,10 @@ def withdraw(
         lambda: bronze.replace_files(empty_frame(spark, FEED), files),
         lambda: apply_changes(silver.sales, changes),
     )
-    silver.summarise()
-    Gold(spark, gold_folder).publish_totals(silver.totals.current())
-    own = Lookup(files.toDF("old_source"), "old_source").join(changed_orders.read(), "semi")
-    old = own.select("order_id", *(f"old_{name}" for name in _VERSION))
+    totals = silver.summarise()
+    Gold(spark, gold_folder).publish_totals(totals)
+    listed = changed_orders.read().withColumn("ingestion_source", F.col("old_source"))
+    old = withdrawn.join(listed, "semi").select("order_id", *(f"old_{name}" for name in _VERSION))
     return _described(old, KeySet(old, "order_id").pick(silver.sales.read()))
 
 

@@ -217,6 +217,7 @@ class Table:
         """Put ``rows`` in place of the stored rows ``stale``, which ``key`` tells apart.
 
         A stale row goes in the same step in which its successor comes, even in another partition.
+        Only the key and partition columns of ``stale`` are read, but several times.
         """
         leaving = SiftedLookup(stale.select(key).distinct(), key)
         if leaving.is_empty:
@@ -261,11 +262,17 @@ class Table:
             self.rewrite(list(changing), kept.unionByName(self._balanced(rows.where(is_changing))))
 
     def _publish(self, partitions: Sequence[Partition], rows: DataFrame, layout: Transform) -> None:
+        """Overwrite those of ``partitions`` for which there are ``rows``, and empty the others.
+
+        Every write makes new file names, so the others are those that still list the same files.
+        """
+        places = {"/".join(map(_folder_name, self.partition_by, each)) for each in partitions}
+        files_before = {place: (self.folder / place).names() for place in places}
         self._save(layout(rows), "dynamic", self.path, mode="overwrite")
         nothing = rows.drop(*self.partition_by).limit(0)
-        for emptied in set(partitions) - self.partitions_of(rows):
-            folder = "/".join(map(_folder_name, self.partition_by, emptied))
-            nothing.write.save(f"{self.path}/{folder}", self.file_format, mode="overwrite")
+        for place, files in files_before.items():
+            if (self.folder / place).names() == files:
+                nothing.write.save(f"{self.path}/{place}", self.file_format, mode="overwrite")
 
     @contextmanager
     def _staging(self, parent: str, prefix: str) -> Iterator[WorkFolder]:
