@@ -3,9 +3,11 @@
 import pytest
 
 from tests.helpers import data_files, feed_of, feed_row, instant, rows_of, stopped_at
+from tests.task_log import logged_tasks
 from tillhouse.plans import silver
 from tillhouse.plans.merges import CorrectedOrders, SilverMerge
 from tillhouse.plans.snapshots import RegionSnapshots
+from tillhouse.session import stored
 from tillhouse.sources.folder import Folder
 
 
@@ -35,6 +37,37 @@ def test_the_size_is_counted_again_after_a_merge_that_was_stopped(spark, tmp_pat
     assert rows_of(job.log.read(), "batch_month", "silver_rows") == [("first", 1), ("second", 3)]
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_merge_accounts_for_null_ids_repeats_and_empty_batches(spark, tmp_path, is_stored):
+    batches = {
+        "a": [feed_row(None), feed_row(None), feed_row(2, product=None)],
+        "b": [feed_row(0), feed_row(0), feed_row(1, store_id=None, region="")],
+        "c": [],
+        "d": [*[feed_row(0, quantity=2)] * 3, feed_row(1), feed_row(2, store_id=None), feed_row(2)],
+    }
+    job = SilverMerge(spark, str(tmp_path))
+    for label, rows in batches.items():
+        job.merge(label, stored(feed_of(spark, *rows)), is_stored=is_stored)
+
+    orders = rows_of(job.sales.read(), "order_id", "store_id", "region", "quantity")
+    assert orders == [(0, 1, "North", 1), (1, None, "", 1), (2, 1, "North", 1)]
+    assert rows_of(job.log.read()) == [
+        ("a", 3, 3, 0, 0, 0, 0),
+        ("b", 3, 0, 0, 1, 2, 2),
+        ("c", 0, 0, 0, 0, 0, 2),
+        ("d", 6, 0, 4, 1, 1, 3),
+    ]
+
+
+def test_a_merge_reads_the_stored_ids_once(spark, tmp_path):
+    job, ids = SilverMerge(spark, str(tmp_path)), range(100, 1000)
+    job.merge("first", feed_of(spark, *map(feed_row, ids)))
+    with logged_tasks(spark) as tasks:
+        job.merge("second", feed_of(spark, feed_row(100), feed_row(999), feed_row(1000)))
+    assert rows_of(job.log.read())[-1] == ("second", 3, 0, 2, 0, 1, 901)
+    assert sum(task.rows_read for task in tasks) < 2 * len(ids)
+
+
 def test_a_correction_moves_its_order_and_rewrites_no_other_month(spark, tmp_path):
     table = CorrectedOrders(spark, str(tmp_path))
     table.load(feed_of(spark, feed_row(1), feed_row(2, "2024-12-01")))

Read stored ids once per batch in silver_incremental_merge

Symptom: silver_incremental_merge read 12 rows for every row of its feed.
Evidence: Each merge scanned silver's nearby ids twice and its batch six times, once to copy a batch that was already in files of its own and once only to count the new orders.
Fix: Reuse what is already there. The id counts from the search for repeats now tell which orders are stored and give the log's figures, and a stored batch is read in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2129 -> 1667 s, shuffle 4.51 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.31 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11097 -> 8243 s, shuffle 28.29 -> 28.10 GB, spill 14.46 -> 14.66 GB, read 29.99 -> 20.46 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1501 -> 1746 s, shuffle 4.44 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.28 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,6 +23,7 @@ class KeySieve:
     """
 
     def __init__(self, keys: DataFrame, key: str) -> None:
+        self.keys = keys
         # Equal numbers of different types have different hashes.
         hashed = f"xxhash64(try_cast({key} AS {dict(keys.dtypes)[key]}))"
         words = min(MAX_WORDS, 1 + keys.count() // _KEYS_PER_WORD)
@@ -34,10 +35,13 @@ class KeySieve:
 
     @classmethod
     def of_repeats(cls, key: str, *tables: DataFrame) -> Self:
-        """The sieve of the keys that occur more than once in the tables. Only keys are shuffled."""
+        """The sieve of the keys that occur more than once in the tables. Only keys are shuffled.
+
+        Each of its ``keys`` comes with its ``count`` of rows in all the tables together.
+        """
         keys = reduce(DataFrame.union, (table.select(key) for table in tables))
         with small_splits(keys.sparkSession):
-            repeated = checkpoint(keys.groupBy(key).count().where("count > 1").select(key))
+            repeated = checkpoint(keys.groupBy(key).count().where("count > 1"))
         return cls(repeated, key)
 
     def candidates(self, rows: DataFrame) -> DataFrame:

@@ -48,21 +48,22 @@ class SilverMerge:
         self.log = Table(spark, f"{folder}/merge_log", schema, ["batch_month"])
         self._sizes = Folder(spark, f"{folder}/merge_sizes")
 
-    def merge(self, batch_month: str, batch: DataFrame) -> None:
+    def merge(self, batch_month: str, batch: DataFrame, *, is_stored: bool = False) -> None:
         """Insert a batch's new orders; log what became of its rows, and the table's new size.
 
-        The batch is read once, and of the table only the ids in the batch's ranges. If a label
-        comes again with new orders, its counts are added to those logged before.
+        The batch is read once, into a working copy, unless it ``is_stored`` in files of its own
+        already. Of the table only the ids in the batch's ranges are read, once. If a label comes
+        again with new orders, its counts are added to those logged before.
         """
         size = self._size()
         # Rejected rows go without an id, and so are counted apart.
         rows = bronze.stamped(batch).withColumn("order_id", F.when(is_valid(), F.col("order_id")))
         with small_splits(self.spark):
-            rows = stored(rows)
+            rows = rows if is_stored else stored(rows)
             ids = KeySet(rows, "order_id")
             nearby = self.sales.read().where(ids.may_hold())
-            unseen = _unseen(rows.where("order_id IS NOT NULL"), nearby)
-        inserted, unseen_rows = unseen.agg(F.count("*"), F.zeroifnull(F.sum("copies"))).first()
+            unseen, present, repeats = _unseen(rows.where("order_id IS NOT NULL"), nearby)
+        inserted = ids.rows - present - repeats
         if inserted:
             self.sales.append(silver.enriched(unseen))
             self._sizes.write_note(self._state(), rows=size + inserted)
@@ -70,8 +71,8 @@ class SilverMerge:
         counts = {
             "rows_in": ids.rows + ids.null_rows,
             "rejected": ids.null_rows,
-            "already_present": ids.rows - unseen_rows,
-            "repeats_in_batch": unseen_rows - inserted,
+            "already_present": present,
+            "repeats_in_batch": repeats,
             "inserted": inserted,
         }
         if batch_month in self.log.partition_values():
@@ -138,16 +139,25 @@ class CorrectedOrders:
         self.table.replace_rows(silver.side(changes, "old"), new, "order_id")
 
 
-def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The first row and the number of ``copies`` of each order that isn't among the ``known``.
+def _unseen(rows: DataFrame, known: DataFrame) -> tuple[DataFrame, int, int]:
+    """The first row of each order that isn't among the ``known``, and two counts of the rest:
+    the rows of known orders, and the further rows of new ones.
 
     Whole rows are shuffled only for orders that are known already or repeated.
     """
     repeats = KeySieve.of_repeats("order_id", rows, known)
-    repeated = silver.first_rows(repeats.candidates(rows), copies=F.count("*"))
-    new = stored(repeated.join(repeats.candidates(known).hint("merge"), "order_id", "anti"))
-    single = bronze.placed(repeats.others(rows)).withColumn("copies", F.lit(1))
-    return new.union(single.select(*new.columns))
+    firsts = silver.first_rows(repeats.candidates(rows), copies=F.count("*"))
+    counted = firsts.join(repeats.keys.hint("merge"), "order_id", "left")
+    # An id is known if it was counted more often than the batch has it.
+    is_known = F.zeroifnull("count") > F.col("copies")
+    repeated = stored(counted.select(*firsts.columns, is_known.alias("is_known")))
+    known_rows, further_rows = repeated.selectExpr(
+        "zeroifnull(sum(copies) FILTER (WHERE is_known))",
+        "zeroifnull(sum(copies - 1) FILTER (WHERE NOT is_known))",
+    ).first()
+    new = repeated.where("NOT is_known").drop("copies", "is_known")
+    single = bronze.placed(repeats.others(rows))
+    return new.union(single.select(*new.columns)), known_rows, further_rows
 
 
 def _versions(feed: DataFrame) -> DataFrame:

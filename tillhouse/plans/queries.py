@@ -231,7 +231,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = merges.SilverMerge(spark, scratch_folder(spark))
     for month, batch in monthly_batches(read_export(spark, data_dir, "order_feed")):
-        job.merge(month, batch)
+        job.merge(month, batch, is_stored=True)
     return job.log.read()
 
 
