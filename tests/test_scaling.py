@@ -15,6 +15,7 @@ from tillhouse.quality import file_job
 from tillhouse.session import checkpoint
 from tillhouse.sources import text_source
 from tillhouse.sources.archive import restore_landing
+from tillhouse.streaming.totals import StorePerformanceStream
 
 QUERIES = all_queries()
 
@@ -90,6 +91,15 @@ def test_a_merge_reads_its_batch_once(spark, tmp_path):
     assert read.value == 2
 
 
+def test_the_store_stream_reads_its_first_batch_once_and_later_ones_twice(spark, tmp_path):
+    job, reads = StorePerformanceStream(spark, str(tmp_path)), []
+    for batch_id in range(2):
+        read = spark.sparkContext.accumulator(0)
+        job.process(counted(feed_of(spark, feed_row(batch_id)), read), batch_id)
+        reads.append(read.value)
+    assert reads == [1, 2]
+
+
 def test_the_cube_expands_totals_and_not_orders(spark, sample_dir):
     steps = steps_of(QUERIES["revenue_cube"](spark, sample_dir))
     assert steps[: steps.index("Expand")].count("Exchange") == 2

@@ -131,6 +131,23 @@ def test_csv_files_stream_straight_into_a_silver_table_that_gold_can_use(spark,
     assert set(rows_of(totals, "total_revenue", "total_orders")) == {(30.0, 3)}
 
 
+def test_store_figures_hold_through_odd_empty_and_repeated_batches(spark, tmp_path, no_broadcasts):
+    storeless = feed_row(0, arrived="2025-01-10", store_id=None, region="", product="")
+    batches = [
+        [],
+        [feed_row(None), feed_row(0, product=None)],
+        [feed_row(n, store_id=n) for n in range(200)] * 2,
+        [storeless, storeless, feed_row(1, arrived="2025-02-01", quantity=9)],
+    ]
+    job = StorePerformanceStream(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 3, 3):
+        job.process(job.transform(feed_of(spark, *batches[batch_id])), batch_id)
+    assert rows_of(job.store_performance.read()) == [
+        *((store, "North", 10.0, 1, 1, 10.0, 1) for store in range(1, 200)),
+        (None, "", 10.0, 1, 1, 10.0, 1),
+    ]
+
+
 def test_an_order_leaves_the_side_table_when_an_earlier_copy_turns_up(spark, tmp_path):
     job = DailyRevenueStream(spark, str(tmp_path))
     late, early = feed_row(1, arrived="2025-01-18"), feed_row(2, "2099-12-31")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ class SilverStream(StreamJob):
         stored = self.sales.read().withColumn("region", F.col("delivered_region"))
         nearby = stored.where(KeySet(arriving, "order_id").may_hold())
         repeats = KeySieve.of_repeats("order_id", arriving, nearby)
-        changes = checkpoint(_changes(repeats.candidates(arriving), nearby, silver.PRECEDENCE))
+        resent = repeats.candidates(arriving)
+        rivals = KeySet(resent, "order_id").pick(nearby)
+        changes = checkpoint(_changes(resent, rivals, silver.PRECEDENCE))
         old, new = (bronze.placed(_versions(changes, side)) for side in ("old", "new"))
         new = new.select(*arriving.columns).union(repeats.others(arriving))
         new = silver.enriched(new.withColumn("delivered_region", F.col("region")))
@@ -73,14 +76,21 @@ class OrderLedger:
         of_batch = F.col("batch") == str(batch_id)
         if len(self._entries.partition_values()) >= BATCHES_BEFORE_COMPACTION:
             self.compact(batch_id)
-        earlier = self._entries.read().where(~of_batch)
-        changes = _changes(batch.where(is_valid()), earlier, self._PRECEDENCE)
-        entries = (
-            changes.selectExpr("order_id", "stack(2, 1, new, -1, old) AS (sign, version)")
-            .where("version IS NOT NULL")
-            .select("order_id", "version.*", "sign")
-        )
-        self._entries.overwrite_partition((str(batch_id),), entries)
+        arriving, earlier = batch.where(is_valid()), self._entries.read().where(~of_batch)
+        # The search reads the ids twice, and each read of a stream's batch decodes whole rows.
+        ids = arriving.select("order_id").persist(StorageLevel.DISK_ONLY)
+        try:
+            if self._entries.folder.exists():
+                earlier = KeySet(ids, "order_id").pick(earlier)
+            changes = _changes(arriving, earlier, self._PRECEDENCE)
+            entries = (
+                changes.selectExpr("order_id", "stack(2, 1, new, -1, old) AS (sign, version)")
+                .where("version IS NOT NULL")
+                .select("order_id", "version.*", "sign")
+            )
+            self._entries.overwrite_partition((str(batch_id),), entries)
+        finally:
+            ids.unpersist()
         return silver.enriched(self._entries.read().where(of_batch))
 
     def compact(self, open_batch_id: int) -> None:
@@ -95,10 +105,9 @@ class OrderLedger:
         self._entries.overwrite(in_ranges, rebalance=False)
 
 
-def _changes(arriving: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:
+def _changes(arriving: DataFrame, rivals: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """The orders whose least row is an arriving one: that row as ``new``, beside any ``old``."""
     version = sort_key(precedence, silver.OPTIONAL_FIELDS).alias("version")
-    rivals = KeySet(arriving, "order_id").pick(stored)
     return (
         arriving.select("order_id", version, F.lit(False).alias("is_stored"))
         .union(rivals.select("order_id", version, F.lit(True)))

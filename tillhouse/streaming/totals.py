@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import month_label, utc_date
+from tillhouse.functions.validity import is_valid
 from tillhouse.operators.lookup import KeySet
 from tillhouse.plans.gold import Gold, store_performance
 from tillhouse.plans.totals import GRAIN, MEASURES, merged
@@ -74,12 +75,19 @@ class StorePerformanceStream(StreamJob):
         keys = {name: ORDER[name] for name in GRAIN}
         self._totals = RunningTotals(spark, f"{folder}/product_totals", keys, self._bucket)
 
+    def transform(self, source: DataFrame) -> DataFrame:
+        """Only here do a filter and a choice of columns reach the stream's scan."""
+        return source.where(is_valid()).select(*ORDER, "ingested_at")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         buckets, totals = self._totals.advance(self._ledger.post(batch, batch_id), batch_id)
-        if buckets:
+        if not buckets:
+            return
+        figures = store_performance(totals)
+        if len(buckets) < STORE_BUCKETS:
             is_touched = self._bucket.isin([int(bucket) for (bucket,) in buckets])
-            untouched = self.store_performance.read().where(~is_touched)
-            self.store_performance.overwrite(untouched.unionByName(store_performance(totals)))
+            figures = self.store_performance.read().where(~is_touched).unionByName(figures)
+        self.store_performance.overwrite(figures)
 
 
 class DailyRevenueStream(StreamJob):
